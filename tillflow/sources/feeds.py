@@ -327,6 +327,8 @@ LOG_BATCHES = Feed(
     standard=[*texts("line_format"), *declare(TimestampType(), "logged_at"), *texts("log_level", "source", "message")],
 )
 
+FEEDBACK = {"review": REVIEWS, "ticket": TICKETS}
+
 FEEDS = {
     feed.name: feed
     for feed in (

@@ -58,9 +58,9 @@ def decode(files: DataFrame, feed: Feed) -> DataFrame:
     return decoders.get(feed.name, decode_json)(files.select("path", "modified_at", "content"), feed)
 
 
-def records(files: DataFrame, feed: Feed) -> DataFrame:
+def only_records(decoded: DataFrame) -> DataFrame:
     """Every record as delivered, repeats too."""
-    return decode(files, feed).where(F.col("record_no") > 0).drop("finding")
+    return decoded.where(F.col("record_no") > 0).drop("finding")
 
 
 def latest_records(delivered: DataFrame, feed: Feed) -> DataFrame:

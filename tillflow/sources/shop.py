@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import configure
 from tillflow.sources.feeds import Feed
-from tillflow.sources.records import latest_records, records
+from tillflow.sources.records import decode, latest_records, only_records
 from tillflow.sources.staging import Staging
 from tillflow.sources.tables import schema_of
 from tillflow.storage.lake import Lake
@@ -60,9 +60,13 @@ class Shop:
         """The feeds' data files with their content, broken ones too."""
         return self.staging.of_feeds(feeds).data_files().with_content()
 
+    def decoded(self, feed: Feed) -> DataFrame:
+        """A feed's records, together with the findings about its files."""
+        return decode(self.files(feed), feed)
+
     def records(self, feed: Feed) -> DataFrame:
         """Every record of a feed as delivered."""
-        return records(self.files(feed), feed)
+        return only_records(self.decoded(feed))
 
     def latest(self, feed: Feed) -> DataFrame:
         """The current version of each of a feed's records."""

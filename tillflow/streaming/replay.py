@@ -1,0 +1,79 @@
+"""Reading an archive of messages as a stream, to catch up on history or to try a job out."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
+from datetime import datetime
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillflow.functions.times import instant
+from tillflow.sources.staging import Staging
+from tillflow.sources.tables import ARRIVAL_ORDER
+from tillflow.storage.scratch import shared_folder
+from tillflow.streaming.runner import StreamJob
+
+ROWS_PER_SLICE = 200_000_000
+ROWS_PER_FILE = 1_000_000
+
+
+def follow_archive(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder as a stream, read in place: what it holds now, then each file that is added."""
+    # The file source takes a single file only in the form of a pattern.
+    return spark.readStream.schema(schema).parquet(f"{location[:-1]}[{location[-1]}]")
+
+
+class Replay:
+    """Plays stored messages into `stream` in arrival order, one slice of time after another."""
+
+    def __init__(self, messages: DataFrame, least_slices: int = 2):
+        self.messages = messages
+        self.least_slices = least_slices
+        self.inbox = (shared_folder(messages.sparkSession) / "replays").temporary_child()
+        self.stream = messages.sparkSession.readStream.schema(messages.schema).parquet(self.inbox.url)
+
+    def play(self, job: StreamJob) -> None:
+        """Let a job drain each slice. It stops in between, and resumes from its checkpoints."""
+        for _ in self.deliveries():
+            job.run()
+
+    def deliveries(self) -> Iterator[None]:
+        """Deliver the next slice at each step."""
+        arrival = F.unix_micros("received_at")
+        count, first, last = self.messages.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+        first, last = first or 0, last or 0
+        slices = max(self.least_slices, math.ceil(count / ROWS_PER_SLICE))
+        cuts = [first + (last + 1 - first) * number // slices for number in range(slices + 1)]
+        cores = self.messages.sparkSession.sparkContext.defaultParallelism
+        files = max(cores, math.ceil(count / slices / ROWS_PER_FILE))
+        for start, end in pairwise(cuts):
+            rows = self.messages.where(F.col("received_at").between(instant(start), instant(end - 1)))
+            # The last sort key lets the copies of one message spread over several files.
+            rows = rows.withColumn("_source_split", F.spark_partition_id())
+            rows = rows.repartitionByRange(files, *ARRIVAL_ORDER, "_source_split").drop("_source_split")
+            rows.write.mode("append").parquet(self.inbox.url)
+            yield
+
+
+class FileReplay:
+    """Lets staged files appear in the folder `inbox`: those up to each cutoff in turn, and then the rest."""
+
+    def __init__(self, staging: Staging, cutoffs: Sequence[datetime]):
+        self.staging = staging
+        self.cutoffs = cutoffs
+        self.inbox = (shared_folder(staging.files.sparkSession) / "replays").temporary_child()
+
+    def play(self, job: StreamJob) -> None:
+        waiting = replace(self.staging, files=self.staging.files.withColumn("target", F.col("path")))
+        for cutoff in [*self.cutoffs, None]:
+            failure = waiting.until(cutoff).copy_to(self.inbox.url).agg(F.max("reason")).first()[0]
+            if failure:
+                raise OSError(f"A file could not be replayed: {failure}")
+            job.run()
+            if cutoff:
+                waiting = waiting.where(F.col("modified_at") > instant(cutoff))
