@@ -14,6 +14,8 @@ from pyspark.sql.types import ArrayType, LongType, MapType, StructType, Timestam
 from tillflow.functions.columns import floor_divide
 from tillflow.functions.json_values import to_json_text
 
+NESTED_TYPES = (ArrayType, MapType, StructType)
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows, repeats too. Columns are matched by name, and are null where a frame lacks them."""
@@ -64,6 +66,14 @@ def serialize_nested(rows: DataFrame, already_json: Sequence[str] = ()) -> DataF
 
     A null becomes the text `null`, also in the columns that are `already_json`.
     """
-    nested = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType | MapType | StructType)]
+    nested = [field.name for field in rows.schema if isinstance(field.dataType, NESTED_TYPES)]
     as_json = {name: to_json_text(name) for name in nested} | {name: F.col(name) for name in already_json}
     return rows.withColumns({name: F.coalesce(text, F.lit("null")) for name, text in as_json.items()})
+
+
+def parse_nested(rows: DataFrame, schema: StructType, already_json: Sequence[str] = ()) -> DataFrame:
+    """Undo `serialize_nested`, and keep the columns of `schema`."""
+    nested = [field for field in schema if isinstance(field.dataType, NESTED_TYPES)]
+    parsed = {field.name: F.from_json(F.nullif(F.col(field.name), F.lit("null")), field.dataType) for field in nested}
+    texts = {name: F.nullif(F.col(name), F.lit("null")) for name in already_json}
+    return rows.withColumns(parsed | texts).select(*schema.names)
