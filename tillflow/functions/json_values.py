@@ -1,24 +1,35 @@
-"""Strict, typed access to JSON that may be cut off, padded with junk or wrongly typed.
+"""Strict, typed reading of JSON that may be cut off, followed by junk or wrongly typed.
 
-`from_json` accepts text after the closing brace, turns objects into text, and drops a whole array for one odd
-element. Here each text is parsed once into a variant, and every value is then checked against its declared type:
-a number in a text field reads as its text, any other mismatch reads as null, and the record stays. Spark extracts
-only the fields that a query goes on to use.
+A number in a text field reads as its text. Any other value of the wrong type reads as null, and its record stays.
+
+`from_json` alone does not do that: it accepts text after the closing brace, turns objects and booleans into text,
+and drops a whole array for one odd element. It is about four times faster than a variant, though. So each text goes
+through `from_json` first, and only where that result is in doubt is it read again as a variant, value by value.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
-
-from tillflow.functions.columns import ColumnOrName, column, translate
-
-# A text is parsed as `[<text>, END_MARK]`. The mark is the second element only if the text is one whole value.
-END_MARK = "tillflow: end of document"
-DOCUMENT = "$[0]"
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
+
+from tillflow.functions.columns import ColumnOrName, translate
+
+# An object whose members are not known in advance.
+ANY_OBJECT = MapType(StringType(), VariantType())
 
 # JSON's types, by the first three letters of the name that Spark gives a variant's type.
 JSON_TYPES = {
@@ -29,14 +40,16 @@ JSON_TYPES = {
     "BOO": "boolean",
     "OBJ": "object",
     "ARR": "array",
-    "VOI": "null",
 }
 ACCEPTED_TYPES = {
-    StringType(): "'STR', 'BIG', 'DEC', 'DOU'",
-    LongType(): "'BIG'",
-    DoubleType(): "'BIG', 'DEC', 'DOU'",
-    BooleanType(): "'BOO'",
+    StringType: "'STR', 'BIG', 'DEC', 'DOU'",
+    LongType: "'BIG'",
+    DoubleType: "'BIG', 'DEC', 'DOU'",
+    BooleanType: "'BOO'",
 }
+STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+# What `from_json` makes of a boolean, array or object in a text field. It writes no space after a member's name.
+POSSIBLY_NOT_TEXT = r'\A(?:true\z|false\z|[\[{](?!.*?\w": ))'
 # Everything up to the next number outside a string, and that number.
 NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
@@ -71,40 +84,52 @@ def flags(*names: str, **paths: str) -> list[Field]:
     return declare(BooleanType(), *names, **paths)
 
 
-def parse_document(text: ColumnOrName, opener: str = "{") -> Column:
-    """Parse a text that is one whole JSON object, or array for the opener `[`; null for any other text.
+def record_type(fields: Iterable[Field]) -> StructType:
+    """The nested type of a record that holds the fields."""
+    record, objects = StructType(), {}
+    for field in fields:
+        name, _, rest = field.path.partition(".")
+        if rest:
+            objects.setdefault(name, []).append(replace(field, path=rest))
+        else:
+            record.add(name, field.type)
+    for name, members in objects.items():
+        record.add(name, record_type(members))
+    return record
 
-    The value sits at the path `DOCUMENT` of the result.
-    """
-    text = column(text)
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
-    whole = F.filter(F.array(parsed), lambda value: F.try_variant_get(value, "$[1]", "string") == END_MARK)
-    return F.when(F.btrim(text, F.lit(" \t\r\n")).startswith(opener), F.get(whole, 0))
 
+def flattened(record: str, fields: Iterable[Field]) -> list[Column]:
+    """The fields' columns, out of a column of their `record_type`."""
+    return [F.expr(f"{record}.{field.path} AS {field.name}") for field in fields]
 
-def read_value(variant: str, path: str, data_type: DataType) -> Column:
-    """The value at a path of the named variant column, or null where it does not have the declared type."""
-    loose = f"try_variant_get({variant}, '{path}', '{_variant_leaves(data_type)}')"
-    if data_type in ACCEPTED_TYPES:
-        direct = f"try_variant_get({variant}, '{path}', '{data_type.simpleString()}')"
-        return F.expr(_if_accepted(loose, data_type, direct))
-    return F.expr(_checked(loose, data_type))
 
+def parse_json(text: str, data_type: StructType | ArrayType | MapType) -> Column:
+    """Read the named text column as `data_type`; null unless it is one whole JSON value of that kind."""
+    # Only if the text is one whole value does the frame hold exactly one, and is its end reached.
+    framed = f"""concat('{{"content":[', {text}, '],"ended":true}}')"""
+    fast_frame = f"struct<content: array<{data_type.simpleString()}>, ended: boolean, fault: string>"
+    slow_frame = f"struct<content: array<{_variant_leaves(data_type)}>, ended: boolean>"
 
-def read_fields(variant: str, fields: list[Field], root: str = DOCUMENT) -> list[Column]:
-    return [read_value(variant, f"{root}.{field.path}", field.type).alias(field.name) for field in fields]
+    def content(parsed: str) -> str:
+        return f"CASE WHEN {parsed}.ended AND size({parsed}.content) = 1 THEN get({parsed}.content, 0) END"
+
+    as_variants = _using(f"try_cast(try_parse_json({framed}) AS {slow_frame})", "slow", content("slow"))
+    careful = _using(as_variants, "loose", _checked("loose", data_type))
+    in_doubt = f"fast.fault IS NOT NULL OR {_may_be_mistyped('fast.content', ArrayType(data_type))}"
+    choice = f"CASE WHEN {in_doubt} THEN {careful} ELSE {content('fast')} END"
+    return F.expr(_using(f"from_json({framed}, '{fast_frame}', {STANDARD_JSON})", "fast", choice))
 
 
 def json_type(variant: Column) -> Column:
-    """`text`, `number`, `boolean`, `object`, `array` or `null`."""
+    """`text`, `number`, `boolean`, `object` or `array`; null for JSON's null."""
     return translate(F.substring(F.schema_of_variant(variant), 1, 3), JSON_TYPES)
 
 
-def members_as_text(text: ColumnOrName) -> Column:
+def members_as_text(text: str) -> Column:
     """The members of a flat JSON object as sorted key and value pairs, with numbers exactly as written."""
     quoted = F.try_parse_json(F.regexp_replace(text, NEXT_NUMBER, '$1"$2"'))
     members = F.map_zip_with(
-        F.try_variant_get(parse_document(text), DOCUMENT, "map<string,variant>"),
+        parse_json(text, ANY_OBJECT),
         quoted.try_cast("map<string,string>"),
         lambda _, value, written: F.when(json_type(value) == "number", written).otherwise(value.try_cast("string")),
     )
@@ -116,6 +141,19 @@ def to_json_text(value: ColumnOrName) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
+def _using(value: str, name: str, expression: str) -> str:
+    """SQL that computes a value once, for an expression that uses it by name."""
+    return f"get(transform(array({value}), {name} -> {expression}), 0)"
+
+
+def _may_be_mistyped(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return f"exists({value}, item -> {_may_be_mistyped('item', data_type.elementType)})"
+    if isinstance(data_type, StructType):
+        return " OR ".join(_may_be_mistyped(f"{value}.{field.name}", field.dataType) for field in data_type)
+    return f"{value} RLIKE r'{POSSIBLY_NOT_TEXT}'" if isinstance(data_type, StringType) else "false"
+
+
 def _variant_leaves(data_type: DataType) -> str:
     """The type with a variant in the place of each plain value."""
     if isinstance(data_type, ArrayType):
@@ -123,18 +161,17 @@ def _variant_leaves(data_type: DataType) -> str:
     if isinstance(data_type, StructType):
         members = ", ".join(f"{field.name}: {_variant_leaves(field.dataType)}" for field in data_type)
         return f"struct<{members}>"
-    return "variant"
+    return "variant" if type(data_type) in ACCEPTED_TYPES else data_type.simpleString()
 
 
 def _checked(value: str, data_type: DataType) -> str:
     """SQL that takes a value from `_variant_leaves(data_type)` to `data_type`."""
     if isinstance(data_type, ArrayType):
-        return f"transform({value}, element -> {_checked('element', data_type.elementType)})"
+        return f"transform({value}, item -> {_checked('item', data_type.elementType)})"
     if isinstance(data_type, StructType):
         members = ", ".join(f"'{f.name}', {_checked(f'{value}.{f.name}', f.dataType)}" for f in data_type)
         return f"CASE WHEN {value} IS NOT NULL THEN named_struct({members}) END"
-    return _if_accepted(value, data_type, f"try_cast({value} AS {data_type.simpleString()})")
-
-
-def _if_accepted(variant: str, data_type: DataType, value: str) -> str:
-    return f"CASE WHEN left(schema_of_variant({variant}), 3) IN ({ACCEPTED_TYPES[data_type]}) THEN {value} END"
+    if accepted := ACCEPTED_TYPES.get(type(data_type)):
+        typed = f"try_cast({value} AS {data_type.simpleString()})"
+        return f"CASE WHEN left(schema_of_variant({value}), 3) IN ({accepted}) THEN {typed} END"
+    return value

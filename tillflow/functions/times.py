@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillflow.functions.columns import ColumnOrName, column, floor_divide
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
+# The group leaves out a zone that only says UTC, which Spark would be slow to look up.
+TIME_TEXT = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:[+-]\d\d:\d\d\z)??)(?:Z|\+00:00)?\z"
 MICROS_PER_UNIT = {"seconds": 1_000_000, "millis": 1_000, "micros": 1}
 
 
@@ -29,8 +30,7 @@ def instant(value: datetime | int) -> Column:
 
 def parse_time(text: ColumnOrName) -> Column:
     """`yyyy-MM-ddTHH:mm:ss` with an optional fraction and zone, as an instant; null for any other text."""
-    text = column(text)
-    return F.when(text.rlike(TIME_TEXT), text.try_cast("timestamp"))
+    return F.regexp_extract(text, TIME_TEXT, 1).try_cast("timestamp")
 
 
 def from_epoch(number: ColumnOrName, unit: Literal["seconds", "millis", "micros"]) -> Column:

@@ -10,19 +10,17 @@ from collections.abc import Callable
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from tillflow.functions.columns import computed_once, fails, first_label, or_zero, total
-from tillflow.functions.json_values import DOCUMENT, read_value
+from tillflow.functions.columns import fails, first_label, or_zero, total
 from tillflow.functions.keys import stable_id
 from tillflow.functions.paths import file_format, file_name, folder_date, top_folder
 from tillflow.functions.times import compact_date, from_epoch, instant, parse_time
-from tillflow.operators.dedup import flag_repeats, keep_first
 from tillflow.operators.joins import broadcast_if_small
 from tillflow.operators.schemas import empty_rows
-from tillflow.sources.envelopes import parse_envelope
+from tillflow.sources.envelopes import envelope_type, parse_envelope, records_in
 from tillflow.sources.feeds import CHARGES, FEEDS
 from tillflow.sources.staging import Staging, file_content, is_data_file, spread_files
 from tillflow.storage.lake import Lake
@@ -132,16 +130,15 @@ def charge_date_ranges(files: DataFrame, run_date: date) -> DataFrame:
 
     The range is that of the records; failing that, the date in the path; failing that, the run date.
     """
-    times_type = ArrayType(StructType().add("created_at", "string").add("created", "long"))
-    files = files.withColumn("_envelope", computed_once(parse_envelope()))
-    files = files.withColumn("_charges", read_value("_envelope", f"{DOCUMENT}.{CHARGES.array}", times_type))
+    times = StructType().add("created_at", "string").add("created", "long")
+    files = files.withColumn("_envelope", parse_envelope(envelope_type(CHARGES, times)))
 
     def day_of(charge: Column) -> Column:
         from_epoch_field = from_epoch(F.when(charge["created"] != 0, charge["created"]), "seconds")
         has_text = charge["created_at"] != ""
         return F.when(has_text, parse_time(charge["created_at"])).otherwise(from_epoch_field).cast("date")
 
-    files = files.withColumn("_days", F.transform("_charges", day_of))
+    files = files.withColumn("_days", F.transform(records_in("_envelope", CHARGES), day_of))
     first, last, fetched = F.array_min("_days"), F.array_max("_days"), folder_date("path")
     described = {
         "data_start": compact_date(F.coalesce(first, fetched, F.lit(run_date))),
@@ -149,7 +146,7 @@ def charge_date_ranges(files: DataFrame, run_date: date) -> DataFrame:
         "range_from": first_label({"records": first.isNotNull(), "path": fetched.isNotNull()}, "run_date"),
         "charges": or_zero(F.array_size("_days")).cast("bigint"),
     }
-    return files.withColumns(described).drop("_envelope", "_charges", "_days")
+    return files.withColumns(described).drop("_envelope", "_days")
 
 
 def _new_files(lake: Lake, staging: Staging) -> DataFrame:
@@ -157,13 +154,15 @@ def _new_files(lake: Lake, staging: Staging) -> DataFrame:
 
     The raw zone is never overwritten: a file whose key is taken gets a fingerprint in front of its name.
     """
-    listed = staging.files.select(*FILE_VERSION, F.concat(raw_folder("path"), file_name("path")).alias("raw_key"))
-    landed = landed_files(lake)
-    first_claims = keep_first(listed.join(landed, "raw_key", "left_anti"), ["raw_key"], ["modified_at", "path"])
-    new = flag_repeats(listed.join(landed, FILE_VERSION, "left_anti"), first_claims, ["path"])
-    fingerprint = stable_id("path", F.unix_micros("modified_at"))
-    spare_key = F.concat(raw_folder("path"), fingerprint, F.lit("_"), file_name("path"))
-    return new.select(*FILE_VERSION, F.when(F.col("is_repeat"), spare_key).otherwise(F.col("raw_key")).alias("raw_key"))
+    landed = landed_files(lake).select(*FILE_VERSION, F.lit(True).alias("landed"))
+    files = landed.union(staging.files.select(*FILE_VERSION, F.lit(False)))
+    files = files.withColumns({"folder": raw_folder("path"), "name": file_name("path")})
+    claims = Window.partitionBy("folder", "name").orderBy(F.desc("landed"), "modified_at", "path")
+    same_file = Window.partitionBy("folder", "name", *FILE_VERSION)
+    files = files.withColumns({"claim_no": F.row_number().over(claims), "known": F.max("landed").over(same_file)})
+    fingerprint = F.when(F.col("claim_no") > 1, F.concat(stable_id("path", F.unix_micros("modified_at")), F.lit("_")))
+    raw_key = F.concat_ws("", "folder", fingerprint, "name")
+    return files.where(~F.col("known")).select(*FILE_VERSION, raw_key.alias("raw_key"))
 
 
 def _manifest_rows(files: DataFrame, run_no: int) -> DataFrame:

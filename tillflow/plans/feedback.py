@@ -17,14 +17,15 @@ from tillflow.storage.scratch import materialize
 def review_sentiment_lexicon(spark: SparkSession, data: ShopData, lexicon: DataFrame) -> DataFrame:
     """Score reviews by the caller's table of `word` and `weight`, and check each product's scores against ratings."""
     shop = open_shop(spark, data)
-    scores = shop.lake.publish("gold/review_scores", sentiment.score_with_lexicon(shop.latest(REVIEWS), lexicon))
+    reviews = shop.latest(REVIEWS, "product_sku", "rating", "body")
+    scores = shop.lake.publish("gold/review_scores", sentiment.score_with_lexicon(reviews, lexicon))
     return sentiment.sentiment_by_product(scores)
 
 
 def review_sentiment_model(spark: SparkSession, data: ShopData) -> DataFrame:
     """Learn sentiment from rated reviews, score all with the saved model, and record its held-out quality."""
     shop = open_shop(spark, data)
-    reviews = materialize(sentiment.split_reviews(shop.latest(REVIEWS)))
+    reviews = materialize(sentiment.split_reviews(shop.latest(REVIEWS, "rating", "body")))
     SentimentModel.fit(reviews.where(F.col("split") == "train")).save(shop.lake)
     scored = shop.lake.publish("gold/review_sentiment", SentimentModel.load(shop.lake).score(reviews))
     quality = sentiment.measure_quality(scored.where(F.col("split") == "test"))
@@ -36,8 +37,7 @@ def feedback_topics(spark: SparkSession, data: ShopData) -> DataFrame:
     """Learn and save the topics of reviews and tickets, and give each text its main one."""
     shop = open_shop(spark, data)
     texts = union_all(
-        shop.latest(feed).select(F.lit(record_type).alias("record_type"), "record_id", "body")
-        for record_type, feed in FEEDBACK.items()
+        shop.latest(feed, "body").withColumn("record_type", F.lit(record_type)) for record_type, feed in FEEDBACK.items()
     )
     counts = materialize(word_counts(texts))
     model = TopicModel.fit(counts)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.paths import file_format
+from tillflow.operators.schemas import union_all
 from tillflow.plans.deliveries import last_month_start
 from tillflow.silver.changes import start_from_snapshot
 from tillflow.sources.feeds import PARTNER_DROPS
@@ -51,8 +52,9 @@ def stream_land_changes(spark: SparkSession, data: ShopData) -> DataFrame:
     """Land the change topics by table and day, and account for every landed message by its kind."""
     shop = open_shop(spark, data)
     messages = shop.table("topic_messages").where(F.col("topic").startswith(CHANGE_TOPIC_PREFIX))
-    landed = classify_changes(_played(shop, messages, orders.land_changes))
-    return landed.groupBy("table_name", "day", "kind").agg(
+    landed = _played(shop, messages, orders.land_changes)
+    classified = union_all(classify_changes(landed, table).drop("body") for table in DATABASE.values())
+    return classified.groupBy("table_name", "day", "kind").agg(
         F.count("*").alias("rows_landed"), F.min("lsn").alias("min_lsn"), F.max("lsn").alias("max_lsn")
     )
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from tillflow.functions.columns import computed_once, first_label, translate
-from tillflow.functions.json_values import json_type
-from tillflow.sources.envelopes import declared_count, parse_envelope, record_count, unwrap, xml_blocks
+from tillflow.functions.columns import first_label, or_zero, translate
+from tillflow.functions.json_values import ANY_OBJECT, json_type
+from tillflow.sources.envelopes import envelope_type, parse_envelope, records_in, xml_blocks
 from tillflow.sources.feeds import COMPETITOR_PRICES, FEEDS, Feed
 
+ENVELOPE_FEEDS = [feed for feed in FEEDS.values() if feed.array]
 # Fields that are agreed to be numbers, though the loaders read them as text in order to keep odd values.
 NUMBERS_READ_AS_TEXT = {COMPETITOR_PRICES.name: ("price_pence",)}
 
@@ -20,18 +19,18 @@ NUMBERS_READ_AS_TEXT = {COMPETITOR_PRICES.name: ("price_pence",)}
 def audit_envelopes(files: DataFrame) -> DataFrame:
     """Add to the JSON and XML files of any feeds their declared and real record counts, and a `verdict`."""
     is_json, is_xml = F.col("path").endswith(".json"), F.col("path").endswith(".xml")
-    files = files.where(is_json | is_xml).withColumn("envelope", computed_once(F.when(is_json, parse_envelope())))
-
-    def by_feed(count: Callable[[str, Feed], Column]) -> Column:
-        counts = (F.when(F.col("feed") == feed.name, count("envelope", feed)) for feed in FEEDS.values() if feed.array)
-        return F.when(F.col("envelope").isNotNull(), F.coalesce(*counts))
+    # Records are only counted, so they are read as objects with a member that none of them has.
+    unread_records = ArrayType(StructType().add("unused", BooleanType()))
+    members = {f.count_field: LongType() for f in ENVELOPE_FEEDS} | {f.array: unread_records for f in ENVELOPE_FEEDS}
+    envelope = parse_envelope(StructType([StructField(*member) for member in members.items()]))
+    files = files.where(is_json | is_xml).withColumn("envelope", F.when(is_json, envelope))
 
-    counted = files.withColumns(
-        {
-            "declared_count": by_feed(declared_count),
-            "record_count": F.when(is_xml, F.array_size(xml_blocks())).otherwise(by_feed(record_count)),
-        }
-    )
+    declared, actual = [], [F.when(is_xml, F.array_size(xml_blocks()))]
+    for feed in ENVELOPE_FEEDS:
+        is_whole = (F.col("feed") == feed.name) & F.col("envelope").isNotNull()
+        declared.append(F.when(is_whole, F.col(f"envelope.{feed.count_field}")))
+        actual.append(F.when(is_whole, or_zero(F.array_size(f"envelope.{feed.array}"))))
+    counted = files.withColumns({"declared_count": F.coalesce(*declared), "record_count": F.coalesce(*actual).cast("bigint")})
     found = F.col("record_count")
     verdicts = {
         "broken": found.isNull(),
@@ -54,14 +53,14 @@ def agreed_types(feed: Feed) -> dict[str, str]:
 def schema_drift(files: DataFrame, feed: Feed) -> DataFrame:
     """How often, in how many files and since when each top-level field was `added`, `missing` or of `wrong_type`."""
     agreed = agreed_types(feed)
-    members = F.coalesce(F.try_variant_get("record", feed.record_root, "map<string,variant>"), F.create_map())
-    shape = F.map_entries(F.transform_values(members, lambda _, value: json_type(value)))
-    delivered = unwrap(files, feed).where(F.col("record_no") > 0)
+    shape = F.map_entries(F.transform_values(F.coalesce("record", F.create_map()), lambda _, value: json_type(value)))
+    files = files.withColumn("envelope", parse_envelope(envelope_type(feed, ANY_OBJECT)))
+    delivered = files.select("path", "modified_at", F.explode(records_in("envelope", feed)).alias("record"))
     # The records of a file share a few shapes, so each shape is compared with the agreed one only once.
     shapes = delivered.groupBy("path", "modified_at", shape.alias("shape")).agg(F.count("*").alias("records"))
 
     def is_mistyped(member: Column) -> Column:
-        return (member["value"] != "null") & (member["value"] != translate(member["key"], agreed))
+        return member["value"] != translate(member["key"], agreed)
 
     present, expected = F.col("shape.key"), F.lit(list(agreed))
     drifts = F.create_map(

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import computed_once
-from tillflow.functions.json_values import Field, parse_document, read_fields
+from tillflow.functions.json_values import Field, flattened, record_type
 from tillflow.sources.tables import ARRIVAL_ORDER, DatabaseTable, schema_of
+from tillflow.sources.topics import with_body
 
 # A message's number holds its partition in the low bits and its offset above them.
 PARTITION_BITS = 16
@@ -45,5 +45,4 @@ def broker_messages(kafka_rows: DataFrame) -> DataFrame:
 def typed_messages(messages: DataFrame, table: str) -> DataFrame:
     """JSON messages as rows of `clickstream` or `sensor_readings`. A malformed message gives a row of nulls."""
     fields = [Field(f.name, f.name, f.dataType) for f in schema_of(table) if f.name not in ARRIVAL_ORDER]
-    parsed = messages.withColumn("_document", computed_once(parse_document("msg_value")))
-    return parsed.select("message_no", "received_at", *read_fields("_document", fields))
+    return with_body(messages, record_type(fields)).select("message_no", "received_at", *flattened("body", fields))

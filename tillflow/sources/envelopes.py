@@ -1,68 +1,35 @@
-"""JSON envelopes and XML exports, decoded with Spark's own expressions."""
+"""JSON envelopes and XML exports, read from a file's `content` with Spark's own expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType
 
-from tillflow.functions.columns import computed_once, first_label, or_zero
-from tillflow.functions.json_values import DOCUMENT, Field, parse_document, read_fields, read_value
+from tillflow.functions.json_values import Field, parse_json
 from tillflow.sources.feeds import Feed
 
 XML_ROOT, XML_RECORD = "Invoices", "Invoice"
 
 
-def parse_envelope() -> Column:
-    """A file's `content`, parsed; null unless it is one whole JSON object in UTF-8."""
-    text = F.col("content").cast("string")
-    return F.when(F.is_valid_utf8(text), parse_document(text))
-
-
-def declared_count(envelope: str, feed: Feed) -> Column:
-    return read_value(envelope, f"{DOCUMENT}.{feed.count_field}", LongType())
-
-
-def record_count(envelope: str, feed: Feed) -> Column:
-    """The length of the record array, 0 without one. Reading its elements as flags skips their content."""
-    elements = F.try_variant_get(envelope, f"{DOCUMENT}.{feed.array}", "array<boolean>")
-    return or_zero(F.array_size(elements)).cast("bigint")
-
-
-def unwrap(files: DataFrame, feed: Feed) -> DataFrame:
-    """Each element of the envelopes' record arrays as a variant `record`, after a row 0 for the file itself."""
-    envelope = F.col("envelope")
-    miscounted = ~declared_count("envelope", feed).eqNullSafe(record_count("envelope", feed))
-    finding = first_label({"broken_json": envelope.isNull(), "count_mismatch": miscounted})
-    rows = files.select("path", "modified_at", computed_once(parse_envelope()).alias("envelope"))
-    rows = rows.select("path", "modified_at", finding.alias("finding"), envelope.alias("value"))
-
-    # The end mark of a whole document, like the null of a broken one, becomes the file's own row.
-    rows = _descend(rows).withColumn("is_file", ~F.col("pos").eqNullSafe(0))
-    rows = _descend(rows).where(F.col("is_file") | (F.col("key") == feed.array))
-    rows = _descend(rows).where(F.col("is_file") | (F.col("key").isNull() & F.col("pos").isNotNull()))
-    return rows.select(
-        "path",
-        "modified_at",
-        or_zero(F.col("pos") + 1).alias("record_no"),
-        F.when(F.col("is_file"), F.col("finding")).alias("finding"),
-        F.col("value").alias("record"),
-    )
+def parse_envelope(envelope_type: StructType) -> Column:
+    """The parts of a file that the type names; null unless the file is one whole JSON object in UTF-8."""
+    text = "cast(content AS string)"
+    return F.when(F.is_valid_utf8(F.expr(text)), parse_json(text, envelope_type))
 
 
-def _descend(rows: DataFrame) -> DataFrame:
-    """One row per member or element of the variant `value`. Unlike a cast to an array, this re-encodes nothing."""
-    parents = rows.drop("pos", "key").withColumnRenamed("value", "parent")
-    return parents.lateralJoin(rows.sparkSession.tvf.variant_explode_outer(F.col("parent").outer())).drop("parent")
+def envelope_type(feed: Feed, record: DataType) -> StructType:
+    element = StructType().add("node", record) if feed.is_graphql else record
+    return StructType().add(feed.count_field, LongType()).add(feed.array, ArrayType(element))
 
 
-def decode_json(files: DataFrame, feed: Feed) -> DataFrame:
-    fields = read_fields("record", feed.fields, feed.record_root)
-    return unwrap(files, feed).select("path", "modified_at", "record_no", "finding", *fields)
+def records_in(envelope: str, feed: Feed) -> Column:
+    """The array of records in a column of `envelope_type`."""
+    return F.col(f"{envelope}.{feed.array}.node" if feed.is_graphql else f"{envelope}.{feed.array}")
 
 
 def xml_blocks() -> Column:
-    """The text of each record in a file's `content`; null if the file does not end with its root element.
+    """The text of each record in a file; null if the file does not end with its root element.
 
     The exports repeat their XML declaration and leave ampersands bare. An XML parser would reject them, so
     elements are found by their tags and their text is taken literally.

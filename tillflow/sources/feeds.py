@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import (
     ArrayType,
@@ -44,9 +44,14 @@ class Feed:
         return self.standard + self.further
 
     @property
-    def record_root(self) -> str:
-        """Where an element of the array holds its record: GraphQL wraps each in a `node`."""
-        return "$.node" if self.array == "edges" else "$"
+    def is_graphql(self) -> bool:
+        """GraphQL lists `edges`, and wraps each record in a `node`."""
+        return self.array == "edges"
+
+    def narrowed(self, *columns: str) -> Feed:
+        """The feed with only its key and the given columns. Decoding it skips all other fields."""
+        by_name = {field.name: field for field in self.fields}
+        return replace(self, standard=[by_name[name] for name in dict.fromkeys([*self.key, *columns])], further=[])
 
 
 def _object(**members: DataType) -> StructType:

@@ -13,15 +13,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tillflow.functions.columns import computed_once, first_label, named
-from tillflow.functions.json_values import DOCUMENT, parse_document, read_value
+from tillflow.functions.columns import first_label, named, or_zero
+from tillflow.functions.json_values import flattened, integers, parse_json, record_type, texts
 from tillflow.functions.paths import file_format
 from tillflow.functions.times import from_epoch, parse_time
 from tillflow.operators.dedup import keep_last
 from tillflow.sources import codecs
-from tillflow.sources.envelopes import decode_json, xml_blocks, xml_field
+from tillflow.sources.envelopes import envelope_type, parse_envelope, records_in, xml_blocks, xml_field
 from tillflow.sources.feeds import FILE_ORDER, INVOICES, LOG_BATCHES, PARTNER_DROPS, SUPPLIER_CATALOGS, Feed
 
 # The headers that suppliers use. All CSV layouts list the same six things in the same order.
@@ -55,7 +55,7 @@ def decode(files: DataFrame, feed: Feed) -> DataFrame:
         PARTNER_DROPS.name: _decode_partner_files,
         LOG_BATCHES.name: _decode_log_batches,
     }
-    return decoders.get(feed.name, decode_json)(files.select("path", "modified_at", "content"), feed)
+    return decoders.get(feed.name, _decode_json)(files.select("path", "modified_at", "content"), feed)
 
 
 def only_records(decoded: DataFrame) -> DataFrame:
@@ -87,11 +87,19 @@ def _if_damaged() -> Column:
     return F.when(F.col("rows").isNull(), F.concat(F.lit("broken_"), file_format("path")))
 
 
+def _decode_json(files: DataFrame, feed: Feed) -> DataFrame:
+    files = files.withColumn("envelope", parse_envelope(envelope_type(feed, record_type(feed.fields))))
+    miscounted = ~F.col(f"envelope.{feed.count_field}").eqNullSafe(or_zero(F.array_size("rows")))
+    finding = first_label({"broken_json": F.col("envelope").isNull(), "count_mismatch": miscounted})
+    rows = _numbered(files.withColumn("rows", records_in("envelope", feed)), finding)
+    return rows.select(*FILE_ORDER, "finding", *flattened("row", feed.fields))
+
+
 def _decode_invoices(files: DataFrame, feed: Feed) -> DataFrame:
     is_xml = F.col("path").endswith(".xml")
     blocks = _numbered(files.where(is_xml).withColumn("rows", xml_blocks()), _if_damaged())
     from_xml = blocks.select(*FILE_ORDER, "finding", *(xml_field("row", f).alias(f.name) for f in feed.fields))
-    return decode_json(files.where(~is_xml), feed).unionByName(from_xml)
+    return _decode_json(files.where(~is_xml), feed).unionByName(from_xml)
 
 
 def _decode_supplier_sheets(files: DataFrame, feed: Feed) -> DataFrame:
@@ -141,19 +149,18 @@ def _decode_partner_files(files: DataFrame, feed: Feed) -> DataFrame:
 def _decode_log_batches(files: DataFrame, _: Feed) -> DataFrame:
     lines = _numbered(_unpacked(files, codecs.gzip_lines, StructType.fromDDL("line string")), _if_damaged())
     line = F.col("row.line")
-    lines = lines.withColumn("entry", computed_once(parse_document(line)))
+    entry_type = record_type([*texts("log_level", "source", "message"), *integers("timestamp_ms")])
+    lines = lines.withColumn("entry", F.when(line.contains("{"), parse_json("row.line", entry_type)))
     is_json = F.col("entry").isNotNull()
     lines = lines.withColumn("plain_time", F.when(~is_json, parse_time(F.regexp_extract(line, PLAIN_LOG_LINE, 1))))
     is_plain = F.col("plain_time").isNotNull()
 
     def part(member: str, group: int) -> Column:
-        from_json = read_value("entry", f"{DOCUMENT}.{member}", StringType())
-        return F.when(is_json, from_json).when(is_plain, F.regexp_extract(line, PLAIN_LOG_LINE, group))
+        return F.when(is_json, F.col(f"entry.{member}")).when(is_plain, F.regexp_extract(line, PLAIN_LOG_LINE, group))
 
-    json_time = from_epoch(read_value("entry", f"{DOCUMENT}.timestamp_ms", LongType()), "millis")
     columns = {
         "line_format": first_label({"json": is_json, "plain": is_plain, "other": line.isNotNull()}),
-        "logged_at": F.coalesce(json_time, "plain_time"),
+        "logged_at": F.coalesce(from_epoch("entry.timestamp_ms", "millis"), "plain_time"),
         "log_level": part("log_level", 2),
         "source": part("source", 3),
         "message": part("message", 4).otherwise(line),

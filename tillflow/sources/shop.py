@@ -12,6 +12,7 @@ from tillflow.sources.feeds import Feed
 from tillflow.sources.records import decode, latest_records, only_records
 from tillflow.sources.staging import Staging
 from tillflow.sources.tables import schema_of
+from tillflow.storage.folder import Folder
 from tillflow.storage.lake import Lake
 from tillflow.storage.scratch import materialize
 
@@ -48,7 +49,7 @@ class Shop:
     def staging(self) -> Staging:
         if self.staging_dir:
             return Staging.from_folder(self.spark, self.staging_dir)
-        return Staging.from_table(self.table("drop_files"))
+        return Staging.from_table(self.table("drop_files"), Folder(self.spark, self.location("drop_files")).size())
 
     def location(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
@@ -68,9 +69,9 @@ class Shop:
         """Every record of a feed as delivered."""
         return only_records(self.decoded(feed))
 
-    def latest(self, feed: Feed) -> DataFrame:
-        """The current version of each of a feed's records."""
-        return latest_records(self.records(feed), feed)
+    def latest(self, feed: Feed, *columns: str) -> DataFrame:
+        """The current version of each of a feed's records: its key and the given columns, or all of them."""
+        return latest_records(self.records(feed.narrowed(*columns) if columns else feed), feed)
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Prepare records for being read more than once, so that their files are decoded only once."""

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
 from tillflow.functions.columns import first_label, holds, translate
 from tillflow.functions.paths import file_name, top_folder
@@ -53,11 +54,13 @@ def spread_files(files: DataFrame, total_bytes: int) -> DataFrame:
 
 def file_content(folder_url: str, path: str, missing_ok: bool = False) -> Column:
     """The bytes of the file that a column names, read by the task that holds the row."""
+    read_files = partial(file_io.read_files, folder_url, missing_ok)
 
-    def read(paths):
-        return file_io.read_files(folder_url, missing_ok, paths)
+    @F.arrow_udf(BinaryType())
+    def content(paths: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return read_files(paths)
 
-    return F.arrow_udf(read, "binary", F.ArrowUDFType.SCALAR_ITER)(path)
+    return content(path)
 
 
 def list_files(spark: SparkSession, folder_url: str) -> DataFrame:
@@ -76,15 +79,17 @@ def list_files(spark: SparkSession, folder_url: str) -> DataFrame:
 class Staging:
     """Staged `files`, with `path`, `feed`, `modified_at` and `size_bytes`.
 
-    Their bytes are in a `content` column or, if there is a `folder_url`, in that folder.
+    Their bytes are in a `content` column or, if there is a `folder_url`, in that folder. `table_bytes` is the
+    stored size of a staging table, if it is known.
     """
 
     files: DataFrame
     folder_url: str | None = None
+    table_bytes: int | None = None
 
     @classmethod
-    def from_table(cls, files: DataFrame) -> Staging:
-        return cls(files.withColumn("size_bytes", F.length("content").cast("bigint")))
+    def from_table(cls, files: DataFrame, table_bytes: int | None = None) -> Staging:
+        return cls(files.withColumn("size_bytes", F.length("content").cast("bigint")), table_bytes=table_bytes)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Staging:
@@ -106,9 +111,17 @@ class Staging:
         return self.where(is_data_file())
 
     def with_content(self) -> DataFrame:
-        if self.folder_url is None:
-            return self.files
-        return self._spread().withColumn("content", file_content(self.folder_url, "path"))
+        """The files with their bytes, dealt out for decoding.
+
+        Decoding costs far more than reading. A table too small to give every core a part of a feed is therefore
+        shuffled first; a large one is decoded where it is read.
+        """
+        if self.folder_url:
+            return self._spread().withColumn("content", file_content(self.folder_url, "path"))
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        if self.table_bytes is not None and self.table_bytes < cores * MOST_TASK_BYTES:
+            return self.files.repartition(cores, "path")
+        return self.files
 
     def copy_to(self, folder_url: str) -> DataFrame:
         """Copy each file to its `target` path in a folder. Tasks do the copying when the result is computed.
