@@ -13,28 +13,30 @@ from tillflow.sources.topics import without_replays
 from tillflow.storage.table import Commit, Table
 
 PAGE_SIZE = 100
-# However busy an hour is, one task numbers at most this many of its messages.
-NUMBERING_BLOCK = 100_000
+# However busy an hour is, it is numbered and packed in runs of at most this many pages.
+PAGES_PER_RUN = 2_000
 FOLDER_FORMATS = {"year": "yyyy", "month": "MM", "day": "dd", "hour": "HH"}
 
 
 def pack_envelopes(messages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """One row per hour of arrival and page, with its `count` and its `events` in the order of `message_no`."""
-    records = without_replays(messages).withColumn("_hour", F.date_trunc("hour", "received_at"))
-    block = floor_divide(F.col("message_no"), NUMBERING_BLOCK)
-    numbered = with_row_numbers(records, ["_hour"], ["message_no"], block, "_position")
+    # Only the message numbers are put in order; the wide rows are then sent straight to the task that packs them.
+    numbers = messages.select("message_no", F.date_trunc("hour", "received_at").alias("_hour")).distinct()
+    block = floor_divide(F.col("message_no"), page_size * PAGES_PER_RUN)
+    numbered = with_row_numbers(numbers, ["_hour"], ["message_no"], block, "_position")
     page = (floor_divide(F.col("_position") - 1, page_size) + 1).cast("int")
+    paged = numbered.withColumns({"_page": page, "_run": floor_divide(page, PAGES_PER_RUN)})
+    records = without_replays(messages).join(paged, "message_no").repartition("_hour", "_run")
     in_order = F.sort_array(F.collect_list(F.struct("_position", F.struct(*messages.columns).alias("event"))))
-    return numbered.groupBy(F.col("_hour").alias("hour"), page.alias("page")).agg(
-        F.count("*").alias("count"), in_order["event"].alias("events")
-    )
+    pages = records.groupBy("_hour", "_run", "_page").agg(F.count("*"), in_order["event"])
+    return pages.drop("_run").toDF("hour", "page", "count", "events")
 
 
 def write_envelopes(target: Table, envelopes: DataFrame) -> Commit:
-    """Replace a text table with one JSON line per envelope, in folders by year, month, day and hour."""
+    """Replace a text table with one JSON line per packed envelope, in folders by year, month, day and hour."""
     folders = [F.date_format("hour", pattern).alias(name) for name, pattern in FOLDER_FORMATS.items()]
     lines = envelopes.select(to_json_text(F.struct(*envelopes.columns)).alias("value"), *folders)
-    return target.replace(target.stage(lines, partition_by=list(FOLDER_FORMATS)))
+    return target.replace(target.stage(lines, partition_by=list(FOLDER_FORMATS), clustered=True))
 
 
 def read_envelopes(source: Table, event_schema: StructType) -> DataFrame:

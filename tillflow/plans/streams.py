@@ -81,10 +81,9 @@ def stream_sync_orders(spark: SparkSession, data: ShopData) -> DataFrame:
 def stream_dedup_clicks(spark: SparkSession, data: ShopData) -> DataFrame:
     """Remove retries and replays from the clickstream, without letting wrong clocks cost valid events."""
     shop = open_shop(spark, data)
-    return _played(shop, shop.table("clickstream"), clicks.dedup_clicks).select(
-        *("event_id", "event_time", "message_no", "received_at"),
-        *("event_type", "session_id", "user_id", "product_sku", "order_id"),
-    )
+    kept = ["message_no", "received_at", "event_type", "session_id", "user_id", "product_sku", "order_id"]
+    messages = shop.table("clickstream").select("event_id", "event_ts", *kept)
+    return _played(shop, messages, clicks.dedup_clicks).select("event_id", "event_time", *kept)
 
 
 def stream_click_sessions(spark: SparkSession, data: ShopData) -> DataFrame:

@@ -30,6 +30,7 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 CONCURRENT_JOBS = 8
@@ -41,11 +42,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a running session for this library. Every setting can be changed at run time."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    preferred = dict(PREFERRED_SETTINGS)
-    if is_local(spark):
-        preferred["spark.sql.shuffle.partitions"] = cores
-        preferred["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = cores
+    preferred = PREFERRED_SETTINGS | (_one_machine_settings(spark) if is_local(spark) else {})
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
@@ -54,6 +51,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _one_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Spark's defaults suit clusters: on small inputs they make too many shuffle partitions and too few splits."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    }
+
+
 def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -> SparkSession:
     """A configured session on this machine, for trying things out and for tests."""
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tillflow")

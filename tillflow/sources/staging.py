@@ -25,7 +25,8 @@ from tillflow.storage.scratch import materialize
 STRAY_PATHS = "quarantine|_metadata"
 # Tasks list the source, year and month folders one level at a time, and then each day folder whole.
 LEVELS_ABOVE_DAYS = 4
-LEAST_TASK_BYTES, MOST_TASK_BYTES = 256 << 10, 128 << 20
+LEAST_TASK_BYTES, MOST_TASK_BYTES = 512 << 10, 32 << 20
+SPLIT_BYTES = 128 << 20
 
 
 def is_data_file() -> Column:
@@ -119,7 +120,7 @@ class Staging:
         if self.folder_url:
             return self._spread().withColumn("content", file_content(self.folder_url, "path"))
         cores = self.files.sparkSession.sparkContext.defaultParallelism
-        if self.table_bytes is not None and self.table_bytes < cores * MOST_TASK_BYTES:
+        if self.table_bytes is not None and self.table_bytes < cores * SPLIT_BYTES:
             return self.files.repartition(cores, "path")
         return self.files
 

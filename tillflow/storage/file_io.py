@@ -59,7 +59,7 @@ def expand_folders(url: str, recursive: bool, batches: Iterator[pa.RecordBatch])
     root = open_folder(url)
     for batch in batches:
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder)
+        yield batch.filter(~is_folder).cast(LISTING_SCHEMA)
         for path in batch["path"].filter(is_folder).to_pylist():
             entries = [
                 {

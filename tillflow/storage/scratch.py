@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,11 +21,15 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not location:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        location = tempfile.mkdtemp(prefix="tillflow-")
-        spark.conf.set(SHARED_FOLDER_SETTING, location)
+        location = _folder_on_this_machine()
     return Folder(spark, location) / "tillflow"
 
 
+@cache
+def _folder_on_this_machine() -> str:
+    return tempfile.mkdtemp(prefix="tillflow-")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and read them from there.
 

@@ -14,12 +14,11 @@ from pyspark.sql.types import StructType
 
 from tillflow.functions.times import instant
 from tillflow.sources.staging import Staging
-from tillflow.sources.tables import ARRIVAL_ORDER
 from tillflow.storage.scratch import shared_folder
 from tillflow.streaming.runner import StreamJob
 
 ROWS_PER_SLICE = 200_000_000
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_SPLIT = 1_000_000
 
 
 def follow_archive(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -50,13 +49,10 @@ class Replay:
         slices = max(self.least_slices, math.ceil(count / ROWS_PER_SLICE))
         cuts = [first + (last + 1 - first) * number // slices for number in range(slices + 1)]
         cores = self.messages.sparkSession.sparkContext.defaultParallelism
-        files = max(cores, math.ceil(count / slices / ROWS_PER_FILE))
+        has_few_splits = count < cores * ROWS_PER_SPLIT
         for start, end in pairwise(cuts):
             rows = self.messages.where(F.col("received_at").between(instant(start), instant(end - 1)))
-            # The last sort key lets the copies of one message spread over several files.
-            rows = rows.withColumn("_source_split", F.spark_partition_id())
-            rows = rows.repartitionByRange(files, *ARRIVAL_ORDER, "_source_split").drop("_source_split")
-            rows.write.mode("append").parquet(self.inbox.url)
+            (rows.repartition(cores) if has_few_splits else rows).write.mode("append").parquet(self.inbox.url)
             yield
 
 

@@ -65,7 +65,9 @@ class FileSink:
         self.partition_by = partition_by
 
     def writer(self) -> DataStreamWriter:
-        writer = self.rows.writeStream.format("parquet").partitionBy(*self.partition_by)
+        """Each batch is rebalanced: a small folder gets one file, and a large one is shared by many tasks."""
+        rows = self.rows.hint("rebalance", *self.partition_by) if self.partition_by else self.rows
+        writer = rows.writeStream.format("parquet").partitionBy(*self.partition_by)
         return writer.options(path=self.folder.url, checkpointLocation=self.checkpoint.url)
 
     def read(self) -> DataFrame:
