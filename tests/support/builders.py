@@ -46,7 +46,9 @@ def envelope(feed: Feed, records: list | None, count: int | None = None) -> byte
     return json.dumps({feed.count_field: len(records or []) if count is None else count, feed.array: elements}).encode()
 
 
-def staged(feed: Feed, content: bytes | list, day: str = "03-10", name: str = "1.json", modified: str | None = None) -> dict:
+def staged(
+    feed: Feed, content: bytes | list, day: str = "03-10", name: str = "1.json", modified: str | None = None
+) -> dict:
     """A row of the staging table. A list of records becomes an envelope."""
     prefix = f"{feed.name}_" if feed.array else ""
     return {
@@ -90,7 +92,10 @@ def workbook(rows: list[list], shared_strings: bool) -> bytes:
     )
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as book:
-        book.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData>{sheet}</sheetData></worksheet>')
+        book.writestr(
+            "xl/worksheets/sheet1.xml",
+            f'<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData>{sheet}</sheetData></worksheet>',
+        )
         if shared_strings:
             book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{SHEET_NAMESPACE}">{"".join(strings)}</sst>')
     return content.getvalue()

@@ -16,7 +16,18 @@ from tillflow.sources.topics import APP_LOG_FIELDS, ORDER_EVENT_FIELDS
 TICK = timedelta(microseconds=1)
 SKUS = ["SKU-00001"] * 4 + ["SKU-00002", "SKU-00003", "SKU-00004", " sku-00002_old", "SKU-00001_OLD_OLD", "", "UNKNOWN"]
 AMOUNTS = [1, 5, 999, 1000, 1200, 200, 10_000_000, 10_000_001, 0, -7]
-EMAILS = ["a@b.example", " A@B.Example ", "user@", "@b.example", "a@b", "a@.b", "a@b..", "a b@c.example", "É@b.example", ""]
+EMAILS = [
+    "a@b.example",
+    " A@B.Example ",
+    "user@",
+    "@b.example",
+    "a@b",
+    "a@.b",
+    "a@b..",
+    "a b@c.example",
+    "É@b.example",
+    "",
+]
 POSTCODES = ["AB1 2CD", " ab12cd", "A1A 1AA", "AB1  2CD", "AB1 2CD\n", "12345", "X" * 21]
 PRICES = ["1000", "999", " 1000", "0", "-5", "POA", "£12.9", "12.50", " £3 ", "£0.00", "€1.10", "£1.234", "1" * 19]
 BODIES = [
@@ -31,7 +42,17 @@ CHOICES = {
     "payment_status": ["succeeded", "FAILED", "UNKNOWN"],
     "payment_method": ["card", "Card"],
     "account_status": ["active", "active", "Active ", "closed", "gone"],
-    "status": ["succeeded", "succeeded", "failed", "disputed", "delivered", "delivered", "exception", "ACTIVE", "active"],
+    "status": [
+        "succeeded",
+        "succeeded",
+        "failed",
+        "disputed",
+        "delivered",
+        "delivered",
+        "exception",
+        "ACTIVE",
+        "active",
+    ],
     "quantity": [1, 2, 998, 999, 0, -1],
     "rating": [1, 2, 3, 4, 5],
     "email": EMAILS,
@@ -68,8 +89,23 @@ EVENT_TYPES = {
 RECORD_IDS = {feed.key[0] for feed in FEEDS.values() if len(feed.key) == 1} | {"log_id", "sale_id", "session_id"}
 NEVER_NULL = {
     *("customer_id", "order_id", "email", "account_status", "order_status", "payment_status", "currency"),
-    *("total_amount_pence", "amount_pence", "unit_price_pence", "product_sku", "warehouse_id", "created_at", "updated_at"),
-    *("quantity", "quantity_available", "quantity_reserved", "quantity_on_order", "reorder_threshold", "reorder_quantity"),
+    *(
+        "total_amount_pence",
+        "amount_pence",
+        "unit_price_pence",
+        "product_sku",
+        "warehouse_id",
+        "created_at",
+        "updated_at",
+    ),
+    *(
+        "quantity",
+        "quantity_available",
+        "quantity_reserved",
+        "quantity_on_order",
+        "reorder_threshold",
+        "reorder_quantity",
+    ),
 }
 WRONG_VALUES = [True, {"a": 1}, [1], "word", 12, None]
 
@@ -95,10 +131,14 @@ class OddShop(random.Random):
 
     def time_text(self, time=None):
         if self.random() < 0.12:
-            return self.choice(["", "2026-02-30T00:00:00", "2026-04-01 00:00:00", "2099-01-01T00:00:00Z", "1969-12-31T23:59:59"])
+            return self.choice(
+                ["", "2026-02-30T00:00:00", "2026-04-01 00:00:00", "2099-01-01T00:00:00Z", "1969-12-31T23:59:59"]
+            )
         time = time or self.time()
         zoneless = time.replace(tzinfo=None).isoformat()
-        return self.choice([zoneless, f"{zoneless}Z", time.isoformat(), time.astimezone(timezone(timedelta(hours=-5.5))).isoformat()])
+        return self.choice(
+            [zoneless, f"{zoneless}Z", time.isoformat(), time.astimezone(timezone(timedelta(hours=-5.5))).isoformat()]
+        )
 
     def value(self, source: str, name: str, kind: str):
         """A value of the right type for a column."""
@@ -112,7 +152,9 @@ class OddShop(random.Random):
         if name in RECORD_IDS:
             return f"id{self.randint(1, 60)}"
         if name in ("created", "event_timestamp"):
-            return self.choice([micros(self.time()) // (1 if name == "event_timestamp" else 10**6)] * 12 + [0, -1, 2**62])
+            return self.choice(
+                [micros(self.time()) // (1 if name == "event_timestamp" else 10**6)] * 12 + [0, -1, 2**62]
+            )
         if kind.startswith("array"):
             return [self.element(source, name) for _ in range(self.choice([0, 1, 2, 3, 5]))]
         if kind == "string" and name.endswith(("_at", "_date", "_time", "_ts", "estimated_delivery")):
@@ -154,7 +196,11 @@ class OddShop(random.Random):
         time = self.time()
         limits = [timedelta(hours=24), timedelta(hours=24) + TICK, -timedelta(minutes=5), -timedelta(minutes=5) - TICK]
         arrival = time + self.choice([timedelta(0), timedelta(hours=3), *limits])
-        return self.row("clickstream") | {"message_no": number, "received_at": arrival, "event_ts": self.time_text(time)}
+        return self.row("clickstream") | {
+            "message_no": number,
+            "received_at": arrival,
+            "event_ts": self.time_text(time),
+        }
 
     def arrival_and_millis(self, tolerance: timedelta):
         time = at("04-30 12:00") + self.randint(0, 12) * tolerance / 2
@@ -192,10 +238,17 @@ class OddShop(random.Random):
         arrival, millis = self.arrival_and_millis(timedelta(minutes=10))
         if topic in DATABASE:
             before, after = (self.row(f"shop_{topic}") | {"updated_at": self.time_text()} for _ in range(2))
-            body = {"op": self.choice("cuudrx"), "before": before, "after": after, "source": {"lsn": self.randint(1, 4)}}
+            body = {
+                "op": self.choice("cuudrx"),
+                "before": before,
+                "after": after,
+                "source": {"lsn": self.randint(1, 4)},
+            }
             topic = f"postgres.public.{topic}"
         else:
-            body = self.record(topic, APP_LOG_FIELDS if topic == "app.logs" else ORDER_EVENT_FIELDS) | {"timestamp_ms": millis}
+            body = self.record(
+                topic, APP_LOG_FIELDS if topic == "app.logs" else ORDER_EVENT_FIELDS
+            ) | {"timestamp_ms": millis}
         text = None if self.random() < 0.04 else self.damaged(json.dumps(self.spoiled(body), default=str), 0.06)
         return {"message_no": number, "received_at": arrival, "topic": topic, "msg_value": text}
 
@@ -206,8 +259,12 @@ class OddShop(random.Random):
             content, suffix = invoice_xml([r | {"tax_pence": self.choice([200, "", "2.5"])} for r in records]), ".xml"
         else:
             rate = self.choice([0, 0.002, 0.03])
-            content = envelope(feed, [self.spoiled(r, rate) for r in records] or self.choice([None, []]), self.choice([None, 4]))
-        folder = self.choice(["2026/03/19", "2026/03/20/07", "2026/04/10", "2026/04/11/23", "2026/02/30", "old", "quarantine"])
+            content = envelope(
+                feed, [self.spoiled(r, rate) for r in records] or self.choice([None, []]), self.choice([None, 4])
+            )
+        folder = self.choice(
+            ["2026/03/19", "2026/03/20/07", "2026/04/10", "2026/04/11/23", "2026/02/30", "old", "quarantine"]
+        )
         return {
             "path": f"{feed.folder}/{folder}/{feed.name}_{number}{self.choice([suffix] * 12 + ['.JSON', '.tmp'])}",
             "feed": feed.name,

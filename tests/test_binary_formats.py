@@ -19,7 +19,12 @@ def odd_files(spark) -> list[dict]:
     """All of these files, the damaged ones too, are made up for the tests."""
     csv_rows = 'SKU-00001,"Café, 27""\r\nwide",£3.50,007,2,0123\r\n,,,,,\r\nSKU-00002,cut\r\n'
     csv_rows += " sku-00002_old,x,6.51,many,,\r\n" * 2 + "UNKNOWN,x,1,1,1,1\nSKU-00003,x,-1,1,1,1"
-    sheet = [WORKBOOK_HEADERS[0].split(","), ["SKU-00001", "A & <B>", "9", 6.5, 4], [], ["SKU-00002", None, None, "3.49", " 5"]]
+    sheet = [
+        WORKBOOK_HEADERS[0].split(","),
+        ["SKU-00001", "A & <B>", "9", 6.5, 4],
+        [],
+        ["SKU-00002", None, None, "3.49", " 5"],
+    ]
     suppliers = {
         f"S{number}_202603{10 + number % 2}_catalog.csv": f"{header}\r\n{csv_rows}".encode(encoding)
         for number, (header, encoding) in enumerate(zip(CSV_HEADERS, ["utf-8"] * 4 + ["latin-1"]))
@@ -44,7 +49,10 @@ def odd_files(spark) -> list[dict]:
         "no_rows.avro": avro_file(spark, types, []),
         "empty.parquet": b"",
     }
-    later = {"2.avro": avro_file(spark, types | grown, [grown_sale], "deflate"), "2 b%.parquet": parquet_file([grown_sale])}
+    later = {
+        "2.avro": avro_file(spark, types | grown, [grown_sale], "deflate"),
+        "2 b%.parquet": parquet_file([grown_sale]),
+    }
 
     lines = [
         '{"timestamp_ms": 1772788399173, "log_level": "INFO", "source": "web", "message": "a\\nb"}',
@@ -55,7 +63,12 @@ def odd_files(spark) -> list[dict]:
         *("2026-03-06T09:34:58 ERROR edge", "yesterday INFO edge hello", "", "\tat frame\x0b\u2028\x00", "[1]"),
     ]
     packed = gzip.compress("\n".join(lines).encode())
-    logs = {"1.gz": packed + gzip.compress(b"\nsecond member"), "cut.gz": packed[:-5], "empty.gz": b"", "text.gz": b"plain"}
+    logs = {
+        "1.gz": packed + gzip.compress(b"\nsecond member"),
+        "cut.gz": packed[:-5],
+        "empty.gz": b"",
+        "text.gz": b"plain",
+    }
     groups = [(SUPPLIER_CATALOGS, suppliers), (PARTNER_DROPS, partners), (LOG_BATCHES, logs)]
     files = [staged(feed, content, name=name) for feed, group in groups for name, content in group.items()]
     return files + [staged(PARTNER_DROPS, content, "03-01", name, modified="04-20") for name, content in later.items()]
@@ -86,7 +99,7 @@ def typed_supplier_rows(data_dir: str) -> list[tuple]:
     return [row for file in files for row in brute_force.typed_supplier_rows(file)]
 
 
-def test_supplier_rows_are_typed_and_judged(spark, data_dir):
+def test_supplier_rows_are_typed_and_checked(spark, data_dir):
     assert_same_rows(silver.silver_supplier_catalog(spark, data_dir), typed_supplier_rows(data_dir))
 
 
@@ -107,7 +120,9 @@ def test_margins_use_the_lowest_cost_of_the_latest_day(spark, data_dir):
 def test_partner_columns_are_matched_by_name(spark, data_dir):
     names = [field.name for field in PARTNER_DROPS.fields] + ["coupon_code"]
     files = brute_force.data_files(data_dir, PARTNER_DROPS.name)
-    expected = [(*map(row.get, names), file["load_no"]) for file in files for row in brute_force.partner_rows(spark, file)]
+    expected = [
+        (*map(row.get, names), file["load_no"]) for file in files for row in brute_force.partner_rows(spark, file)
+    ]
     assert_same_rows(bronze.bronze_partner_sales(spark, data_dir), expected)
 
 
@@ -129,7 +144,9 @@ def test_log_lines_are_told_apart(spark, data_dir):
 
 def test_the_load_log_of_all_feeds_shows_no_trace_of_the_stop(spark, data_dir):
     queries = [INVOICE_RECORDS if feed == "invoices" else raw_records(feed) for feed in RECORD_ARRAYS]
-    in_text_files = Counter(path for query in queries for (path,) in rows_of(run_sql(f"SELECT path FROM {query}", data_dir)))
+    in_text_files = Counter(
+        path for query in queries for (path,) in rows_of(run_sql(f"SELECT path FROM {query}", data_dir))
+    )
     readers = {
         SUPPLIER_CATALOGS.name: brute_force.supplier_rows,
         LOG_BATCHES.name: brute_force.log_rows,
@@ -140,7 +157,9 @@ def test_the_load_log_of_all_feeds_shows_no_trace_of_the_stop(spark, data_dir):
         files, mark, stored = brute_force.data_files(data_dir, feed), datetime(1970, 1, 1), 0
         for load_no, cutoff in enumerate([datetime(2026, 4, 1), datetime(2026, 4, 16), datetime.max], start=1):
             taken = [file for file in files if mark < file["modified_at"] <= cutoff]
-            if rows := sum(len(readers[feed](file)) if feed in readers else in_text_files[file["path"]] for file in taken):
+            if rows := sum(
+                len(readers[feed](file)) if feed in readers else in_text_files[file["path"]] for file in taken
+            ):
                 mark, stored = max(file["modified_at"] for file in taken), stored + rows
                 expected.append((feed, load_no, rows, mark, stored))
     assert_same_rows(bronze.bronze_all_feeds_with_restart(spark, data_dir), expected)

@@ -13,7 +13,9 @@ def run(spark, sample_dir, tmp_path, capsys):
     """Runs a command line, and returns what it printed without the padding of its tables."""
 
     def run_command(line: str) -> str:
-        cli.main([*line.split(), "--lake", str(tmp_path / "lake"), "--data", sample_dir("0.001"), "--as-of", "2026-05-01"])
+        cli.main(
+            [*line.split(), "--lake", str(tmp_path / "lake"), "--data", sample_dir("0.001"), "--as-of", "2026-05-01"]
+        )
         return capsys.readouterr().out.replace(" ", "")
 
     return run_command
@@ -31,13 +33,20 @@ def test_extracting_a_single_table(run, tmp_path):
 
 
 def test_files_from_a_folder_through_all_layers(run, tmp_path):
-    charge = {"id": "a", "created": int(at("03-10").timestamp()), "status": "succeeded", "amount": 7, "amount_captured": 7}
+    charge = {
+        "id": "a",
+        "created": int(at("03-10").timestamp()),
+        "status": "succeeded",
+        "amount": 7,
+        "amount_captured": 7,
+    }
     files = [staged(CHARGES, [charge]), staged(CHARGES, b"", name="2.json")]
     files.append(staged(PARTNER_DROPS, parquet_file([{"sale_id": "first-sale"}]), name="1.parquet"))
     folder = f"--input-folder {write_files(tmp_path / 'staging', files)}"
     assert "|charges|2|0|0|2|" in run(f"land --dry-run {folder}")
     assert run(f"land --feeds charges {folder}").startswith("2filescopied")
     assert "charges" not in run("verify")
+    assert "|succeeded|" in run("peek charges --first-day 2026-03-10")
     assert "|2026-03-10|NULL|1|7|0|7|" in run(f"revenue {folder}")
     run("backfill 2026-03-01 2026-03-31 --feeds charges")
     assert "|2026-03-10|NULL|1|7|0|7|" in run(f"revenue {folder}")

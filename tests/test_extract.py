@@ -80,7 +80,8 @@ def test_extracted_documents_parse_back_to_their_source(spark, sample_dir, tmp_p
     documents = raw.extract_catalog_documents(spark, data_dir).toArrow()
     expected = f"""
         SELECT *, {delivery_no("cursor_at")} AS run_no FROM (
-            SELECT 'products' AS collection, doc_id, product_sku, {instant("updated_at")} AS cursor_at FROM catalog_products
+            SELECT 'products' AS collection, doc_id, product_sku, {instant("updated_at")} AS cursor_at
+            FROM catalog_products
             UNION ALL SELECT 'price_history', change_id, product_sku, {instant("changed_at")}
             FROM catalog_changes WHERE change_type = 'price')"""
     assert_same_rows(documents.select(range(5)), run_sql(expected, data_dir))

@@ -34,7 +34,12 @@ CASES = {
         **dict.fromkeys(["2026-03-01T10:00:00.1234567", "2026-03-01T10:00:00\n", "2026-03-01T10:00:00+01:00Z"]),
     },
     money.parse_digits: {"007": 7, "9" * 18: 10**18 - 1, **dict.fromkeys(["9" * 19, "-1", "+1", " 1", "1\n", "١", ""])},
-    money.parse_pounds: {"12.9": 1290, " £0.07 ": 7, "3": 300, **dict.fromkeys(["1.234", "1.", ".5", "£ 1", "-1", "POA"])},
+    money.parse_pounds: {
+        "12.9": 1290,
+        " £0.07 ": 7,
+        "3": 300,
+        **dict.fromkeys(["1.234", "1.", ".5", "£ 1", "-1", "POA"]),
+    },
     money.parse_scraped_price: {"1299": 1299, " £12.99": 1299, **dict.fromkeys(["12.99", "€15.10", "0", "£0.00"])},
     keys.repair_sku: {" sku-00012_old ": "SKU-00012", **dict.fromkeys(["SKU-00012_OLD_OLD", "SKU-12", "UNKNOWN", ""])},
     keys.sku_from_handle: {"sku_00126": "SKU-00126", "SKU_00126": None, "sku_001260": None},
@@ -91,7 +96,9 @@ def test_sensor_limits_are_strict_and_faults_never_alert(spark):
         (None, None, True, None),
     ]
     rows = literal_rows(spark, cases, "sensor_type string, reading double, fault boolean, alert string")
-    assert rows.where((readings.is_fault() != F.col("fault")) | ~readings.alert_type().eqNullSafe(F.col("alert"))).isEmpty()
+    assert rows.where(
+        (readings.is_fault() != F.col("fault")) | ~readings.alert_type().eqNullSafe(F.col("alert"))
+    ).isEmpty()
 
 
 def typed(value, data_type):
@@ -111,7 +118,9 @@ def typed(value, data_type):
 
 
 def test_json_is_read_as_strictly_as_by_a_plain_parser(apply):
-    record = StructType.fromDDL("a string, b bigint, c double, d boolean, e struct<a: string>, f array<struct<b: bigint>>")
+    record = StructType.fromDDL(
+        "a string, b bigint, c double, d boolean, e struct<a: string>, f array<struct<b: bigint>>"
+    )
     generator = random.Random(5)
     leaves = [None, True, False, 7, -2.5, "", "x", "7", "true", "NaN", "[1]", '{"a": 1}', {"a": 1}, [{"a": ": "}], []]
 
@@ -121,7 +130,9 @@ def test_json_is_read_as_strictly_as_by_a_plain_parser(apply):
             return {name: value(depth - 1) for name in generator.sample("abcdefg", 2)}
         return [value(depth - 1), value(depth - 1)] if kind == "array" else generator.choice(leaves)
 
-    whole = [{name: value(2) for name in generator.sample("abcdefg", size)} for size in (1, 1, 2, 5) for _ in range(250)]
+    whole = [
+        {name: value(2) for name in generator.sample("abcdefg", size)} for size in (1, 1, 2, 5) for _ in range(250)
+    ]
     broken = ['{"a": "x"} x', '{"a": "x"}{"a": "y"}', '{"a": "x"}, {"a": "y"}', '{"a": "x"', "{'a': 'x'}", '{"c": NaN}']
     broken += ['{"e": {"a": tru}, "b": 1}', '{"a": "x",}', '[{"a": "x"}]', '{"a": "\t"}', "null", "7", '""', "", None]
     results = apply(lambda name: json_values.parse_json(name, record), [*map(json.dumps, whole), *broken])

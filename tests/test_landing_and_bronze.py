@@ -11,6 +11,7 @@ from tillflow.ingest import bronze, landing
 from tillflow.operators import joins
 from tillflow.plans import finance, raw
 from tillflow.sources.feeds import CHARGES, INVOICES, REVIEWS, TICKETS
+from tillflow.sources.raw_zone import read_raw_records
 from tillflow.sources.staging import Staging
 from tillflow.storage.table import Table
 
@@ -40,7 +41,10 @@ def test_a_staging_folder_lands_unchanged_without_its_strays(spark, lake, tmp_pa
         "suppliers/_new prices.csv": "source=suppliers/_new prices.csv",
     }
     strays = ["charges/quarantine/c.json", "charges/_metadata/d.json", "charges/2026/03/06/e.json.tmp", "notes.json"]
-    files = [{"path": path, "content": b"x" * size, "modified_at": at("03-07")} for size, path in enumerate([*landed, *strays])]
+    files = [
+        {"path": path, "content": b"x" * size, "modified_at": at("03-07")}
+        for size, path in enumerate([*landed, *strays])
+    ]
     staging = Staging.from_folder(spark, write_files(tmp_path / "staging", files))
     assert landing.land_files(lake, staging).notes == {"rows": 4, "rejected": 0, "bytes": 6}
     assert contents(tmp_path / "lake/raw") == {key: b"x" * size for size, key in enumerate(landed.values())}
@@ -58,7 +62,9 @@ def test_a_failed_copy_is_counted_and_tried_again(spark, lake, tmp_path):
     assert (notes["rows"], notes["rejected"]) == (1, 2)
     bronze.load_feeds(lake, [REVIEWS], stragglers=True)
 
-    assert landing.land_files(lake, Staging.from_folder(spark, write_files(tmp_path / "staging", files))).notes["rows"] == 2
+    assert landing.land_files(
+        lake, Staging.from_folder(spark, write_files(tmp_path / "staging", files))
+    ).notes["rows"] == 2
     bronze.load_feeds(lake, [REVIEWS], stragglers=True)
     assert stored_reviews(lake) == [("a", 2), ("b", 2), ("c", 1)]
 
@@ -96,6 +102,13 @@ def test_verification_finds_what_happened_to_raw_files(land, lake, tmp_path):
     assert [row.verdict for row in verdicts] == ["missing", "wrong_size", "altered", "ok"]
 
 
+def test_raw_files_can_be_read_by_date_folder_and_name(spark, land, lake):
+    land(*(review_file(day, day) for day in ("03-01", "03-31", "04-02")), staged(TICKETS, [{}], "03-31"))
+    chosen = read_raw_records(spark, lake.raw.url, REVIEWS, date(2026, 3, 2), date(2026, 4, 1))
+    assert rows_of(chosen.select("record_id")) == [("03-31",)]
+    assert read_raw_records(spark, lake.raw.url, REVIEWS).count() == 3
+
+
 def test_the_strict_mark_passes_over_a_file_of_the_same_time(land, lake):
     for files in ([review_file("a", "03-02")], [review_file("tie", "03-02"), review_file("b", "03-01", "03-03")]):
         land(*files)
@@ -145,7 +158,9 @@ def charge(charge_id: str | None, day: str, pence: int) -> dict:
 @pytest.mark.parametrize("stop_before", ["landed_files", "bronze/charges", "bookable_charges", "daily_revenue"])
 def test_late_versions_correct_old_days_of_revenue_after_any_stop(make_shop, lake, monkeypatch, stop_before):
     first = staged(CHARGES, [charge("moved", "03-01", 1), charge("voided", "03-02", 20), charge("kept", "03-03", 300)])
-    second = staged(CHARGES, [charge("moved", "03-03", 4000), charge("voided", "03-02", 0), charge(None, "03-03", 5)], "04-10")
+    second = staged(
+        CHARGES, [charge("moved", "03-03", 4000), charge("voided", "03-02", 0), charge(None, "03-03", 5)], "04-10"
+    )
     shop = make_shop(drop_files=[first, second])
     finance.run_revenue_flow(lake, shop.staging.until(at("04-01")), shop.as_of)
 

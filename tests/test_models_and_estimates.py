@@ -1,4 +1,4 @@
-"""Jobs without one exact answer, judged by error bounds and held-out accuracy. The texts are made up."""
+"""Jobs without one exact answer, checked by error bounds and held-out accuracy. The texts are made up."""
 
 import hashlib
 import random
@@ -79,7 +79,9 @@ def test_endpoint_counts_are_exact_and_percentiles_close(spark, data_dir):
 
 
 def test_percentiles_of_a_busy_endpoint_stay_close(spark):
-    entries = spark.range(200_000).select(F.format_string("GET /a 200 %dms", F.col("id") * F.col("id")).alias("message"))
+    entries = spark.range(200_000).select(
+        F.format_string("GET /a 200 %dms", F.col("id") * F.col("id")).alias("message")
+    )
     (row,) = rows_of(operations_gold.endpoint_latency(entries))
     assert_near_percentiles(row[5:], [number * number for number in range(200_000)])
 
@@ -94,7 +96,9 @@ def test_planted_sensor_spells_are_found_and_nothing_else(spark, make_shop):
             time = start + timedelta(seconds=10 * step)
             reading = noise.gauss(level + spread * (step // 360), spread) + (shift if 600 <= step < 630 else 0)
             row = {"sensor_id": sensor, "sensor_type": kind, "reading": 9999.0 if step % 97 == 0 else reading}
-            rows.append(row | {"event_id": f"{sensor}{step}", "message_no": len(rows), "ts_ms": int(time.timestamp() * 1000)})
+            rows.append(
+                row | {"event_id": f"{sensor}{step}", "message_no": len(rows), "ts_ms": int(time.timestamp() * 1000)}
+            )
     spells = operations.sensor_outlier_model(spark, make_shop(sensor_readings=rows + rows[:50] + [{"message_no": -1}]))
     found = spells.select("sensor_id", "spell_start", "spell_end", F.col("peak_score") > 0, "missed_by_limits")
     planted = (at("04-30 01:40"), at("04-30 01:45"))
@@ -119,7 +123,9 @@ def test_the_sentiment_model_ranks_held_out_reviews(spark, sample_dir, tmp_path)
 
 def test_every_review_is_split_by_its_id_and_scored_repeatably(spark, data_dir):
     expected = []
-    for review_id, rating in rows_of(run_sql(f"SELECT review_id, rating FROM {latest('reviews', 'review_id rating#')}", data_dir)):
+    for review_id, rating in rows_of(
+        run_sql(f"SELECT review_id, rating FROM {latest('reviews', 'review_id rating#')}", data_dir)
+    ):
         label = None if rating in (None, 3) else int(rating > 3)
         is_held_out = hashlib.md5(review_id.encode()).hexdigest()[0] in "0123"
         expected.append((review_id, label, "unlabelled" if label is None else "test" if is_held_out else "train"))
@@ -132,7 +138,10 @@ def test_every_review_is_split_by_its_id_and_scored_repeatably(spark, data_dir):
 def test_sentiment_needs_neither_both_classes_nor_a_body_and_ignores_case(spark, make_shop):
     bodies = ["Not GREAT", "not great", None, "great", "great"]
     reviews = [{"review_id": str(number), "rating": 5, "body": body} for number, body in enumerate(bodies)]
-    scores = [row[3] for row in rows_of(feedback.review_sentiment_model(spark, make_shop(drop_files=[staged(REVIEWS, reviews)])))]
+    scores = [
+        row[3]
+        for row in rows_of(feedback.review_sentiment_model(spark, make_shop(drop_files=[staged(REVIEWS, reviews)])))
+    ]
     assert scores[0] == scores[1]
     assert None not in scores
 
@@ -140,7 +149,9 @@ def test_sentiment_needs_neither_both_classes_nor_a_body_and_ignores_case(spark,
 def test_topics_follow_the_ticket_categories_and_fit_new_texts(spark, sample_dir, tmp_path):
     shop = Shop(spark, sample_dir("0.1"), str(tmp_path))
     assigned = feedback.feedback_topics(spark, shop).where("record_type = 'ticket' AND topic IS NOT NULL").collect()
-    categories = dict(rows_of(run_sql(f"SELECT ticket_id, category FROM {latest('tickets', 'ticket_id category')}", shop.data_dir)))
+    categories = dict(
+        rows_of(run_sql(f"SELECT ticket_id, category FROM {latest('tickets', 'ticket_id category')}", shop.data_dir))
+    )
     pairs = Counter((row.topic, categories[row.record_id]) for row in assigned if categories[row.record_id])
     commonest = {topic: count for (topic, _), count in reversed(pairs.most_common())}
     assert sum(commonest.values()) / pairs.total() >= 0.7
@@ -152,13 +163,18 @@ def test_topics_follow_the_ticket_categories_and_fit_new_texts(spark, sample_dir
 def test_exactly_the_texts_with_terms_get_a_topic(spark, data_dir):
     texts = f"""SELECT 'review', review_id, body FROM {latest("reviews", "review_id body")}
         UNION ALL SELECT 'ticket', ticket_id, body FROM {latest("tickets", "ticket_id body")}"""
-    words = {row[:2]: [w.lower() for w in re.findall("[A-Za-z]{3,}", row[2] or "")] for row in rows_of(run_sql(texts, data_dir))}
+    words = {
+        row[:2]: [w.lower() for w in re.findall("[A-Za-z]{3,}", row[2] or "")]
+        for row in rows_of(run_sql(texts, data_dir))
+    }
     spread = Counter(word for found in words.values() for word in set(found))
     expected = [(*text, sum(2 <= spread[word] <= len(words) / 4 for word in found)) for text, found in words.items()]
     assigned = rows_of(feedback.feedback_topics(spark, data_dir))
     assert_same_rows([row[:3] for row in assigned], expected)
     for _, _, term_count, topic, weight, top_terms in assigned:
-        assert (topic in range(6) and 1 / 6 <= weight <= 1 and top_terms) if term_count else topic == weight == top_terms is None
+        assert (
+            topic in range(6) and 1 / 6 <= weight <= 1 and top_terms
+        ) if term_count else topic == weight == top_terms is None
     assert len({(row[3], row[5]) for row in assigned}) == len({row[3] for row in assigned})
 
 

@@ -17,7 +17,7 @@ from tillflow.operators.components import connected_components
 from tillflow.operators.dedup import collapse_versions
 from tillflow.operators.joins import lookup
 from tillflow.operators.percentiles import exact_percentiles
-from tillflow.operators.profiling import repeatable_sample, row_counts
+from tillflow.operators.profiling import extents, repeatable_sample
 from tillflow.operators.running import Running, with_running
 from tillflow.operators.schemas import literal_rows
 from tillflow.operators.sessions import funnel_depths
@@ -128,7 +128,9 @@ def test_best_overlaps_equal_those_of_all_pairs(spark, dice):
     for visitor, order in visitors:
         for session in (session for session, other in sessions if other == order):
             overlaps[visitor][session] += 1
-    expected = [(v, *min(found.items(), key=lambda item: (-item[1], item[0])), len(found)) for v, found in overlaps.items()]
+    expected = [
+        (v, *min(found.items(), key=lambda item: (-item[1], item[0])), len(found)) for v, found in overlaps.items()
+    ]
     actual = best_overlaps(
         literal_rows(spark, list(visitors), "user_pseudo_id string, order_id bigint"),
         literal_rows(spark, list(sessions), "session_id string, order_id bigint"),
@@ -137,7 +139,9 @@ def test_best_overlaps_equal_those_of_all_pairs(spark, dice):
 
 
 def test_versions_collapse_but_keyless_rows_all_stay(spark):
-    rows = literal_rows(spark, [("a", 1), ("a", 3), ("a", 3), (None, 1), (None, 2), (None, 2)], "key string, version int")
+    rows = literal_rows(
+        spark, [("a", 1), ("a", 3), ("a", 3), (None, 1), (None, 2), (None, 2)], "key string, version int"
+    )
     assert_same_rows(collapse_versions(rows, "key", ["version"]), [("a", 3, 3), (None, 1, 1), (None, 2, 2)])
 
 
@@ -154,5 +158,7 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_partitioning(spark):
     assert draw(1, seed=1) == draw(7, seed=1) != draw(7, seed=2)
 
 
-def test_row_counts_include_empty_tables(spark):
-    assert_same_rows(row_counts({"full": spark.range(3), "empty": spark.range(0)}), [("full", 3), ("empty", 0)])
+def test_extents_count_untimed_rows_and_include_empty_sources(spark):
+    times = literal_rows(spark, [(at("03-02"),), (None,), (at("03-01"),)], "changed timestamp")
+    expected = [("full", 3, at("03-01"), at("03-02")), ("empty", 0, None, None)]
+    assert_same_rows(extents({"full": times, "empty": times.limit(0)}), expected)

@@ -39,7 +39,9 @@ def without_broadcasts(spark):
 @pytest.mark.parametrize("job", LAZY_JOBS)
 def test_reports_stay_in_the_jvm_and_never_pair_all_rows_or_gather_them(without_broadcasts, sample_dir, job):
     plan = plan_of(job(without_broadcasts, sample_dir()))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|MapInArrow|SinglePartition|BroadcastExchange", plan)
+    assert not re.search(
+        "CartesianProduct|NestedLoopJoin|EvalPython|MapInArrow|SinglePartition|BroadcastExchange", plan
+    )
 
 
 def test_a_feed_is_chosen_in_the_scan_and_only_its_used_fields_are_decoded(spark, sample_dir):
@@ -51,7 +53,10 @@ def test_a_feed_is_chosen_in_the_scan_and_only_its_used_fields_are_decoded(spark
 
 def test_only_the_used_columns_of_a_table_are_read(spark, sample_dir):
     schemas = re.findall(r"ReadSchema: (\S+)", plan_of(orders.order_payment_matrix(spark, sample_dir())))
-    assert sorted(schemas) == ["struct<order_id:bigint,order_status:string>", "struct<order_id:bigint,payment_status:string>"]
+    assert sorted(schemas) == [
+        "struct<order_id:bigint,order_status:string>",
+        "struct<order_id:bigint,payment_status:string>",
+    ]
 
 
 def test_copies_are_dropped_before_the_shuffle(spark):
@@ -72,5 +77,7 @@ def test_a_lookup_splits_a_hot_key_even_against_a_grouped_side(without_broadcast
 def test_a_range_join_on_one_key_counts_billions_of_pairs_without_forming_them(spark):
     events = spark.range(100_000).select(F.lit("hot").alias("key"), F.timestamp_seconds("id").alias("time"))
     reach = timedelta(days=2)
-    matched = match_in_range(events, events, "key", "time", "time", before=reach, after=reach, totals={"pairs": F.lit(1)})
+    matched = match_in_range(
+        events, events, "key", "time", "time", before=reach, after=reach, totals={"pairs": F.lit(1)}
+    )
     assert matched.agg(F.sum("pairs")).first()[0] == 10**10

@@ -40,7 +40,9 @@ def test_columns_may_be_added_but_not_change_type(spark, lake):
 def test_replacing_partitions_leaves_the_others(spark, lake):
     first, second, third = (date(2026, 3, day) for day in (1, 2, 3))
     table, schema = lake.table("test/days"), "day date, value string"
-    lake.publish("test/days", literal_rows(spark, [(day, "old") for day in (first, second, third, None)], schema), ["day"])
+    lake.publish(
+        "test/days", literal_rows(spark, [(day, "old") for day in (first, second, third, None)], schema), ["day"]
+    )
     batch = table.stage(literal_rows(spark, [(first, "new"), (None, "new")], schema), partition_by=["day"])
     table.replace_partitions(batch, [str(first), str(second), None])
     assert_same_rows(table.read(), [(first, "new"), (third, "old"), (None, "new")])

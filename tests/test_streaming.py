@@ -44,7 +44,11 @@ def click(number: int, received: str, happened: str, event_id: str | None = None
 
 
 def order_change(number: int, op: str, lsn: int, status: str | None = None, order_id: int = 1) -> dict:
-    body = {"op": op, "source": {"lsn": lsn}, "before" if op == "d" else "after": {"order_id": order_id, "order_status": status}}
+    body = {
+        "op": op,
+        "source": {"lsn": lsn},
+        "before" if op == "d" else "after": {"order_id": order_id, "order_status": status},
+    }
     return message(number, "05-02", "postgres.public.orders", body)
 
 
@@ -103,7 +107,9 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_stored_again(lake,
         patch.setattr(Table, "append", append_then_stop)
         job.run()
     job.run()
-    source.send(*(message(number, "04-30", "order.events", {"message_id": name}) for number, name in ((3, "a"), (4, "b"))))
+    source.send(
+        *(message(number, "04-30", "order.events", {"message_id": name}) for number, name in ((3, "a"), (4, "b")))
+    )
     job.run()
     assert rows_of(job.result().select("message_id", "message_no")) == [("a", 1), ("b", 4)]
     assert rows_of(job.set_aside().select("reason", "payload")) == [("malformed", '{"mess')]
@@ -150,7 +156,10 @@ def test_a_live_job_runs_on_until_it_is_stopped(spark, lake, feeder):
 
 def test_kafka_rows_become_typed_messages(spark):
     schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
-    rows = [(b"k", b'{"reading": 21, "ts_ms": "soon"}', "iot", 2, 1, at("03-10")), (None, None, "iot", 1, 2, at("03-10"))]
+    rows = [
+        (b"k", b'{"reading": 21, "ts_ms": "soon"}', "iot", 2, 1, at("03-10")),
+        (None, None, "iot", 1, 2, at("03-10")),
+    ]
     typed = connectors.typed_messages(connectors.broker_messages(literal_rows(spark, rows, schema)), "sensor_readings")
     assert typed.schema.simpleString() == schema_of("sensor_readings").simpleString()
     assert_same_rows(typed.select("message_no", "reading", "ts_ms"), [(65538, 21.0, None), (131073, None, None)])

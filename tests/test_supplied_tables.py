@@ -23,7 +23,9 @@ def test_invoices_take_the_rate_in_force_on_their_day(spark, make_shop):
     }
     fields = ("invoice_number", "currency", "invoice_date", "total_pence")
     shop = make_shop(drop_files=[staged(INVOICES, [dict(zip(fields, (name, *case))) for name, case in cases.items()])])
-    converted = finance.invoices_in_gbp(spark, shop, literal_rows(spark, rates, "currency string, valid_from date, rate double"))
+    converted = finance.invoices_in_gbp(
+        spark, shop, literal_rows(spark, rates, "currency string, valid_from date, rate double")
+    )
     expected = [(name, *case[3:]) for name, case in cases.items()]
     assert_same_rows(converted.select("invoice_number", "rate", "total_gbp_pence"), expected)
 
@@ -31,7 +33,9 @@ def test_invoices_take_the_rate_in_force_on_their_day(spark, make_shop):
 def test_reviews_are_scored_by_every_occurrence_of_a_word(spark, make_shop):
     reviews = [("A", 5, "GREAT, great; poor"), ("A", 1, "greatly"), ("A", 3, "poor"), (None, None, None)]
     fields = ("review_id", "product_sku", "rating", "body")
-    shop = make_shop(drop_files=[staged(REVIEWS, [dict(zip(fields, (str(n), *review))) for n, review in enumerate(reviews)])])
+    shop = make_shop(
+        drop_files=[staged(REVIEWS, [dict(zip(fields, (str(n), *review))) for n, review in enumerate(reviews)])]
+    )
     lexicon = literal_rows(spark, [("Great", 1), ("great", 1), ("poor", -1)], "word string, weight int")
     expected = [("A", 3, 1, 1, 0.0, 3.0, 0.5), (None, 1, 0, 0, 0.0, None, None)]
     assert_same_rows(feedback.review_sentiment_lexicon(spark, shop, lexicon), expected)

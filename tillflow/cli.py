@@ -6,16 +6,30 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.ingest import bronze, extract, landing
-from tillflow.plans import all_layers, feedback, finance, marketing, merges, operations, orders, products, quality, raw, silver
+from tillflow.plans import (
+    all_layers,
+    feedback,
+    finance,
+    marketing,
+    merges,
+    operations,
+    orders,
+    products,
+    quality,
+    raw,
+    silver,
+)
 from tillflow.plans.loaded_shop import LoadedShop
 from tillflow.quality.scorecard import score_tables
 from tillflow.silver.changes import start_from_snapshot
 from tillflow.sources import connectors
 from tillflow.sources.feeds import FEEDS, Feed
+from tillflow.sources.raw_zone import read_raw_records
 from tillflow.sources.shop import Shop
 from tillflow.sources.tables import DATABASE, schema_of
 from tillflow.streaming.catalog import STREAM_JOBS
@@ -24,17 +38,24 @@ from tillflow.streaming.orders import sync_table
 from tillflow.streaming.replay import follow_archive
 from tillflow.streaming.runner import LIVE_INTERVAL, StreamJob
 
+
+def jobs_in(modules: Sequence[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
+    """The modules' public functions of `(spark, data)`, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "data"]
+    }
+
+
 REPORT_MODULES = (quality, silver, merges, orders, finance, products, marketing, operations, feedback)
-REPORTS = {
-    name: job
-    for module in REPORT_MODULES
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and list(inspect.signature(job).parameters)[:2] == ["spark", "data"]
-}
+REPORTS = jobs_in(REPORT_MODULES)
 STREAMS = {job.__name__: (table, job) for table, jobs in STREAM_JOBS.items() for job in jobs}
 EXTRACT_SOURCES = {"database": extract.DATABASE_TABLES, "catalog": extract.CATALOG_COLLECTIONS}
 
-type Command = Callable[[Shop, argparse.Namespace], DataFrame | str]
+Command = Callable[[Shop, argparse.Namespace], DataFrame | str]
 
 
 def run_extract(shop: Shop, args: argparse.Namespace) -> DataFrame:
@@ -60,7 +81,8 @@ def run_land(shop: Shop, args: argparse.Namespace) -> DataFrame | str:
     staging = shop.staging.of_feeds(_feeds(args)) if args.feeds else shop.staging
     if args.dry_run:
         return landing.plan_landing(shop.lake, staging)
-    return "{rows} files copied ({bytes} bytes), {rejected} failed".format(**landing.land_files(shop.lake, staging).notes)
+    counts = landing.land_files(shop.lake, staging).notes
+    return f"{counts['rows']} files copied ({counts['bytes']} bytes), {counts['rejected']} failed"
 
 
 def run_verify(shop: Shop, _: argparse.Namespace) -> DataFrame:
@@ -68,6 +90,11 @@ def run_verify(shop: Shop, _: argparse.Namespace) -> DataFrame:
     return landing.verify_landing(shop.lake).where("verdict <> 'ok'")
 
 
+def run_peek(shop: Shop, args: argparse.Namespace) -> DataFrame:
+    """Show the records in a feed's raw files, without loading them."""
+    return read_raw_records(shop.spark, shop.lake.raw.url, FEEDS[args.feed], args.first_day, args.last_day)
+
+
 def run_bronze(shop: Shop, args: argparse.Namespace) -> DataFrame:
     """Load what is new in the raw zone into Bronze, and show the load log."""
     names = args.only or [*FEEDS, *extract.ENTITIES]
@@ -192,6 +219,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("verify", run_verify)
 
+    command = add("peek", run_peek)
+    command.add_argument("feed", choices=FEEDS)
+    command.add_argument("--first-day", type=date.fromisoformat)
+    command.add_argument("--last-day", type=date.fromisoformat)
+
     command = add("bronze", run_bronze)
     command.add_argument("--only", nargs="+", choices=[*FEEDS, *extract.ENTITIES])
     command.add_argument("--strict-mark", action="store_true", help="skip files that landed after a later one")

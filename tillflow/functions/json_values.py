@@ -47,7 +47,7 @@ ACCEPTED_TYPES = {
     DoubleType: "'BIG', 'DEC', 'DOU'",
     BooleanType: "'BOO'",
 }
-STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 # What `from_json` makes of a boolean, array or object in a text field. It writes no space after a member's name.
 POSSIBLY_NOT_TEXT = r'\A(?:true\z|false\z|[\[{](?!.*?\w": ))'
 # Everything up to the next number outside a string, and that number.
@@ -117,7 +117,8 @@ def parse_json(text: str, data_type: StructType | ArrayType | MapType) -> Column
     careful = _using(as_variants, "loose", _checked("loose", data_type))
     in_doubt = f"fast.fault IS NOT NULL OR {_may_be_mistyped('fast.content', ArrayType(data_type))}"
     choice = f"CASE WHEN {in_doubt} THEN {careful} ELSE {content('fast')} END"
-    return F.expr(_using(f"from_json({framed}, '{fast_frame}', {STANDARD_JSON})", "fast", choice))
+    quick = f"from_json({framed}, '{fast_frame}', map({STANDARD_JSON}, 'columnNameOfCorruptRecord', 'fault'))"
+    return F.expr(_using(quick, "fast", choice))
 
 
 def json_type(variant: Column) -> Column:

@@ -118,4 +118,4 @@ def _term_weights(fitted: PipelineModel, vocabulary: DataFrame) -> DataFrame:
     weights = lda.describeTopics(len(names)).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
     shares = vocabulary.withColumn("share", F.col("uses") / F.sum("uses").over(Window.partitionBy("feature")))
     weighted = shares.join(weights.join(features, "termIndices"), "feature")
-    return weighted.select("topic", F.col("word").alias("term"), (F.col("termWeights") * F.col("share")).alias("weight"))
+    return weighted.select("topic", "word", F.col("termWeights") * F.col("share")).toDF("topic", "term", "weight")

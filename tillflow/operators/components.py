@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction.
+"""Connected components by merging nodes until no links are left.
 
 In each pass every node moves to the best-connected node of its neighbourhood, and the links inside the merged
 nodes disappear. A hub takes in all its neighbours at once. Ties are broken by a hash that changes with each pass,

@@ -11,11 +11,10 @@ from tillflow.functions.keys import stable_id
 from tillflow.operators.schemas import union_all
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per `table_name` with its `rows`, also for empty tables."""
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("rows")) for name, rows in tables.items()
-    )
+def extents(times: Mapping[str, DataFrame]) -> DataFrame:
+    """The `row_count` and the `oldest` and `newest` time of each `source`, given as one column of its rows' times."""
+    summary = [F.count("*").alias("row_count"), F.min("time").alias("oldest"), F.max("time").alias("newest")]
+    return union_all(rows.toDF("time").agg(F.lit(name).alias("source"), *summary) for name, rows in times.items())
 
 
 def value_counts(source: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:

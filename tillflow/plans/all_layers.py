@@ -29,7 +29,7 @@ from tillflow.streaming.catalog import STREAM_JOBS
 from tillflow.streaming.replay import follow_archive
 from tillflow.streaming.runner import StreamJob, append_updates
 
-type Step = Callable[[], object]
+Step = Callable[[], object]
 
 SILVER_JOBS = (
     silver.silver_clickstream,
@@ -92,8 +92,11 @@ def stream_steps(shop: Shop) -> list[Step]:
 
 
 def bronze_steps(shop: Shop) -> list[Step]:
-    snapshots = [partial(shop.lake.publish, f"bronze/{name}", shop.table(name)) for name in SNAPSHOT_TABLES]
-    return [partial(load_feeds, shop.lake, stragglers=True), partial(load_extracts, shop.lake, ENTITIES.values()), *snapshots]
+    return [
+        partial(load_feeds, shop.lake, stragglers=True),
+        partial(load_extracts, shop.lake, ENTITIES.values()),
+        *(partial(shop.lake.publish, f"bronze/{name}", shop.table(name)) for name in SNAPSHOT_TABLES),
+    ]
 
 
 def merge_steps(shop: Shop) -> list[Step]:
@@ -134,7 +137,8 @@ def run_all_layers(spark: SparkSession, data: ShopData) -> DataFrame:
             journal.write(len(journal) + 1, {"run_no": run_no, "finished": finished})
 
     # Storing its scores is what completes a run.
-    commit = scores.append(score_tables(lake, SCORED_LAYERS).withColumn("run_no", F.lit(run_no)).repartition(1), {"run_no": run_no})
+    of_this_run = score_tables(lake, SCORED_LAYERS).withColumn("run_no", F.lit(run_no))
+    commit = scores.append(of_this_run.hint("rebalance"), {"run_no": run_no})
     lake.publish(ALERTS, scores.read().where("alert"))
     return scores.read_added([commit])
 

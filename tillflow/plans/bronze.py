@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillflow.ingest.bronze import backfill, bronze_table, load_extracts, load_feeds, load_log, standard_view, store_feed
+from tillflow.ingest.bronze import (
+    backfill,
+    bronze_table,
+    load_extracts,
+    load_feeds,
+    load_log,
+    standard_view,
+    store_feed,
+)
 from tillflow.ingest.extract import CATALOG_COLLECTIONS, DATABASE_TABLES, PRICE_HISTORY, PRODUCTS, Entity, extract
 from tillflow.ingest.landing import land_files
 from tillflow.operators.schemas import union_all
@@ -43,6 +51,11 @@ def _load_entities(shop: Shop, entities: Sequence[Entity]) -> None:
         load_extracts(shop.lake, entities, delivery.number)
 
 
+def _stored_rows(shop: Shop, chosen: Iterable[Feed], *columns: str) -> DataFrame:
+    tables = {feed.name: bronze_table(shop.lake, feed.name).read() for feed in chosen}
+    return union_all(rows.select(F.lit(name).alias("feed"), *columns) for name, rows in tables.items())
+
+
 def bronze_charges(spark: SparkSession, data: ShopData) -> DataFrame:
     """Load payment charges from hourly JSON envelopes, with billing and dispute details flattened."""
     return _load_feed(spark, data, feeds.CHARGES)
@@ -167,7 +180,7 @@ def bronze_all_feeds_with_restart(spark: SparkSession, data: ShopData, interrupt
             side_by_side(spark, lambda feed: store_feed(lake, feed, interrupted_load), FEEDS.values())
         load_feeds(lake, load_no=delivery.number)
 
-    stored = union_all(bronze_table(lake, name).read().select(F.lit(name).alias("feed"), "load_no") for name in FEEDS)
+    stored = _stored_rows(shop, FEEDS.values(), "load_no")
     rows_so_far = F.sum("count").over(Window.partitionBy("feed").orderBy("load_no"))
     sizes = stored.groupBy("feed", "load_no").count().withColumn("table_rows", rows_so_far)
     log = load_log(lake, FEEDS).withColumnRenamed("source", "feed").join(sizes, ["feed", "load_no"], "left")
@@ -187,10 +200,7 @@ def bronze_backfill_dates(
     load_feeds(shop.lake, chosen, load_no=1)
     for _ in range(2):
         backfill(shop.lake, chosen, first_day, last_day, load_no=2)
-    stored = union_all(
-        bronze_table(shop.lake, feed.name).read().select(F.lit(feed.name).alias("feed"), "folder_date", "path", "load_no")
-        for feed in chosen
-    )
+    stored = _stored_rows(shop, chosen, "folder_date", "path", "load_no")
     return stored.groupBy("feed", "folder_date").agg(
         F.count_distinct("path").alias("files"), F.count("*").alias("rows_stored"), F.max("load_no").alias("load_no")
     )

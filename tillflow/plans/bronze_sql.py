@@ -1,6 +1,15 @@
 """The results of the Bronze jobs, in DuckDB SQL."""
 
-from tillflow.plans.shared_sql import FOLDER_DATE, INVOICE_RECORDS, delivery_no, field, instant, raw_records, records, utc
+from tillflow.plans.shared_sql import (
+    FOLDER_DATE,
+    INVOICE_RECORDS,
+    delivery_no,
+    field,
+    instant,
+    raw_records,
+    records,
+    utc,
+)
 
 
 def _loaded(feed: str, listing: str) -> str:

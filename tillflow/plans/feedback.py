@@ -37,7 +37,7 @@ def feedback_topics(spark: SparkSession, data: ShopData) -> DataFrame:
     """Learn and save the topics of reviews and tickets, and give each text its main one."""
     shop = open_shop(spark, data)
     texts = union_all(
-        shop.latest(feed, "body").withColumn("record_type", F.lit(record_type)) for record_type, feed in FEEDBACK.items()
+        shop.latest(feed, "body").withColumn("record_type", F.lit(kind)) for kind, feed in FEEDBACK.items()
     )
     counts = materialize(word_counts(texts))
     model = TopicModel.fit(counts)

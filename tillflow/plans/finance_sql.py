@@ -38,7 +38,8 @@ theirs AS (
     SELECT payment_intent_id AS intent, count(*) AS n, {total("amount")} AS pence, list(lower(currency)) AS currencies
     FROM {_CHARGES} GROUP BY intent)
 SELECT coalesce(ours.intent, theirs.intent) AS payment_intent_id, coalesce(ours.n, 0) AS payments,
-    coalesce(theirs.n, 0) AS charges, coalesce(ours.pence, 0) AS payment_pence, coalesce(theirs.pence, 0) AS charge_pence,
+    coalesce(theirs.n, 0) AS charges, coalesce(ours.pence, 0) AS payment_pence,
+    coalesce(theirs.pence, 0) AS charge_pence,
     CASE WHEN payment_intent_id IS NULL THEN 'no_intent' WHEN charges = 0 THEN 'missing_charge'
         WHEN payments = 0 THEN 'missing_payment' WHEN charges > payments THEN 'duplicate_charge'
         WHEN list_unique(ours.currencies || theirs.currencies) > 1 THEN 'currency_mismatch'

@@ -4,7 +4,8 @@ from tillflow.plans.shared_sql import WEB_EVENTS, count_if, latest, sound, total
 
 _VISITOR_EVENTS = f"(SELECT * FROM {WEB_EVENTS} WHERE user_pseudo_id IS NOT NULL AND event_time IS NOT NULL)"
 _SESSION_EVENTS = f"""(
-    SELECT *, 1 + {count_if("gap > INTERVAL 30 MINUTE")} OVER (PARTITION BY user_pseudo_id ORDER BY event_time) AS session_no
+    SELECT *, 1 + {count_if("gap > INTERVAL 30 MINUTE")}
+        OVER (PARTITION BY user_pseudo_id ORDER BY event_time) AS session_no
     FROM (SELECT *, event_time - lag(event_time) OVER (PARTITION BY user_pseudo_id ORDER BY event_time) AS gap
           FROM {_VISITOR_EVENTS}))"""
 _EVENT_ORDER = "event_time, event_bundle_sequence_id NULLS FIRST, event_name NULLS FIRST"
@@ -30,7 +31,8 @@ reached AS (
     WHERE taken.step_no = reached.step_no + 1 AND event_time > reached_at GROUP BY ALL)
 SELECT *, sessions / nullif(lag(sessions) OVER (ORDER BY step_no), 0) AS share_of_previous,
     sessions / nullif(first(sessions) OVER (ORDER BY step_no), 0) AS share_of_first
-FROM (SELECT step_no, step_name, count(reached_at) AS sessions FROM steps LEFT JOIN reached USING (step_no) GROUP BY ALL)"""
+FROM (SELECT step_no, step_name, count(reached_at) AS sessions
+    FROM steps LEFT JOIN reached USING (step_no) GROUP BY ALL)"""
 
 ATTRIBUTE_REVENUE = f"""
 WITH web AS MATERIALIZED {_VISITOR_EVENTS},
@@ -41,7 +43,8 @@ touches AS (
     SELECT user_pseudo_id, event_time, coalesce(medium, 'unknown') || '/' || coalesce(source, 'unknown') AS channel
     FROM web WHERE event_name = 'session_start'),
 pairs AS (
-    SELECT total_amount_pence, coalesce(t.channel, 'unattributed') AS channel, count(*) OVER (PARTITION BY order_id) AS n,
+    SELECT total_amount_pence, coalesce(t.channel, 'unattributed') AS channel,
+        count(*) OVER (PARTITION BY order_id) AS n,
         row_number() OVER (PARTITION BY order_id ORDER BY t.event_time, t.channel) AS touch_no
     FROM shop_orders LEFT JOIN purchases p USING (order_id)
     LEFT JOIN touches t ON t.user_pseudo_id = p.user_pseudo_id
@@ -65,7 +68,8 @@ SELECT weekday, hour, count(*) AS events, count(DISTINCT user_pseudo_id) AS visi
 FROM web GROUP BY weekday, hour"""
 
 LINK_WEB_PURCHASES = f"""
-WITH web AS MATERIALIZED {WEB_EVENTS}, seen AS (SELECT DISTINCT user_pseudo_id, unnest(item_skus) AS product_sku FROM web)
+WITH web AS MATERIALIZED {WEB_EVENTS},
+    seen AS (SELECT DISTINCT user_pseudo_id, unnest(item_skus) AS product_sku FROM web)
 SELECT user_pseudo_id, event_timestamp, event_bundle_sequence_id, p.order_id,
     CASE WHEN p.order_id IS NULL THEN 'no_transaction' WHEN o.order_id IS NULL THEN 'unknown_order' ELSE 'linked' END
         AS verdict,

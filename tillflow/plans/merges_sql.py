@@ -33,7 +33,8 @@ WITH edited AS (
         last(status ORDER BY edited_at, change_id) FILTER (change_type = 'status') AS new_status,
         (sum(stock_delta) FILTER (change_type = 'stock'))::BIGINT AS added
     FROM (SELECT *, {instant("changed_at")} AS edited_at FROM catalog_changes)
-    WHERE product_sku IS NOT NULL AND edited_at IS NOT NULL AND CASE change_type WHEN 'price' THEN price_pence IS NOT NULL
+    WHERE product_sku IS NOT NULL AND edited_at IS NOT NULL
+        AND CASE change_type WHEN 'price' THEN price_pence IS NOT NULL
         WHEN 'stock' THEN stock_delta IS NOT NULL WHEN 'status' THEN status IS NOT NULL END
     GROUP BY product_sku)
 SELECT coalesce(p.doc_id, edited_id) AS doc_id, p.doc_id IS NULL AS inserted, coalesce(n, 0) AS edits, name,

@@ -16,7 +16,8 @@ CARRIER_PERFORMANCE = f"""
 WITH parcels AS (
     SELECT carrier, service, status, {sound("shipped_at")} AS sent, {sound("delivered_at")} AS arrived,
         {instant("estimated_delivery")} AS promised,
-        CASE WHEN status = 'delivered' AND arrived >= sent THEN (epoch_us(arrived) - epoch_us(sent)) / 3600e6 END AS hours
+        CASE WHEN status = 'delivered' AND arrived >= sent
+            THEN (epoch_us(arrived) - epoch_us(sent)) / 3600e6 END AS hours
     FROM {latest("shipments", "shipment_id carrier service status shipped_at delivered_at estimated_delivery")})
 SELECT carrier, service, count(*) AS shipments, {count_if("status = 'exception'")} / count(*) AS exception_rate,
     count(hours) AS timed, avg(hours) AS mean_transit_hours, quantile_cont(hours, 0.9) AS p90_transit_hours,
@@ -32,7 +33,8 @@ SERVICE_HEALTH = f"""
 SELECT source AS service, date_trunc('hour', logged_at) AS hour, count(*) AS entries,
     {count_if("log_level = 'ERROR'")} AS errors, errors / entries AS error_rate,
     {count_if("http_status BETWEEN 500 AND 599")} AS server_errors, count(latency) AS timed,
-    quantile_cont(latency, 0.5) AS p50_ms, quantile_cont(latency, 0.95) AS p95_ms, quantile_cont(latency, 0.99) AS p99_ms
+    quantile_cont(latency, 0.5) AS p50_ms, quantile_cont(latency, 0.95) AS p95_ms,
+    quantile_cont(latency, 0.99) AS p99_ms
 FROM (SELECT *, if(latency_ms >= 0, latency_ms::DOUBLE, NULL) AS latency FROM {_LOG_ENTRIES}) GROUP BY service, hour"""
 
 # The sorted latencies of each endpoint, which the estimated percentiles are drawn from.

@@ -1,6 +1,7 @@
 """The order reports, in DuckDB SQL."""
 
 from tillflow.plans.shared_sql import (
+    CATALOG_ENTRIES,
     LATEST_INVOICES,
     count_if,
     decoded,
@@ -44,7 +45,8 @@ FROM steps GROUP BY order_id"""
 
 ORDER_FULFILMENT = f"""
 WITH parcels AS (
-    SELECT * FROM {latest("shipments", "shipment_id order_id# status shipped_at delivered_at")} WHERE order_id IS NOT NULL),
+    SELECT * FROM {latest("shipments", "shipment_id order_id# status shipped_at delivered_at")}
+    WHERE order_id IS NOT NULL),
 known AS (SELECT order_id, lower(trim(order_status, ' ')) AS order_status FROM shop_orders)
 SELECT order_id, order_status, count(shipment_id) AS shipments, {count_if("status = 'delivered'")} AS delivered,
     min({sound("shipped_at")}) AS first_shipped_at, max({sound("delivered_at")}) AS last_delivered_at,
@@ -72,6 +74,13 @@ SELECT order_id, {utc("created_at")}::DATE AS order_day, customer_id, lower(trim
     (SELECT avg(rating) FROM ratings WHERE order_id = o.order_id) AS mean_rating
 FROM shop_orders o"""
 
+ELIGIBLE_KEYS = f"""
+SELECT 'customer' AS kind, customer_id::VARCHAR AS key FROM shop_customers WHERE account_status = 'active'
+UNION SELECT 'order', order_id::VARCHAR FROM shop_orders
+    WHERE order_status IN ('shipped', 'delivered') AND total_amount_pence > 0
+UNION SELECT 'payment_intent', stripe_payment_intent_id FROM shop_payments WHERE stripe_payment_intent_id IS NOT NULL
+UNION SELECT 'product', product_sku FROM {CATALOG_ENTRIES} WHERE product_sku IS NOT NULL AND list_price_pence > 0"""
+
 SAMPLE_ORDER_LINES = """
 SELECT item_id, row_number() OVER (ORDER BY md5('42:' || item_id), item_id)::INT AS draw_no, order_id, product_sku,
     customer_id

@@ -11,10 +11,12 @@ from tillflow.plans.shared_sql import (
     pounds,
     sound,
     total,
+    utc,
 )
 
 _IS_REAL_LINE = "quantity BETWEEN 1 AND 998 AND unit_price_pence BETWEEN 1 AND 10000000"
-_UNITS = f"(SELECT product_sku, {total('quantity', 'quantity BETWEEN 1 AND 998')} AS units FROM shop_order_items GROUP BY 1)"
+_UNITS = f"""(
+    SELECT product_sku, {total("quantity", "quantity BETWEEN 1 AND 998")} AS units FROM shop_order_items GROUP BY 1)"""
 
 PRODUCT_SALES = f"""
 SELECT product_sku, doc_id IS NOT NULL AS in_catalog, name, category, brand, count(*) AS line_count,
@@ -22,6 +24,14 @@ SELECT product_sku, doc_id IS NOT NULL AS in_catalog, name, category, brand, cou
     {total("quantity * (unit_price_pence - coalesce(discount_pence, 0))", _IS_REAL_LINE)} AS revenue_pence
 FROM shop_order_items LEFT JOIN {CATALOG_ENTRIES} USING (product_sku) GROUP BY ALL"""
 
+ORDER_LINE_PRICES = f"""
+WITH history AS (SELECT *, {instant("changed_at")} AS valid_from FROM catalog_changes WHERE change_type = 'price')
+SELECT item_id, order_id, i.product_sku, category, brand, unit_price_pence, price_pence AS price_in_force_pence,
+    unit_price_pence - price_pence AS difference_pence
+FROM shop_order_items i LEFT JOIN {CATALOG_ENTRIES} USING (product_sku)
+LEFT JOIN history h ON h.product_sku = i.product_sku AND price_pence IS NOT NULL AND valid_from <= {utc("i.created_at")}
+QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY valid_from DESC, change_id DESC) = 1"""
+
 PRODUCT_STATUS = f"""
 SELECT doc_id, product_sku, coalesce(list_sum(list_transform(variants, lambda v: v.stock)), 0)::BIGINT AS stock,
     floor((epoch_us({AS_OF}) - epoch_us({instant("created_at")})) / 86400e6)::BIGINT AS age_days,

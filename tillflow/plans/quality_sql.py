@@ -1,6 +1,7 @@
 """The results of the quality reports, in DuckDB SQL."""
 
 from tillflow.plans.shared_sql import (
+    AS_OF,
     CLICK_MESSAGES,
     DATA_FILES,
     DATABASE_KEYS,
@@ -11,8 +12,10 @@ from tillflow.plans.shared_sql import (
     XML_BLOCKS,
     count_if,
     field,
+    instant,
     raw_records,
     records,
+    utc,
 )
 
 _ARRAY_OF_FEED = " ".join(f"WHEN '{feed}' THEN '$.{array}'" for feed, array in RECORD_ARRAYS.items())
@@ -55,7 +58,9 @@ _AGREED_FIELDS = {
 
 
 def _drift(feed: str) -> str:
-    agreed = ", ".join(f"('{name}', '{kind}')" for kind, names in _AGREED_FIELDS[feed].items() for name in names.split())
+    agreed = ", ".join(
+        f"('{name}', '{kind}')" for kind, names in _AGREED_FIELDS[feed].items() for name in names.split()
+    )
     return f"""(
     WITH agreed (field, kind) AS (VALUES {agreed}), delivered AS {raw_records(feed)},
     members AS (
@@ -149,6 +154,20 @@ SELECT run_date, rule, count(*) AS checked, {count_if("applies")} AS failed, fai
 FROM (UNPIVOT tested ON COLUMNS(* EXCLUDE (run_date)) INTO NAME rule VALUE applies)
 GROUP BY run_date, rule"""
 
+SOURCE_FRESHNESS = " UNION ALL ".join(
+    f"""
+    SELECT '{source}' AS source, count(*) AS row_count, min({time}) AS oldest, max({time}) AS newest,
+        (epoch_us({AS_OF}) - epoch_us(newest)) / 3600e6 AS lag_hours
+    FROM {rows}"""
+    for source, time, rows in (
+        *((t, utc("created_at" if t == "order_items" else "updated_at"), f"shop_{t}") for t in DATABASE_KEYS),
+        *((t, utc("received_at"), t) for t in ("clickstream", "sensor_readings", "topic_messages")),
+        ("products", instant("updated_at"), "catalog_products"),
+        ("price_history", instant("changed_at"), "catalog_changes WHERE change_type = 'price'"),
+        ("staged_files", "modified_at", DATA_FILES),
+    )
+)
+
 _PROFILED_VALUES = " UNION ALL ".join(
     f"SELECT '{source}.{column}' AS field, {column}::VARCHAR AS field_value FROM {rows}"
     for source, column, rows in (

@@ -49,7 +49,8 @@ ranges AS (SELECT path, min(charged_at) AS earliest, max(charged_at) AS latest,
 SELECT path,
     strftime(coalesce(earliest, fetched, DATE '2026-05-01'), '%Y%m%d') AS data_start,
     strftime(coalesce(latest, fetched, DATE '2026-05-01'), '%Y%m%d') AS data_end,
-    CASE WHEN earliest IS NOT NULL THEN 'records' WHEN fetched IS NOT NULL THEN 'path' ELSE 'run_date' END AS range_from,
+    CASE WHEN earliest IS NOT NULL THEN 'records'
+        WHEN fetched IS NOT NULL THEN 'path' ELSE 'run_date' END AS range_from,
     coalesce(n, 0) AS charges
 FROM (SELECT path, {FOLDER_DATE} AS fetched FROM {DATA_FILES} WHERE feed = 'charges') LEFT JOIN ranges USING (path)"""
 

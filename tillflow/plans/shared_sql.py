@@ -6,6 +6,7 @@ boolean and `*` a value that stays JSON; the rest is text. `name=path` gives a f
 
 AS_OF = "TIMESTAMP '2026-05-01'"
 FIRST_CUTOFF = "TIMESTAMP '2026-04-01'"
+TIME_TEXT = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?"
 LAST_FILE_FIRST = "modified_at DESC, path DESC, record_no DESC"
 ORDER_STATUSES = "('pending', 'confirmed', 'processing', 'shipped', 'delivered', 'cancelled', 'refunded', 'failed')"
 PAYMENT_STATUSES = "('pending', 'processing', 'succeeded', 'failed', 'refunded', 'partially_refunded', 'disputed')"
@@ -29,7 +30,7 @@ def utc(column: str) -> str:
 
 
 def instant(text: str) -> str:
-    readable = rf"regexp_full_match({text}, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{{1,6}})?(Z|[+-]\d\d:\d\d)?')"
+    readable = f"regexp_full_match({text}, '{TIME_TEXT}')"
     zoned = rf"{text} || if(regexp_matches({text}, '(Z|[+-]\d\d:\d\d)$'), '', 'Z')"
     return f"(CASE WHEN {readable} THEN {utc(f'try_cast({zoned} AS TIMESTAMPTZ)')} END)"
 
@@ -208,17 +209,14 @@ CLICK_MESSAGES = f"""(
             AS is_duplicate
     FROM (SELECT DISTINCT * FROM clickstream))"""
 
+SCRAPED_FIELDS = """record_id competitor_id product_sku price_pence availability scraped_at currency promo_active?
+    our_price_pence#"""
 SCRAPED_PRICES = f"""(
     SELECT * REPLACE (
         nullif(if(contains(price_pence, '£'), {pounds("price_pence")}, {digits("trim(price_pence, ' ')")}), 0)
             AS price_pence,
         {sound("scraped_at")} AS scraped_at)
-    FROM {
-    latest(
-        "competitor_prices",
-        "record_id competitor_id product_sku price_pence availability scraped_at currency promo_active? our_price_pence#",
-    )
-})"""
+    FROM {latest("competitor_prices", SCRAPED_FIELDS)})"""
 
 IS_SENSOR_FAULT = """(reading IS NULL OR NOT isfinite(reading) OR reading IN (-999, 9999)
     OR coalesce(reading = 0 AND sensor_type IN ('temperature', 'humidity'), false))"""

@@ -23,7 +23,8 @@ from tillflow.plans.shared_sql import (
 )
 
 SILVER_CUSTOMERS = f"""
-SELECT *, CASE WHEN NOT {valid_email("email")} THEN 'bad_email' WHEN account_status IS NULL THEN 'bad_status' END AS reason
+SELECT *, CASE WHEN NOT {valid_email("email")} THEN 'bad_email'
+    WHEN account_status IS NULL THEN 'bad_status' END AS reason
 FROM (
     SELECT customer_id, lower(trim(email, ' ')) AS email, NOT contains(email, '@') AS lacks_at,
         CASE WHEN {valid_postcode("postcode")} THEN packed[:-4] || ' ' || packed[-3:] END AS postcode,
@@ -40,7 +41,8 @@ FROM (
         total_amount_pence, NULL, customer_id IN (SELECT customer_id FROM shop_customers)
     FROM shop_orders
     UNION ALL
-    SELECT 'order_items', item_id, NULL, NULL, unit_price_pence, quantity, order_id IN (SELECT order_id FROM shop_orders)
+    SELECT 'order_items', item_id, NULL, NULL, unit_price_pence, quantity,
+        order_id IN (SELECT order_id FROM shop_orders)
     FROM shop_order_items
     UNION ALL
     SELECT 'payments', payment_id, lower(trim(payment_status, ' ')) AS status, status IN {PAYMENT_STATUSES},
@@ -58,6 +60,8 @@ SELECT message_no, event_id, event_type, event_time, session_id, user_id, produc
         WHEN event_type = 'add_to_cart' AND product_sku IS NULL THEN 'cart_without_product' END AS reason
 FROM {CLICK_MESSAGES}"""
 
+_CHARGES = records("charges", "id payment_intent_id metadata.order_id amount# currency status created# created_at")
+
 SILVER_CHARGES = f"""
 SELECT path, record_no, id AS charge_id, payment_intent_id, {digits("order_id")} AS order_id, amount AS amount_pence,
     upper(currency) AS currency, status, coalesce(written, from_epoch) AS charged_at,
@@ -67,7 +71,7 @@ SELECT path, record_no, id AS charge_id, payment_intent_id, {digits("order_id")}
         WHEN (amount BETWEEN 1 AND 10000000) IS NOT TRUE THEN 'bad_amount'
         WHEN charged_at IS NULL THEN 'bad_time' END AS reason
 FROM (SELECT *, {sound("created_at")} AS written, {sound_epoch("created", 1_000_000)} AS from_epoch
-      FROM {records("charges", "id payment_intent_id metadata.order_id amount# currency status created# created_at")})"""
+      FROM {_CHARGES})"""
 
 _SHIPMENTS = latest(
     "shipments",
@@ -84,7 +88,8 @@ SELECT shipment_id, order_id, carrier, status, shipped_at, delivered_at,
         CASE WHEN NOT {valid_postcode("postcode")} THEN 'bad_postcode' END,
         CASE WHEN contains(label_url, ' ') OR NOT regexp_matches(label_url, '^https?://[A-Za-z0-9]') THEN 'bad_url' END
     ], lambda reason: reason IS NOT NULL) AS reasons
-FROM (SELECT * REPLACE ({sound("shipped_at")} AS shipped_at, {sound("delivered_at")} AS delivered_at) FROM {_SHIPMENTS})"""
+FROM (SELECT * REPLACE ({sound("shipped_at")} AS shipped_at, {sound("delivered_at")} AS delivered_at)
+    FROM {_SHIPMENTS})"""
 
 
 def _pence(amount: str) -> str:
@@ -93,7 +98,8 @@ def _pence(amount: str) -> str:
 
 SILVER_PARTNER_SALES = f"""
 SELECT * EXCLUDE (updated), CASE WHEN product_sku IS NULL THEN 'bad_sku'
-    WHEN sale_pence IS NULL OR commission_pence IS NULL THEN 'bad_amount' WHEN sold_at IS NULL THEN 'bad_time' END AS reason
+    WHEN sale_pence IS NULL OR commission_pence IS NULL THEN 'bad_amount'
+    WHEN sold_at IS NULL THEN 'bad_time' END AS reason
 FROM (
     SELECT sale_id, partner_id, {repaired_sku("product_sku")} AS product_sku, {_pence("sale_amount_gbp")} AS sale_pence,
         {_pence("commission_gbp")} AS commission_pence, sale_status, {sound("sale_date")} AS sold_at,
@@ -107,7 +113,8 @@ QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY updated DESC NULLS LAST
 SILVER_INVOICES = f"""
 SELECT invoice_number, order_id, {instant("invoice_date")} AS invoiced_at, {instant("due_date")} AS due_at, status,
     currency, subtotal_pence, tax_pence, total_pence, vendor_name, count(*) OVER versions AS copies,
-    bool_or(ends_with(path, '.json')) OVER versions AS in_json, bool_or(ends_with(path, '.xml')) OVER versions AS in_xml,
+    bool_or(ends_with(path, '.json')) OVER versions AS in_json,
+    bool_or(ends_with(path, '.xml')) OVER versions AS in_xml,
     CASE WHEN order_id IS NULL THEN 'missing_order' WHEN {sound("invoice_date")} IS NULL THEN 'bad_time'
         WHEN (currency IN ('GBP', 'EUR', 'USD')) IS NOT TRUE THEN 'bad_currency'
         WHEN (subtotal_pence::HUGEINT + tax_pence = total_pence) IS NOT TRUE THEN 'unbalanced' END AS reason
@@ -129,7 +136,8 @@ _EMAILS = latest(
 SILVER_EMAIL_EVENTS = f"""
 SELECT message_id, event_type, customer_id, order_id, recipient, sent_at, delivery_status,
     CASE WHEN delivery_status = 'bounced' THEN
-        CASE bounce_type WHEN 'Permanent' THEN 'hard' WHEN 'Transient' THEN 'soft' ELSE 'unknown' END END AS bounce_class,
+        CASE bounce_type WHEN 'Permanent' THEN 'hard' WHEN 'Transient' THEN 'soft' ELSE 'unknown' END
+    END AS bounce_class,
     CASE WHEN NOT {valid_email("recipient")} THEN 'bad_recipient' WHEN sent_at IS NULL THEN 'bad_time' END AS reason
 FROM (SELECT * REPLACE (lower(trim(recipient, ' ')) AS recipient, {sound("sent_at")} AS sent_at) FROM {_EMAILS})"""
 

@@ -59,7 +59,8 @@ SELECT event_id, event_time, message_no, received_at, event_type, session_id, us
 FROM {first_arrivals(_TIMELY_CLICKS, "event_id, event_time")} WHERE event_id IS NOT NULL"""
 
 STREAM_CLICK_SESSIONS = f"""
-WITH events AS (SELECT DISTINCT user_id, event_id, event_type, event_time FROM {_TIMELY_CLICKS} WHERE user_id IS NOT NULL),
+WITH events AS (SELECT DISTINCT user_id, event_id, event_type, event_time FROM {_TIMELY_CLICKS}
+    WHERE user_id IS NOT NULL),
 gaps AS (SELECT *, event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS gap FROM events),
 numbered AS (
     SELECT *, {count_if("gap > INTERVAL 30 MINUTE")} OVER (PARTITION BY user_id ORDER BY event_time) AS session_no
@@ -77,7 +78,8 @@ FROM {first_arrivals("alerting", "event_id")}"""
 STREAM_SENSOR_WINDOWS = f"""
 WITH timely AS (
     SELECT *, if({IS_SENSOR_FAULT}, NULL, reading) AS measurement FROM sensor_readings
-    WHERE event_id IS NOT NULL AND sensor_id IS NOT NULL AND abs(ts_ms::HUGEINT * 1000 - epoch_us(received_at)) <= 60000000)
+    WHERE event_id IS NOT NULL AND sensor_id IS NOT NULL
+        AND abs(ts_ms::HUGEINT * 1000 - epoch_us(received_at)) <= 60000000)
 SELECT sensor_id, date_trunc('minute', make_timestamp(ts_ms * 1000)) AS window_start, count(*) AS readings,
     {count_if("measurement IS NULL")} AS faults, min(measurement) AS min_reading, avg(measurement) AS mean_reading,
     max(measurement) AS max_reading, {count_if(IS_OVER_LIMIT)} AS alerts

@@ -30,14 +30,14 @@ def audit_envelopes(files: DataFrame) -> DataFrame:
         is_whole = (F.col("feed") == feed.name) & F.col("envelope").isNotNull()
         declared.append(F.when(is_whole, F.col(f"envelope.{feed.count_field}")))
         actual.append(F.when(is_whole, or_zero(F.array_size(f"envelope.{feed.array}"))))
-    counted = files.withColumns({"declared_count": F.coalesce(*declared), "record_count": F.coalesce(*actual).cast("bigint")})
+    counts = {"declared_count": F.coalesce(*declared), "record_count": F.coalesce(*actual).cast("bigint")}
     found = F.col("record_count")
     verdicts = {
         "broken": found.isNull(),
         "count_mismatch": is_json & ~found.eqNullSafe(F.col("declared_count")),
         "empty": found == 0,
     }
-    return counted.withColumn("verdict", first_label(verdicts, "ok")).drop("envelope")
+    return files.withColumns(counts).withColumn("verdict", first_label(verdicts, "ok")).drop("envelope")
 
 
 def agreed_types(feed: Feed) -> dict[str, str]:

@@ -1,4 +1,4 @@
-"""Repairing rows and judging them by named rules. A rejected row is never dropped: it gets a reason."""
+"""Repairing rows and checking them by named rules. A rejected row is never dropped: it gets a reason."""
 
 from __future__ import annotations
 
@@ -18,8 +18,8 @@ def check(rows: DataFrame, repairs: Mapping[str, Column], rules: Mapping[str, Co
     from before the repairs as the JSON text `payload`.
     """
     repaired = rows.withColumns({**repairs, "payload": F.struct(*rows.columns)})
-    judged = repaired.withColumn("reason", first_label(rules))
-    return judged.withColumn("payload", F.when(F.col("reason").isNotNull(), to_json_text("payload")))
+    checked = repaired.withColumn("reason", first_label(rules))
+    return checked.withColumn("payload", F.when(F.col("reason").isNotNull(), to_json_text("payload")))
 
 
 def version_counts(key: str) -> dict[str, Column]:

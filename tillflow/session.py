@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -35,9 +36,12 @@ PREFERRED_SETTINGS = {
 
 CONCURRENT_JOBS = 8
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -75,9 +79,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
     return configure(builder.config(map=defaults | settings).getOrCreate())
 
 
-def side_by_side[Item, Result](
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit `job` for all items at once, so that small tables do not leave the cluster idle.
 
     Every job runs to its end before the first failure, if there is one, is raised.

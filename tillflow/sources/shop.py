@@ -78,7 +78,7 @@ class Shop:
         return materialize(rows)
 
 
-type ShopData = str | Shop
+ShopData = str | Shop
 
 
 def open_shop(spark: SparkSession, data: ShopData) -> Shop:

@@ -36,14 +36,15 @@ def is_data_file() -> Column:
     return holds(F.array_contains(suffixes, suffix)) & ~F.col("path").rlike(STRAY_PATHS)
 
 
+def name_prefix(feed: Feed) -> str:
+    """Feeds that share a folder name their files after themselves."""
+    return feed.name if sum(other.folder == feed.folder for other in FEEDS.values()) > 1 else ""
+
+
 def feed_of(path: str) -> Column:
-    """The feed that a path belongs to. Feeds that share a folder name their files after themselves."""
-    folders = [feed.folder for feed in FEEDS.values()]
-    belongs = {}
-    for feed in FEEDS.values():
-        prefix = feed.name if folders.count(feed.folder) > 1 else ""
-        belongs[feed.name] = (top_folder(path) == feed.folder) & file_name(path).startswith(prefix)
-    return first_label(belongs)
+    """The feed that a path belongs to; null for an unknown folder."""
+    folder, name = top_folder(path), file_name(path)
+    return first_label({f.name: (folder == f.folder) & name.startswith(name_prefix(f)) for f in FEEDS.values()})
 
 
 def spread_files(files: DataFrame, total_bytes: int) -> DataFrame:

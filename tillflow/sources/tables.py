@@ -13,6 +13,7 @@ PAYMENT_STATUSES = ("pending", "processing", "succeeded", "failed", "refunded",
 PAYMENT_METHODS = ("card", "paypal", "klarna", "bank_transfer", "gift_card")
 CLICK_TYPES = ("page_view", "product_view", "search", "add_to_cart", "view_cart", "begin_checkout", "purchase")
 
+MESSAGE_TABLES = ("clickstream", "sensor_readings", "topic_messages")
 # A replay repeats a whole message; a sender's retry repeats its payload under a new number.
 ARRIVAL_ORDER = ("received_at", "message_no")
 
