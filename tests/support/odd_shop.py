@@ -175,7 +175,8 @@ class OddShop(random.Random):
             node = {"price": self.choice(PRICES), "title": self.choice(["b", "A", "é"]), "inventoryQuantity": 3}
             return self.spoiled({"node": node})
         if name == "variants":
-            return {"price_pence": self.choice(PRICES), "stock": self.choice([0, 9, 1, -1, None])}
+            variant = {"price_pence": self.choice(PRICES), "stock": self.choice([0, 9, 1, -1, None])}
+            return self.choice([variant, variant, None])
         return "text"
 
     def row(self, table: str, never_null=()) -> dict:

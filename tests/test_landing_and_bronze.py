@@ -78,6 +78,13 @@ def test_files_that_share_a_raw_key_and_rewritten_files_overwrite_nothing(land,
     assert sorted(stored.values()) == [b"x", b"x again", b"y"]
 
 
+def test_a_file_that_someone_else_put_in_the_raw_zone_stays(land, tmp_path):
+    key = "source=feedback/year=2026/month=03/day=01/reviews_a.json"
+    write_files(tmp_path / "lake/raw", [{"path": key, "content": b"theirs", "modified_at": at("03-01")}])
+    assert land(review_file("a", "03-01"))["rejected"] == 1
+    assert contents(tmp_path / "lake/raw") == {key: b"theirs"}
+
+
 def test_more_new_files_than_may_be_broadcast_land_all_the_same(land, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 1)
     assert land(review_file("a", "03-01"), review_file("b", "03-01"))["rows"] == 2

@@ -23,7 +23,7 @@ REQUIRED_SETTINGS = {
 # These only affect speed, and give way to whatever the session already sets.
 PREFERRED_SETTINGS = {
     # Rows of the staging table hold whole files, so thousands of them would not fit in one batch.
-    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Lets a task write clean and rejected rows side by side without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",

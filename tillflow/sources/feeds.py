@@ -19,6 +19,7 @@ from tillflow.functions.json_values import Field, declare, flags, integers, numb
 
 # The order in which a feed's records were delivered; the last one for an id is its current version.
 FILE_ORDER = ("modified_at", "path", "record_no")
+USUAL_SUFFIXES = (".json",)
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Feed:
     standard: list[Field]
     further: list[Field] = field(default_factory=list)
     key: tuple[str, ...] = ()
-    suffixes: tuple[str, ...] = (".json",)
+    suffixes: tuple[str, ...] = USUAL_SUFFIXES
     hourly: bool = False
     array: str | None = None
     count_field: str = "count"

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
-from tillflow.functions.columns import first_label, holds, translate
+from tillflow.functions.columns import first_label
 from tillflow.functions.paths import file_name, top_folder
 from tillflow.functions.times import instant
-from tillflow.sources.feeds import FEEDS, Feed
+from tillflow.sources.feeds import FEEDS, USUAL_SUFFIXES, Feed
 from tillflow.storage import file_io
 from tillflow.storage.folder import Folder
 from tillflow.storage.scratch import materialize
@@ -31,9 +31,11 @@ SPLIT_BYTES = 128 << 20
 
 def is_data_file() -> Column:
     """Whether a row's `path` is input for its `feed`. Other files are strays, such as partial uploads."""
-    suffixes = translate("feed", {feed.name: list(feed.suffixes) for feed in FEEDS.values()})
-    suffix = F.regexp_extract("path", r"\.[^.]*\z", 0)
-    return holds(F.array_contains(suffixes, suffix)) & ~F.col("path").rlike(STRAY_PATHS)
+    feed, suffix = F.col("feed"), F.regexp_extract("path", r"\.[^.]*+\z", 0)
+    stated = {f.name: f.suffixes for f in FEEDS.values() if f.suffixes != USUAL_SUFFIXES}
+    is_stated = F.concat(feed, suffix).isin([name + own for name, suffixes in stated.items() for own in suffixes])
+    fits = F.when(feed.isin(*stated), is_stated).otherwise(feed.isNotNull() & suffix.isin(*USUAL_SUFFIXES))
+    return fits & ~F.col("path").rlike(STRAY_PATHS)
 
 
 def name_prefix(feed: Feed) -> str:

@@ -43,7 +43,16 @@ def read_file(folder: pyarrow.fs.FileSystem, path: str) -> bytes:
 
 
 def write_file(folder: pyarrow.fs.SubTreeFileSystem, path: str, content: bytes) -> None:
-    """Write a file so that a task that dies halfway, or runs twice, never leaves a partial one."""
+    """Write a file so that a task that dies halfway, or runs twice, never leaves a partial one.
+
+    A file that is already there stays: it is either this very copy, made by an earlier attempt, or an error.
+    """
+    if ".." in path.split("/"):
+        raise PermissionError(f"{path} leads out of its folder")
+    if folder.get_file_info(path).is_file:
+        if read_file(folder, path) != content:
+            raise FileExistsError(f"{path} already holds other bytes")
+        return
     draft = path
     if folder.base_fs.type_name not in OBJECT_STORES:
         draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
@@ -102,6 +111,8 @@ def copy_files(source_url: str | None, target_url: str, batches: Iterator[pa.Rec
         for index, file in enumerate(batch.select(["path", "target", "source_bytes"]).to_pylist()):
             try:
                 content = batch["content"][index].as_py() if inline else read_file(source, file["path"])
+                if len(content) != file["source_bytes"]:
+                    raise OSError(f"{file['path']} has changed since it was listed")
                 write_file(target, file["target"], content)
                 stored = target.get_file_info(file["target"]).size
             except (OSError, pa.ArrowInvalid) as error:
