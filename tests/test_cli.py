@@ -51,7 +51,7 @@ def test_files_from_a_folder_through_all_layers(run, tmp_path):
     run("backfill 2026-03-01 2026-03-31 --feeds charges")
     assert "|2026-03-10|NULL|1|7|0|7|" in run(f"revenue {folder}")
     assert run("show bronze/charges --quarantine").count("broken_json") == 1
-    assert "|currency|NULL|NULL|NULL|1|7|" in run("report revenue_summary --from-lake")
+    assert "|currency|NULL|NULL|NULL|1|7|" in run("report revenue_summary --layer bronze")
     assert "|broken|" in run(f"report audit_envelope_files {folder}")
     assert "first-sale" in run(f"watch partner_drops {folder}")
 

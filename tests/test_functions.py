@@ -139,6 +139,23 @@ def test_json_is_read_as_strictly_as_by_a_plain_parser(apply):
     assert results == [typed(document, record) for document in whole] + [None] * len(broken)
 
 
+def test_any_damage_to_a_json_text_is_noticed(apply):
+    record = StructType.fromDDL("a string, b bigint, c double, f array<struct<b: bigint, d: boolean>>")
+    whole = '{"a": "x\\n", "b": "word", "c": {"k": [1, 2]}, "f": [{"b": 12, "d": true}, {"b": [null]}], "z": "end"}'
+    places = range(len(whole))
+    damaged = [whole[:i] + patch + whole[i + 1 :] for i in places for patch in ["", *'"\\{}[],:x\t']]
+    damaged += [whole[:i] for i in places] + [whole[i:] for i in places]
+
+    def strictly(document: str):
+        try:
+            return typed(json.loads(document), record)
+        except ValueError:
+            return None
+
+    results = apply(lambda name: json_values.parse_json(name, record), damaged)
+    assert [document for document, result in zip(damaged, results) if result != strictly(document)] == []
+
+
 def test_the_last_of_repeated_json_members_counts(apply):
     record = StructType.fromDDL("a string, b bigint")
     documents = ['{"a": "x", "a": "y"}', '{"a": "x", "a": "y", "b": "mistyped"}']

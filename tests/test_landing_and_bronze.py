@@ -85,9 +85,14 @@ def test_a_file_that_someone_else_put_in_the_raw_zone_stays(land, tmp_path):
     assert contents(tmp_path / "lake/raw") == {key: b"theirs"}
 
 
-def test_more_new_files_than_may_be_broadcast_land_all_the_same(land, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 1)
-    assert land(review_file("a", "03-01"), review_file("b", "03-01"))["rows"] == 2
+@pytest.mark.parametrize("broadcast_limit", [1, 100])
+def test_files_older_than_known_ones_land_with_the_newer_ones(land, lake, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
+    files = [review_file(name, day) for name, day in zip("abcde", ["03-02", "03-03", "03-01", "03-03", "03-04"])]
+    land(*files[:2])
+    land(*files)
+    expected = [(file["path"], run_no) for file, run_no in zip(files, [1, 1, 2, 2, 2])]
+    assert_same_rows(landing.landed_files(lake).select("path", "run_no"), expected)
 
 
 def test_a_dry_run_changes_nothing(spark, make_shop, land, tmp_path):

@@ -24,7 +24,7 @@ from tillflow.plans import (
     raw,
     silver,
 )
-from tillflow.plans.loaded_shop import LoadedShop
+from tillflow.plans.loaded_shop import CleanShop, LoadedShop
 from tillflow.quality.scorecard import score_tables
 from tillflow.silver.changes import start_from_snapshot
 from tillflow.sources import connectors
@@ -53,6 +53,7 @@ def jobs_in(modules: Sequence[ModuleType]) -> dict[str, Callable[..., DataFrame]
 REPORT_MODULES = (quality, silver, merges, orders, finance, products, marketing, operations, feedback)
 REPORTS = jobs_in(REPORT_MODULES)
 STREAMS = {job.__name__: (table, job) for table, jobs in STREAM_JOBS.items() for job in jobs}
+LAYERS = {"bronze": LoadedShop, "silver": CleanShop}
 EXTRACT_SOURCES = {"database": extract.DATABASE_TABLES, "catalog": extract.CATALOG_COLLECTIONS}
 
 Command = Callable[[Shop, argparse.Namespace], DataFrame | str]
@@ -148,7 +149,7 @@ def run_report(shop: Shop, args: argparse.Namespace) -> DataFrame:
         if not getattr(args, name):
             raise SystemExit(f"{args.name} needs --{name}")
         supplied[name] = shop.spark.read.parquet(getattr(args, name))
-    return job(shop.spark, LoadedShop(shop) if args.from_lake else shop, **supplied)
+    return job(shop.spark, LAYERS[args.layer](shop) if args.layer else shop, **supplied)
 
 
 def run_export(shop: Shop, _: argparse.Namespace) -> DataFrame:
@@ -246,7 +247,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("report", run_report)
     command.add_argument("name", choices=sorted(REPORTS))
-    command.add_argument("--from-lake", action="store_true", help="read the loaded tables instead of the sources")
+    command.add_argument("--layer", choices=LAYERS, help="read this layer of the lake instead of the sources")
     command.add_argument("--rates", help="a Parquet table of currency, valid_from and rate")
     command.add_argument("--lexicon", help="a Parquet table of word and weight")
 

@@ -22,11 +22,13 @@ from pyspark.sql.types import (
     LongType,
     MapType,
     StringType,
+    StructField,
     StructType,
     VariantType,
 )
 
 from tillflow.functions.columns import ColumnOrName, translate
+from tillflow.functions.times import TIME_FORMAT
 
 # An object whose members are not known in advance.
 ANY_OBJECT = MapType(StringType(), VariantType())
@@ -107,18 +109,22 @@ def parse_json(text: str, data_type: StructType | ArrayType | MapType) -> Column
     """Read the named text column as `data_type`; null unless it is one whole JSON value of that kind."""
     # Only if the text is one whole value does the frame hold exactly one, and is its end reached.
     framed = f"""concat('{{"content":[', {text}, '],"ended":true}}')"""
-    fast_frame = f"struct<content: array<{data_type.simpleString()}>, ended: boolean, fault: string>"
     slow_frame = f"struct<content: array<{_variant_leaves(data_type)}>, ended: boolean>"
 
+    def quickly(wanted: DataType) -> str:
+        frame = f"struct<content: array<{wanted.simpleString()}>, ended: boolean, fault: string>"
+        return f"from_json({framed}, '{frame}', map({STANDARD_JSON}, 'columnNameOfCorruptRecord', 'fault'))"
+
     def content(parsed: str) -> str:
         return f"CASE WHEN {parsed}.ended AND size({parsed}.content) = 1 THEN get({parsed}.content, 0) END"
 
     as_variants = _using(f"try_cast(try_parse_json({framed}) AS {slow_frame})", "slow", content("slow"))
     careful = _using(as_variants, "loose", _checked("loose", data_type))
-    in_doubt = f"fast.fault IS NOT NULL OR {_may_be_mistyped('fast.content', ArrayType(data_type))}"
+    # A mistyped plain value is a fault too, but is rightly null. A reading without plain values tells the two apart.
+    is_misshapen = f"fast.fault IS NOT NULL AND {quickly(_skeleton(data_type))}.fault IS NOT NULL"
+    in_doubt = f"{is_misshapen} OR {_may_be_mistyped('fast.content', ArrayType(data_type))}"
     choice = f"CASE WHEN {in_doubt} THEN {careful} ELSE {content('fast')} END"
-    quick = f"from_json({framed}, '{fast_frame}', map({STANDARD_JSON}, 'columnNameOfCorruptRecord', 'fault'))"
-    return F.expr(_using(quick, "fast", choice))
+    return F.expr(_using(quickly(data_type), "fast", choice))
 
 
 def json_type(variant: Column) -> Column:
@@ -139,7 +145,7 @@ def members_as_text(text: str) -> Column:
 
 def to_json_text(value: ColumnOrName) -> Column:
     """An array, struct or map as JSON that keeps null members and microseconds."""
-    return F.to_json(value, {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.to_json(value, {"ignoreNullFields": "false", "timestampFormat": TIME_FORMAT})
 
 
 def _using(value: str, name: str, expression: str) -> str:
@@ -147,6 +153,16 @@ def _using(value: str, name: str, expression: str) -> str:
     return f"get(transform(array({value}), {name} -> {expression}), 0)"
 
 
+def _skeleton(data_type: DataType) -> DataType:
+    """The type without those members of its objects that are plain values."""
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_skeleton(data_type.elementType))
+    if isinstance(data_type, StructType):
+        nested = [field for field in data_type if type(field.dataType) not in ACCEPTED_TYPES]
+        return StructType([StructField(field.name, _skeleton(field.dataType)) for field in nested])
+    return data_type
+
+
 def _may_be_mistyped(value: str, data_type: DataType) -> str:
     if isinstance(data_type, ArrayType):
         return f"exists({value}, item -> {_may_be_mistyped('item', data_type.elementType)})"

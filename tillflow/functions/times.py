@@ -13,6 +13,7 @@ from tillflow.functions.columns import ColumnOrName, column, floor_divide
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # The group leaves out a zone that only says UTC, which Spark would be slow to look up.
 TIME_TEXT = r"\A((?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:[+-]\d\d:\d\d\z)??)(?:Z|\+00:00)?\z"
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 MICROS_PER_UNIT = {"seconds": 1_000_000, "millis": 1_000, "micros": 1}
 
 

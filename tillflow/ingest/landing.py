@@ -24,7 +24,7 @@ from tillflow.sources.envelopes import envelope_type, parse_envelope, records_in
 from tillflow.sources.feeds import CHARGES, FEEDS
 from tillflow.sources.staging import Staging, file_content, is_data_file, spread_files
 from tillflow.storage.lake import Lake
-from tillflow.storage.scratch import cached
+from tillflow.storage.scratch import materialize
 from tillflow.storage.table import Commit
 
 MANIFEST = "control/landed_files"
@@ -57,30 +57,26 @@ def land_files(lake: Lake, staging: Staging, describe: Callable[[DataFrame], Dat
     """
     manifest = lake.table(MANIFEST)
     state = {"run_no": last_run_no(lake) + 1}
-    staging = staging.data_files()
-    with cached(_new_files(lake, staging)) as new:
-        count, oldest = new.agg(F.count("*"), F.unix_micros(F.min("modified_at"))).first()
-        if not count:
-            return manifest.save_state(state, bytes=0)
-        targets = broadcast_if_small(new.select("path", F.col("raw_key").alias("target")), count)
-        recent = staging.files.where(F.col("modified_at") >= instant(oldest))
-        chosen = replace(staging, files=recent.join(targets, "path"))
-        if describe:
-            chosen = Staging(describe(chosen.with_content()))
-        copies = chosen.copy_to(lake.raw.url).withColumnRenamed("target", "raw_key")
-        copies = _manifest_rows(copies, state["run_no"])
-        copies = copies.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("path")))
-        copied_bytes = total("size_bytes", where=F.col("reason").isNull())
-        return manifest.append(manifest.stage(copies, checked=True, counts={"bytes": copied_bytes}), state)
+    new = _new_files(lake, staging.data_files())
+    if new is None:
+        return manifest.save_state(state, bytes=0)
+    if describe:
+        new = Staging(describe(new.with_content()))
+    copies = _manifest_rows(new.copy_to(lake.raw.url), state["run_no"])
+    copies = copies.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("path")))
+    copied_bytes = total("size_bytes", where=F.col("reason").isNull())
+    return manifest.append(manifest.stage(copies, checked=True, counts={"bytes": copied_bytes}), state)
 
 
 def record_as_landed(lake: Lake, staging: Staging) -> Commit:
     """Enter files in the manifest without copying them, to take over a raw zone that another tool has filled."""
+    manifest = lake.table(MANIFEST)
     state = {"run_no": last_run_no(lake) + 1}
-    staging = staging.data_files()
-    files = staging.files.drop("content").join(_new_files(lake, staging), FILE_VERSION)
-    files = files.withColumn("md5", F.lit(None).cast("string"))
-    return lake.table(MANIFEST).append(_manifest_rows(files, state["run_no"]), state)
+    new = _new_files(lake, staging.data_files())
+    if new is None:
+        return manifest.save_state(state)
+    files = new.files.drop("content").withColumn("md5", F.lit(None).cast("string"))
+    return manifest.append(_manifest_rows(files, state["run_no"]), state)
 
 
 def plan_landing(lake: Lake, staging: Staging) -> DataFrame:
@@ -149,28 +145,45 @@ def charge_date_ranges(files: DataFrame, run_date: date) -> DataFrame:
     return files.withColumns(described).drop("_envelope", "_days")
 
 
-def _new_files(lake: Lake, staging: Staging) -> DataFrame:
-    """The files that the manifest lacks, each with a free `raw_key`. No content is read for this.
+def _new_files(lake: Lake, staging: Staging) -> Staging | None:
+    """The files that the manifest lacks, each with a free raw key as its `target`; None if there are none.
 
-    The raw zone is never overwritten: a file whose key is taken gets a fingerprint in front of its name.
+    Nearly all new files are later than every known one and get their usual key, so a filter finds them. Only the
+    exceptions are joined to the files, and as a rule no content is shuffled however much of it there is.
     """
+    compared = _compare_with_manifest(lake, staging.files)
+    time, is_new, is_renamed = F.col("modified_at"), ~F.col("known"), F.col("spare_name").isNotNull()
+    oldest_new, newest_known, renamed = compared.agg(
+        F.unix_micros(F.min(F.when(is_new, time))),
+        F.unix_micros(F.max(F.when(~is_new, time))),
+        F.count_if(is_new & is_renamed),
+    ).first()
+    if oldest_new is None:
+        return None
+    files, name = staging.files.where(time >= instant(oldest_new)), file_name("path")
+    if newest_known is None:
+        newest_known = oldest_new - 1
+    if renamed or oldest_new <= newest_known:
+        is_latest = time > instant(newest_known)
+        exceptions = materialize(compared.where(is_new & (is_renamed | ~is_latest)).drop("modified_at"))
+        files = files.join(broadcast_if_small(exceptions, exceptions.count()), "path", "left").where(is_latest | is_new)
+        name = F.coalesce("spare_name", name)
+    target = F.concat(raw_folder("path"), name).alias("target")
+    return replace(staging, files=files.select(*staging.files.columns, target))
+
+
+def _compare_with_manifest(lake: Lake, staged: DataFrame) -> DataFrame:
+    """Whether each staged file is `known`, and a `spare_name` with a fingerprint if another file has its raw key."""
     landed = landed_files(lake).select(*FILE_VERSION, F.lit(True).alias("landed"))
-    files = landed.union(staging.files.select(*FILE_VERSION, F.lit(False)))
-    files = files.withColumns({"folder": raw_folder("path"), "name": file_name("path")})
-    claims = Window.partitionBy("folder", "name").orderBy(F.desc("landed"), "modified_at", "path")
-    same_file = Window.partitionBy("folder", "name", *FILE_VERSION)
-    files = files.withColumns({"claim_no": F.row_number().over(claims), "known": F.max("landed").over(same_file)})
-    fingerprint = F.when(F.col("claim_no") > 1, F.concat(stable_id("path", F.unix_micros("modified_at")), F.lit("_")))
-    raw_key = F.concat_ws("", "folder", fingerprint, "name")
-    return files.where(~F.col("known")).select(*FILE_VERSION, raw_key.alias("raw_key"))
+    files = landed.union(staged.select(*FILE_VERSION, F.lit(False)))
+    files = files.withColumn("raw_key", F.concat(raw_folder("path"), file_name("path")))
+    claim_no = F.row_number().over(Window.partitionBy("raw_key").orderBy(F.desc("landed"), "modified_at", "path"))
+    known = F.max("landed").over(Window.partitionBy("raw_key", *FILE_VERSION))
+    fingerprinted = F.concat_ws("_", stable_id("path", F.unix_micros("modified_at")), file_name("path"))
+    files = files.withColumns({"spare_name": F.when(claim_no > 1, fingerprinted), "known": known})
+    return files.where(~F.col("landed")).select(*FILE_VERSION, "known", "spare_name")
 
 
 def _manifest_rows(files: DataFrame, run_no: int) -> DataFrame:
-    return files.withColumns(
-        {
-            "source": top_folder("path"),
-            "file_format": file_format("path"),
-            "ingested_at": F.current_timestamp(),
-            "run_no": F.lit(run_no),
-        }
-    )
+    tags = {"source": top_folder("path"), "file_format": file_format("path"), "ingested_at": F.current_timestamp()}
+    return files.withColumnRenamed("target", "raw_key").withColumns({**tags, "run_no": F.lit(run_no)})

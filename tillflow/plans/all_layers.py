@@ -1,7 +1,8 @@
 """One run that takes every source through the raw zone, Bronze, Silver and Gold.
 
-The raw zone, Bronze, the streams and the merges are incremental; the other tables are rebuilt from them. Every
-step is safe to repeat. A journal notes each finished stage, so a run that was stopped goes on where it left off.
+The raw zone, Bronze, the streams and the merges are incremental. Silver is rebuilt from them, and Gold from the rows
+that Silver accepted. Every step is safe to repeat. A journal notes each finished stage, so a run that was stopped
+goes on where it left off.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from tillflow.ingest.extract import CATALOG_COLLECTIONS, DATABASE_TABLES, ENTITI
 from tillflow.ingest.landing import land_files
 from tillflow.operators.schemas import union_all
 from tillflow.plans import finance, marketing, merges, operations, orders, products, quality, silver
-from tillflow.plans.loaded_shop import LoadedShop
+from tillflow.plans.loaded_shop import CleanShop, LoadedShop
 from tillflow.quality.scorecard import score_tables
 from tillflow.session import side_by_side
 from tillflow.silver.changes import as_snapshot, current_table, merge_changes
@@ -67,6 +68,17 @@ GOLD_JOBS = (
     operations.service_health,
     operations.sensor_outlier_model,
 )
+# Gold jobs that only return their result, which is then stored under their name.
+GOLD_REPORTS = (
+    marketing.purchase_funnel,
+    orders.order_lifecycle,
+    operations.carrier_performance,
+    products.inventory_position,
+    products.storefront_vs_sales,
+    products.supplier_margin,
+    products.image_coverage,
+    products.expired_active_discounts,
+)
 # These come whole and without a cursor, so each run takes a new copy.
 SNAPSHOT_TABLES = ("partner_sales", "catalog_changes")
 SCORED_LAYERS = ("control", "bronze", "current", "silver", "gold")
@@ -109,7 +121,12 @@ def silver_steps(shop: Shop) -> list[Step]:
 
 
 def gold_steps(shop: Shop) -> list[Step]:
-    return [partial(job, shop.spark, LoadedShop(shop)) for job in GOLD_JOBS]
+    clean = CleanShop(shop)
+
+    def store(report: Callable[[SparkSession, Shop], DataFrame]) -> None:
+        shop.lake.publish(f"gold/{report.__name__}", report(shop.spark, clean))
+
+    return [partial(job, shop.spark, clean) for job in GOLD_JOBS] + [partial(store, job) for job in GOLD_REPORTS]
 
 
 STAGES: dict[str, Callable[[Shop], list[Step]]] = {

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -73,6 +74,10 @@ class Shop:
         """The current version of each of a feed's records: its key and the given columns, or all of them."""
         return latest_records(self.records(feed.narrowed(*columns) if columns else feed), feed)
 
+    def latest_with(self, feed: Feed, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The same, with columns added by `derive` before the shuffle, so that bulky inputs need not go through it."""
+        return latest_records(derive(self.records(feed)), feed)
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Prepare records for being read more than once, so that their files are decoded only once."""
         return materialize(rows)
