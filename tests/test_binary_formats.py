@@ -165,6 +165,19 @@ def test_the_load_log_of_all_feeds_shows_no_trace_of_the_stop(spark, data_dir):
     assert_same_rows(bronze.bronze_all_feeds_with_restart(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["/1.avro", "/1.parquet", "/prices.xlsx"])
+def test_a_file_cut_anywhere_is_broken_and_no_damage_stops_the_job(spark, make_shop, name):
+    (whole,) = (file for file in odd_files(spark) if file["path"].endswith(name))
+    content, places = whole["content"], range(len(whole["content"]))
+    # An Avro file that ends with one of its blocks is simply a shorter whole file.
+    variants = {f"cut/{i}": content[:i] for i in places if not content[:i].endswith(content[-16:])}
+    variants |= {f"flipped/{i}": content[:i] + bytes([content[i] ^ 0x55]) + content[i + 1 :] for i in places}
+    shop = make_shop(drop_files=[whole | {"path": path + name, "content": data} for path, data in variants.items()])
+    decoded = shop.decoded(FEEDS[whole["feed"]]).select("path", "record_no", "finding").collect()
+    assert sum(row.record_no == 0 for row in decoded) == len(variants)
+    assert all(row.finding for row in decoded if row.path.startswith("cut/"))
+
+
 def test_new_partner_columns_are_kept_and_broken_files_set_aside(spark, make_shop):
     shop = make_shop(drop_files=odd_files(spark))
     bronze.bronze_partner_sales(spark, shop)

@@ -6,6 +6,7 @@ from datetime import date, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from tests.support.builders import at, write_tables
@@ -15,6 +16,8 @@ from tillflow.ingest import bronze, extract
 from tillflow.ingest.extract import ENTITIES, PRODUCTS
 from tillflow.plans import raw
 from tillflow.plans.shared_sql import delivery_no, instant
+from tillflow.sources.connectors import read_database_table
+from tillflow.sources.tables import DATABASE
 
 RUN_DATE = date(2026, 5, 1)
 ORDERS, PAYMENTS = ENTITIES["orders"], ENTITIES["payments"]
@@ -69,6 +72,18 @@ def test_a_dry_run_reads_the_cursors_and_a_full_load_keeps_those_of_other_tables
     assert (again["run_no"], again["batches"]["orders"]["rows"], again["cursors"]) == (2, 2, cursors)
 
 
+def test_a_live_table_is_asked_for_in_ranges_of_its_key(spark, monkeypatch):
+    requests = []
+
+    def stand_in_for_jdbc(_, *arguments, **options):
+        requests.append(arguments)
+        return spark.range(1).selectExpr("5 AS lowest", "90 AS highest")
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", stand_in_for_jdbc)
+    read_database_table(spark, "jdbc:example", DATABASE["orders"], connections=4)
+    assert requests[1][:6] == ("jdbc:example", "orders", "order_id", 5, 91, 4)
+
+
 def test_documents_without_a_readable_cursor_land_once(make_shop):
     shop = make_shop(catalog_products=[{"doc_id": "a", "updated_at": "soon"}])
     assert [run(shop, PRODUCTS)["batches"]["products"]["rows"] for _ in range(2)] == [1, 0]

@@ -28,12 +28,12 @@ def plan_of(rows) -> str:
 @pytest.fixture
 def without_broadcasts(spark):
     """A session that treats a few megabytes as a cluster would treat terabytes."""
-    session = configure(spark.newSession())
+    session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    return session
+    return configure(session)
 
 
 @pytest.mark.parametrize("job", LAZY_JOBS)

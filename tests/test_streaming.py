@@ -16,7 +16,7 @@ from tillflow.silver.changes import start_from_snapshot
 from tillflow.sources import connectors
 from tillflow.sources.tables import DATABASE, schema_of
 from tillflow.storage.table import Table
-from tillflow.streaming import clicks, monitoring, orders
+from tillflow.streaming import clicks, monitoring, orders, runner
 from tillflow.streaming.replay import Replay
 
 
@@ -116,6 +116,15 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_stored_again(lake,
     assert lake.spark.read.parquet((lake.raw / "source=order_events").url).count() == 4
 
 
+def test_a_long_stream_keeps_its_table_in_few_folders(spark, lake, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_MERGE", 2)
+    table = lake.table("test/numbers")
+    for batch_id in (0, 1, 1, 2, 3, 4):
+        runner.BatchMarker("query", batch_id).append_once(table, spark.range(batch_id, batch_id + 1))
+    assert rows_of(table.read()) == [(number,) for number in range(5)]
+    assert len(table.head().folders) == 2
+
+
 def test_a_delete_is_remembered_across_restarts(make_shop, lake, feeder):
     shop = make_shop(shop_orders=[{"order_id": 1, "order_status": "old"}, {"order_id": 10**7, "order_status": "far"}])
     start_from_snapshot(lake, DATABASE["orders"], shop.table("shop_orders"))

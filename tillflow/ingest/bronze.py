@@ -62,10 +62,10 @@ def store_feed(lake: Lake, feed: Feed, load_no: int | None = None, stragglers: b
     files = _landed_files(lake, feed).where(F.col("run_no").between(head.state.get("landing_run", 0) + 1, landing_run))
     if not stragglers:
         files = files.where(F.col("modified_at") > instant(head.state.get("mark", 0)))
-    total_bytes, newest = files.agg(F.sum("size_bytes"), F.unix_micros(F.max("modified_at"))).first()
+    (newest,) = files.agg(F.unix_micros(F.max("modified_at"))).first()
     if newest is None and head.version:
         return None
-    batch = stage_files(table, read_landed(lake, files, total_bytes or 0), feed, load_no)
+    batch = stage_files(table, read_landed(lake, files), feed, load_no)
     return PendingLoad(table, batch, load_no, max(newest or 0, head.state.get("mark", 0)), {"landing_run": landing_run})
 
 
@@ -108,8 +108,7 @@ def backfill(lake: Lake, feeds: Iterable[Feed], first_day: date, last_day: date,
         number = load_no or state.get("load_no", 0) + 1
         files = _landed_files(lake, feed).where(F.col("run_no") <= state.get("landing_run", 0))
         files = files.where(folder_date("path").between(first_day, last_day))
-        total_bytes = files.agg(F.sum("size_bytes")).first()[0] or 0
-        batch = stage_files(table, read_landed(lake, files, total_bytes), feed, number)
+        batch = stage_files(table, read_landed(lake, files), feed, number)
         table.replace_partitions(batch, days, {"load_no": number}, backfill=number)
 
     side_by_side(lake.spark, replace_days, feeds)

@@ -103,16 +103,15 @@ def last_run_no(lake: Lake) -> int:
     return lake.table(MANIFEST).head().state.get("run_no", 0)
 
 
-def read_landed(lake: Lake, manifest_rows: DataFrame, total_bytes: int, missing_ok: bool = False) -> DataFrame:
+def read_landed(lake: Lake, manifest_rows: DataFrame, missing_ok: bool = False) -> DataFrame:
     """Add the `content` of the raw files that manifest rows name. The raw zone is never listed."""
     content = file_content(lake.raw.url, "raw_key", missing_ok)
-    return spread_files(manifest_rows, total_bytes).withColumn("content", content)
+    return spread_files(manifest_rows).withColumn("content", content)
 
 
 def verify_landing(lake: Lake) -> DataFrame:
     """Read every landed file back, and give it the verdict `missing`, `wrong_size`, `altered` or `ok`."""
-    landed = landed_files(lake)
-    stored = read_landed(lake, landed, landed.agg(total("size_bytes")).first()[0], missing_ok=True)
+    stored = read_landed(lake, landed_files(lake), missing_ok=True)
     faults = {
         "missing": F.col("content").isNull(),
         "wrong_size": F.length("content") != F.col("size_bytes"),

@@ -49,7 +49,8 @@ def collapse_versions(
 def flag_repeats(rows: DataFrame, originals: DataFrame, row_key: Sequence[str]) -> DataFrame:
     """Add `is_repeat`, true for the rows that are not among `originals`.
 
-    `row_key` identifies a row, so the join stays even however often one record was repeated.
+    `row_key` identifies a row, so the join stays even however often one record was repeated. Both sides are
+    about equally large, so neither is ever broadcast.
     """
     marked = originals.select(*row_key, F.lit(False).alias("is_repeat"))
-    return rows.join(marked, list(row_key), "left").fillna(True, "is_repeat")
+    return rows.join(marked.hint("merge"), list(row_key), "left").fillna(True, "is_repeat")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
-from tillflow.functions.columns import first_label, or_zero, translate
+from tillflow.functions.columns import computed_once, first_label, or_zero, translate
 from tillflow.functions.json_values import ANY_OBJECT, json_type
 from tillflow.sources.envelopes import envelope_type, parse_envelope, records_in, xml_blocks
 from tillflow.sources.feeds import COMPETITOR_PRICES, FEEDS, Feed
@@ -54,7 +54,7 @@ def schema_drift(files: DataFrame, feed: Feed) -> DataFrame:
     """How often, in how many files and since when each top-level field was `added`, `missing` or of `wrong_type`."""
     agreed = agreed_types(feed)
     shape = F.map_entries(F.transform_values(F.coalesce("record", F.create_map()), lambda _, value: json_type(value)))
-    files = files.withColumn("envelope", parse_envelope(envelope_type(feed, ANY_OBJECT)))
+    files = files.withColumn("envelope", computed_once(parse_envelope(envelope_type(feed, ANY_OBJECT))))
     delivered = files.select("path", "modified_at", F.explode(records_in("envelope", feed)).alias("record"))
     # The records of a file share a few shapes, so each shape is compared with the agreed one only once.
     shapes = delivered.groupBy("path", "modified_at", shape.alias("shape")).agg(F.count("*").alias("records"))

@@ -35,6 +35,13 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Before a job runs, Spark guesses sizes from compressed files, which hold far more than they seem to. So it may only
+# broadcast a very small side on that guess, and a larger one once it has measured it.
+BROADCAST_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+}
+
 CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
@@ -48,6 +55,8 @@ def is_local(spark: SparkSession) -> bool:
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a running session for this library. Every setting can be changed at run time."""
     preferred = PREFERRED_SETTINGS | (_one_machine_settings(spark) if is_local(spark) else {})
+    if all(spark.conf.get(key, None) is None for key in BROADCAST_SETTINGS):
+        preferred |= BROADCAST_SETTINGS
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

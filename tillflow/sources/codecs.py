@@ -24,19 +24,8 @@ from pyspark import cloudpickle
 # Tasks carry this code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How the readers below report a damaged file. They read from memory, so none of these is a passing fault.
-DAMAGE = (
-    ValueError,
-    LookupError,
-    EOFError,
-    OSError,
-    csv.Error,
-    struct.error,
-    zlib.error,
-    zipfile.BadZipFile,
-    ElementTree.ParseError,
-)
 BATCH_BYTES = 8 << 20
+MOST_SHEET_COLUMNS = 16_384
 
 
 def unpack_files(
@@ -51,7 +40,10 @@ def unpack_files(
                 table = unpack(batch["path"][index].as_py(), batch["content"][index].as_py()).cast(schema)
                 rows = pa.StructArray.from_arrays([column.combine_chunks() for column in table.columns], fields=schema)
                 pending.append(pa.ListArray.from_arrays([0, len(rows)], rows, rows_type))
-            except DAMAGE:
+            except MemoryError:
+                raise
+            except Exception:
+                # Damaged bytes make a parser fail in any way. It reads from memory, so no fault is a passing one.
                 pending.append(pa.nulls(1, rows_type))
             held += pending[-1].nbytes
             if held >= BATCH_BYTES or index == batch.num_rows - 1:
@@ -92,6 +84,8 @@ def _workbook_rows(content: bytes) -> Iterator[list[str | None]]:
         for cell in row.iterfind("{*}c"):
             letters = cell.get("r", "").rstrip("0123456789")
             column_no = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(reversed(letters)))
+            if column_no > MOST_SHEET_COLUMNS:
+                raise ValueError(f"There is no column {letters}")
             cells += [None] * (column_no - 1 - len(cells))
             inline, value = cell.find("{*}is"), cell.findtext("{*}v")
             if inline is not None:

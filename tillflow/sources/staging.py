@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
 from tillflow.functions.columns import first_label
-from tillflow.functions.paths import file_name, top_folder
+from tillflow.functions.paths import file_name, folder_date, top_folder
 from tillflow.functions.times import instant
 from tillflow.sources.feeds import FEEDS, USUAL_SUFFIXES, Feed
 from tillflow.storage import file_io
@@ -26,6 +27,7 @@ STRAY_PATHS = "quarantine|_metadata"
 # Tasks list the source, year and month folders one level at a time, and then each day folder whole.
 LEVELS_ABOVE_DAYS = 4
 LEAST_TASK_BYTES, MOST_TASK_BYTES = 512 << 10, 32 << 20
+OPENING_COST_BYTES = 16 << 10
 SPLIT_BYTES = 128 << 20
 
 
@@ -49,11 +51,22 @@ def feed_of(path: str) -> Column:
     return first_label({f.name: (folder == f.folder) & name.startswith(name_prefix(f)) for f in FEEDS.values()})
 
 
-def spread_files(files: DataFrame, total_bytes: int) -> DataFrame:
-    """Deal a listing out to as many tasks as its files' bytes call for, each a run of neighbouring paths."""
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal a listing out so that tasks get about equally many bytes, each from as few days as possible.
+
+    The days are laid end to end by their bytes, and that line is cut into tasks. A file falls at a place within its
+    day that its path decides, so a busy day is shared by many tasks.
+    """
+    day = F.coalesce(folder_date("path").cast("string"), F.lit(""))
+    spans, total_bytes = {}, 0
+    for name, size in sorted(files.groupBy(day).agg(F.sum(F.col("size_bytes") + OPENING_COST_BYTES)).collect()):
+        spans[name] = {"start": total_bytes, "size": size}
+        total_bytes += size
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, total_bytes // LEAST_TASK_BYTES), math.ceil(total_bytes / MOST_TASK_BYTES))
-    return files.repartitionByRange(tasks, "path")
+    span = F.from_json(F.lit(json.dumps(spans)), "map<string, struct<start: bigint, size: bigint>>")[day]
+    place = span["start"] + F.pmod(F.xxhash64("path"), span["size"])
+    return files.repartitionById(tasks, (place * (tasks / max(total_bytes, 1))).cast("int"))
 
 
 def file_content(folder_url: str, path: str, missing_ok: bool = False) -> Column:
@@ -121,7 +134,7 @@ class Staging:
         shuffled first; a large one is decoded where it is read.
         """
         if self.folder_url:
-            return self._spread().withColumn("content", file_content(self.folder_url, "path"))
+            return spread_files(self.files).withColumn("content", file_content(self.folder_url, "path"))
         cores = self.files.sparkSession.sparkContext.defaultParallelism
         if self.table_bytes is not None and self.table_bytes < cores * SPLIT_BYTES:
             return self.files.repartition(cores, "path")
@@ -132,10 +145,7 @@ class Staging:
 
         The result has each file's stored `size_bytes` and `md5`, and a `reason` if its copy failed.
         """
-        files = self.files if self.folder_url is None else self._spread()
+        files = self.files if self.folder_url is None else spread_files(self.files)
         files = files.withColumnRenamed("size_bytes", "source_bytes")
         schema = StructType([*files.drop("content").schema, *from_arrow_schema(file_io.COPY_SCHEMA)])
         return files.mapInArrow(partial(file_io.copy_files, self.folder_url, folder_url), schema).drop("source_bytes")
-
-    def _spread(self) -> DataFrame:
-        return spread_files(self.files, self.files.agg(F.sum("size_bytes")).first()[0] or 0)

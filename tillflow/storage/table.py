@@ -56,6 +56,10 @@ class Commit:
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+def _no_rows(head: Commit) -> Batch:
+    return Batch([], StructType(), head.partition_by, head.checked, {"rows": 0, "rejected": 0})
+
+
 class Table:
     """Clean rows, and beside them a quarantine table of rejected rows. One job writes to it at a time."""
 
@@ -149,19 +153,21 @@ class Table:
     def save_state(self, state: Mapping, **notes: Any) -> Commit:
         """Record progress that brought no rows."""
         head = self.head()
-        nothing = Batch([], StructType(), head.partition_by, head.checked, {"rows": 0, "rejected": 0})
-        return self._commit(head, head.folders, nothing, state, notes)
+        return self._commit(head, head.folders, _no_rows(head), state, notes)
 
-    def compact(self) -> Commit:
-        """Rewrite many small batches as one. Jobs that follow the table see no new rows."""
+    def compact(self, newest: int | None = None) -> Commit:
+        """Rewrite all folders, or the `newest` ones, as one. Jobs that follow the table see no new rows."""
         head = self.head()
-        rows = self._scan(head, head.folders).hint("rebalance")
-        batch = self.stage(rows, partition_by=head.partition_by, checked=head.checked)
-        nothing = Batch([], batch.schema, head.partition_by, head.checked, {"rows": 0, "rejected": 0})
-        return self._commit(head, batch.folders, nothing, None, {"compacted": True})
+        kept = head.folders[:-newest] if newest else []
+        rows = self._scan(head, head.folders[len(kept) :]).hint("rebalance", *head.partition_by)
+        batch = self.stage(rows, partition_by=head.partition_by, clustered=True, checked=head.checked)
+        return self._commit(head, kept + batch.folders, _no_rows(head), None, {"compacted": True})
 
     def unused_writes(self) -> list[str]:
-        """Folders that the latest version does not read: replaced batches and those of stopped jobs."""
+        """Folders that the latest version does not read: replaced batches and those of stopped jobs.
+
+        A job that follows the table may still need a replaced batch until it has caught up.
+        """
         used = {folder.split("/")[0] for folder in self.head().folders}
         return [(self._data / write).url for write in self._data.find() if write not in used]
 

@@ -18,7 +18,7 @@ from tillflow.storage.scratch import shared_folder
 from tillflow.streaming.runner import StreamJob
 
 ROWS_PER_SLICE = 200_000_000
-ROWS_PER_SPLIT = 1_000_000
+ROWS_PER_SPLIT = 200_000
 
 
 def follow_archive(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -52,7 +52,9 @@ class Replay:
         has_few_splits = count < cores * ROWS_PER_SPLIT
         for start, end in pairwise(cuts):
             rows = self.messages.where(F.col("received_at").between(instant(start), instant(end - 1)))
-            (rows.repartition(cores) if has_few_splits else rows).write.mode("append").parquet(self.inbox.url)
+            if has_few_splits:
+                rows = rows.repartition(cores, "message_no")
+            rows.write.mode("append").parquet(self.inbox.url)
             yield
 
 

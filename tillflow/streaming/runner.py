@@ -15,6 +15,7 @@ from tillflow.storage.lake import Lake
 from tillflow.storage.table import Table
 
 LIVE_INTERVAL = timedelta(seconds=30)
+BATCHES_PER_MERGE = 120
 
 
 @dataclass(frozen=True)
@@ -95,9 +96,20 @@ class BatchMarker:
         """What to save in the commit that takes the batch."""
         return {self.key: self.batch_id}
 
-    def append_once(self, table: Table, rows: DataFrame) -> None:
-        if self.is_new_to(table):
-            table.append(rows, self.state)
+    def append_once(self, table: Table, rows: DataFrame) -> bool:
+        """Append the batch unless the table has it already, and tell which it was.
+
+        Small batches are merged as the digits of a counter carry, so the table's folders stay few.
+        """
+        if not self.is_new_to(table):
+            return False
+        batch = table.stage(rows)
+        appended = table.head().state.get("stream_appends", 0) + len(batch.folders)
+        table.append(batch, self.state | {"stream_appends": appended})
+        while batch.folders and appended % BATCHES_PER_MERGE == 0:
+            table.compact(newest=BATCHES_PER_MERGE)
+            appended //= BATCHES_PER_MERGE
+        return True
 
 
 def for_each_batch(
@@ -115,9 +127,7 @@ def append_updates(lake: Lake, name: str, updates: DataFrame) -> DataStreamWrite
     table = lake.table(name)
 
     def append(batch: DataFrame, marker: BatchMarker) -> None:
-        if marker.is_new_to(table):
-            table.append(batch, marker.state)
-        else:
+        if not marker.append_once(table, batch):
             # The rows are stored already, but the query's state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
