@@ -1,6 +1,7 @@
 """Cursor extracts, and the Bronze loads that follow them."""
 
 import json
+import os
 from datetime import date, datetime
 
 import pyarrow as pa
@@ -117,6 +118,18 @@ def test_an_abandoned_bronze_load_is_repeated_without_doubles(make_shop):
     assert rows_of(bronze.load_log(shop.lake, ["orders"]).select("load_no", "rows_loaded")) == [(1, 2)]
 
 
+def test_an_extract_with_the_file_time_of_the_last_one_is_a_straggler(make_shop, lake, tmp_path):
+    for days in (["03-01"], ["03-01", "03-02"]):
+        run(make_shop(shop_orders=orders(*days)), ORDERS)
+        for file in (tmp_path / "lake/raw").rglob("part-*"):
+            os.utime(file, (at("05-01").timestamp(),) * 2)
+        bronze.load_extracts(lake, [ORDERS])
+    assert bronze.bronze_table(lake, "orders").read().count() == 1
+    for _ in range(2):
+        bronze.load_extracts(lake, [ORDERS], stragglers=True)
+    assert bronze.bronze_table(lake, "orders").read().count() == 2
+
+
 def test_extracts_of_another_tool_load_with_nanoseconds_and_new_columns(lake, tmp_path):
     def deliver(day: int, unit: str, **more):
         folder = tmp_path / f"lake/raw/source=order_database/year=2026/month=03/day={day}/table=orders"

@@ -99,8 +99,9 @@ def run_peek(shop: Shop, args: argparse.Namespace) -> DataFrame:
 def run_bronze(shop: Shop, args: argparse.Namespace) -> DataFrame:
     """Load what is new in the raw zone into Bronze, and show the load log."""
     names = args.only or [*FEEDS, *extract.ENTITIES]
+    entities = [extract.ENTITIES[name] for name in names if name not in FEEDS]
     bronze.load_feeds(shop.lake, [FEEDS[name] for name in names if name in FEEDS], stragglers=not args.strict_mark)
-    bronze.load_extracts(shop.lake, [extract.ENTITIES[name] for name in names if name not in FEEDS])
+    bronze.load_extracts(shop.lake, entities, stragglers=not args.strict_mark)
     return bronze.load_log(shop.lake, names).orderBy("loaded_at", ascending=False)
 
 

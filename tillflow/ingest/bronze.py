@@ -58,15 +58,15 @@ def store_feed(lake: Lake, feed: Feed, load_no: int | None = None, stragglers: b
     """
     table = bronze_table(lake, feed.name)
     head, landing_run = table.head(), last_run_no(lake)
-    load_no = load_no or head.state.get("load_no", 0) + 1
+    mark, load_no = head.state.get("mark", 0), load_no or head.state.get("load_no", 0) + 1
     files = _landed_files(lake, feed).where(F.col("run_no").between(head.state.get("landing_run", 0) + 1, landing_run))
     if not stragglers:
-        files = files.where(F.col("modified_at") > instant(head.state.get("mark", 0)))
+        files = files.where(F.col("modified_at") > instant(mark))
     (newest,) = files.agg(F.unix_micros(F.max("modified_at"))).first()
     if newest is None and head.version:
         return None
     batch = stage_files(table, read_landed(lake, files), feed, load_no)
-    return PendingLoad(table, batch, load_no, max(newest or 0, head.state.get("mark", 0)), {"landing_run": landing_run})
+    return PendingLoad(table, batch, load_no, max(mark, newest or 0), {"landing_run": landing_run})
 
 
 def load_feeds(
@@ -114,30 +114,37 @@ def backfill(lake: Lake, feeds: Iterable[Feed], first_day: date, last_day: date,
     side_by_side(lake.spark, replace_days, feeds)
 
 
-def store_extracts(lake: Lake, entity: Entity, load_no: int | None = None) -> PendingLoad | None:
-    """Store, unchanged, the rows of an entity's raw Parquet files modified strictly after its mark."""
+def store_extracts(
+    lake: Lake, entity: Entity, load_no: int | None = None, stragglers: bool = False
+) -> PendingLoad | None:
+    """Store, unchanged, the rows of an entity's raw Parquet files modified strictly after its mark.
+
+    Some stores keep file times only to the second. With `stragglers`, a later extract is taken whatever its time.
+    """
     table = bronze_table(lake, entity.name)
     head = table.head()
     mark, load_no = head.state.get("mark", 0), load_no or head.state.get("load_no", 0) + 1
     scans = [newer_files(scan, mark) for scan in _scan_by_schema(lake, foreign_extract_folders(lake, entity))]
     if not entity.is_collection:
         scans = [conform(scan, schema_of(entity.source_table)) for scan in scans]
-    if extract_runs(lake, entity):
-        scans.append(read_extracts(lake, entity, mark).drop("run_no"))
+    progress = {}
+    if runs := extract_runs(lake, entity, after=head.state.get("extract_run", 0)):
+        scans.append(read_extracts(lake, entity, runs, 0 if stragglers else mark).drop("run_no"))
+        progress = {"extract_run": runs[-1]["run_no"]}
     if not scans:
         return None
     rows = union_all(scans).withColumn("load_no", F.lit(load_no))
     if head.version and rows.isEmpty():
         return None
     batch = table.stage(rows, counts={"newest_file": F.unix_micros(F.max("file_modified_at"))})
-    return PendingLoad(table, batch, load_no, batch.counts["newest_file"])
+    return PendingLoad(table, batch, load_no, max(mark, batch.counts["newest_file"] or 0), progress)
 
 
-def load_extracts(lake: Lake, entities: Iterable[Entity], load_no: int | None = None) -> None:
+def load_extracts(lake: Lake, entities: Iterable[Entity], load_no: int | None = None, stragglers: bool = False) -> None:
     """Bring the Bronze tables of extracted tables or collections up to date."""
 
     def load(entity: Entity) -> None:
-        if pending := store_extracts(lake, entity, load_no):
+        if pending := store_extracts(lake, entity, load_no, stragglers):
             pending.log()
 
     side_by_side(lake.spark, load, entities)

@@ -99,14 +99,14 @@ def plan_extract(lake: Lake, sources: Mapping[Entity, DataFrame], full_load: boo
     return union_all(plans)
 
 
-def extract_runs(lake: Lake, entity: Entity) -> list[dict[str, Any]]:
-    """The journal entries of the finished runs that covered an entity."""
-    return [run for run in lake.journal(f"extracts_{entity.source}").entries() if entity.name in run["batches"]]
+def extract_runs(lake: Lake, entity: Entity, after: int = 0) -> list[dict[str, Any]]:
+    """The journal entries of the finished runs that covered an entity, from the one `after` a run number."""
+    return [run for run in lake.journal(f"extracts_{entity.source}").entries(after) if entity.name in run["batches"]]
 
 
-def read_extracts(lake: Lake, entity: Entity, after_micros: int = 0) -> DataFrame:
-    """The rows in an entity's raw files modified after a time, with their `run_no` and `file_modified_at`."""
-    batches = [run["batches"][entity.name] for run in extract_runs(lake, entity)]
+def read_extracts(lake: Lake, entity: Entity, runs: list[dict] | None = None, after_micros: int = 0) -> DataFrame:
+    """The rows that some runs, or all, wrote to files modified after a time, with `run_no` and `file_modified_at`."""
+    batches = [run["batches"][entity.name] for run in runs or extract_runs(lake, entity)]
     schema = reduce(widen_schema, (StructType.fromJson(batch["schema"]) for batch in batches), StructType())
     schema = schema.add("run_no", "integer")
     root = _source_folder(lake, entity)

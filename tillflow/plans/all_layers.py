@@ -106,7 +106,7 @@ def stream_steps(shop: Shop) -> list[Step]:
 def bronze_steps(shop: Shop) -> list[Step]:
     return [
         partial(load_feeds, shop.lake, stragglers=True),
-        partial(load_extracts, shop.lake, ENTITIES.values()),
+        partial(load_extracts, shop.lake, ENTITIES.values(), stragglers=True),
         *(partial(shop.lake.publish, f"bronze/{name}", shop.table(name)) for name in SNAPSHOT_TABLES),
     ]
 

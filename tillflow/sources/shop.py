@@ -19,6 +19,7 @@ from tillflow.storage.scratch import materialize
 
 # The close of the trading period that jobs report on unless they are given another.
 PERIOD_CLOSE = datetime(2026, 5, 1, tzinfo=UTC)
+STAGING_TABLE = "drop_files"
 
 
 class Shop:
@@ -50,7 +51,7 @@ class Shop:
     def staging(self) -> Staging:
         if self.staging_dir:
             return Staging.from_folder(self.spark, self.staging_dir)
-        return Staging.from_table(self.table("drop_files"), Folder(self.spark, self.location("drop_files")).size())
+        return Staging.from_table(self.table(STAGING_TABLE), Folder(self.spark, self.location(STAGING_TABLE)).size())
 
     def location(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
