@@ -104,6 +104,16 @@ def test_a_dry_run_changes_nothing(spark, make_shop, land, tmp_path):
     assert contents(tmp_path / "lake") == before
 
 
+def test_a_raw_zone_filled_by_another_tool_can_be_taken_over(make_shop, lake, tmp_path):
+    file = review_file("a", "03-01")
+    write_files(tmp_path / "lake/raw", [file | {"path": "source=feedback/year=2026/month=03/day=01/reviews_a.json"}])
+    staging = make_shop(drop_files=[file]).staging
+    assert [landing.record_as_landed(lake, staging).notes["rows"] for _ in range(2)] == [1, 0]
+    bronze.load_feeds(lake, [REVIEWS])
+    assert stored_reviews(lake) == [("a", 1)]
+    assert landing.verify_landing(lake).first().verdict == "ok"
+
+
 def test_verification_finds_what_happened_to_raw_files(land, lake, tmp_path):
     land(*(review_file(name, "03-01") for name in "abcd"))
     lost, cut, altered, _ = sorted((tmp_path / "lake/raw").rglob("*.json"))

@@ -82,6 +82,8 @@ def run_land(shop: Shop, args: argparse.Namespace) -> DataFrame | str:
     staging = shop.staging.of_feeds(_feeds(args)) if args.feeds else shop.staging
     if args.dry_run:
         return landing.plan_landing(shop.lake, staging)
+    if args.adopt:
+        return f"{landing.record_as_landed(shop.lake, staging).notes['rows']} files entered in the manifest"
     counts = landing.land_files(shop.lake, staging).notes
     return f"{counts['rows']} files copied ({counts['bytes']} bytes), {counts['rejected']} failed"
 
@@ -217,6 +219,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add("land", run_land)
     command.add_argument("--feeds", nargs="+", choices=FEEDS)
+    command.add_argument("--adopt", action="store_true", help="copy nothing: another tool has landed these files")
     command.add_argument("--dry-run", action="store_true")
 
     add("verify", run_verify)

@@ -1,4 +1,4 @@
-"""From the sources to the raw zone. Each job plays the shop's history in deliveries and reports what it stored."""
+"""From the sources to the raw zone. The extracts and landings play the shop's history in deliveries."""
 
 from __future__ import annotations
 
@@ -75,13 +75,8 @@ def land_charge_files(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def plan_landing_dry_run(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Report per feed what the next landing run would copy and skip, without copying anything.
-
-    A lake without a manifest is first given one that lists the files of the first delivery.
-    """
+    """Report per feed what the next landing run would copy and skip, without writing anything."""
     shop = open_shop(spark, data)
-    if not landing.last_run_no(shop.lake):
-        landing.record_as_landed(shop.lake, deliveries(shop)[0].staging)
     return landing.plan_landing(shop.lake, shop.staging)
 
 

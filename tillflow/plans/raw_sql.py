@@ -3,7 +3,6 @@
 from tillflow.plans.shared_sql import (
     DATA_FILES,
     DATABASE_KEYS,
-    FIRST_CUTOFF,
     FOLDER_DATE,
     IS_DATA_FILE,
     count_if,
@@ -54,12 +53,11 @@ SELECT path,
     coalesce(n, 0) AS charges
 FROM (SELECT path, {FOLDER_DATE} AS fetched FROM {DATA_FILES} WHERE feed = 'charges') LEFT JOIN ranges USING (path)"""
 
+# The plan for a lake without a manifest.
 PLAN_LANDING_DRY_RUN = f"""
-SELECT feed, count(*) AS files_seen, {count_if("NOT is_data")} AS files_stray,
-    {count_if("is_data AND NOT is_recent")} AS files_known, {count_if("is_data AND is_recent")} AS files_new,
-    {total("octet_length(content)", "is_data AND is_recent")} AS bytes_new
-FROM (SELECT *, {IS_DATA_FILE} AS is_data, {utc("modified_at")} > {FIRST_CUTOFF} AS is_recent FROM drop_files)
-GROUP BY feed"""
+SELECT feed, count(*) AS files_seen, {count_if("NOT is_data")} AS files_stray, 0 AS files_known,
+    {count_if("is_data")} AS files_new, {total("octet_length(content)", "is_data")} AS bytes_new
+FROM (SELECT *, {IS_DATA_FILE} AS is_data FROM drop_files) GROUP BY feed"""
 
 VERIFY_RAW_ZONE = f"""
 SELECT feed, 'ok' AS verdict, count(*) AS files, {total("octet_length(content)")} AS bytes
