@@ -87,26 +87,9 @@ EVENT_TYPES = {
     "order.events": [f"order.{step}" for step in "placed confirmed shipped delivered cancelled refunded lost".split()],
 }
 RECORD_IDS = {feed.key[0] for feed in FEEDS.values() if len(feed.key) == 1} | {"log_id", "sale_id", "session_id"}
-NEVER_NULL = {
-    *("customer_id", "order_id", "email", "account_status", "order_status", "payment_status", "currency"),
-    *(
-        "total_amount_pence",
-        "amount_pence",
-        "unit_price_pence",
-        "product_sku",
-        "warehouse_id",
-        "created_at",
-        "updated_at",
-    ),
-    *(
-        "quantity",
-        "quantity_available",
-        "quantity_reserved",
-        "quantity_on_order",
-        "reorder_threshold",
-        "reorder_quantity",
-    ),
-}
+NEVER_NULL = """customer_id order_id email account_status order_status payment_status currency total_amount_pence
+    amount_pence unit_price_pence product_sku warehouse_id created_at updated_at quantity quantity_available
+    quantity_reserved quantity_on_order reorder_threshold reorder_quantity""".split()
 WRONG_VALUES = [True, {"a": 1}, [1], "word", 12, None]
 
 
@@ -247,9 +230,8 @@ class OddShop(random.Random):
             }
             topic = f"postgres.public.{topic}"
         else:
-            body = self.record(
-                topic, APP_LOG_FIELDS if topic == "app.logs" else ORDER_EVENT_FIELDS
-            ) | {"timestamp_ms": millis}
+            fields = APP_LOG_FIELDS if topic == "app.logs" else ORDER_EVENT_FIELDS
+            body = self.record(topic, fields) | {"timestamp_ms": millis}
         text = None if self.random() < 0.04 else self.damaged(json.dumps(self.spoiled(body), default=str), 0.06)
         return {"message_no": number, "received_at": arrival, "topic": topic, "msg_value": text}
 

@@ -56,6 +56,11 @@ def test_files_from_a_folder_through_all_layers(run, tmp_path):
     assert "first-sale" in run(f"watch partner_drops {folder}")
 
 
+def test_an_export_can_be_shown_like_any_table(run):
+    assert "first_message_no" in run("export")
+    assert '{"hour":"2026-' in run("show exports/clickstream")
+
+
 def test_streams_drain_and_stop(run):
     assert "window_start" in run("stream sensor_windows")
     assert "payment_status" in run("sync payments")

@@ -96,9 +96,8 @@ def test_sensor_limits_are_strict_and_faults_never_alert(spark):
         (None, None, True, None),
     ]
     rows = literal_rows(spark, cases, "sensor_type string, reading double, fault boolean, alert string")
-    assert rows.where(
-        (readings.is_fault() != F.col("fault")) | ~readings.alert_type().eqNullSafe(F.col("alert"))
-    ).isEmpty()
+    is_wrong = (readings.is_fault() != F.col("fault")) | ~readings.alert_type().eqNullSafe(F.col("alert"))
+    assert rows.where(is_wrong).isEmpty()
 
 
 def typed(value, data_type):

@@ -62,9 +62,8 @@ def test_a_failed_copy_is_counted_and_tried_again(spark, lake, tmp_path):
     assert (notes["rows"], notes["rejected"]) == (1, 2)
     bronze.load_feeds(lake, [REVIEWS], stragglers=True)
 
-    assert landing.land_files(
-        lake, Staging.from_folder(spark, write_files(tmp_path / "staging", files))
-    ).notes["rows"] == 2
+    restored = Staging.from_folder(spark, write_files(tmp_path / "staging", files))
+    assert landing.land_files(lake, restored).notes["rows"] == 2
     bronze.load_feeds(lake, [REVIEWS], stragglers=True)
     assert stored_reviews(lake) == [("a", 2), ("b", 2), ("c", 1)]
 

@@ -91,7 +91,7 @@ def verify_raw_zone(spark: SparkSession, data: ShopData) -> DataFrame:
 def export_hourly_envelopes(spark: SparkSession, data: ShopData) -> DataFrame:
     """Export the clickstream as hourly JSON envelopes of 100 records, and list them as read back."""
     shop = open_shop(spark, data)
-    clicks, target = shop.table("clickstream"), shop.lake.table("exports/clickstream", file_format="text")
+    clicks, target = shop.table("clickstream"), shop.lake.table("exports/clickstream")
     write_envelopes(target, pack_envelopes(clicks))
     return read_envelopes(target, StructType([clicks.schema["message_no"]])).select(
         "hour",

@@ -26,8 +26,9 @@ class Lake:
         """A new, empty lake in the session's shared folder."""
         return cls(spark, (shared_folder(spark) / "lakes" / uuid.uuid4().hex).url)
 
-    def table(self, name: str, file_format: str = "parquet") -> Table:
-        return Table(self.spark, self.root / name, file_format)
+    def table(self, name: str) -> Table:
+        """Tables are Parquet, except that those in `exports/` are lines of text for other systems."""
+        return Table(self.spark, self.root / name, "text" if name.startswith("exports/") else "parquet")
 
     def table_names(self, layer: str = "*") -> list[str]:
         return [path.removesuffix("/commits") for path in self.root.find(f"{layer}/*/commits")]
