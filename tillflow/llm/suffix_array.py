@@ -6,7 +6,7 @@ import numpy as np
 
 from tillflow.llm.batches import changes, eight_bytes
 
-LANE_BYTES = 256
+LANE_BYTES = 33
 # Eight bytes, read as a number, lie below the k-th of these when their first 8 - k bytes are zero.
 BYTE_STEPS = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
 

@@ -59,24 +59,25 @@ def _recurring_anchors(texts: DataFrame, length: int, shard_segments: int) -> Da
     """Per document, the anchors that occur more than once in the corpus, with the number of shards each needs."""
     listed = texts.select("doc_id", "bytes").mapInArrow(partial(tasks.list_anchors, length=length), tasks.ANCHOR_SCHEMA)
     anchors = materialize(listed)
-    counts = anchors.groupBy("anchor").count().where(F.col("count") > 1)
-    recurring = counts.select("anchor", F.ceil(F.col("count") / shard_segments).alias("shards"))
+    counts = anchors.groupBy("anchor").agg(F.count("*").alias("segments"), F.bool_or("recurs").alias("recurs"))
+    shards = F.ceil(F.col("segments") / shard_segments).alias("shards")
+    recurring = counts.where((F.col("segments") > 1) | F.col("recurs")).select("anchor", shards)
     of_documents = lookup(anchors, recurring, "anchor", "inner").groupBy("doc_id")
     return of_documents.agg(F.collect_list(F.struct("anchor", "shards")).alias("recurring"))
 
 
 def _repeated_spans(segments: DataFrame, length: int, shard_segments: int) -> DataFrame:
+    """Spans found within shards ride through the merges, so both joins with the texts share one shuffle of them."""
     schema = from_arrow_schema(tasks.FINDING_SCHEMA)
-    findings = materialize(
-        segments.withColumn("group", F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), F.col("shards"))))
-        .repartition("group")
+    group = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id", "start"), F.col("shards")))
+    return (
+        segments.repartition(group)
+        .withColumn("group", group)
         .sortWithinPartitions("group")
         .mapInArrow(partial(tasks.search_shards, length=length, shard_segments=shard_segments), schema)
-    )
-    runs = findings.where(F.col("merge").isNotNull()).select("merge", "run")
-    across = runs.repartition("merge").sortWithinPartitions("merge")
-    return findings.where(F.col("merge").isNull()).union(
-        across.mapInArrow(partial(tasks.merge_shards, length=length), schema)
+        .repartition("merge", "doc_id")
+        .sortWithinPartitions("merge")
+        .mapInArrow(partial(tasks.merge_shards, length=length), schema)
     )
 
 

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +16,7 @@ SCAN_BYTES = 64 << 10
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-ANCHOR_SCHEMA = "doc_id long, anchor long"
+ANCHOR_SCHEMA = "doc_id long, anchor long, recurs boolean"
 SEGMENT_SCHEMA = "doc_id long, checksum long, start long, anchor long, shards long, bytes binary"
 # A row holds either a repeated span of a document, or a sorted run for one cross-shard merge.
 FINDING_SCHEMA = pa.schema(
@@ -29,10 +27,10 @@ RUN_ENTRY = np.dtype([("digest", "S16"), ("doc_id", "<i8"), ("checksum", "<u4"),
 
 
 def list_anchors(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The anchor of every segment of every document."""
+    """The anchor of every segment of every document, and whether it `recurs` within the segment."""
     for batch in filter(len, batches):
-        row, _, _, anchor = _segments(batch, length)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "anchor": anchor})
+        row, _, _, anchor, occurrences = _segments(batch, length)
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "anchor": anchor, "recurs": occurrences > 1})
 
 
 def cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -40,8 +38,8 @@ def cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
     for batch in portions(batches, "bytes", 8 * SCAN_BYTES):
         recurring = batch["recurring"].flatten()
         known, first = np.unique(recurring.field("anchor").to_numpy(), return_index=True)
-        row, start, windows, anchor = segments = _segments(batch, length)
-        row, start, windows, anchor = segments[:, np.isin(anchor, known)]
+        _, _, _, anchor, _ = segments = _segments(batch, length)
+        row, start, windows, anchor, _ = segments[:, np.isin(anchor, known)]
         data, offsets = joined_bytes(batch["bytes"])
         sizes = windows + length - 1
         content = split_bytes(data[ranges(offsets[row] + start, sizes)], np.cumulative_sum(sizes, include_initial=True))
@@ -58,9 +56,10 @@ def cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
 
 
 def _segments(batch: pa.RecordBatch, length: int) -> np.ndarray:
-    """Four arrays that give each segment's row, its start in that row, its number of windows and its anchor.
+    """Each segment's row, start in that row, number of windows, anchor, and how often the anchor comes up anew.
 
-    A segment also ends where its anchor comes up again, so two equal windows never lie in the same segment.
+    Only a segment whose anchor comes up again can hold two equal windows. That is periodic text, whose segments are
+    cut to a bounded size.
     """
     gram = -(-length * 3 // 8)
     found, rows_before = [], 0
@@ -69,14 +68,19 @@ def _segments(batch: pa.RecordBatch, length: int) -> np.ndarray:
         hashes = _sliding(data.astype(np.uint64), gram, _mix)
         least = _sliding(hashes, length - gram + 1, np.minimum)
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[: len(least)] = changes(least) | (hashes[length - gram :] == least)
+        is_bound[: len(least)] = changes(least)
         window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
         is_bound[offsets] = is_bound[window_ends] = True
         bounds = np.flatnonzero(is_bound)
+        for long in np.flatnonzero(np.diff(bounds) > length):
+            is_bound[bounds[long] : bounds[long + 1] : length] = True
+        bounds = np.flatnonzero(is_bound)
         row = np.searchsorted(offsets, bounds[:-1], side="right") - 1
         inside = bounds[:-1] < window_ends[row]
         row, first, windows = row[inside], bounds[:-1][inside], np.diff(bounds)[inside]
-        found.append([rows_before + row, first - offsets[row], windows, least[first].view(np.int64)])
+        renewals = np.flatnonzero(hashes[length - gram :] == least)
+        occurrences = 1 + np.searchsorted(renewals, first + windows) - np.searchsorted(renewals, first + 1)
+        found.append([rows_before + row, first - offsets[row], windows, least[first].view(np.int64), occurrences])
         rows_before += len(portion)
     return np.concatenate(found, axis=1)
 
@@ -137,22 +141,34 @@ def _sorted_runs(entries: np.ndarray, anchor: np.ndarray, shards: np.ndarray) ->
 
 
 def merge_shards(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Merge the sorted runs of different shards, and report the windows that are in more than one.
+    """Merge the sorted runs of different shards, and report the windows that are in more than one. Spans pass through.
 
     Runs of similar size are merged as they arrive, so a task holds only the distinct windows of one merge.
     """
-    rows = (row for batch in batches for row in zip(batch["merge"].to_pylist(), batch["run"].to_pylist()))
-    for _, runs in groupby(rows, itemgetter(0)):
-        stack, found = [], [np.empty(0, RUN_ENTRY)]
-        for _, run in runs:
-            stack.append(np.frombuffer(run, RUN_ENTRY))
-            while len(stack) > 1 and len(stack[-2]) <= 2 * len(stack[-1]):
-                stack.append(_merge(stack.pop(), stack.pop(), found))
+    current, stack, found = None, [], []
+
+    def merge_last_two() -> None:
+        stack.append(_merge(stack.pop(), stack.pop(), found))
+
+    def finish() -> pa.RecordBatch:
         while len(stack) > 1:
-            stack.append(_merge(stack.pop(), stack.pop(), found))
-        repeats = np.concatenate(found)
+            merge_last_two()
+        repeats = np.concatenate([np.empty(0, RUN_ENTRY), *found])
         repeats = repeats[np.lexsort([repeats["start"], repeats["doc_id"]])]
-        yield _spans(*(repeats[name].astype(np.int64) for name in ("doc_id", "checksum", "start")), length)
+        stack.clear()
+        found.clear()
+        return _spans(*(repeats[name].astype(np.int64) for name in ("doc_id", "checksum", "start")), length)
+
+    for batch in batches:
+        yield batch.filter(batch["merge"].is_null()).cast(FINDING_SCHEMA)
+        for row in batch.select(["merge", "run"]).drop_null().to_pylist():
+            if row["merge"] != current:
+                yield finish()
+                current = row["merge"]
+            stack.append(np.frombuffer(row["run"], RUN_ENTRY))
+            while len(stack) > 1 and len(stack[-2]) <= 2 * len(stack[-1]):
+                merge_last_two()
+    yield finish()
 
 
 def _merge(small: np.ndarray, large: np.ndarray, found: list[np.ndarray]) -> np.ndarray:
