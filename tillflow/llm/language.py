@@ -9,6 +9,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ FEATURES = 1 << 16
 # 2^32 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 MULTIPLIER = np.uint32(0x9E3779B1)
 CLUSTERING_ROUNDS = 8
+# A long text is hashed in blocks of this size, which bounds the memory for its n-grams.
+BLOCK_CHARACTERS = 1 << 18
 
 PREDICTION_TYPE = pa.struct({"lang": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
@@ -54,7 +57,8 @@ def fit_language_model(labelled: DataFrame, clusters: int = 4, sample_size: int
     idf = (np.log((1 + documents[FEATURES]) / (1 + documents[:FEATURES])) + 1).astype(np.float32)
 
     def cluster(examples: pa.Table) -> pa.Table:
-        vectors = [_unit_vector(grams, idf) for grams in _gram_counts(examples.sort_by("draw")["text"]) if len(grams[0])]
+        texts = examples.sort_by("draw")["text"]
+        vectors = [_unit_vector(grams, idf) for grams in _gram_counts(texts) if len(grams[0])]
         centroids = pa.array([centroid.tobytes() for centroid in _spherical_k_means(vectors, clusters)], pa.binary())
         return pa.table({"lang": examples["lang"][: len(centroids)], "centroid": centroids})
 
@@ -105,12 +109,24 @@ def _gram_counts(texts: pa.Array | pa.ChunkedArray) -> Iterator[SparseVector]:
         characters = fold(f" {text} " if any(map(str.isalpha, text)) else " ")
         in_word = characters != ord(" ")
         characters = characters[np.append(True, in_word[1:] | in_word[:-1])]
-        hashes = [characters * MULTIPLIER]
-        for length in range(1, LONGEST_GRAM):
-            hashes.append((hashes[-1][:-1] + characters[length:]) * MULTIPLIER)
-        grams = np.sort(np.concatenate(hashes[1:]) >> 16)
-        starts = run_starts(grams)
-        yield grams[starts], np.diff(starts, append=len(grams))
+        blocks = (_block_grams(characters[first:]) for first in range(0, len(characters), BLOCK_CHARACTERS))
+        yield reduce(_add, blocks)
+
+
+def _block_grams(characters: np.ndarray) -> SparseVector:
+    """The n-grams that start in the first block of the characters."""
+    characters = characters[: BLOCK_CHARACTERS + LONGEST_GRAM - 1]
+    hashes = [characters * MULTIPLIER]
+    for length in range(1, LONGEST_GRAM):
+        hashes.append((hashes[-1][:-1] + characters[length:]) * MULTIPLIER)
+    grams = np.sort(np.concatenate([of_length[:BLOCK_CHARACTERS] for of_length in hashes[1:]]) >> 16)
+    starts = run_starts(grams)
+    return grams[starts], np.diff(starts, append=len(grams))
+
+
+def _add(first: SparseVector, second: SparseVector) -> SparseVector:
+    sums = np.bincount(*first, FEATURES) + np.bincount(*second, FEATURES)
+    return np.flatnonzero(sums), sums[sums > 0]
 
 
 def _unit_vector(grams: SparseVector, idf: np.ndarray) -> SparseVector:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import combinations, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -73,9 +73,12 @@ def fingerprint(text: ColumnOrName, shingle_words: int = 3) -> Column:
 
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
-    shingles = zip(*(words[skipped:] for skipped in range(min(shingle_words, len(words)))))
+    shingles = zip(*(islice(words, skipped, None) for skipped in range(min(shingle_words, len(words)))))
     hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.uint32)
+    for first in range(0, len(hashes), PORTION_ROWS):
+        bits = np.unpackbits(hashes[first : first + PORTION_ROWS].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
 
 

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_128_digest
 
-from tillflow.llm.batches import changes, joined_bytes, portions, ranges, run_starts, split_bytes, whole_groups
+from tillflow.llm.batches import changes, joined_bytes, ranges, run_starts, split_bytes, whole_groups
 from tillflow.llm.suffix_array import window_classes
 
 # Small enough for the hashes of a portion to stay in the processor's cache.
-SCAN_BYTES = 64 << 10
+SCAN_BYTES = 32 << 10
+OUTPUT_ROWS = 8192
+# The length of an anchor's string against that of a window. Shorter ones give longer segments, but recur by chance.
+ANCHOR_SHARE = 3 / 8
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -29,62 +34,73 @@ RUN_ENTRY = np.dtype([("digest", "S16"), ("doc_id", "<i8"), ("checksum", "<u4"),
 def list_anchors(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The anchor of every segment of every document, and whether it `recurs` within the segment."""
     for batch in filter(len, batches):
-        row, _, _, anchor, occurrences = _segments(batch, length)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "anchor": anchor, "recurs": occurrences > 1})
+        row, _, _, anchor, recurs = _segments(batch, length)
+        yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "anchor": anchor, "recurs": recurs.astype(bool)})
 
 
 def cut_segments(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The bytes of the segments whose anchor is in the column `recurring`, which also tells its number of shards."""
-    for batch in portions(batches, "bytes", 8 * SCAN_BYTES):
-        recurring = batch["recurring"].flatten()
+    for batch in filter(len, batches):
+        recurring, texts = batch["recurring"].flatten(), batch["bytes"].to_pylist()
         known, first = np.unique(recurring.field("anchor").to_numpy(), return_index=True)
         _, _, _, anchor, _ = segments = _segments(batch, length)
-        row, start, windows, anchor, _ = segments[:, np.isin(anchor, known)]
-        data, offsets = joined_bytes(batch["bytes"])
-        sizes = windows + length - 1
-        content = split_bytes(data[ranges(offsets[row] + start, sizes)], np.cumulative_sum(sizes, include_initial=True))
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(row),
-                "checksum": batch["checksum"].take(row),
-                "start": start,
-                "anchor": anchor,
-                "shards": recurring.field("shards").take(first[np.searchsorted(known, anchor)]),
-                "bytes": content.cast(pa.binary()),
-            }
-        )
+        wanted = segments[:, np.isin(anchor, known)]
+        for row, start, windows, anchor, _ in np.array_split(wanted, 1 + wanted.shape[1] // OUTPUT_ROWS, axis=1):
+            places = zip(row.tolist(), start.tolist(), (start + windows + length - 1).tolist())
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(row),
+                    "checksum": batch["checksum"].take(row),
+                    "start": start,
+                    "anchor": anchor,
+                    "shards": recurring.field("shards").take(first[np.searchsorted(known, anchor)]),
+                    "bytes": pa.array([texts[number][begin:end] for number, begin, end in places], pa.binary()),
+                }
+            )
 
 
 def _segments(batch: pa.RecordBatch, length: int) -> np.ndarray:
-    """Each segment's row, start in that row, number of windows, anchor, and how often the anchor comes up anew.
+    """Each segment's row, start in that row, number of windows, anchor, and whether the anchor comes up again in it.
 
-    Only a segment whose anchor comes up again can hold two equal windows. That is periodic text, whose segments are
-    cut to a bounded size.
+    Only in that case, which is periodic text, can a segment hold two equal windows. A long text is scanned in blocks
+    that are counted from its own start, so its segments do not depend on the other rows of the batch.
     """
-    gram = -(-length * 3 // 8)
-    found, rows_before = [], 0
-    for portion in portions([batch], "bytes", SCAN_BYTES):
-        data, offsets = joined_bytes(portion["bytes"])
-        hashes = _sliding(data.astype(np.uint64), gram, _mix)
-        least = _sliding(hashes, length - gram + 1, np.minimum)
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[: len(least)] = changes(least)
-        window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
-        is_bound[offsets] = is_bound[window_ends] = True
-        bounds = np.flatnonzero(is_bound)
-        for long in np.flatnonzero(np.diff(bounds) > length):
-            is_bound[bounds[long] : bounds[long + 1] : length] = True
-        bounds = np.flatnonzero(is_bound)
-        row = np.searchsorted(offsets, bounds[:-1], side="right") - 1
-        inside = bounds[:-1] < window_ends[row]
-        row, first, windows = row[inside], bounds[:-1][inside], np.diff(bounds)[inside]
-        renewals = np.flatnonzero(hashes[length - gram :] == least)
-        occurrences = 1 + np.searchsorted(renewals, first + windows) - np.searchsorted(renewals, first + 1)
-        found.append([rows_before + row, first - offsets[row], windows, least[first].view(np.int64), occurrences])
-        rows_before += len(portion)
+    data, offsets = joined_bytes(batch["bytes"])
+    blocks = -(-np.diff(offsets) // SCAN_BYTES)
+    cuts = np.repeat(offsets[:-1], blocks) + ranges(np.zeros_like(blocks), blocks) * SCAN_BYTES
+    window_ends = np.maximum(offsets[1:] - length + 1, offsets[:-1])
+    forced = np.union1d(cuts, window_ends)
+    found = [np.empty((5, 0), np.int64)]
+    for begin, end in pairwise([*cuts[run_starts(cuts // SCAN_BYTES)], len(data)]):
+        anchors, renewals = _anchors(data[begin : end + length - 1], length)
+        bounds = _bounds(anchors, forced[slice(*np.searchsorted(forced, [begin, end]))] - begin, end - begin, length)
+        row = np.searchsorted(offsets, begin + bounds[:-1], side="right") - 1
+        inside = begin + bounds[:-1] < window_ends[row]
+        row, first, stop = row[inside], bounds[:-1][inside], bounds[1:][inside]
+        recurs = np.searchsorted(renewals, stop) > np.searchsorted(renewals, first + 1)
+        found.append(np.stack([row, begin + first - offsets[row], stop - first, anchors[first], recurs]))
     return np.concatenate(found, axis=1)
 
 
+def _anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of every window, and the windows that end with their anchor's string."""
+    gram = math.ceil(length * ANCHOR_SHARE)
+    hashes = _sliding(data.astype(np.uint64), gram, _mix).view(np.int64)
+    anchors = _sliding(hashes, length - gram + 1, np.minimum)
+    return anchors, np.flatnonzero(hashes[length - gram :] == anchors)
+
+
+def _bounds(anchors: np.ndarray, forced: np.ndarray, size: int, most_windows: int) -> np.ndarray:
+    """Where segments begin, and `size` as the end of the last."""
+    is_bound = np.zeros(size + 1, bool)
+    is_bound[: len(anchors)] = changes(anchors)
+    is_bound[forced] = is_bound[size] = True
+    bounds = np.flatnonzero(is_bound)
+    for long in np.flatnonzero(np.diff(bounds) > most_windows):
+        is_bound[bounds[long] : bounds[long + 1] : most_windows] = True
+    return np.flatnonzero(is_bound)
+
+
 def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine every `width` consecutive values into one, in steps that double the width covered."""
     covered = 1
