@@ -7,7 +7,11 @@ from tillflow.llm import jobs
 from tillflow.llm.language import fit_language_model, predict_language
 
 # Made-up languages. The second is written in two scripts.
-SYLLABLES = {"open": ["ka", "mi", "to", "nu", "la"], "latin": ["str", "ech", "olf", "urg"], "cyrillic": ["жи", "до", "ры"]}
+SYLLABLES = {
+    "open": ["ka", "mi", "to", "nu", "la"],
+    "latin": ["str", "ech", "olf", "urg"],
+    "cyrillic": ["жи", "до", "ры"],
+}
 LANGUAGE_OF = {"open": "aa", "latin": "bb", "cyrillic": "bb"}
 
 
@@ -21,17 +25,24 @@ def predictions(docs, model):
 
 
 @pytest.fixture(scope="module")
-def model(table):
+def examples(table):
     rows = [(speak(style, 40, seed), lang) for style, lang in LANGUAGE_OF.items() for seed in range(60)]
     odd = [(None, "aa"), ("", "aa"), ("123", "digits"), (speak("open", 9), None), *rows[:1] * 100]
-    return fit_language_model(table(rows + odd, text="string", lang="string"), clusters=3, sample_size=50)
+    return table(rows + odd, text="string", lang="string")
 
 
-def test_a_language_has_a_centroid_for_each_of_its_scripts(documents, model):
+@pytest.fixture(scope="module")
+def model(examples):
+    return fit_language_model(examples, clusters=3, sample_size=50)
+
+
+def test_a_language_has_a_centroid_for_each_of_its_scripts(documents, examples, model):
     assert set(model.languages) == {"aa", "bb"} and np.allclose(np.linalg.norm(model.centroids, axis=0), 1, atol=1e-4)
-    found = predictions(documents(enumerate(speak(style, 80, seed=999) for style in LANGUAGE_OF)), model)
-    assert [row.lang for row in found] == list(LANGUAGE_OF.values())
-    assert all(0.9 < row.score <= 1 and not row.rejected for row in found)
+    docs = documents(enumerate(speak(style, 80, seed=999) for style in LANGUAGE_OF))
+    found = predictions(docs, model)
+    assert [(row.lang, row.rejected) for row in found] == [(lang, False) for lang in LANGUAGE_OF.values()]
+    blurred = predictions(docs, fit_language_model(examples, clusters=1, sample_size=50))
+    assert all(single.score < several.score <= 1 for single, several in zip(blurred[1:], found[1:]))
 
 
 def test_length_and_case_do_not_cause_rejection(documents, model):
