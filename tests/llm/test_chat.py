@@ -72,7 +72,8 @@ def test_another_template_has_its_own_roles_and_loss(turns):
         transitions={"start": {"ask": "open"}, "open": {"say": "open"}},
         final_states=("open",),
     )
-    formatted = format_conversations(turns([(1, 0, "ask", "<|end|>"), (1, 1, "say", "a"), (1, 2, "say", "b")]), template)
+    rows = [(1, 0, "ask", "<|end|>"), (1, 1, "say", "a"), (1, 2, "say", "b")]
+    formatted = format_conversations(turns(rows), template)
     (part,) = formatted.withColumn("read", read_turns("text", template)).collect()
     assert part.status == "complete" and part.read == [("ask", "<|end|>"), ("say", "a"), ("say", "b")]
     assert "".join(segment.text for segment in part.segments if segment.loss) == "a<|end|>b<|end|>"

@@ -42,8 +42,8 @@ def test_a_trie_spills_all_but_the_spared_subtree(entries, spared):
 @pytest.mark.parametrize("trie_bytes", [1, 5000, 1 << 25])
 def test_odd_rows_match_brute_force_at_any_memory_limit(documents, trie_bytes):
     rng, long = random.Random(3), "wörd " * 500_000
-    texts = [None, "", " ", "\t\n", "a\xa0b", "a\x1cb", long, long.replace(" ", "\r\n"), long + "!", *["hot copy"] * 300]
-    texts += ["".join(rng.choices("ab \t\n\x0b\x0c\r", k=5)) for _ in range(600)]
+    texts = [None, "", " ", "\t\n", "a\xa0b", "a\x1cb", long, long.replace(" ", "\r\n"), long + "!"]
+    texts += ["hot copy"] * 300 + ["".join(rng.choices("ab \t\n\x0b\x0c\r", k=5)) for _ in range(600)]
     rows = [*zip(rng.sample(range(-999, 999), len(texts)), texts), *[(5000, "repeated row")] * 4, (5000, "same id")]
     assert_same_rows(find_copies(documents([*rows, (None, "hot copy")]), trie_bytes), brute_force(rows))
 

@@ -14,7 +14,8 @@ from tillflow.llm.url_filter import judge_urls, mine_rules
 
 def tokens_of(url):
     parts = re.search("://([^/?#]*)([^?#]*)([^#]*)", url).groups()
-    return {f"{name}:{word}" for name, part in zip(("host", "path", "query"), parts) for word in re.findall(r"\w+", part)}
+    named = zip(("host", "path", "query"), parts)
+    return {f"{name}:{word}" for name, part in named for word in re.findall(r"\w+", part)}
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +82,8 @@ def test_many_tokens_that_always_come_together_do_not_blow_mining_up(table, exam
 
 def test_empty_tables(table, mined):
     nothing = mine_rules(table([], url="string", verdict="string"))
-    assert judge_urls(table([(1, "http://a.net/")], page_id="int64", url="string"), [], nothing).first().verdict == "allow"
+    page = table([(1, "http://a.net/")], page_id="int64", url="string")
+    assert judge_urls(page, [], nothing).first().verdict == "allow"
     assert judge_urls(table([], page_id="int64", url="string"), jobs.URL_RULES, mined).collect() == []
 
 

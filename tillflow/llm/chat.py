@@ -17,7 +17,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import ColumnOrName, column, floor_divide, translate
+from tillflow.functions.columns import ColumnOrName, floor_divide, translate
 from tillflow.llm.tables import text_or_empty
 
 START, INVALID = "start", "invalid"
@@ -153,7 +153,8 @@ def read_turns(formatted: ColumnOrName, template: ChatTemplate = INSTRUCTION_TEM
             text = F.when(is_role, F.regexp_extract(block, f"(?s){pattern}", 1)).otherwise(text)
         return F.struct(role.alias("role"), unescape(text, template).alias("text"))
 
-    return F.transform(F.regexp_extract_all(column(formatted), F.lit("(?s)" + "|".join([*listed.values(), other])), 0), read)
+    any_block = "(?s)" + "|".join([*listed.values(), other])
+    return F.transform(F.regexp_extract_all(formatted, F.lit(any_block), 0), read)
 
 
 def _parts(rows: DataFrame, *fields: str) -> DataFrame:
@@ -167,7 +168,8 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
             "text": escape(turn["text"], template),
             "closing": F.lit(form.closing),
         }
-        return F.array(*(F.struct(text.alias("text"), F.lit(name in form.loss).alias("loss")) for name, text in texts.items()))
+        flagged = ((text.alias("text"), F.lit(name in form.loss).alias("loss")) for name, text in texts.items())
+        return F.array(*(F.struct(*segment) for segment in flagged))
 
     segments = emitted(template.other_turn, F.lit(template.role_marker), escape(turn["role"], template))
     for role, form in template.turns.items():
@@ -191,7 +193,7 @@ def _validate(parts: DataFrame, template: ChatTemplate) -> DataFrame:
         return unless_invalid(so_far, outcome(F.coalesce(target, F.lit(INVALID)), turn["turn"]))
 
     def take_part(so_far: Column, part: Column) -> Column:
-        return unless_invalid(so_far, F.element_at(part["outcomes"], F.array_position(states, so_far["state"]).cast("int")))
+        return unless_invalid(so_far, F.map_from_arrays(states, part["outcomes"])[so_far["state"]])
 
     states = F.lit(template.states)
     outcomes = F.transform(states, lambda state: F.aggregate("turns", outcome(state, F.lit(None)), take_turn))
@@ -199,8 +201,5 @@ def _validate(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     end = F.aggregate(F.sort_array(F.collect_list("summary")), outcome(F.lit(START), F.lit(None)), take_part)
     is_invalid = F.col("end.state") == INVALID
     status = F.when(is_invalid, INVALID).when(F.col("end.state").isin(*template.final_states), "complete")
-    return (
-        summaries.groupBy("conv_id")
-        .agg(end.alias("end"))
-        .select("conv_id", status.otherwise("unfinished").alias("status"), F.when(is_invalid, F.col("end.turn")).alias("invalid_turn"))
-    )
+    verdict = {"status": status.otherwise("unfinished"), "invalid_turn": F.when(is_invalid, F.col("end.turn"))}
+    return summaries.groupBy("conv_id").agg(end.alias("end")).withColumns(verdict).drop("end")

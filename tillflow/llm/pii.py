@@ -34,11 +34,12 @@ def _digits(match: Column) -> Column:
 
 def _is_card(match: Column) -> Column:
     """16 to 19 digits that pass the Luhn check. The translation doubles a digit and adds up the result's digits."""
+
+    def weighted(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "12345678", "24681357"))
+
     backwards = F.split(F.reverse(_digits(match)), "")
-    weighted = F.transform(
-        backwards, lambda digit, place: F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "12345678", "24681357"))
-    )
-    total = F.aggregate(weighted, F.lit(0), lambda so_far, digit: so_far + digit.cast("int"))
+    total = F.aggregate(F.transform(backwards, weighted), F.lit(0), lambda so_far, digit: so_far + digit.cast("int"))
     return F.length(_digits(match)).between(16, 19) & (total % 10 == 0)
 
 
@@ -101,7 +102,8 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_terms: int =
 
     gaps = between_spans(F.col("bytes"), F.col("edits.first_byte"), F.col("edits.covered"))
     rewritten = F.array_join(F.zip_with(gaps, "edits.written", lambda gap, new: F.concat_ws("", gap, new)), "")
-    return lookup(texts.select("doc_id", "digest", F.col("text").cast("binary").alias("bytes")), edits, "digest").select(
+    originals = texts.select("doc_id", "digest", F.col("text").cast("binary").alias("bytes"))
+    return lookup(originals, edits, "digest").select(
         "doc_id",
         F.coalesce(rewritten, F.col("bytes").cast("string")).alias("text"),
         F.coalesce("edits.span", F.array().cast(SPANS_TYPE)).alias("spans"),
@@ -159,7 +161,8 @@ def _mentions(carriers: DataFrame, context_terms: int) -> DataFrame:
     ]
     match = F.col("match")
     identities = [
-        F.when((F.col("kind") == name) & kind.is_valid(match), kind.identity(match)) for name, kind in ENTITY_KINDS.items()
+        F.when((F.col("kind") == name) & kind.is_valid(match), kind.identity(match))
+        for name, kind in ENTITY_KINDS.items()
     ]
     sides = F.reverse(_matches("before", TERM)), _matches("after", TERM)
     context = _forms(F.concat(*(F.slice(side, 1, context_terms) for side in sides)))
@@ -177,7 +180,8 @@ def _mentions(carriers: DataFrame, context_terms: int) -> DataFrame:
 def _disclosures(texts: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
     """The `disclosure` of an `entity` by a `form`, for the pairs that co-occur in enough different texts."""
     with_form = texts.select(F.explode(_forms(_matches("text", TERM))).alias("form")).groupBy("form").count()
-    with_entity = mentions.select("entity", "digest", "copies").distinct().groupBy("entity").agg(F.sum("copies").alias("named"))
+    namings = mentions.select("entity", "digest", "copies").distinct()
+    with_entity = namings.groupBy("entity").agg(F.sum("copies").alias("named"))
     pairs = (
         mentions.select("entity", "digest", "copies", F.explode("context").alias("form"))
         .distinct()
@@ -194,9 +198,11 @@ def _disclosures(texts: DataFrame, mentions: DataFrame, min_texts: int) -> DataF
 def _term_spans(carriers: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
     """All occurrences in a text of the terms that reveal an entity beside which they stand there."""
     beside = mentions.select("digest", "entity", F.explode("context").alias("form"))
-    risky = lookup(beside, revealing, ["entity", "form"], "left_semi").groupBy("digest").agg(F.collect_set("form").alias("risky"))
+    by_text = lookup(beside, revealing, ["entity", "form"], "left_semi").groupBy("digest")
+    risky = by_text.agg(F.collect_set("form").alias("risky"))
     term = F.lower("match")
-    generalised = F.when(F.array_contains("risky", _stem(term)) | (F.length(term) <= STEM_LETTERS), "").otherwise(_stem(term))
+    is_stem_safe = ~F.array_contains("risky", _stem(term)) & (F.length(term) > STEM_LETTERS)
+    generalised = F.when(is_stem_safe, _stem(term)).otherwise("")
     occurrences = (
         carriers.join(risky, "digest")
         .select("digest", "risky", F.posexplode(_occurrences(TERM)))
@@ -210,7 +216,8 @@ def _term_spans(carriers: DataFrame, mentions: DataFrame, revealing: DataFrame)
 
 def _edits(spans: DataFrame) -> DataFrame:
     """Per text, its spans in order. A span inside an earlier one writes nothing, and is dropped if it is a term."""
-    earlier = Window.partitionBy("digest").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("digest").orderBy("start", F.desc("end"), "kind")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     inside = holds(F.col("end_byte") <= F.col("covered"))
     edit = F.struct(
         "first_byte",

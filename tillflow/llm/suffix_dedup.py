@@ -91,5 +91,6 @@ def _maximal_runs(spans: DataFrame) -> DataFrame:
         .withColumn("opens_run", F.col("start") > covered)
         .withColumn("number", F.count_if("opens_run").over(in_order))
     )
-    runs = numbered.groupBy("doc_id", "checksum", "number").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    by_run = numbered.groupBy("doc_id", "checksum", "number")
+    runs = by_run.agg(F.min("start").alias("start"), F.max("end").alias("end"))
     return runs.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end", "checksum"))).alias("runs"))

@@ -115,10 +115,11 @@ class Encoder:
 def _keeps_words_apart(definition: dict) -> bool:
     """Whether tokens spell out the bytes of the text, and none of them spans a bound between words."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    plain_bytes = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
+        plain_bytes.items() <= splitter.items()
         and definition["normalizer"] is None
-        and not any(model.get(key) for key in ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix"))
+        and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(map(_lies_within_a_word, definition["added_tokens"]))
     )
 

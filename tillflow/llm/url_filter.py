@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from tillflow.llm.spans import ascii_lower
 from tillflow.llm.tables import text_or_empty
 from tillflow.operators.joins import broadcast_if_small, lookup
+from tillflow.operators.schemas import literal_rows
 from tillflow.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # Groups: host, path and query.
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 TOKEN = r"[\p{L}\p{N}]+"
+RULE_SCHEMA = "tokens array<string>, verdict string, support double, confidence double"
 
 
 @dataclass(frozen=True)
@@ -86,11 +88,11 @@ def mine_rules(
     Repeated rows count once, and rows with a null URL or with another verdict than allow or block are ignored.
     """
     known = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
-    examples = materialize(known.distinct().select("url", F.col("verdict").alias("label"), url_tokens().alias("present")))
+    examples = materialize(known.distinct().withColumnRenamed("verdict", "label").withColumn("present", url_tokens()))
     total = examples.count()
     needed = max(min_urls, min_support * total)
     if total < needed:
-        return labelled.sparkSession.createDataFrame([], "tokens array<string>, verdict string, support double, confidence double")
+        return literal_rows(labelled.sparkSession, [], RULE_SCHEMA)
 
     baskets = materialize(_baskets(examples, needed, basket_tokens))
     growth = FPGrowth(itemsCol="items", minSupport=needed / total, minConfidence=min_confidence)
@@ -144,7 +146,8 @@ def _baskets(examples: DataFrame, needed: float, basket_tokens: int) -> DataFram
         "token", F.struct("purity", F.format_string("%019d %s", "urls", "token").alias("item")).alias("entry")
     )
     telling = F.slice(F.sort_array(F.collect_set("entry"), asc=False), 1, basket_tokens)["item"]
-    return lookup(uses, frequent, "token").groupBy("basket", "label").agg(F.array_append(telling, F.col("label")).alias("items"))
+    by_url = lookup(uses, frequent, "token").groupBy("basket", "label")
+    return by_url.agg(F.array_append(telling, F.col("label")).alias("items"))
 
 
 def _fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
