@@ -8,12 +8,12 @@ to both sides, which finds how far the texts really agree and discards hash coll
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.functions.columns import fails
 from tillflow.llm.spans import ascii_lower
 from tillflow.llm.tables import text_or_empty
 from tillflow.storage.scratch import materialize
@@ -21,8 +21,8 @@ from tillflow.storage.scratch import materialize
 # Digits, small ASCII letters and everything beyond ASCII.
 WORD = r"[a-z0-9\x80-\x{10FFFF}]+"
 BROADCAST_BYTES = 64 << 20
-# What an entry of an array of strings takes in memory, at most, beyond its own bytes.
-WORD_OVERHEAD = 16
+# What a number or a word in a row takes in memory, at most, beyond the bytes of the word.
+VALUE_OVERHEAD = 16
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -67,8 +67,6 @@ def winnow(texts: DataFrame, width: int, gram: int) -> DataFrame:
     row has `is_first`; if the text is shorter than a window, that is its only row and has no fingerprint.
     """
     choices = width - gram + 1
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - gram, F.lit(0)))
-    hashes = F.transform(starts, lambda start: F.xxhash64(*(F.get("words", start + step) for step in range(gram))))
 
     def hash_at(step: int) -> Column:
         return F.get("hashes", F.col("window_start") + step)
@@ -77,8 +75,8 @@ def winnow(texts: DataFrame, width: int, gram: int) -> DataFrame:
     is_first = F.col("window_start") == 0
     is_new_choice = is_first | (hash_at(-1) < F.col("least")) | (hash_at(choices - 1) == F.col("least"))
     return (
-        texts.withColumn("hashes", hashes)
-        .withColumn("window_start", F.explode(F.sequence(F.lit(0), F.greatest(F.size("hashes") - choices, F.lit(0)))))
+        _with_gram_hashes(texts, gram)
+        .withColumn("window_start", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))))
         .withColumn("least", F.least(*map(hash_at, range(choices))) if choices > 1 else hash_at(0))
         .where(is_new_choice)
         .select(
@@ -90,6 +88,17 @@ def winnow(texts: DataFrame, width: int, gram: int) -> DataFrame:
     )
 
 
+def _with_gram_hashes(texts: DataFrame, gram: int) -> DataFrame:
+    """Add the `hashes` of the k-grams that start at each word. A word is hashed once, and each step doubles k."""
+    texts, covered = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))), 1
+    while covered < gram:
+        step = min(covered, gram - covered)
+        further = F.slice("hashes", step + 1, F.size("hashes"))
+        texts = texts.withColumn("hashes", F.zip_with("hashes", further, lambda own, other: F.xxhash64(own, other)))
+        covered += step
+    return texts
+
+
 def _hits(texts: DataFrame, items: DataFrame, width: int, gram: int, window: int) -> DataFrame:
     """Extended hits as a `span` of words, and at least one row for every text, so that it is read only once."""
     reach = min(window, 2 * width - 1) - gram
@@ -100,20 +109,20 @@ def _hits(texts: DataFrame, items: DataFrame, width: int, gram: int, window: int
     )
     probes = winnow(texts, width, gram).withColumns({"n_words": F.size("words"), "lead": lead, "context": context})
 
-    def agreeing(steps: Iterable[int]) -> Column:
-        """How many of the words at these distances from the hit are equal, up to the first that is not."""
-        count = F.lit(0)
-        for step in reversed(list(steps)):
-            equal = F.get("context", F.col("lead") + step) == F.get("item_context", F.col("item_lead") + step)
-            count = F.when(equal, count + 1).otherwise(0)
-        return count
+    def differs(step: Column) -> Column:
+        return fails(F.get("context", F.col("lead") + step) == F.get("item_context", F.col("item_lead") + step))
+
+    def agreeing(first_step: int, beyond_context: int) -> Column:
+        """How many words are equal, going outwards from the hit."""
+        steps = F.sequence(F.lit(first_step), F.lit(beyond_context))
+        return (F.array_position(F.transform(steps, differs), True) - 1).cast("int")
 
     span = F.struct(F.expr("position - leftwards").alias("first"), F.expr("position + rightwards - 1").alias("last"))
     return (
         probes.drop("words")
         .join(_stored_index(entries.distinct()), "fingerprint", "left")
         .where(F.col("is_first") | F.col("needed").isNotNull())
-        .withColumns({"leftwards": agreeing(range(-1, -reach - 1, -1)), "rightwards": agreeing(range(gram + reach))})
+        .withColumns({"leftwards": agreeing(-1, -reach - 1), "rightwards": agreeing(0, gram + reach)})
         .select("doc_id", "n_words", "item_id", F.when(F.expr("leftwards + rightwards >= needed"), span).alias("span"))
     )
 
@@ -121,5 +130,6 @@ def _hits(texts: DataFrame, items: DataFrame, width: int, gram: int, window: int
 def _stored_index(entries: DataFrame) -> DataFrame:
     """The benchmark's fingerprints, to be broadcast if they measure little and joined through a shuffle if not."""
     index = materialize(entries)
-    size = F.octet_length(F.array_join("item_context", "")) + WORD_OVERHEAD * (F.size("item_context") + len(index.columns))
+    values = F.size("item_context") + len(index.columns)
+    size = F.octet_length(F.array_join("item_context", "")) + VALUE_OVERHEAD * values
     return F.broadcast(index) if (index.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES else index

@@ -11,8 +11,9 @@ from tillflow.functions.columns import ColumnOrName
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
-    """A-Z in lower case, and every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    """A-Z in lower case, and every other character as it is. For pure ASCII, `lower` does that much faster."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def between_spans(data: Column, starts: Column, ends: Column) -> Column:
