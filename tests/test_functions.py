@@ -159,3 +159,20 @@ def test_the_last_of_repeated_json_members_counts(apply):
     record = StructType.fromDDL("a string, b bigint")
     documents = ['{"a": "x", "a": "y"}', '{"a": "x", "a": "y", "b": "mistyped"}']
     assert apply(lambda name: json_values.parse_json(name, record), documents) == [("y", None)] * 2
+
+
+def test_a_number_reads_as_the_same_text_whatever_its_neighbours_hold(apply):
+    record = StructType.fromDDL("price string, title string")
+    numbers = ["1299", "1299.0", "12.5", "-0.25", "0.0", "1.50", "1e3", "12345678.9", "1" * 25]
+    prices = []
+    for title in ("lamp", "[NEW] lamp"):
+        documents = [f'{{"price": {number}, "title": "{title}"}}' for number in numbers]
+        prices.append([price for price, _ in apply(lambda name: json_values.parse_json(name, record), documents)])
+    assert prices[0] == prices[1]
+    assert prices[0][:5] == numbers[:5]
+
+
+def test_no_text_after_a_whole_value_passes(apply):
+    tails = ['],"x":[1', ',"x":1', '},"x":{"y":1', "}}", ',"ended":null}}', '},"frame":{"x":{}']
+    documents = ['{"a": "x"}' + tail for tail in tails]
+    assert not any(apply(lambda name: json_values.parse_json(name, StructType.fromDDL("a string")), documents))

@@ -9,6 +9,7 @@ through `from_json` first, and only where that result is in doubt is it read aga
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
@@ -49,9 +50,12 @@ ACCEPTED_TYPES = {
     DoubleType: "'BIG', 'DEC', 'DOU'",
     BooleanType: "'BOO'",
 }
+CONTENT_KEY, END_KEY = uuid.uuid4().hex, uuid.uuid4().hex
 STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 # What `from_json` makes of a boolean, array or object in a text field. It writes no space after a member's name.
 POSSIBLY_NOT_TEXT = r'\A(?:true\z|false\z|[\[{](?!.*?\w": ))'
+# A decimal type, unless it is that of a whole number too long for a bigint.
+FRACTION_TYPE = r"\ADECIMAL\((?!(19|[23][0-9]),0)"
 # Everything up to the next number outside a string, and that number.
 NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
@@ -107,22 +111,23 @@ def flattened(record: str, fields: Iterable[Field]) -> list[Column]:
 
 def parse_json(text: str, data_type: StructType | ArrayType | MapType) -> Column:
     """Read the named text column as `data_type`; null unless it is one whole JSON value of that kind."""
-    # Only if the text is one whole value does the frame hold exactly one, and is its end reached.
-    framed = f"""concat('{{"content":[', {text}, '],"ended":true}}')"""
-    slow_frame = f"struct<content: array<{_variant_leaves(data_type)}>, ended: boolean>"
+    # Only if the text is one whole value does the frame hold just these two members. No text can imitate their names.
+    framed = f"""concat('{{"frame":{{"{CONTENT_KEY}":', {text}, ',"{END_KEY}":null}}}}')"""
+    slow_frame = f"struct<frame: map<string, {_variant_leaves(data_type)}>>"
 
     def quickly(wanted: DataType) -> str:
-        frame = f"struct<content: array<{wanted.simpleString()}>, ended: boolean, fault: string>"
+        frame = f"struct<frame: map<string, {wanted.simpleString()}>, fault: string>"
         return f"from_json({framed}, '{frame}', map({STANDARD_JSON}, 'columnNameOfCorruptRecord', 'fault'))"
 
     def content(parsed: str) -> str:
-        return f"CASE WHEN {parsed}.ended AND size({parsed}.content) = 1 THEN get({parsed}.content, 0) END"
+        is_whole = f"size({parsed}.frame) = 2 AND map_contains_key({parsed}.frame, '{END_KEY}')"
+        return f"CASE WHEN {is_whole} THEN {parsed}.frame['{CONTENT_KEY}'] END"
 
     as_variants = _using(f"try_cast(try_parse_json({framed}) AS {slow_frame})", "slow", content("slow"))
     careful = _using(as_variants, "loose", _checked("loose", data_type))
     # A mistyped plain value is a fault too, but is rightly null. A reading without plain values tells the two apart.
     is_misshapen = f"fast.fault IS NOT NULL AND {quickly(_skeleton(data_type))}.fault IS NOT NULL"
-    in_doubt = f"{is_misshapen} OR {_may_be_mistyped('fast.content', ArrayType(data_type))}"
+    in_doubt = f"{is_misshapen} OR {_may_be_mistyped('map_values(fast.frame)', ArrayType(data_type))}"
     choice = f"CASE WHEN {in_doubt} THEN {careful} ELSE {content('fast')} END"
     return F.expr(_using(quickly(data_type), "fast", choice))
 
@@ -190,5 +195,9 @@ def _checked(value: str, data_type: DataType) -> str:
         return f"CASE WHEN {value} IS NOT NULL THEN named_struct({members}) END"
     if accepted := ACCEPTED_TYPES.get(type(data_type)):
         typed = f"try_cast({value} AS {data_type.simpleString()})"
+        if isinstance(data_type, StringType):
+            # A variant forgets how a fraction was written, so it is spelled as `from_json` spells it.
+            is_fraction = f"schema_of_variant({value}) RLIKE r'{FRACTION_TYPE}'"
+            typed = f"CASE WHEN {is_fraction} THEN string(try_cast({value} AS double)) ELSE {typed} END"
         return f"CASE WHEN left(schema_of_variant({value}), 3) IN ({accepted}) THEN {typed} END"
     return value
