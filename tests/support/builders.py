@@ -74,8 +74,8 @@ def invoice_xml(invoices: list[dict]) -> bytes:
     return f"{declaration}<Invoices>\n{body}</Invoices>".encode()
 
 
-def workbook(rows: list[list], shared_strings: bool) -> bytes:
-    """A workbook of one sheet. None leaves a cell out, as spreadsheet programs do."""
+def workbook(rows: list[list], shared_strings: bool, further_sheets: tuple[list[list], ...] = ()) -> bytes:
+    """A workbook whose first sheet has the `rows`. None leaves a cell out, as spreadsheet programs do."""
     strings = []
 
     def cell(value, place: str) -> str:
@@ -86,16 +86,18 @@ def workbook(rows: list[list], shared_strings: bool) -> bytes:
         strings.append(f"<si><r><t>{escape(value[:1])}</t></r><r><t>{escape(value[1:])}</t></r></si>")
         return f'<c r="{place}" t="s"><v>{len(strings) - 1}</v></c>'
 
-    sheet = "".join(
-        f'<row r="{number}">{"".join(cell(value, f"{letter}{number}") for letter, value in zip("ABCDEFG", row))}</row>'
-        for number, row in enumerate(rows, start=1)
-    )
+    def row_xml(number: int, row: list) -> str:
+        cells = "".join(cell(value, f"{letter}{number}") for letter, value in zip("ABCDEFG", row))
+        return f'<row r="{number}">{cells}</row>'
+
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as book:
-        book.writestr(
-            "xl/worksheets/sheet1.xml",
-            f'<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData>{sheet}</sheetData></worksheet>',
-        )
+        for sheet_no, sheet in enumerate([rows, *further_sheets], start=1):
+            data = "".join(row_xml(number, row) for number, row in enumerate(sheet, start=1))
+            book.writestr(
+                f"xl/worksheets/sheet{sheet_no}.xml",
+                f'<worksheet xmlns="{SHEET_NAMESPACE}"><sheetData>{data}</sheetData></worksheet>',
+            )
         if shared_strings:
             book.writestr("xl/sharedStrings.xml", f'<sst xmlns="{SHEET_NAMESPACE}">{"".join(strings)}</sst>')
     return content.getvalue()
@@ -115,11 +117,9 @@ def avro_file(spark, types: dict[str, str | dict], rows: list[dict], codec: str
     content = java.io.ByteArrayOutputStream()
     writer = avro.file.DataFileWriter(avro.generic.GenericDatumWriter(schema))
     writer.setCodec(avro.file.CodecFactory.fromString(codec)).create(schema, content)
+    labels = {name: kind if isinstance(kind, str) else kind.get("name", kind["type"]) for name, kind in types.items()}
     for row in rows:
-        branches = {
-            name: None if row.get(name) is None else {kind if isinstance(kind, str) else kind["type"]: row[name]}
-            for name, kind in types.items()
-        }
+        branches = {name: None if row.get(name) is None else {labels[name]: row[name]} for name in types}
         decoder = avro.io.DecoderFactory.get().jsonDecoder(schema, json.dumps(branches))
         writer.append(avro.generic.GenericDatumReader(schema).read(None, decoder))
         writer.sync()

@@ -185,3 +185,31 @@ def test_new_partner_columns_are_kept_and_broken_files_set_aside(spark, make_sho
     grown = table.read().where("load_no = 2").select("coupon_code", "partner_path", "tag_list")
     assert_same_rows(grown, [("SPRING", str(-(2**40)), '["a", "b"]')] * 2)
     assert_same_rows(table.read_quarantine().select("reason"), [("broken_avro",), *[("broken_parquet",)] * 2])
+
+
+def test_a_mistyped_value_costs_only_itself(make_shop):
+    file = parquet_file([{"sale_amount_gbp": amount} for amount in ("1.5", "N/A", "2.5")])
+    sales = make_shop(drop_files=[staged(PARTNER_DROPS, file, name="1.parquet")]).records(PARTNER_DROPS)
+    assert_same_rows(sales.select("record_no", "sale_amount_gbp"), [(1, 1.5), (2, None), (3, 2.5)])
+
+
+def test_every_standard_avro_codec_loads_and_another_is_unsupported(spark, make_shop):
+    types = {"sale_id": "string", "currency": {"type": "fixed", "name": "Code", "size": 3}, "channel": "Code"}
+    names = ["null", "deflate", "snappy", "bzip2", "xz", "zstandard"]
+    files = {
+        name: avro_file(spark, types, [{"sale_id": name * 99, "currency": "GBP", "channel": "web"}], name)
+        for name in names
+    }
+    files["future"] = files["snappy"].replace(b"snappy", b"future", 1)
+    shop = make_shop(drop_files=[staged(PARTNER_DROPS, file, name=f"{name}.avro") for name, file in files.items()])
+    decoded = shop.decoded(PARTNER_DROPS).select("finding", "sale_id", "currency", "channel").dropna("all")
+    loaded = [(None, name * 99, "GBP", "web") for name in names]
+    assert_same_rows(decoded, [*loaded, ("unsupported_avro", None, None, None)])
+
+
+def test_further_sheets_are_read_or_reported(make_shop):
+    header = WORKBOOK_HEADERS[0].split(",")
+    book = workbook([header, ["SKU-00001"]], True, further_sheets=([["Notes"], ["none"]], [], [header, ["SKU-00002"]]))
+    decoded = make_shop(drop_files=[staged(SUPPLIER_CATALOGS, book, name="1.xlsx")]).decoded(SUPPLIER_CATALOGS)
+    expected = [(0, "unknown_sheet", None), (1, None, "SKU-00001"), (2, None, "SKU-00002")]
+    assert_same_rows(decoded.select("record_no", "finding", "product_sku"), expected)

@@ -5,10 +5,12 @@ It only takes a file apart into rows. Headers, types and cleaning are left to Sp
 
 from __future__ import annotations
 
+import bz2
 import csv
 import gzip
 import io
 import json
+import lzma
 import struct
 import sys
 import zipfile
@@ -26,15 +28,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH_BYTES = 8 << 20
 MOST_SHEET_COLUMNS = 16_384
+# Snappy cannot shrink anything by more than this factor, so a block that claims more is damaged.
+MOST_SNAPPY_RATIO = 32
+
+
+class UnsupportedFile(Exception):
+    """A file that may well be whole, but uses a feature that cannot be read here."""
 
 
 def unpack_files(
     unpack: Callable[[str, bytes], pa.Table], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each file's `content` by `rows`, the list of what `unpack` finds in it; null if it is damaged."""
+    """Replace each file's `content` by `rows`, the list of what `unpack` finds in it; null if it cannot be read.
+
+    `unsupported` tells such a file from a damaged one.
+    """
     rows_type = pa.list_(pa.struct(schema))
     for batch in batches:
-        pending, held = [], 0
+        pending, held, unsupported = [], 0, [False] * batch.num_rows
         for index in range(batch.num_rows):
             try:
                 table = unpack(batch["path"][index].as_py(), batch["content"][index].as_py()).cast(schema)
@@ -42,12 +53,14 @@ def unpack_files(
                 pending.append(pa.ListArray.from_arrays([0, len(rows)], rows, rows_type))
             except MemoryError:
                 raise
-            except Exception:
+            except Exception as fault:
                 # Damaged bytes make a parser fail in any way. It reads from memory, so no fault is a passing one.
                 pending.append(pa.nulls(1, rows_type))
+                unsupported[index] = isinstance(fault, UnsupportedFile)
             held += pending[-1].nbytes
             if held >= BATCH_BYTES or index == batch.num_rows - 1:
-                files = batch.drop_columns("content").slice(index + 1 - len(pending), len(pending))
+                files = batch.drop_columns("content").append_column("unsupported", pa.array(unsupported))
+                files = files.slice(index + 1 - len(pending), len(pending))
                 yield files.append_column("rows", pa.concat_arrays(pending))
                 pending, held = [], 0
 
@@ -60,25 +73,37 @@ def gzip_lines(_: str, content: bytes) -> pa.Table:
 
 
 def sheet_cells(latin1_headers: tuple[bytes, ...], path: str, content: bytes) -> pa.Table:
-    """The rows of a CSV file or workbook, header first, as lists of text with null for an empty cell."""
+    """The `header` and further `rows` of a CSV file, or of each sheet of a workbook that is not blank.
+
+    A row is a list of text, with null for an empty cell.
+    """
     if path.endswith(".xlsx"):
-        rows = _workbook_rows(content)
+        sheets = _workbook_sheets(content)
     else:
         csv.field_size_limit(max(csv.field_size_limit(), len(content)))
         text = content.decode("iso-8859-1" if content.startswith(latin1_headers) else "utf-8-sig")
-        rows = csv.reader(io.StringIO(text, newline=""))
-    return pa.table({"cells": pa.array([[cell or None for cell in row] for row in rows], pa.list_(pa.string()))})
-
+        sheets = [csv.reader(io.StringIO(text, newline=""))]
+    sheets = [rows for sheet in sheets if any(rows := [[cell or None for cell in row] for row in sheet])]
+    row_type = pa.list_(pa.string())
+    headers, bodies = [rows[0] for rows in sheets], [rows[1:] for rows in sheets]
+    return pa.table({"header": pa.array(headers, row_type), "rows": pa.array(bodies, pa.list_(row_type))})
 
-def _workbook_rows(content: bytes) -> Iterator[list[str | None]]:
-    def text_of(element: ElementTree.Element) -> str:
-        return "".join(run.text or "" for run in element.findall("{*}t") + element.findall("{*}r/{*}t"))
 
+def _workbook_sheets(content: bytes) -> Iterator[Iterator[list[str | None]]]:
     with zipfile.ZipFile(io.BytesIO(content)) as book:
-        parts = book.namelist()
-        sheet = ElementTree.fromstring(book.read(min(part for part in parts if part.startswith("xl/worksheets/s"))))
+        parts = sorted(book.namelist(), key=lambda part: (len(part), part))
         has_shared = "xl/sharedStrings.xml" in parts
-        shared = list(map(text_of, ElementTree.fromstring(book.read("xl/sharedStrings.xml")))) if has_shared else []
+        shared = list(map(_text_of, ElementTree.fromstring(book.read("xl/sharedStrings.xml")))) if has_shared else []
+        for part in parts:
+            if part.startswith("xl/worksheets/s"):
+                yield _sheet_rows(ElementTree.fromstring(book.read(part)), shared)
+
+
+def _text_of(element: ElementTree.Element) -> str:
+    return "".join(run.text or "" for run in element.findall("{*}t") + element.findall("{*}r/{*}t"))
+
+
+def _sheet_rows(sheet: ElementTree.Element, shared: list[str]) -> Iterator[list[str | None]]:
     for row in sheet.iterfind("{*}sheetData/{*}row"):
         cells = []
         for cell in row.iterfind("{*}c"):
@@ -89,7 +114,7 @@ def _workbook_rows(content: bytes) -> Iterator[list[str | None]]:
             cells += [None] * (column_no - 1 - len(cells))
             inline, value = cell.find("{*}is"), cell.findtext("{*}v")
             if inline is not None:
-                value = text_of(inline)
+                value = _text_of(inline)
             elif value and cell.get("t") == "s":
                 value = shared[int(value)]
             cells.append(value)
@@ -121,27 +146,74 @@ def embedded_rows(schema: pa.Schema, source_names: list[list[str]], path: str, c
 
 
 def _as_type(values: pa.ChunkedArray, wanted: pa.DataType) -> pa.ChunkedArray | pa.Array:
-    """Any column can be kept as text. One that does not fit another declared type is null."""
+    """Any column can be kept as text. A value that does not fit another declared type is null, and only that one."""
     try:
         return values.cast(wanted)
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
         if wanted != pa.string():
-            return pa.nulls(len(values), wanted)
+            return pa.array([_value_as_type(value, wanted) for value in values], wanted)
         return pa.array([None if v is None else json.dumps(v, default=str) for v in values.to_pylist()], wanted)
 
 
+def _value_as_type(value: pa.Scalar, wanted: pa.DataType) -> Any:
+    try:
+        return value.cast(wanted).as_py()
+    except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
+        return None
+
+
 def _avro_records(content: bytes) -> Iterator[dict]:
     stream = io.BytesIO(content)
     header, sync_marker = _avro_header(stream), _take(stream, 16)
-    schema = json.loads(header["avro.schema"])
-    inflate = {b"null": bytes, b"deflate": lambda block: zlib.decompress(block, -15)}[header.get("avro.codec", b"null")]
+    schema, codec = _with_names_resolved(json.loads(header["avro.schema"]), {}), header.get("avro.codec", b"null")
     while stream.tell() < len(content):
-        count, block = _avro_value(stream, "long"), io.BytesIO(inflate(_avro_value(stream, "bytes")))
+        count, block = _avro_value(stream, "long"), io.BytesIO(_inflate(codec, _avro_value(stream, "bytes")))
         if _take(stream, 16) != sync_marker:
             raise ValueError("A block does not end in the file's marker")
         yield from (_avro_value(block, schema) for _ in range(count))
 
 
+def _inflate(codec: bytes, block: bytes) -> bytes:
+    match codec:
+        case b"null":
+            return block
+        case b"deflate":
+            return zlib.decompress(block, -15)
+        case b"bzip2":
+            return bz2.decompress(block)
+        case b"xz":
+            return lzma.decompress(block)
+        case b"zstandard":
+            return pa.input_stream(pa.py_buffer(block), compression="zstd").read()
+        case b"snappy":
+            size = min(_varint(io.BytesIO(block)), MOST_SNAPPY_RATIO * len(block))
+            data = pa.decompress(block[:-4], size, "snappy", asbytes=True)
+            if zlib.crc32(data) != int.from_bytes(block[-4:]):
+                raise ValueError("A block does not match its checksum")
+            return data
+    raise UnsupportedFile(f"The Avro codec {codec!r} is not supported")
+
+
+def _with_names_resolved(schema: str | list | dict, named: dict[str, dict]) -> str | list | dict:
+    """The schema with each mention of a named type replaced by its definition."""
+    if isinstance(schema, list):
+        return [_with_names_resolved(branch, named) for branch in schema]
+    if isinstance(schema, str):
+        return named.get(schema.rpartition(".")[2], schema)
+    if schema["type"] in ("record", "enum", "fixed"):
+        named[schema["name"].rpartition(".")[2]] = schema
+    for part in schema.keys() & {"type", "fields", "items", "values"}:
+        schema[part] = _with_names_resolved(schema[part], named)
+    return schema
+
+
+def _varint(stream: BinaryIO) -> int:
+    number = shift = 0
+    while (byte := stream.read(1)[0]) & 0x80:
+        number, shift = number | (byte & 0x7F) << shift, shift + 7
+    return number | byte << shift
+
+
 def _avro_header(stream: BinaryIO) -> dict[str, bytes]:
     if _take(stream, 4) != b"Obj\x01":
         raise ValueError("This is no Avro container")
@@ -153,10 +225,7 @@ def _avro_value(stream: BinaryIO, schema: str | list | dict) -> Any:
         case list():
             return _avro_value(stream, schema[_avro_value(stream, "long")])
         case "int" | "long":
-            zigzag = shift = 0
-            while (byte := stream.read(1)[0]) & 0x80:
-                zigzag, shift = zigzag | (byte & 0x7F) << shift, shift + 7
-            zigzag |= byte << shift
+            zigzag = _varint(stream)
             return (zigzag >> 1) ^ -(zigzag & 1)
         case "string":
             return _take(stream, _avro_value(stream, "long")).decode()
@@ -169,6 +238,8 @@ def _avro_value(stream: BinaryIO, schema: str | list | dict) -> Any:
             return struct.unpack(layout, _take(stream, struct.calcsize(layout)))[0]
         case {"type": "record", "fields": fields}:
             return {field["name"]: _avro_value(stream, field["type"]) for field in fields}
+        case {"type": "fixed", "size": size}:
+            return _take(stream, size)
         case {"type": "enum", "symbols": symbols}:
             return symbols[_avro_value(stream, "int")]
         case {"type": "array", "items": items}:
@@ -177,7 +248,7 @@ def _avro_value(stream: BinaryIO, schema: str | list | dict) -> Any:
             return {_avro_value(stream, "string"): _avro_value(stream, values) for _ in _avro_items(stream)}
         case {"type": plain}:
             return _avro_value(stream, plain)
-    raise ValueError(f"The Avro type {schema!r} is not supported")
+    raise UnsupportedFile(f"The Avro type {schema!r} is not supported")
 
 
 def _avro_items(stream: BinaryIO) -> Iterator[int]:

@@ -43,7 +43,7 @@ PLAIN_LOG_LINE = r"(?s)\A([^ ]+) (DEBUG|INFO|WARN|ERROR) ([^ ]+) (.*)\z"
 # Names that the loaders give their own columns, and which a partner's new column therefore cannot take.
 RESERVED_COLUMNS = {
     *FILE_ORDER,
-    *("finding", "load_no", "folder_date", "delivery_day", "reason", "payload", "rejected_at", "section", "write_id"),
+    *("finding", "load_no", "folder_date", "delivery_day", "reason", "payload", "rejected_at", "section", "batch_no"),
 }
 
 
@@ -70,8 +70,9 @@ def latest_records(delivered: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _unpacked(files: DataFrame, unpack: Callable, row_schema: StructType) -> DataFrame:
-    """Files with the array `rows` in the place of their content; null for a damaged file."""
-    schema = StructType([*files.drop("content").schema, StructField("rows", ArrayType(row_schema))])
+    """Files with the array `rows` in the place of their content; null for a file that cannot be read."""
+    added = StructType().add("unsupported", "boolean").add("rows", ArrayType(row_schema))
+    schema = StructType([*files.drop("content").schema, *added])
     return files.mapInArrow(partial(codecs.unpack_files, unpack, to_arrow_schema(row_schema)), schema)
 
 
@@ -83,8 +84,9 @@ def _numbered(files: DataFrame, finding: Column) -> DataFrame:
     return rows.select(*FILE_ORDER, F.when(F.col("record_no") == 0, F.col("finding")).alias("finding"), "row")
 
 
-def _if_damaged() -> Column:
-    return F.when(F.col("rows").isNull(), F.concat(F.lit("broken_"), file_format("path")))
+def _if_unreadable() -> Column:
+    fault = F.when(F.col("unsupported"), "unsupported_").otherwise("broken_")
+    return F.when(F.col("rows").isNull(), F.concat(fault, file_format("path")))
 
 
 def _decode_json(files: DataFrame, feed: Feed) -> DataFrame:
@@ -97,37 +99,34 @@ def _decode_json(files: DataFrame, feed: Feed) -> DataFrame:
 
 def _decode_invoices(files: DataFrame, feed: Feed) -> DataFrame:
     is_xml = F.col("path").endswith(".xml")
-    blocks = _numbered(files.where(is_xml).withColumn("rows", xml_blocks()), _if_damaged())
+    blocks = _numbered(files.where(is_xml).withColumn("rows", xml_blocks()), F.when(F.isnull("rows"), "broken_xml"))
     from_xml = blocks.select(*FILE_ORDER, "finding", *(xml_field("row", f).alias(f.name) for f in feed.fields))
     return _decode_json(files.where(~is_xml), feed).unionByName(from_xml)
 
 
 def _decode_supplier_sheets(files: DataFrame, feed: Feed) -> DataFrame:
     read_cells = partial(codecs.sheet_cells, (LATIN1_CSV_HEADER.encode(),))
-    sheets = _unpacked(files, read_cells, StructType.fromDDL("cells array<string>"))
+    sheets = _unpacked(files, read_cells, StructType.fromDDL("header array<string>, rows array<array<string>>"))
     is_csv = F.col("path").endswith(".csv")
 
     def layouts(headers: tuple[str, ...]) -> Column:
         return F.array(*(F.split(F.lit(header), ",") for header in headers))
 
     def cell(name: str, columns: tuple[str, ...]) -> Column:
-        return F.get("row.cells", columns.index(name)) if name in columns else F.lit(None)
+        return F.get("row", columns.index(name)) if name in columns else F.lit(None)
 
     known_layouts = F.when(is_csv, layouts(CSV_HEADERS)).otherwise(layouts(WORKBOOK_HEADERS))
-    is_known = F.array_contains(known_layouts, F.get("rows", 0)["cells"])
-    sheets = sheets.withColumns(
-        {
-            "finding": F.when(is_known, None).otherwise(F.coalesce(_if_damaged(), F.lit("unknown_header"))),
-            "rows": F.when(is_known, F.slice("rows", 2, F.size("rows"))),
-        }
-    )
+    known = F.filter("rows", lambda sheet: F.array_contains(known_layouts, sheet["header"]))
+    faults = {"unknown_header": F.size(known) == 0, "unknown_sheet": F.size(known) < F.size("rows")}
+    finding = F.coalesce(_if_unreadable(), first_label(faults))
+    sheets = sheets.withColumns({"finding": finding, "rows": F.flatten(known["rows"])})
     columns = {
         name: F.when(is_csv, cell(name, CSV_COLUMNS)).otherwise(cell(name, WORKBOOK_COLUMNS))
         for name in CSV_COLUMNS + WORKBOOK_COLUMNS
     }
     columns["file_format"] = file_format("path")
-    columns["cells"] = F.col("row.cells")
-    columns["is_short"] = is_csv & (F.array_size("row.cells") < len(CSV_COLUMNS))
+    columns["cells"] = F.col("row")
+    columns["is_short"] = is_csv & (F.array_size("row") < len(CSV_COLUMNS))
     rows = _numbered(sheets, F.col("finding"))
     return rows.select(*FILE_ORDER, "finding", *(columns[field.name].alias(field.name) for field in feed.fields))
 
@@ -143,11 +142,11 @@ def _decode_partner_files(files: DataFrame, feed: Feed) -> DataFrame:
         sources.setdefault(f"partner_{name}" if name in RESERVED_COLUMNS else name, []).append(source_name)
     schema = StructType([StructField(name, types.get(name, StringType())) for name in sources])
     read_rows = partial(codecs.embedded_rows, to_arrow_schema(schema), list(sources.values()))
-    return _numbered(_unpacked(files, read_rows, schema), _if_damaged()).select(*FILE_ORDER, "finding", "row.*")
+    return _numbered(_unpacked(files, read_rows, schema), _if_unreadable()).select(*FILE_ORDER, "finding", "row.*")
 
 
 def _decode_log_batches(files: DataFrame, _: Feed) -> DataFrame:
-    lines = _numbered(_unpacked(files, codecs.gzip_lines, StructType.fromDDL("line string")), _if_damaged())
+    lines = _numbered(_unpacked(files, codecs.gzip_lines, StructType.fromDDL("line string")), _if_unreadable())
     line = F.col("row.line")
     entry_type = record_type([*texts("log_level", "source", "message"), *integers("timestamp_ms")])
     lines = lines.withColumn("entry", F.when(line.contains("{"), parse_json("row.line", entry_type)))
