@@ -1,6 +1,7 @@
 """Jobs without one exact answer, checked by error bounds and held-out accuracy. The texts are made up."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -86,23 +87,26 @@ def test_percentiles_of_a_busy_endpoint_stay_close(spark):
     assert_near_percentiles(row[5:], [number * number for number in range(200_000)])
 
 
-def test_planted_sensor_spells_are_found_and_nothing_else(spark, make_shop):
-    noise, start = random.Random(1), at("04-30")
-    # The kind, level, noise and planted shift of each sensor. The level also moves by the hour.
-    sensors = {"shelf": ("weight", 2000, 50, -300), "hall": ("temperature", 15, 1, 3.5), "calm": ("humidity", 50, 3, 0)}
-    rows = []
-    for sensor, (kind, level, spread, shift) in sensors.items():
-        for step in range(4 * 360):
-            time = start + timedelta(seconds=10 * step)
-            reading = noise.gauss(level + spread * (step // 360), spread) + (shift if 600 <= step < 630 else 0)
+@pytest.mark.parametrize(("hours", "daily_swing"), [(6, 0.5), (72, 4), (96, 4)])
+def test_planted_sensor_spells_are_found_and_nothing_else(spark, make_shop, hours, daily_swing):
+    noise, start, planted_at = random.Random(1), at("04-26"), at("04-26 01:00")
+    # The kind, level and noise of each sensor, and the minutes and size of its planted shift in units of that noise.
+    sensors = {f"shelf{minutes}": ("weight", 2000, 50, minutes, -12) for minutes in (5, 40, 60, 120)}
+    sensors |= {"hall": ("temperature", 12, 1, 5, 3.5), "calm": ("humidity", 40, 3, 0, 0)}
+    rows, planted = [], []
+    for sensor, (kind, level, spread, minutes, shift) in sensors.items():
+        ended_at = planted_at + timedelta(minutes=minutes)
+        planted += [(sensor, planted_at, ended_at, shift > 0, True)] if shift else []
+        for step in range(hours * 360):
+            time, cycle = start + timedelta(seconds=10 * step), daily_swing * math.sin(step / 8640 * math.tau)
+            reading = level + spread * noise.gauss(cycle + shift * (planted_at <= time < ended_at), 1)
             row = {"sensor_id": sensor, "sensor_type": kind, "reading": 9999.0 if step % 97 == 0 else reading}
             rows.append(
-                row | {"event_id": f"{sensor}{step}", "message_no": len(rows), "ts_ms": int(time.timestamp() * 1000)}
+                row | {"event_id": f"{sensor}:{step}", "message_no": len(rows), "ts_ms": int(time.timestamp() * 1000)}
             )
     spells = operations.sensor_outlier_model(spark, make_shop(sensor_readings=rows + rows[:50] + [{"message_no": -1}]))
     found = spells.select("sensor_id", "spell_start", "spell_end", F.col("peak_score") > 0, "missed_by_limits")
-    planted = (at("04-30 01:40"), at("04-30 01:45"))
-    assert_same_rows(found, [("shelf", *planted, False, True), ("hall", *planted, True, True)])
+    assert_same_rows(found, planted)
 
 
 def test_sensor_spells_are_well_formed_on_any_tables(spark, data_dir):
@@ -118,7 +122,7 @@ def test_the_sentiment_model_ranks_held_out_reviews(spark, sample_dir, tmp_path)
     area = sum((p > q) + (p == q) / 2 for p in good for q in bad) / (len(good) * len(bad))
     assert area >= 0.85
     recorded = shop.lake.table("quality/review_sentiment").read().first()
-    assert (recorded.reviews, recorded.area_under_roc) == (len(held_out), pytest.approx(area, abs=0.005))
+    assert (recorded.reviews, recorded.area_under_roc) == (len(held_out), pytest.approx(area, abs=1e-12))
 
 
 def test_every_review_is_split_by_its_id_and_scored_repeatably(spark, data_dir):
@@ -178,10 +182,10 @@ def test_exactly_the_texts_with_terms_get_a_topic(spark, data_dir):
     assert len({(row[3], row[5]) for row in assigned}) == len({row[3] for row in assigned})
 
 
-def test_a_vocabulary_beyond_the_feature_limit_loses_no_term(spark):
-    terms = [first + second + "x" for first in "abcd" for second in "efg"]
-    counts = word_counts(literal_rows(spark, [("review", str(n), terms[n % 12]) for n in range(36)], TEXTS))
-    model = TopicModel.fit(counts, topics=2, most_features=4)
-    assert {row.term_count for row in model.assign(counts).collect()} == {1}
-    totals = model.topic_terms.groupBy("topic").agg(F.count("*"), F.sum("weight"))
-    assert_same_rows(totals, [(0, 12, 1.0), (1, 12, 1.0)])
+def test_every_term_of_a_large_vocabulary_has_its_own_weights(spark):
+    counts = spark.range(600_000).selectExpr(
+        "'review' AS record_type", "string(id DIV 100) AS record_id", "string(id % 300000) AS word", "1L AS count"
+    )
+    by_topic = TopicModel.fit(counts, topics=2).topic_terms.groupBy("topic")
+    totals = by_topic.agg(F.count_distinct("term"), F.sum(F.col("weight") ** 2))
+    assert_same_rows(totals, [(0, 300_000, 1.0), (1, 300_000, 1.0)])

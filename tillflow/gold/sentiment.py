@@ -6,15 +6,17 @@ Both are tables of words and weights that are joined to the reviews' words, so n
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import first_label, total
 from tillflow.functions.text import word_text, words
 from tillflow.operators.joins import lookup
+from tillflow.operators.running import Running, with_running
 from tillflow.storage.lake import Lake
 from tillflow.storage.scratch import materialize
 
@@ -22,8 +24,8 @@ MODEL_TABLE = "models/review_sentiment"
 # A negation is tied to the next word, so that "not superb" is learned apart from "superb".
 NEGATION = r"\b(not|no|never|hardly) "
 SMOOTHING = 1.0
-# Scores that agree to this many decimals count as tied when quality is measured.
-SCORE_DECIMALS = 4
+# Scores crowd at 0 and 1, so they are ranked in blocks of their log odds.
+BLOCKS_PER_LOG_ODDS = 256
 
 
 def rating_label() -> Column:
@@ -112,13 +114,15 @@ class SentimentModel:
 def measure_quality(scored: DataFrame) -> DataFrame:
     """One row with the number of labelled `reviews`, the `accuracy`, and the area under the ROC curve."""
     is_positive = F.col("label") == 1
-    levels = scored.groupBy(F.round("p_positive", SCORE_DECIMALS).alias("level")).agg(
+    levels = scored.groupBy(F.col("p_positive").alias("level")).agg(
         F.count_if(is_positive).alias("positive"),
         F.count_if(~is_positive).alias("negative"),
         F.count_if((F.col("p_positive") >= 0.5) == is_positive).alias("right"),
     )
-    # There are at most 10,001 levels, so one task can put them in order.
-    beaten = F.sum("negative").over(Window.orderBy("level")) - F.col("negative") / 2
+    log_odds = F.log(F.col("level") + sys.float_info.min) - F.log(1 - F.col("level") + sys.float_info.min)
+    so_far = {"negative_so_far": Running(F.sum, F.col("negative"))}
+    levels = with_running(levels, [], ["level"], F.floor(log_odds * BLOCKS_PER_LOG_ODDS), so_far)
+    beaten = F.col("negative_so_far") - F.col("negative") / 2
     pairs = F.sum("positive").cast("double") * F.sum("negative")
     reviews = total(F.col("positive") + F.col("negative"))
     return levels.withColumn("wins", F.col("positive") * beaten).agg(

@@ -1,32 +1,29 @@
-"""The topics of reviews and tickets, learned with latent Dirichlet allocation."""
+"""The topics of reviews and tickets, learned by spherical k-means.
+
+A text is a unit vector of its terms, and a topic is the normalised sum of its texts. The model is a table with one
+row per term, and it is fitted and applied by joins and aggregates alone, so the vocabulary may be of any size.
+"""
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.functions.columns import total
 from tillflow.functions.text import words
 from tillflow.operators.joins import lookup
-from tillflow.operators.schemas import literal_rows
 from tillflow.storage.lake import Lake
 from tillflow.storage.scratch import materialize
 
-VOCABULARY_TABLE, TOPIC_TABLE = "models/feedback_vocabulary", "gold/feedback_topic_terms"
+MODEL_TABLE, TOPIC_TABLE = "models/feedback_topics", "gold/feedback_topic_terms"
 TEXT_KEY = ["record_type", "record_id"]
 TOPICS = 6
 TOP_TERMS = 10
-PASSES = 10
+PASSES = 6
 # A term has at least this many letters, and occurs in at least so many texts and at most this share of them.
 LEAST_LETTERS, LEAST_TEXTS, MOST_TEXT_SHARE = 3, 2, 0.25
-# Bounds the topic matrix that every task holds. In a larger vocabulary, terms share features by their hash.
-MOST_FEATURES = 1 << 18
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -37,56 +34,65 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The terms, each topic's weight for each, and the fitted model, which is None if there were no terms."""
+    """`weights` has a row for every term: the `word`, and its weight in each topic as the array `weights`."""
 
-    vocabulary: DataFrame
-    topic_terms: DataFrame
-    fitted: PipelineModel | None
+    weights: DataFrame
+    topics: int
 
     @classmethod
-    def fit(cls, counts: DataFrame, topics: int = TOPICS, most_features: int = MOST_FEATURES) -> TopicModel:
-        """Learn from the `word_counts` of all texts, which are read several times."""
-        vocabulary = _choose_terms(counts, most_features)
-        if vocabulary.isEmpty():
-            return cls(vocabulary, literal_rows(counts.sparkSession, [], "topic int, term string, weight double"), None)
-        bags = materialize(_feature_bags(counts, vocabulary).where(F.size("bag") > 0).select("bag"))
-        counter = CountVectorizer(inputCol="bag", outputCol="features", vocabSize=most_features).fit(bags)
-        learner = LDA(k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=1)
-        fitted = PipelineModel([counter, learner.fit(counter.transform(bags))])
-        return cls(vocabulary, _term_weights(fitted, vocabulary), fitted)
+    def fit(cls, counts: DataFrame, topics: int = TOPICS) -> TopicModel:
+        """Learn from the `word_counts` of all texts, starting from topics that are dealt out by hash."""
+        terms = materialize(_only_terms(counts))
+        texts = terms.groupBy(*TEXT_KEY).agg(_term_vector())
+        model = cls._of_texts(texts.withColumn("topic", F.pmod(F.xxhash64(*TEXT_KEY), F.lit(topics))), topics)
+        for _ in range(PASSES):
+            model = cls._of_texts(model._nearest(terms), topics)
+        return model
 
     def save(self, lake: Lake) -> None:
-        """The vocabulary's commit names the folder of the fitted model, so the two always belong together."""
-        folder = f"fitted/{uuid.uuid4().hex}" if self.fitted else None
-        vocabulary = lake.table(VOCABULARY_TABLE)
-        if self.fitted:
-            self.fitted.save((vocabulary.folder / folder).url)
         lake.table(TOPIC_TABLE).replace(self.topic_terms)
-        vocabulary.replace(self.vocabulary, {"fitted": folder})
+        lake.table(MODEL_TABLE).replace(self.weights, {"topics": self.topics})
 
     @classmethod
     def load(cls, lake: Lake) -> TopicModel:
-        vocabulary = lake.table(VOCABULARY_TABLE)
-        folder = vocabulary.head().state["fitted"]
-        fitted = PipelineModel.load((vocabulary.folder / folder).url) if folder else None
-        return cls(vocabulary.read(), lake.table(TOPIC_TABLE).read(), fitted)
+        table = lake.table(MODEL_TABLE)
+        return cls(table.read(), table.head().state["topics"])
+
+    @property
+    def topic_terms(self) -> DataFrame:
+        """One row per `topic` and `term`, with its `weight`."""
+        weights = self.weights.select(F.col("word").alias("term"), F.posexplode("weights").alias("topic", "weight"))
+        return weights.select("topic", "term", "weight")
 
     def assign(self, counts: DataFrame) -> DataFrame:
-        """Give each text in `word_counts`, new or not, its strongest topic. A text without terms has none."""
-        bags = _feature_bags(counts, self.vocabulary)
-        if self.fitted:
-            mixed = self.fitted.transform(bags)
-            mixed = mixed.withColumn("mix", F.when(F.size("bag") > 0, vector_to_array(F.col("topicDistribution"))))
-        else:
-            mixed = bags.withColumn("mix", F.lit(None).cast("array<double>"))
-        assigned = mixed.select(
-            *TEXT_KEY,
-            F.size("bag").cast("bigint").alias("term_count"),
-            (F.array_position("mix", F.array_max("mix")) - 1).cast("int").alias("topic"),
-            F.array_max("mix").alias("topic_weight"),
-        )
+        """Give each text in `word_counts`, new or not, its nearest topic. A text without terms has none.
+
+        `topic_weight` is that topic's share of the text's similarity to all topics.
+        """
+        share = F.array_max("similarities") / F.aggregate("similarities", F.lit(0.0), lambda so_far, one: so_far + one)
+        assigned = self._nearest(counts).select(*TEXT_KEY, "term_count", "topic", share.alias("topic_weight"))
         return lookup(assigned, self._top_terms(), "topic")
 
+    @classmethod
+    def _of_texts(cls, texts: DataFrame, topics: int) -> TopicModel:
+        """The model whose topics are the centres of the texts that have them."""
+        length = F.sqrt(F.aggregate("terms.strength", F.lit(0.0), lambda so_far, one: so_far + one * one))
+        terms = texts.withColumn("length", length).select("topic", "length", F.inline("terms"))
+        sums = [total(F.col("strength") / F.col("length"), where=F.col("topic") == topic) for topic in range(topics)]
+        centres = materialize(terms.groupBy("word").agg(F.array(*sums).alias("weights")))
+        weights = [F.col("weights")[topic] for topic in range(topics)]
+        lengths = centres.agg(*(F.sqrt(F.sum(weight * weight)) for weight in weights)).first()
+        unit = F.array(*(weight / (length or 1.0) for weight, length in zip(weights, lengths)))
+        return cls(centres.withColumn("weights", unit), topics)
+
+    def _nearest(self, counts: DataFrame) -> DataFrame:
+        similarities = [F.sum(F.log1p("count") * F.col("weights")[topic]) for topic in range(self.topics)]
+        by_text = lookup(counts, self.weights, "word").groupBy(*TEXT_KEY)
+        term_count = total("count", where=F.col("weights").isNotNull()).alias("term_count")
+        texts = by_text.agg(_term_vector(), term_count, F.array(*similarities).alias("similarities"))
+        nearest = F.array_position("similarities", F.array_max("similarities")) - 1
+        return texts.withColumn("topic", nearest.cast("int"))
+
     def _top_terms(self) -> DataFrame:
         strongest_first = Window.partitionBy("topic").orderBy(F.desc("weight"), "term")
         ranked = self.topic_terms.withColumn("rank", F.row_number().over(strongest_first))
@@ -94,28 +100,11 @@ class TopicModel:
         return by_topic.agg(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("top_terms"))
 
 
-def _choose_terms(counts: DataFrame, most_features: int) -> DataFrame:
+def _only_terms(counts: DataFrame) -> DataFrame:
     most_texts = counts.select(*TEXT_KEY).distinct().count() * MOST_TEXT_SHARE
-    by_word = counts.where(F.col("word").isNotNull()).groupBy("word")
-    spread = by_word.agg(F.count("*").alias("texts"), F.sum("count").alias("uses"))
-    terms = materialize(spread.where(F.col("texts").between(LEAST_TEXTS, most_texts)))
-    hashed = F.pmod(F.xxhash64("word"), F.lit(most_features)).cast("string")
-    return terms.withColumn("feature", F.col("word") if terms.count() <= most_features else hashed)
-
-
-def _feature_bags(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per text, with the feature of each of its term occurrences in `bag`."""
-    occurrences = F.when(F.col("feature").isNotNull(), F.array_repeat("feature", F.col("count").cast("int")))
-    by_text = lookup(counts, vocabulary.select("word", "feature"), "word").groupBy(*TEXT_KEY)
-    return by_text.agg(F.flatten(F.collect_list(occurrences)).alias("bag"))
-
-
-def _term_weights(fitted: PipelineModel, vocabulary: DataFrame) -> DataFrame:
-    """Terms that share a feature share its weight by their frequency."""
-    counter, lda = fitted.stages
-    names = counter.vocabulary
-    features = literal_rows(vocabulary.sparkSession, list(enumerate(names)), "termIndices int, feature string")
-    weights = lda.describeTopics(len(names)).select("topic", F.inline(F.arrays_zip("termIndices", "termWeights")))
-    shares = vocabulary.withColumn("share", F.col("uses") / F.sum("uses").over(Window.partitionBy("feature")))
-    weighted = shares.join(weights.join(features, "termIndices"), "feature")
-    return weighted.select("topic", "word", F.col("termWeights") * F.col("share")).toDF("topic", "term", "weight")
+    spread = counts.groupBy("word").agg(F.count("*").alias("texts"))
+    return lookup(counts, spread.where(F.col("texts").between(LEAST_TEXTS, most_texts)), "word", "left_semi")
+
+
+def _term_vector() -> Column:
+    return F.collect_list(F.struct("word", F.log1p("count").alias("strength"))).alias("terms")
