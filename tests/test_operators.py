@@ -138,6 +138,14 @@ def test_best_overlaps_equal_those_of_all_pairs(spark, dice):
     assert_same_rows(actual, expected)
 
 
+def test_two_popular_orders_do_not_pair_all_their_visitors_and_sessions(spark):
+    people = spark.range(100_000)
+    visitors = people.selectExpr("string(id) AS user_pseudo_id", "explode(array(-1L, -2L)) AS order_id")
+    sessions = people.selectExpr("string(id) AS session_id", "explode(array(-1L, -2L, id)) AS order_id")
+    matches = best_overlaps(visitors, sessions).groupBy("session_id", "shared_orders", "candidate_sessions").count()
+    assert_same_rows(matches, [("0", 2, 100_000, 100_000)])
+
+
 def test_versions_collapse_but_keyless_rows_all_stay(spark):
     rows = literal_rows(
         spark, [("a", 1), ("a", 3), ("a", 3), (None, 1), (None, 2), (None, 2)], "key string, version int"
