@@ -11,7 +11,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.columns import ColumnOrName
+from tillflow.functions.columns import ColumnOrName, holds
+from tillflow.operators.joins import lookup
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -46,11 +47,12 @@ def collapse_versions(
     return chosen.select(key, "_row.*", *chosen.columns[3:])
 
 
-def flag_repeats(rows: DataFrame, originals: DataFrame, row_key: Sequence[str]) -> DataFrame:
-    """Add `is_repeat`, true for the rows that are not among `originals`.
+def flag_repeats(rows: DataFrame, delivered: DataFrame, key: str, order: Sequence[str], keep: str) -> DataFrame:
+    """Add `is_repeat`, true unless a row is its key's `first` or `last` among the `delivered`, as `keep` says.
 
-    `row_key` identifies a row, so the join stays even however often one record was repeated. Both sides are
-    about equally large, so neither is ever broadcast.
+    Only the keys that do repeat are joined back. A row without a key repeats nothing.
     """
-    marked = originals.select(*row_key, F.lit(False).alias("is_repeat"))
-    return rows.join(marked.hint("merge"), list(row_key), "left").fillna(True, "is_repeat")
+    place = F.struct(*order)
+    ends = delivered.dropna(subset=key).groupBy(key).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    originals = ends.where(F.col("first") != F.col("last")).select(key, F.col(keep).alias("_original"))
+    return lookup(rows, originals, key).withColumn("is_repeat", holds(place != F.col("_original"))).drop("_original")
