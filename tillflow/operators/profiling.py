@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.keys import stable_id
-from tillflow.operators.schemas import union_all
+from tillflow.operators.schemas import literal_rows, union_all
 
 
-def extents(times: Mapping[str, DataFrame]) -> DataFrame:
-    """The `row_count` and the `oldest` and `newest` time of each `source`, given as one column of its rows' times."""
-    summary = [F.count("*").alias("row_count"), F.min("time").alias("oldest"), F.max("time").alias("newest")]
-    return union_all(rows.toDF("time").agg(F.lit(name).alias("source"), *summary) for name, rows in times.items())
+def extents(times: DataFrame, expected: Iterable[str]) -> DataFrame:
+    """From rows of a source's name and a time, each `source` with its `row_count` and `oldest` and `newest` time.
+
+    The `expected` sources are listed even if they have no rows.
+    """
+    listed = literal_rows(times.sparkSession, [(name, 0) for name in expected], "source string, rows int")
+    by_source = union_all([times.toDF("source", "time").withColumn("rows", F.lit(1)), listed]).groupBy("source")
+    return by_source.agg(F.sum("rows").alias("row_count"), F.min("time").alias("oldest"), F.max("time").alias("newest"))
 
 
 def value_counts(source: str, rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from tillflow.plans.shared_sql import (
     instant,
     raw_records,
     records,
+    sound,
     utc,
 )
 
@@ -154,19 +155,28 @@ SELECT run_date, rule, count(*) AS checked, {count_if("applies")} AS failed, fai
 FROM (UNPIVOT tested ON COLUMNS(* EXCLUDE (run_date)) INTO NAME rule VALUE applies)
 GROUP BY run_date, rule"""
 
-SOURCE_FRESHNESS = " UNION ALL ".join(
-    f"""
-    SELECT '{source}' AS source, count(*) AS row_count, min({time}) AS oldest, max({time}) AS newest,
-        (epoch_us({AS_OF}) - epoch_us(newest)) / 3600e6 AS lag_hours
-    FROM {rows}"""
-    for source, time, rows in (
-        *((t, utc("created_at" if t == "order_items" else "updated_at"), f"shop_{t}") for t in DATABASE_KEYS),
-        *((t, utc("received_at"), t) for t in ("clickstream", "sensor_readings", "topic_messages")),
-        ("products", instant("updated_at"), "catalog_products"),
-        ("price_history", instant("changed_at"), "catalog_changes WHERE change_type = 'price'"),
-        ("staged_files", "modified_at", DATA_FILES),
-    )
+_TOPICS = ["order.events", "app.logs", *(f"postgres.public.{table}" for table in DATABASE_KEYS)]
+_FEEDS = [*RECORD_ARRAYS, "supplier_catalogs", "partner_drops", "log_batches"]
+_TABLE_TIMES = (
+    *((t, utc("created_at" if t == "order_items" else "updated_at"), f"shop_{t}") for t in DATABASE_KEYS),
+    *((t, utc("received_at"), t) for t in ("clickstream", "sensor_readings")),
+    ("products", instant("updated_at"), "catalog_products"),
+    ("price_history", instant("changed_at"), "catalog_changes WHERE change_type = 'price'"),
+    ("catalog_changes", sound("changed_at"), "catalog_changes"),
+    ("partner_sales", sound("updated_at"), "partner_sales"),
 )
+_TABLE_EXTENTS = " UNION ALL ".join(
+    f"SELECT 'table', '{name}', count(*), min({time}), max({time}) FROM {rows}" for name, time, rows in _TABLE_TIMES
+)
+
+SOURCE_FRESHNESS = f"""
+SELECT *, (epoch_us({AS_OF}) - epoch_us(newest)) / 3600e6 AS lag_hours
+FROM ({_TABLE_EXTENTS}
+    UNION ALL SELECT 'topic', topic, count(message_no), min({utc("received_at")}), max({utc("received_at")})
+        FROM topic_messages FULL JOIN (SELECT unnest({_TOPICS}) AS topic) USING (topic) GROUP BY topic
+    UNION ALL SELECT 'feed', feed, count(path), min(modified_at), max(modified_at)
+        FROM {DATA_FILES} FULL JOIN (SELECT unnest({_FEEDS}) AS feed) USING (feed) GROUP BY feed
+) AS sources(kind, source, row_count, oldest, newest)"""
 
 _PROFILED_VALUES = " UNION ALL ".join(
     f"SELECT '{source}.{column}' AS field, {column}::VARCHAR AS field_value FROM {rows}"

@@ -16,16 +16,25 @@ ENVELOPE_FEEDS = [feed for feed in FEEDS.values() if feed.array]
 NUMBERS_READ_AS_TEXT = {COMPETITOR_PRICES.name: ("price_pence",)}
 
 
+def is_envelope() -> Column:
+    return F.col("path").endswith(".json") | F.col("path").endswith(".xml")
+
+
 def audit_envelopes(files: DataFrame) -> DataFrame:
-    """Add to the JSON and XML files of any feeds their declared and real record counts, and a `verdict`."""
+    """Add to the JSON and XML files of any feeds their declared and real record counts, and a `verdict`.
+
+    A feed that is not declared has the usual count field and no record array.
+    """
     is_json, is_xml = F.col("path").endswith(".json"), F.col("path").endswith(".xml")
     # Records are only counted, so they are read as objects with a member that none of them has.
     unread_records = ArrayType(StructType().add("unused", BooleanType()))
     members = {f.count_field: LongType() for f in ENVELOPE_FEEDS} | {f.array: unread_records for f in ENVELOPE_FEEDS}
     envelope = parse_envelope(StructType([StructField(*member) for member in members.items()]))
-    files = files.where(is_json | is_xml).withColumn("envelope", F.when(is_json, envelope))
+    files = files.where(is_envelope()).withColumn("envelope", F.when(is_json, envelope))
 
-    declared, actual = [], [F.when(is_xml, F.array_size(xml_blocks()))]
+    is_undeclared = ~F.col("feed").isin(*FEEDS) & F.col("envelope").isNotNull()
+    declared = [F.when(is_undeclared, F.col(f"envelope.{Feed.count_field}"))]
+    actual = [F.when(is_xml, F.array_size(xml_blocks())), F.when(is_undeclared, 0)]
     for feed in ENVELOPE_FEEDS:
         is_whole = (F.col("feed") == feed.name) & F.col("envelope").isNotNull()
         declared.append(F.when(is_whole, F.col(f"envelope.{feed.count_field}")))
