@@ -28,7 +28,7 @@ def test_extracting_a_single_table(run, tmp_path):
     assert "|orders|2|0|" in run("extract database --only orders")
     assert "|orders|3|50|" in run("extract database --only orders --full-load")
     assert "|100|" in run("bronze --only orders")
-    assert run("compact bronze/orders").count("write_id=") == 1
+    assert run("compact bronze/orders").count("batch_no=") == 1
     assert "|bronze|orders|100|0|" in run("show")
 
 

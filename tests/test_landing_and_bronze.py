@@ -1,5 +1,6 @@
 """Landing files and loading them: failures, restarts, late files and backfills."""
 
+import hashlib
 import os
 from datetime import date, datetime
 
@@ -74,6 +75,7 @@ def test_files_that_share_a_raw_key_and_rewritten_files_overwrite_nothing(land,
     land(first | {"content": b"x again", "modified_at": at("04-01")}, second)
     stored = contents(tmp_path / "lake/raw")
     assert stored["source=feedback/tickets.json"] == b"x"
+    assert stored[f"source=feedback/{hashlib.md5(second['path'].encode()).hexdigest()}_tickets.json"] == b"y"
     assert sorted(stored.values()) == [b"x", b"x again", b"y"]
 
 
@@ -185,13 +187,13 @@ def test_late_versions_correct_old_days_of_revenue_after_any_stop(make_shop, lak
     shop = make_shop(drop_files=[first, second])
     finance.run_revenue_flow(lake, shop.staging.until(at("04-01")), shop.as_of)
 
-    def commit_or_stop(table, *arguments, commit=Table._commit):
+    def log_or_stop(table, *arguments, write_entry=Table._write_entry):
         if table.folder.url.endswith(stop_before):
             raise InterruptedError
-        return commit(table, *arguments)
+        return write_entry(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_commit", commit_or_stop)
+        patch.setattr(Table, "_write_entry", log_or_stop)
         finance.run_revenue_flow(lake, shop.staging, shop.as_of)
     finance.run_revenue_flow(lake, shop.staging, shop.as_of)
     assert_same_rows(lake.table(finance.DAILY_REVENUE).read(), [(date(2026, 3, 3), "GBP", 2, 4300, 0, 4300)])

@@ -13,13 +13,15 @@ from tillflow.quality.rules import check
 from tillflow.storage import scratch
 
 
-def test_staged_rows_are_invisible_until_committed(spark, lake):
+def test_staged_rows_are_invisible_until_logged(spark, lake):
     table = lake.table("test/numbers")
     table.append(spark.range(2))
     abandoned = table.stage(spark.range(5))
     assert abandoned.counts["rows"] == 5
     assert table.read().count() == 2
-    assert len(table.unused_writes()) == 1
+    table.append(spark.range(1))
+    assert table.read().count() == 3
+    assert len(table.unused_batches()) == 1
 
 
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, lake):
@@ -44,7 +46,7 @@ def test_replacing_partitions_leaves_the_others(spark, lake):
         "test/days", literal_rows(spark, [(day, "old") for day in (first, second, third, None)], schema), ["day"]
     )
     batch = table.stage(literal_rows(spark, [(first, "new"), (None, "new")], schema), partition_by=["day"])
-    table.replace_partitions(batch, [str(first), str(second), None])
+    table.replace_partitions(batch, [str(first), str(second), ""])
     assert_same_rows(table.read(), [(first, "new"), (third, "old"), (None, "new")])
 
 
@@ -56,17 +58,18 @@ def test_rejected_rows_go_to_the_quarantine_as_delivered(spark, lake):
     (rejected,) = table.read_quarantine().collect()
     assert (rejected.reason, rejected.payload) == ("is_a", '{"name":" a"}')
     assert rejected.rejected_at is not None
-    assert table.head().notes == {"rows": 2, "rejected": 1}
+    assert table.head().notes == {"rows": 2, "rejected": 1, "failed": 1}
 
 
-def test_compaction_keeps_rows_and_progress_and_adds_nothing_for_followers(spark, lake):
+def test_a_follower_gets_only_new_batches_and_compaction_keeps_rows_and_progress(spark, lake):
     table = lake.table("test/numbers")
     for start in (0, 3):
         table.append(spark.range(start, start + 3), {"position": start})
-    commit = table.compact()
-    assert (len(commit.folders), commit.state) == (1, {"position": 3})
+    gained, last_batch = table.read_since(1)
+    assert (gained.count(), last_batch) == (3, 2)
+    entry = table.compact()
+    assert (entry.first_batch, entry.last_batch, entry.state) == (3, 3, {"position": 3})
     assert_same_rows(table.read(), [(number,) for number in range(6)])
-    assert table.read_added([commit]).isEmpty()
 
 
 def test_stored_rows_win_over_inserted_ones(spark, lake):

@@ -2,22 +2,25 @@
 
 import threading
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support.builders import at, message, write_tables
+from tests.support.builders import at, message, parquet_file, staged, write_tables
 from tests.support.comparison import assert_same_rows, rows_of, run_sql
 from tests.support.odd_shop import OddShop
+from tests.support.replay import deliver_in_slices
 from tillflow import Shop
 from tillflow.operators.schemas import literal_rows
-from tillflow.plans import streams_sql
+from tillflow.plans import streams, streams_sql
 from tillflow.silver.changes import start_from_snapshot
 from tillflow.sources import connectors
+from tillflow.sources.feeds import PARTNER_DROPS
 from tillflow.sources.tables import DATABASE, schema_of
 from tillflow.storage.table import Table
-from tillflow.streaming import clicks, monitoring, orders, runner
-from tillflow.streaming.replay import Replay
+from tillflow.streaming import clicks, monitoring, orders
 
 
 class Feeder:
@@ -52,22 +55,89 @@ def order_change(number: int, op: str, lsn: int, status: str | None = None, orde
     return message(number, "05-02", "postgres.public.orders", body)
 
 
+ARCHIVE_JOBS = {
+    streams.stream_land_clickstream: ("clickstream", streams_sql.STREAM_LAND_CLICKSTREAM),
+    streams.stream_dedup_clicks: ("clickstream", streams_sql.STREAM_DEDUP_CLICKS),
+    streams.stream_click_sessions: ("clickstream", streams_sql.STREAM_CLICK_SESSIONS),
+    streams.stream_sensor_alerts: ("sensor_readings", streams_sql.STREAM_SENSOR_ALERTS),
+    streams.stream_sensor_windows: ("sensor_readings", streams_sql.STREAM_SENSOR_WINDOWS),
+    streams.stream_land_changes: ("topic_messages", streams_sql.STREAM_LAND_CHANGES),
+    streams.stream_order_events: ("topic_messages", streams_sql.STREAM_ORDER_EVENTS),
+    streams.stream_sync_orders: ("topic_messages", streams_sql.STREAM_SYNC_ORDERS),
+    streams.stream_service_errors: ("topic_messages", streams_sql.STREAM_SERVICE_ERRORS),
+}
+
+
+def forget_last_batches(lake_dir) -> None:
+    """Leave each query as if it had been stopped after writing its last batch, before noting that it was done."""
+    for notes in lake_dir.glob("checkpoints/**/commits"):
+        last = max(int(note.name) for note in notes.glob("[0-9]*"))
+        for name in (str(last), f".{last}.crc"):
+            (notes / name).unlink()
+
+
+@pytest.fixture(scope="module")
+def resumed(spark, tmp_path_factory):
+    """Calls all jobs side by side on archives that grow in five steps, with a stop midway, and then once more."""
+    tables = OddShop(3).tables()
+    whole = write_tables(tmp_path_factory.mktemp("whole"), tables)
+
+    def play(job, folder):
+        archive = folder / f"{ARCHIVE_JOBS[job][0]}.parquet"
+        shop = Shop(spark, write_tables(folder, tables), str(folder / "lake"))
+        archive.unlink()
+        archive.mkdir()
+        for step, _ in enumerate(deliver_in_slices(pq.read_table(f"{whole}/{archive.name}"), archive, slices=5)):
+            job(spark, shop)
+            if step == 1:
+                forget_last_batches(folder / "lake")
+        return job(spark, shop).toArrow()
+
+    with ThreadPoolExecutor(len(ARCHIVE_JOBS)) as pool:
+        return whole, {job: pool.submit(play, job, tmp_path_factory.mktemp("growing")) for job in ARCHIVE_JOBS}
+
+
+@pytest.mark.parametrize("job", ARCHIVE_JOBS)
+def test_many_batches_stops_and_reruns_give_the_result_of_one_clean_run(resumed, job):
+    whole, results = resumed
+    assert_same_rows(results[job].result(), run_sql(ARCHIVE_JOBS[job][1], whole))
+
+
+def test_watched_files_of_any_name_and_size_are_taken_once_across_stops(spark, make_shop, lake, tmp_path):
+    sale = parquet_file([{"sale_id": "1"}])
+    early = [staged(PARTNER_DROPS, sale, name="_b.parquet"), staged(PARTNER_DROPS, b"", name="empty.avro")]
+    late = [staged(PARTNER_DROPS, sale, "03-01", "old_folder.parquet")]
+    streams.stream_partner_files(spark, make_shop(drop_files=early))
+    forget_last_batches(tmp_path / "lake")
+    for _ in range(2):
+        loaded = streams.stream_partner_files(spark, make_shop(drop_files=early + late))
+    assert_same_rows(loaded.select("path", "rows_loaded"), [(early[0]["path"], 1), (late[0]["path"], 1)])
+    assert rows_of(lake.table("bronze/partner_drops_watched").read_quarantine().select("reason")) == [("broken_avro",)]
+
+
 @pytest.mark.parametrize(
-    ("define", "table", "sql"),
+    ("define", "table", "name", "kept"),
     [
-        pytest.param(clicks.dedup_clicks, "clickstream", streams_sql.STREAM_DEDUP_CLICKS, id="dedup"),
-        pytest.param(clicks.click_sessions, "clickstream", streams_sql.STREAM_CLICK_SESSIONS, id="sessions"),
-        pytest.param(monitoring.sensor_windows, "sensor_readings", streams_sql.STREAM_SENSOR_WINDOWS, id="sensors"),
-        pytest.param(monitoring.service_errors, "topic_messages", streams_sql.STREAM_SERVICE_ERRORS, id="errors"),
+        (clicks.dedup_clicks, "clickstream", "silver/click_events", "count(*)"),
+        (clicks.click_sessions, "clickstream", "windows/click_sessions", "sum(events)"),
+        (monitoring.sensor_windows, "sensor_readings", "windows/sensors", "sum(readings)"),
+        (monitoring.service_errors, "topic_messages", "windows/service_errors", "sum(entries) / 5"),
     ],
 )
-def test_many_small_batches_give_the_same_result(spark, lake, tmp_path, define, table, sql):
-    data_dir = write_tables(tmp_path, OddShop(3).tables())
-    replay = Replay(Shop(spark, data_dir).table(table), least_slices=5)
-    job = define(lake, replay.stream)
-    replay.play(job)
-    expected = run_sql(sql, data_dir)
-    assert_same_rows(job.result().select(*expected.column_names), expected)
+def test_rows_that_are_read_out_of_order_are_all_accounted_for(lake, feeder, define, table, name, kept):
+    def row(number: int, day: str) -> dict:
+        millis = int(at(day).timestamp() * 1000)
+        entry = message(number, day, "app.logs", {"log_id": str(number), "timestamp_ms": millis})
+        return click(number, day, day) | entry | {"sensor_id": "s", "ts_ms": millis}
+
+    source = feeder(table)
+    job = define(lake, source.stream)
+    for batch in ([row(1, "03-12")], [row(1, "03-12"), row(2, "03-12"), row(3, "03-10")]):
+        source.send(*batch)
+        job.run()
+    assert job.result().selectExpr(kept).first()[0] == 2
+    assert rows_of(job.set_aside_counts()) == [("behind_watermark", 1)]
+    assert lake.table(name).head().totals["delivered"] == 4
 
 
 def test_a_clock_in_the_future_costs_no_later_event(lake, feeder):
@@ -81,7 +151,7 @@ def test_a_clock_in_the_future_costs_no_later_event(lake, feeder):
     assert rows_of(job.set_aside_counts()) == [("early", 1), ("late", 1)]
 
 
-def test_a_late_click_joins_two_sessions_and_only_finished_ones_are_stored(spark, lake, feeder):
+def test_a_late_click_joins_two_sessions_and_only_finished_ones_are_stored(lake, feeder):
     source = feeder("clickstream")
     job = clicks.click_sessions(lake, source.stream)
     source.send(click(1, "03-10 10:00", "03-10 10:00"), click(2, "03-10 11:00", "03-10 11:00"))
@@ -91,7 +161,7 @@ def test_a_late_click_joins_two_sessions_and_only_finished_ones_are_stored(spark
     job.run()
     joined, still_open = (1, at("03-10 10:00"), at("03-10 11:00"), 3, 0), (1, at("03-20"), at("03-20"), 1, 0)
     assert_same_rows(job.result(), [joined, still_open])
-    assert_same_rows(spark.read.parquet((lake.root / "windows/click_sessions").url), [joined])
+    assert_same_rows(lake.table("windows/click_sessions").read(), [joined])
 
 
 def test_a_batch_that_was_stored_but_not_checkpointed_is_not_stored_again(lake, feeder, monkeypatch):
@@ -114,34 +184,27 @@ def test_a_batch_that_was_stored_but_not_checkpointed_is_not_stored_again(lake,
     assert rows_of(job.result().select("message_id", "message_no")) == [("a", 1), ("b", 4)]
     assert rows_of(job.set_aside().select("reason", "payload")) == [("malformed", '{"mess')]
     assert lake.spark.read.parquet((lake.raw / "source=order_events").url).count() == 4
-
-
-def test_a_long_stream_keeps_its_table_in_few_folders(spark, lake, monkeypatch):
-    monkeypatch.setattr(runner, "BATCHES_PER_MERGE", 2)
-    table = lake.table("test/numbers")
-    for batch_id in (0, 1, 1, 2, 3, 4):
-        runner.BatchMarker("query", batch_id).append_once(table, spark.range(batch_id, batch_id + 1))
-    assert rows_of(table.read()) == [(number,) for number in range(5)]
-    assert len(table.head().folders) == 2
+    state = lake.spark.read.format("statestore").load((lake.root / "checkpoints/bronze/order_events").url)
+    assert rows_of(state.select("key.*")) == [("a",), ("b",)] and "event_ts" not in state.schema.simpleString()
 
 
 def test_a_delete_is_remembered_across_restarts(make_shop, lake, feeder):
-    shop = make_shop(shop_orders=[{"order_id": 1, "order_status": "old"}, {"order_id": 10**7, "order_status": "far"}])
+    others = [{"order_id": order_id, "order_status": "far"} for order_id in range(2, 100)]
+    shop = make_shop(shop_orders=[{"order_id": 1, "order_status": "old"}, *others])
     start_from_snapshot(lake, DATABASE["orders"], shop.table("shop_orders"))
-    seeded = set(lake.table("current/orders").read().inputFiles())
     source = feeder("topic_messages")
     job = orders.sync_table(lake, source.stream)
 
     def statuses_after(*messages: dict) -> list[str]:
         source.send(*messages)
         job.run()
-        return sorted(row.order_status for row in job.result().collect())
+        return sorted({row.order_status for row in job.result().collect()})
 
     assert statuses_after(order_change(1, "d", lsn=20), message(2, "05-02", "postgres.public.orders", None)) == ["far"]
     assert statuses_after(order_change(3, "u", 10, "stale"), order_change(4, "x", 99, "unknown op")) == ["far"]
     assert statuses_after(order_change(5, "c", 30, "new"), order_change(6, "u", 30, "newer")) == ["far", "newer"]
     assert rows_of(job.set_aside().select("message_no")) == [(4,)]
-    assert len(seeded & set(job.result().inputFiles())) == 1, "The bucket without changes is never rewritten"
+    assert lake.table("current/orders").head().written == 99 + 3, "Each batch writes only its own winner"
 
 
 def test_a_live_job_runs_on_until_it_is_stopped(spark, lake, feeder):

@@ -25,7 +25,7 @@ from tillflow.plans import (
     silver,
 )
 from tillflow.plans.loaded_shop import CleanShop, LoadedShop
-from tillflow.quality.scorecard import score_tables
+from tillflow.quality.scorecard import table_sizes
 from tillflow.silver.changes import start_from_snapshot
 from tillflow.sources import connectors
 from tillflow.sources.feeds import FEEDS, Feed
@@ -35,8 +35,7 @@ from tillflow.sources.tables import DATABASE, schema_of
 from tillflow.streaming.catalog import STREAM_JOBS
 from tillflow.streaming.files import watch_feed
 from tillflow.streaming.orders import sync_table
-from tillflow.streaming.replay import follow_archive
-from tillflow.streaming.runner import LIVE_INTERVAL, StreamJob
+from tillflow.streaming.runner import LIVE_INTERVAL, StreamJob, follow_archive
 
 
 def jobs_in(modules: Sequence[ModuleType]) -> dict[str, Callable[..., DataFrame]]:
@@ -134,14 +133,12 @@ def run_sync(shop: Shop, args: argparse.Namespace) -> DataFrame:
 
 def run_watch(shop: Shop, args: argparse.Namespace) -> DataFrame:
     """Load each file that appears in a feed's staging folder."""
-    if not shop.staging_dir:
-        raise SystemExit("watch needs --input-folder")
-    return _run_job(watch_feed(shop.lake, shop.staging_dir, FEEDS[args.feed]), args)
+    return _run_job(watch_feed(shop.lake, shop.list_staging, FEEDS[args.feed]), args)
 
 
 def run_all(shop: Shop, _: argparse.Namespace) -> DataFrame:
     """Bring every layer up to date, or resume a run that was stopped."""
-    return all_layers.run_all_layers(shop.spark, shop).orderBy("rejection_rate", ascending=False)
+    return all_layers.run_all_layers(shop.spark, shop).orderBy("failure_rate", ascending=False)
 
 
 def run_report(shop: Shop, args: argparse.Namespace) -> DataFrame:
@@ -163,7 +160,7 @@ def run_export(shop: Shop, _: argparse.Namespace) -> DataFrame:
 def run_show(shop: Shop, args: argparse.Namespace) -> DataFrame:
     """Show the schema and first rows of a stored table, or without a name the size of every table."""
     if not args.table:
-        return score_tables(shop.lake, all_layers.SCORED_LAYERS)
+        return table_sizes(shop.lake, all_layers.SCORED_LAYERS)
     table = shop.lake.table(args.table)
     rows = table.read_quarantine() if args.quarantine else table.read()
     rows.printSchema()
@@ -174,7 +171,7 @@ def run_compact(shop: Shop, args: argparse.Namespace) -> str:
     """Rewrite a table's many batches as one, and list the folders that it no longer reads."""
     table = shop.lake.table(args.table)
     table.compact()
-    return "\n".join(table.unused_writes())
+    return "\n".join(table.unused_batches())
 
 
 def _feeds(args: argparse.Namespace) -> list[Feed]:

@@ -1,8 +1,8 @@
 """Incremental loads from the raw zone into flat, append-only Bronze tables. Nothing is cleaned here.
 
 Each table has a mark: the latest modification time among the files it has taken. A load first stores the rows of
-the files past the mark, and then logs them. That log entry is the table's commit, which makes the rows visible and
-moves the mark in one step, so a load that stops in between simply runs again.
+the files past the mark, and then logs them. That log entry makes the rows visible and moves the mark in one
+step, so a load that stops in between simply runs again.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillflow.functions.paths import folder_date
@@ -24,7 +24,7 @@ from tillflow.sources.feeds import FEEDS, INVOICES, Feed
 from tillflow.sources.records import decode
 from tillflow.sources.tables import schema_of
 from tillflow.storage.lake import Lake
-from tillflow.storage.table import Batch, Commit, Table
+from tillflow.storage.table import Batch, LogEntry, Table
 
 # The standard view takes these from the XML copy of an invoice only.
 XML_ONLY_COLUMNS = ("total_pence", "vendor_id", "vendor_name")
@@ -44,7 +44,7 @@ class PendingLoad:
     mark: int
     progress: dict[str, int] = field(default_factory=dict)
 
-    def log(self) -> Commit:
+    def log(self) -> LogEntry:
         """A load without records only sets its broken files aside: it leaves the mark and the load log alone."""
         entry = {"load_no": self.load_no, "mark": self.mark} if self.batch.counts["rows"] else {}
         return self.table.append(self.batch, self.progress | entry, **entry)
@@ -63,7 +63,7 @@ def store_feed(lake: Lake, feed: Feed, load_no: int | None = None, stragglers: b
     if not stragglers:
         files = files.where(F.col("modified_at") > instant(mark))
     (newest,) = files.agg(F.unix_micros(F.max("modified_at"))).first()
-    if newest is None and head.version:
+    if newest is None and head.number:
         return None
     batch = stage_files(table, read_landed(lake, files), feed, load_no)
     return PendingLoad(table, batch, load_no, max(mark, newest or 0), {"landing_run": landing_run})
@@ -85,14 +85,20 @@ def stage_files(table: Table, files: DataFrame, feed: Feed, load_no: int) -> Bat
     """Decode files and store their records by folder date, in one pass and without a shuffle.
 
     The quarantine gets one row for each broken file, and one for each envelope whose declared count is wrong.
-    The records of the latter still load.
+    The records of the latter still load. The batch counts the files as `delivered`, and the broken ones as `failed`.
     """
+    file_counts = Observation()
     rows = decode(files, feed).withColumnRenamed("finding", "reason")
+    rows = rows.observe(
+        file_counts,
+        F.count_if(F.col("record_no") == 0).alias("delivered"),
+        F.count_if(F.col("reason") != "count_mismatch").alias("failed"),
+    )
     has_finding = F.col("reason").isNotNull()
     rows = rows.where((F.col("record_no") > 0) | has_finding).withColumns(
         {"payload": F.when(has_finding, F.col("path")), "load_no": F.lit(load_no), "folder_date": folder_date("path")}
     )
-    return table.stage(rows, partition_by=["folder_date"], clustered=True, checked=True)
+    return table.stage(rows, partition_by=["folder_date"], clustered=True, checked=True).counting(**file_counts.get)
 
 
 def backfill(lake: Lake, feeds: Iterable[Feed], first_day: date, last_day: date, load_no: int | None = None) -> None:
@@ -109,7 +115,7 @@ def backfill(lake: Lake, feeds: Iterable[Feed], first_day: date, last_day: date,
         files = _landed_files(lake, feed).where(F.col("run_no") <= state.get("landing_run", 0))
         files = files.where(folder_date("path").between(first_day, last_day))
         batch = stage_files(table, read_landed(lake, files), feed, number)
-        table.replace_partitions(batch, days, {"load_no": number}, backfill=number)
+        table.replace_partitions(batch, days, {"load_no": number})
 
     side_by_side(lake.spark, replace_days, feeds)
 
@@ -134,7 +140,7 @@ def store_extracts(
     if not scans:
         return None
     rows = union_all(scans).withColumn("load_no", F.lit(load_no))
-    if head.version and rows.isEmpty():
+    if head.number and rows.isEmpty():
         return None
     batch = table.stage(rows, counts={"newest_file": F.unix_micros(F.max("file_modified_at"))})
     return PendingLoad(table, batch, load_no, max(mark, batch.counts["newest_file"] or 0), progress)
@@ -163,10 +169,10 @@ def standard_view(lake: Lake, feed: Feed, *more_columns: str) -> DataFrame:
 def load_log(lake: Lake, names: Iterable[str]) -> DataFrame:
     """One row per Bronze table (`source`) and load that stored rows: when, how many, and the new mark."""
     entries = [
-        (name, c.notes["load_no"], datetime.fromisoformat(c.committed_at), c.notes["mark"], c.notes["rows"])
+        (name, notes["load_no"], datetime.fromisoformat(entry["logged_at"]), notes["mark"], notes["rows"])
         for name in names
-        for c in bronze_table(lake, name).history()
-        if "load_no" in c.notes
+        for entry in bronze_table(lake, name).log.entries()
+        if "load_no" in (notes := entry["notes"])
     ]
     schema = "source string, load_no int, loaded_at timestamp, last_file_ts timestamp, rows_loaded bigint"
     return literal_rows(lake.spark, entries, schema)

@@ -10,7 +10,7 @@ from tillflow.functions.columns import floor_divide
 from tillflow.functions.json_values import to_json_text
 from tillflow.operators.running import with_row_numbers
 from tillflow.sources.topics import without_replays
-from tillflow.storage.table import Commit, Table
+from tillflow.storage.table import LogEntry, Table
 
 PAGE_SIZE = 100
 # However busy an hour is, it is numbered and packed in runs of at most this many pages.
@@ -32,7 +32,7 @@ def pack_envelopes(messages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame
     return pages.drop("_run").toDF("hour", "page", "count", "events")
 
 
-def write_envelopes(target: Table, envelopes: DataFrame) -> Commit:
+def write_envelopes(target: Table, envelopes: DataFrame) -> LogEntry:
     """Replace a text table with one JSON line per packed envelope, in folders by year, month, day and hour."""
     folders = [F.date_format("hour", pattern).alias(name) for name, pattern in FOLDER_FORMATS.items()]
     lines = envelopes.select(to_json_text(F.struct(*envelopes.columns)).alias("value"), *folders)

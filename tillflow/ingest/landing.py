@@ -25,7 +25,7 @@ from tillflow.sources.feeds import CHARGES, FEEDS
 from tillflow.sources.staging import Staging, file_content, is_data_file, spread_files
 from tillflow.storage.lake import Lake
 from tillflow.storage.scratch import materialize
-from tillflow.storage.table import Commit
+from tillflow.storage.table import LogEntry
 
 MANIFEST = "control/landed_files"
 MANIFEST_COLUMNS = """
@@ -50,8 +50,8 @@ def raw_folder(path: str) -> Column:
     )
 
 
-def land_files(lake: Lake, staging: Staging, describe: Callable[[DataFrame], DataFrame] | None = None) -> Commit:
-    """Copy the data files that the manifest lacks. The commit's notes count `rows` (copied), `rejected` and `bytes`.
+def land_files(lake: Lake, staging: Staging, describe: Callable[[DataFrame], DataFrame] | None = None) -> LogEntry:
+    """Copy the data files that the manifest lacks. The entry's notes count `rows` (copied), `rejected` and `bytes`.
 
     `describe` may add columns, computed from a file's `content`, to its manifest row.
     """
@@ -68,7 +68,7 @@ def land_files(lake: Lake, staging: Staging, describe: Callable[[DataFrame], Dat
     return manifest.append(manifest.stage(copies, checked=True, counts={"bytes": copied_bytes}), state)
 
 
-def record_as_landed(lake: Lake, staging: Staging) -> Commit:
+def record_as_landed(lake: Lake, staging: Staging) -> LogEntry:
     """Enter files in the manifest without copying them, to take over a raw zone that another tool has filled."""
     manifest = lake.table(MANIFEST)
     state = {"run_no": last_run_no(lake) + 1}
@@ -96,7 +96,7 @@ def plan_landing(lake: Lake, staging: Staging) -> DataFrame:
 def landed_files(lake: Lake) -> DataFrame:
     """The manifest's rows; none before the first file has landed."""
     manifest = lake.table(MANIFEST)
-    return manifest.read() if manifest.head().folders else empty_rows(lake.spark, StructType.fromDDL(MANIFEST_COLUMNS))
+    return manifest.read() if manifest.head().written else empty_rows(lake.spark, StructType.fromDDL(MANIFEST_COLUMNS))
 
 
 def last_run_no(lake: Lake) -> int:
@@ -150,37 +150,60 @@ def _new_files(lake: Lake, staging: Staging) -> Staging | None:
     Nearly all new files are later than every known one and get their usual key, so a filter finds them. Only the
     exceptions are joined to the files, and as a rule no content is shuffled however much of it there is.
     """
-    compared = _compare_with_manifest(lake, staging.files)
-    time, is_new, is_renamed = F.col("modified_at"), ~F.col("known"), F.col("spare_name").isNotNull()
-    oldest_new, newest_known, renamed = compared.agg(
-        F.unix_micros(F.min(F.when(is_new, time))),
-        F.unix_micros(F.max(F.when(~is_new, time))),
-        F.count_if(is_new & is_renamed),
+    versions = _compare_with_manifest(lake, staging)
+    time, is_new = F.col("modified_at"), ~F.col("known")
+    claims = versions.groupBy("raw_key").agg(
+        F.min(F.when(is_new, time)).alias("oldest_new"),
+        F.max(F.when(~is_new & F.col("staged"), time)).alias("newest_known"),
+        (F.bool_or(is_new) & (F.count("*") > 1)).alias("is_contested"),
+    )
+    oldest_new, newest_known, any_contested = claims.agg(
+        F.unix_micros(F.min("oldest_new")), F.unix_micros(F.max("newest_known")), F.bool_or("is_contested")
     ).first()
     if oldest_new is None:
         return None
     files, name = staging.files.where(time >= instant(oldest_new)), file_name("path")
-    if newest_known is None:
-        newest_known = oldest_new - 1
-    if renamed or oldest_new <= newest_known:
+    if newest_known is not None and oldest_new <= newest_known:
         is_latest = time > instant(newest_known)
-        exceptions = materialize(compared.where(is_new & (is_renamed | ~is_latest)).drop("modified_at"))
-        files = files.join(broadcast_if_small(exceptions, exceptions.count()), "path", "left").where(is_latest | is_new)
-        name = F.coalesce("spare_name", name)
+        files = _with_exceptions(files, versions.where(is_new & ~is_latest).select("path", "known"))
+        files = files.where(is_latest | is_new)
+    if any_contested:
+        contested = versions.join(claims.where("is_contested"), "raw_key", "left_semi")
+        files, name = _with_exceptions(files, _spare_names(contested)), F.coalesce("spare_name", name)
     target = F.concat(raw_folder("path"), name).alias("target")
     return replace(staging, files=files.select(*staging.files.columns, target))
 
 
-def _compare_with_manifest(lake: Lake, staged: DataFrame) -> DataFrame:
-    """Whether each staged file is `known`, and a `spare_name` with a fingerprint if another file has its raw key."""
-    landed = landed_files(lake).select(*FILE_VERSION, F.lit(True).alias("landed"))
-    files = landed.union(staged.select(*FILE_VERSION, F.lit(False)))
-    files = files.withColumn("raw_key", F.concat(raw_folder("path"), file_name("path")))
-    claim_no = F.row_number().over(Window.partitionBy("raw_key").orderBy(F.desc("landed"), "modified_at", "path"))
-    known = F.max("landed").over(Window.partitionBy("raw_key", *FILE_VERSION))
-    fingerprinted = F.concat_ws("_", stable_id("path", F.unix_micros("modified_at")), file_name("path"))
-    files = files.withColumns({"spare_name": F.when(claim_no > 1, fingerprinted), "known": known})
-    return files.where(~F.col("landed")).select(*FILE_VERSION, "known", "spare_name")
+def _compare_with_manifest(lake: Lake, staging: Staging) -> DataFrame:
+    """Each version of a file of the staged sources, with its usual `raw_key`, and whether it is `known` or `staged`."""
+    landed = landed_files(lake)
+    if staging.feeds:
+        names, folders = zip(*((feed.name, feed.folder) for feed in staging.feeds))
+        landed = landed.where(F.col("feed").isin(*names) | F.col("source").isin(*folders))
+    landed = landed.select(*FILE_VERSION, F.lit(True).alias("landed"))
+    files = landed.union(staging.files.select(*FILE_VERSION, F.lit(False)))
+    by_key = files.withColumn("raw_key", F.concat(raw_folder("path"), file_name("path"))).repartition("raw_key")
+    return by_key.groupBy("raw_key", *FILE_VERSION).agg(
+        F.bool_or("landed").alias("known"), F.bool_or(~F.col("landed")).alias("staged")
+    )
+
+
+def _spare_names(contested: DataFrame) -> DataFrame:
+    """The first file to claim a raw key keeps it. Any other gets the MD5 of its path before its name.
+
+    A later version of one path gets a fingerprint of its path and time instead.
+    """
+    in_turn = [F.desc("known"), "path", "modified_at"]
+    claim_no = F.row_number().over(Window.partitionBy("raw_key").orderBy(*in_turn))
+    version_no = F.row_number().over(Window.partitionBy("raw_key", "path").orderBy(*in_turn))
+    prefix = F.when(version_no > 1, stable_id("path", F.unix_micros("modified_at"))).when(claim_no > 1, F.md5("path"))
+    named = contested.withColumn("spare_name", F.concat(prefix, F.lit("_"), file_name("path")))
+    return named.where(~F.col("known")).select("path", "spare_name")
+
+
+def _with_exceptions(files: DataFrame, exceptions: DataFrame) -> DataFrame:
+    exceptions = materialize(exceptions)
+    return files.join(broadcast_if_small(exceptions, exceptions.count()), "path", "left")
 
 
 def _manifest_rows(files: DataFrame, run_no: int) -> DataFrame:

@@ -1,14 +1,14 @@
 """One run that takes every source through the raw zone, Bronze, Silver and Gold.
 
-The raw zone, Bronze, the streams and the merges are incremental. Silver is rebuilt from them, and Gold from the rows
-that Silver accepted. Every step is safe to repeat. A journal notes each finished stage, so a run that was stopped
-goes on where it left off.
+The raw zone, Bronze, the streams and the merges are incremental. Silver is built from them, and Gold from the rows
+that Silver accepted; such a job runs only if one of its tables or the reporting time has changed. Every step is safe
+to repeat. A journal notes each finished stage, so a run that was stopped goes on where it left off.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +20,17 @@ from tillflow.ingest.landing import land_files
 from tillflow.operators.schemas import union_all
 from tillflow.plans import finance, marketing, merges, operations, orders, products, quality, silver
 from tillflow.plans.loaded_shop import CleanShop, LoadedShop
-from tillflow.quality.scorecard import score_tables
+from tillflow.quality.scorecard import input_totals, score_run
 from tillflow.session import side_by_side
 from tillflow.silver.changes import as_snapshot, current_table, merge_changes
 from tillflow.sources.shop import Shop, ShopData, open_shop
 from tillflow.sources.tables import DATABASE, DatabaseTable, schema_of
 from tillflow.storage.lake import Lake
 from tillflow.streaming.catalog import STREAM_JOBS
-from tillflow.streaming.replay import follow_archive
-from tillflow.streaming.runner import StreamJob, append_updates
+from tillflow.streaming.runner import StreamJob, append_stream, follow_archive
 
 Step = Callable[[], object]
+Job = Callable[[SparkSession, Shop], DataFrame]
 
 SILVER_JOBS = (
     silver.silver_clickstream,
@@ -79,9 +79,9 @@ GOLD_REPORTS = (
     products.image_coverage,
     products.expired_active_discounts,
 )
-# These come whole and without a cursor, so each run takes a new copy.
+# These come whole and without a cursor, so a run takes a new copy whenever their files have changed.
 SNAPSHOT_TABLES = ("partner_sales", "catalog_changes")
-SCORED_LAYERS = ("control", "bronze", "current", "silver", "gold")
+SCORED_LAYERS = ("control", "bronze", "current", "windows", "silver", "gold")
 SCORES, ALERTS = "quality/table_scores", "quality/table_alerts"
 
 
@@ -99,7 +99,7 @@ def stream_steps(shop: Shop) -> list[Step]:
     for table, definitions in STREAM_JOBS.items():
         stream, name = follow_archive(shop.spark, shop.location(table), schema_of(table)), f"bronze/{table}"
         jobs.extend(define(shop.lake, stream) for define in definitions)
-        jobs.append(StreamJob([append_updates(shop.lake, name, stream)], shop.lake.table(name).read))
+        jobs.append(StreamJob([append_stream(shop.lake, name, stream)], shop.lake.table(name).read))
     return [job.run for job in jobs]
 
 
@@ -107,7 +107,7 @@ def bronze_steps(shop: Shop) -> list[Step]:
     return [
         partial(load_feeds, shop.lake, stragglers=True),
         partial(load_extracts, shop.lake, ENTITIES.values(), stragglers=True),
-        *(partial(shop.lake.publish, f"bronze/{name}", shop.table(name)) for name in SNAPSHOT_TABLES),
+        *(partial(_copy_if_changed, shop, name) for name in SNAPSHOT_TABLES),
     ]
 
 
@@ -117,16 +117,11 @@ def merge_steps(shop: Shop) -> list[Step]:
 
 
 def silver_steps(shop: Shop) -> list[Step]:
-    return [partial(job, shop.spark, LoadedShop(shop)) for job in SILVER_JOBS]
+    return [partial(_run_if_stale, job, LoadedShop(shop)) for job in SILVER_JOBS]
 
 
 def gold_steps(shop: Shop) -> list[Step]:
-    clean = CleanShop(shop)
-
-    def store(report: Callable[[SparkSession, Shop], DataFrame]) -> None:
-        shop.lake.publish(f"gold/{report.__name__}", report(shop.spark, clean))
-
-    return [partial(job, shop.spark, clean) for job in GOLD_JOBS] + [partial(store, job) for job in GOLD_REPORTS]
+    return [partial(_run_if_stale, job, CleanShop(shop)) for job in GOLD_JOBS + GOLD_REPORTS]
 
 
 STAGES: dict[str, Callable[[Shop], list[Step]]] = {
@@ -140,7 +135,7 @@ STAGES: dict[str, Callable[[Shop], list[Step]]] = {
 
 
 def run_all_layers(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Bring the whole lake up to date, and return each table's clean and rejected rows, with alerts above 5%."""
+    """Bring the whole lake up to date, and return how much of this run's input each table failed. Above 5% alerts."""
     shop = open_shop(spark, data)
     lake, journal = shop.lake, shop.lake.journal("all_layers")
     scores = lake.table(SCORES)
@@ -154,10 +149,36 @@ def run_all_layers(spark: SparkSession, data: ShopData) -> DataFrame:
             journal.write(len(journal) + 1, {"run_no": run_no, "finished": finished})
 
     # Storing its scores is what completes a run.
-    of_this_run = score_tables(lake, SCORED_LAYERS).withColumn("run_no", F.lit(run_no))
-    commit = scores.append(of_this_run.hint("rebalance"), {"run_no": run_no})
+    before, totals = scores.head(), input_totals(lake, SCORED_LAYERS)
+    of_this_run = score_run(lake, before.state.get("totals", {}), totals).withColumn("run_no", F.lit(run_no))
+    scores.append(of_this_run.hint("rebalance"), {"run_no": run_no, "totals": totals})
     lake.publish(ALERTS, scores.read().where("alert"))
-    return scores.read_added([commit])
+    return scores.read_since(before.last_batch)[0]
+
+
+def _run_if_stale(job: Job, shop: Shop) -> None:
+    """Run a job, unless the reporting time and all tables that it read or wrote last time are still the same."""
+    lake, journal = shop.lake, shop.lake.journal(f"jobs/{job.__name__}")
+
+    def circumstances(tables: Iterable[str]) -> dict:
+        marks = {name: lake.table(name).head().content_mark for name in sorted(tables)}
+        return {"as_of": shop.as_of.isoformat(), "tables": marks}
+
+    last_run = journal.last()
+    if last_run and last_run == circumstances(last_run["tables"]):
+        return
+    result = job(shop.spark, shop)
+    if job in GOLD_REPORTS:
+        lake.publish(f"gold/{job.__name__}", result)
+    journal.write(len(journal) + 1, circumstances(lake.opened))
+
+
+def _copy_if_changed(shop: Shop, name: str) -> None:
+    rows, copy = shop.table(name), bronze_table(shop.lake, name)
+    files = rows.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = {"source_files": files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]}
+    if copy.head().state != state:
+        copy.replace(rows, state)
 
 
 def _update_current_table(lake: Lake, table: DatabaseTable) -> None:
@@ -166,9 +187,8 @@ def _update_current_table(lake: Lake, table: DatabaseTable) -> None:
     updates, progress = [], {}
     for name in (table.name, f"{table.name}_changes"):
         bronze = bronze_table(lake, name)
-        if commits := bronze.history(after=followed.get(name, 0)):
-            rows = bronze.read_added(commits)
+        if bronze.head().last_batch > followed.get(name, 0):
+            rows, progress[name] = bronze.read_since(followed.get(name, 0))
             updates.append(rows if "lsn" in rows.columns else as_snapshot(rows.select(*table.schema.names)))
-            progress[name] = commits[-1].version
     if updates:
         merge_changes(lake, table, union_all(updates), progress)

@@ -28,15 +28,18 @@ EXTRACT_ORDER_DATABASE = " UNION ALL ".join(
 
 LAND_SOURCE_FILES = rf"""
 SELECT path, feed,
+    folder || if(row_number() OVER (PARTITION BY folder, name ORDER BY run_no, path) > 1, md5(path) || '_', '') || name
+        AS raw_key,
+    size_bytes, md5, run_no
+FROM (SELECT path, feed, parts[-1] AS name,
     'source=' || parts[1] || '/'
         || if(dated, 'year=' || parts[2] || '/month=' || parts[3] || '/day=' || parts[4] || '/', '')
         || if(dated AND parts[1] IN ('charges', 'images', 'emails', 'logs'),
-              'hour=' || if(len(parts) = 6, parts[5], '00') || '/', '')
-        || parts[-1] AS raw_key,
+              'hour=' || if(len(parts) = 6, parts[5], '00') || '/', '') AS folder,
     octet_length(content) AS size_bytes, md5(content) AS md5, {delivery_no("modified_at")} AS run_no
 FROM (SELECT *, string_split(path, '/') AS parts,
         regexp_full_match(path, '[^/]+/\d{{4}}/\d\d/\d\d/(\d\d/)?[^/]+') AS dated
-      FROM {DATA_FILES})"""
+      FROM {DATA_FILES}))"""
 
 LAND_CHARGE_FILES = f"""
 WITH times AS (

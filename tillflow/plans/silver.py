@@ -131,7 +131,7 @@ def silver_image_events(spark: SparkSession, data: ShopData) -> DataFrame:
 
 
 def silver_catalog_variants(spark: SparkSession, data: ShopData) -> DataFrame:
-    """Turn product documents into one typed row per variant. The commit counts the prices that were unreadable."""
+    """Turn product documents into one typed row per variant. The log counts the prices that were unreadable."""
     shop = open_shop(spark, data)
     variants = products.catalog_variants(shop.table("catalog_products"))
     counts = {"unread_prices": total("unread_prices")}

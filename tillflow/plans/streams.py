@@ -1,4 +1,4 @@
-"""The streaming jobs, run to the end over a replay of the shop's archived messages."""
+"""The streaming jobs, run to the end of the shop's message archives. On the same lake, each call resumes the last."""
 
 from __future__ import annotations
 
@@ -9,37 +9,38 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.paths import file_format
 from tillflow.operators.schemas import union_all
-from tillflow.plans.deliveries import last_month_start
 from tillflow.silver.changes import start_from_snapshot
 from tillflow.sources.feeds import PARTNER_DROPS
 from tillflow.sources.shop import Shop, ShopData, open_shop
-from tillflow.sources.tables import DATABASE
+from tillflow.sources.tables import DATABASE, schema_of
 from tillflow.sources.topics import APP_LOGS, CHANGE_TOPIC_PREFIX, ORDER_EVENTS, classify_changes
 from tillflow.storage.lake import Lake
 from tillflow.streaming import clicks, monitoring, orders
 from tillflow.streaming.files import watch_feed
-from tillflow.streaming.replay import FileReplay, Replay
-from tillflow.streaming.runner import StreamJob
+from tillflow.streaming.runner import StreamJob, follow_archive
 
 
-def _played(shop: Shop, messages: DataFrame, define: Callable[[Lake, DataFrame], StreamJob]) -> DataFrame:
-    """Run a job over the messages, store how many rows it set aside for each reason, and return its result."""
-    replay = Replay(messages)
-    job = define(shop.lake, replay.stream)
-    replay.play(job)
+def _drained(shop: Shop, messages: DataFrame, define: Callable[[Lake, DataFrame], StreamJob]) -> DataFrame:
+    """Run a job to the end of a stream, store how many rows it set aside for each reason, and return its result."""
+    job = define(shop.lake, messages)
+    job.run()
     if job.set_aside:
         shop.lake.publish(f"quality/{define.__name__}_set_aside", job.set_aside_counts())
     return job.result()
 
 
+def _archive(shop: Shop, table: str) -> DataFrame:
+    return follow_archive(shop.spark, shop.location(table), schema_of(table))
+
+
 def _topic(shop: Shop, name: str) -> DataFrame:
-    return shop.table("topic_messages").where(F.col("topic") == name)
+    return _archive(shop, "topic_messages").where(F.col("topic") == name)
 
 
 def stream_land_clickstream(spark: SparkSession, data: ShopData) -> DataFrame:
     """Land the clickstream as Parquet by event type and hour, and count what the raw zone then holds."""
     shop = open_shop(spark, data)
-    landed = _played(shop, shop.table("clickstream"), clicks.land_clicks)
+    landed = _drained(shop, _archive(shop, "clickstream"), clicks.land_clicks)
     return landed.groupBy("event_type", F.date_trunc("hour", "received_at").alias("hour")).agg(
         F.count("*").alias("rows_landed"),
         F.count_distinct("message_no").alias("messages"),
@@ -51,8 +52,8 @@ def stream_land_clickstream(spark: SparkSession, data: ShopData) -> DataFrame:
 def stream_land_changes(spark: SparkSession, data: ShopData) -> DataFrame:
     """Land the change topics by table and day, and account for every landed message by its kind."""
     shop = open_shop(spark, data)
-    messages = shop.table("topic_messages").where(F.col("topic").startswith(CHANGE_TOPIC_PREFIX))
-    landed = _played(shop, messages, orders.land_changes)
+    messages = _archive(shop, "topic_messages").where(F.col("topic").startswith(CHANGE_TOPIC_PREFIX))
+    landed = _drained(shop, messages, orders.land_changes)
     classified = union_all(classify_changes(landed, table).drop("body") for table in DATABASE.values())
     return classified.groupBy("table_name", "day", "kind").agg(
         F.count("*").alias("rows_landed"), F.min("lsn").alias("min_lsn"), F.max("lsn").alias("max_lsn")
@@ -62,7 +63,7 @@ def stream_land_changes(spark: SparkSession, data: ShopData) -> DataFrame:
 def stream_order_events(spark: SparkSession, data: ShopData) -> DataFrame:
     """Decode the order event topic into Bronze, without redeliveries, and keep bad messages as dead letters."""
     shop = open_shop(spark, data)
-    return _played(shop, _topic(shop, ORDER_EVENTS), orders.order_events).select(
+    return _drained(shop, _topic(shop, ORDER_EVENTS), orders.order_events).select(
         *("message_id", "message_no", "event_type", "event_time", "order_id", "customer_id", "order_status"),
         *("amount_pence", "currency", "channel", "tracking_number", "carrier", "refund_amount_pence", "refund_reason"),
     )
@@ -72,7 +73,7 @@ def stream_sync_orders(spark: SparkSession, data: ShopData) -> DataFrame:
     """Keep the orders table in step with its change stream, despite repeats, reordering and deletes."""
     shop = open_shop(spark, data)
     start_from_snapshot(shop.lake, DATABASE["orders"], shop.table("shop_orders"))
-    return _played(shop, _topic(shop, f"{CHANGE_TOPIC_PREFIX}orders"), orders.sync_table).select(
+    return _drained(shop, _topic(shop, f"{CHANGE_TOPIC_PREFIX}orders"), orders.sync_table).select(
         *("order_id", "customer_id", "order_status", "channel", "total_amount_pence", "currency", "notes"),
         *("updated_at", "lsn"),
     )
@@ -82,42 +83,41 @@ def stream_dedup_clicks(spark: SparkSession, data: ShopData) -> DataFrame:
     """Remove retries and replays from the clickstream, without letting wrong clocks cost valid events."""
     shop = open_shop(spark, data)
     kept = ["message_no", "received_at", "event_type", "session_id", "user_id", "product_sku", "order_id"]
-    messages = shop.table("clickstream").select("event_id", "event_ts", *kept)
-    return _played(shop, messages, clicks.dedup_clicks).select("event_id", "event_time", *kept)
+    messages = _archive(shop, "clickstream").select("event_id", "event_ts", *kept)
+    return _drained(shop, messages, clicks.dedup_clicks).select("event_id", "event_time", *kept)
 
 
 def stream_click_sessions(spark: SparkSession, data: ShopData) -> DataFrame:
     """Group each signed-in user's clicks into sessions that end after 30 idle minutes."""
     shop = open_shop(spark, data)
     needed = ["message_no", "received_at", "user_id", "event_id", "event_type", "event_ts"]
-    return _played(shop, shop.table("clickstream").select(*needed), clicks.click_sessions)
+    return _drained(shop, _archive(shop, "clickstream").select(*needed), clicks.click_sessions)
 
 
 def stream_sensor_alerts(spark: SparkSession, data: ShopData) -> DataFrame:
     """Raise an alert for every warehouse reading that is too hot or too humid, once per reading."""
     shop = open_shop(spark, data)
-    alerts = _played(shop, shop.table("sensor_readings"), monitoring.sensor_alerts)
+    alerts = _drained(shop, _archive(shop, "sensor_readings"), monitoring.sensor_alerts)
     return alerts.select("event_id", "sensor_id", "warehouse_id", "alert_type", "reading", "read_at")
 
 
 def stream_sensor_windows(spark: SparkSession, data: ShopData) -> DataFrame:
     """Summarize each sensor minute by minute, allowing 60 seconds of drift or delay."""
     shop = open_shop(spark, data)
-    return _played(shop, shop.table("sensor_readings"), monitoring.sensor_windows)
+    return _drained(shop, _archive(shop, "sensor_readings"), monitoring.sensor_windows)
 
 
 def stream_service_errors(spark: SparkSession, data: ShopData) -> DataFrame:
     """Follow each service's error rate in five-minute windows that start every minute."""
     shop = open_shop(spark, data)
-    return _played(shop, _topic(shop, APP_LOGS), monitoring.service_errors)
+    return _drained(shop, _topic(shop, APP_LOGS), monitoring.service_errors)
 
 
 def stream_partner_files(spark: SparkSession, data: ShopData) -> DataFrame:
     """Watch the partner drop folder as its files appear, load each exactly once, and summarize Bronze per file."""
     shop = open_shop(spark, data)
-    replay = FileReplay(shop.staging.of_feeds([PARTNER_DROPS]), [last_month_start(shop)])
-    job = watch_feed(shop.lake, replay.inbox.url, PARTNER_DROPS)
-    replay.play(job)
+    job = watch_feed(shop.lake, shop.list_staging, PARTNER_DROPS)
+    job.run()
     loaded = job.result()
     with_coupon = F.count("coupon_code") if "coupon_code" in loaded.columns else F.lit(0).cast("bigint")
     return loaded.groupBy("path", file_format("path").alias("file_format")).agg(

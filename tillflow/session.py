@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -23,8 +23,6 @@ REQUIRED_SETTINGS = {
 
 # These only affect speed, and give way to whatever the session already sets.
 PREFERRED_SETTINGS = {
-    # Rows of the staging table hold whole files, so thousands of them would not fit in one batch.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
     # Lets a task write clean and rejected rows side by side without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -54,17 +52,21 @@ def is_local(spark: SparkSession) -> bool:
 
 def configure(spark: SparkSession) -> SparkSession:
     """Prepare a running session for this library. Every setting can be changed at run time."""
-    preferred = PREFERRED_SETTINGS | (_one_machine_settings(spark) if is_local(spark) else {})
+    prefer(spark, PREFERRED_SETTINGS)
     if all(spark.conf.get(key, None) is None for key in BROADCAST_SETTINGS):
-        preferred |= BROADCAST_SETTINGS
-    for key, value in preferred.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        prefer(spark, BROADCAST_SETTINGS)
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     return spark
 
 
+def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Make those of the settings that the session has not made itself."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def _one_machine_settings(spark: SparkSession) -> dict[str, str]:
     """Spark's defaults suit clusters: on small inputs they make too many shuffle partitions and too few splits."""
     cores = str(spark.sparkContext.defaultParallelism)
@@ -86,7 +88,9 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    return configure(builder.config(map=defaults | settings).getOrCreate())
+    spark = builder.config(map=defaults | settings).getOrCreate()
+    prefer(spark, _one_machine_settings(spark))
+    return configure(spark)
 
 
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -13,7 +13,6 @@ from tillflow.sources.feeds import Feed
 from tillflow.sources.records import decode, latest_records, only_records
 from tillflow.sources.staging import Staging
 from tillflow.sources.tables import schema_of
-from tillflow.storage.folder import Folder
 from tillflow.storage.lake import Lake
 from tillflow.storage.scratch import materialize
 
@@ -49,9 +48,13 @@ class Shop:
 
     @cached_property
     def staging(self) -> Staging:
+        """The staged files as they were first listed, so that all steps of a run see the same ones."""
+        return self.list_staging()
+
+    def list_staging(self) -> Staging:
         if self.staging_dir:
             return Staging.from_folder(self.spark, self.staging_dir)
-        return Staging.from_table(self.table(STAGING_TABLE), Folder(self.spark, self.location(STAGING_TABLE)).size())
+        return Staging.from_table(self.table(STAGING_TABLE))
 
     def location(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"

@@ -18,6 +18,7 @@ from pyspark.sql.types import BinaryType, StructType
 from tillflow.functions.columns import first_label
 from tillflow.functions.paths import file_name, folder_date, top_folder
 from tillflow.functions.times import instant
+from tillflow.session import prefer
 from tillflow.sources.feeds import FEEDS, USUAL_SUFFIXES, Feed
 from tillflow.storage import file_io
 from tillflow.storage.folder import Folder
@@ -28,7 +29,8 @@ STRAY_PATHS = "quarantine|_metadata"
 LEVELS_ABOVE_DAYS = 4
 LEAST_TASK_BYTES, MOST_TASK_BYTES = 512 << 10, 32 << 20
 OPENING_COST_BYTES = 16 << 10
-SPLIT_BYTES = 128 << 20
+# Rows of the staging table hold whole files, so thousands of them would not fit in one batch.
+STAGING_TABLE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 
 
 def is_data_file() -> Column:
@@ -96,17 +98,18 @@ def list_files(spark: SparkSession, folder_url: str) -> DataFrame:
 class Staging:
     """Staged `files`, with `path`, `feed`, `modified_at` and `size_bytes`.
 
-    Their bytes are in a `content` column or, if there is a `folder_url`, in that folder. `table_bytes` is the
-    stored size of a staging table, if it is known.
+    Their bytes are in a `content` column or, if there is a `folder_url`, in that folder. `feeds` are the feeds that
+    the files were narrowed down to, if they were.
     """
 
     files: DataFrame
     folder_url: str | None = None
-    table_bytes: int | None = None
+    feeds: tuple[Feed, ...] = ()
 
     @classmethod
-    def from_table(cls, files: DataFrame, table_bytes: int | None = None) -> Staging:
-        return cls(files.withColumn("size_bytes", F.length("content").cast("bigint")), table_bytes=table_bytes)
+    def from_table(cls, files: DataFrame) -> Staging:
+        prefer(files.sparkSession, STAGING_TABLE_SETTINGS)
+        return cls(files.withColumn("size_bytes", F.length("content").cast("bigint")))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Staging:
@@ -118,7 +121,8 @@ class Staging:
         return replace(self, files=self.files.where(condition))
 
     def of_feeds(self, feeds: Iterable[Feed]) -> Staging:
-        return self.where(F.col("feed").isin([feed.name for feed in feeds]))
+        feeds = tuple(feeds)
+        return replace(self, feeds=feeds).where(F.col("feed").isin([feed.name for feed in feeds]))
 
     def until(self, cutoff: datetime | None) -> Staging:
         """The area as it was at an earlier time; all of it for None."""
@@ -128,16 +132,9 @@ class Staging:
         return self.where(is_data_file())
 
     def with_content(self) -> DataFrame:
-        """The files with their bytes, dealt out for decoding.
-
-        Decoding costs far more than reading. A table too small to give every core a part of a feed is therefore
-        shuffled first; a large one is decoded where it is read.
-        """
+        """The files with their bytes. These are never shuffled: each file is decoded by the task that reads it."""
         if self.folder_url:
             return spread_files(self.files).withColumn("content", file_content(self.folder_url, "path"))
-        cores = self.files.sparkSession.sparkContext.defaultParallelism
-        if self.table_bytes is not None and self.table_bytes < cores * SPLIT_BYTES:
-            return self.files.repartition(cores, "path")
         return self.files
 
     def copy_to(self, folder_url: str) -> DataFrame:

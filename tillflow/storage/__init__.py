@@ -1 +1 @@
-"""Where results are kept: Parquet folders that become visible through small commit records."""
+"""Where results are kept: batches of Parquet files, and a log of those that are complete."""

@@ -6,20 +6,28 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.session import configure
 from tillflow.storage.folder import Folder, Journal
 from tillflow.storage.scratch import shared_folder
 from tillflow.storage.table import Table
 
+# Reasons for setting a row aside that are part of normal delivery, and say nothing about a source's quality.
+REPEATS = ("duplicate", "superseded")
+
 
 class Lake:
-    """`raw/` holds files as delivered. Tables are named `<layer>/<name>`, such as `bronze/charges`."""
+    """`raw/` holds files as delivered. Tables are named `<layer>/<name>`, such as `bronze/charges`.
+
+    `opened` holds the names of the tables that were asked for through this handle.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = configure(spark)
         self.root = Folder(spark, root)
         self.raw = self.root / "raw"
+        self.opened: set[str] = set()
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Lake:
@@ -28,10 +36,11 @@ class Lake:
 
     def table(self, name: str) -> Table:
         """Tables are Parquet, except that those in `exports/` are lines of text for other systems."""
+        self.opened.add(name)
         return Table(self.spark, self.root / name, "text" if name.startswith("exports/") else "parquet")
 
     def table_names(self, layer: str = "*") -> list[str]:
-        return [path.removesuffix("/commits") for path in self.root.find(f"{layer}/*/commits")]
+        return [path.removesuffix("/log") for path in self.root.find(f"{layer}/*/log")]
 
     def journal(self, name: str) -> Journal:
         return Journal(self.root / "journals" / name)
@@ -49,8 +58,8 @@ class Lake:
     ) -> DataFrame:
         """Replace a table with the clean rows and its quarantine with the others, and return both together.
 
-        The commit records how many there are of each.
+        The log records how many there are of each, and how many `failed` for another reason than being repeats.
         """
-        table = self.table(name)
+        table, counts = self.table(name), {"failed": F.count_if(~F.col("reason").isin(*REPEATS)), **(counts or {})}
         table.replace(table.stage(rows, partition_by=partition_by, checked=True, counts=counts))
         return table.read_with_quarantine()

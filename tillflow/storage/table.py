@@ -1,63 +1,87 @@
-"""A stored table whose changes appear all at once.
+"""A table of plain Parquet batches, with a load log that says which batches are complete.
 
-Spark writes every batch into a new folder, and a commit record then lists the folders that make up the table. A
-job that stops before its commit leaves nothing visible, and its progress is saved in the same record as its
-rows, so a restart neither loses nor repeats any. Nothing is overwritten or deleted.
+A job writes a batch into the next free folder and then adds one small entry to the log, which also holds the job's
+progress. If it stops in between, the batch is never read, so a restart neither loses nor repeats rows. A table is
+the batches from its last snapshot on, and the last log entry is all that a reader needs.
 
-    <table>/commits/0000000001.json
-    <table>/data/write_id=<id>/section=rows/[<partition>=<value>/]part-*.parquet
-    <table>/data/write_id=<id>/section=quarantine/...
+    <table>/log/0000000001.json
+    <table>/data/batch_no=<n>/section=rows/[<partition>=<value>/]part-*.parquet
+    <table>/data/batch_no=<n>/section=quarantine/...
 """
 
 from __future__ import annotations
 
-import uuid
+import json
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.functions.columns import named, or_zero
 from tillflow.operators.schemas import empty_rows, widen_schema
 from tillflow.storage.folder import Folder, Journal
 
-ROWS = "section=rows"
-QUARANTINE = "section=quarantine"
+ROWS, QUARANTINE = "rows", "quarantine"
 QUARANTINE_COLUMNS = ("reason", "payload", "rejected_at")
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The counts that a table adds up over its loads. A job may count its input as `delivered`, and what of it `failed`.
+SUMMED_COUNTS = ("rows", "rejected", "delivered", "failed")
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Rows that are stored but not yet part of the table."""
+    """Rows that are stored but not yet logged."""
 
-    folders: list[str]
+    number: int
     schema: StructType
     partition_by: list[str]
     checked: bool
     counts: dict[str, Any]
 
+    def counting(self, **counts: Any) -> Batch:
+        return replace(self, counts=self.counts | counts)
+
 
 @dataclass(frozen=True)
-class Commit:
-    """One version of a table. `state` is handed on to later commits; `notes` describe this one only."""
+class LogEntry:
+    """What holds after a load. `state` is handed on to later entries; `notes` describe this load only.
+
+    `abandoned` are the batches of stopped jobs. `redone` gives, for each partition that was replaced, the batch that
+    replaced it.
+    """
 
-    version: int = 0
-    committed_at: str | None = None
+    number: int = 0
+    logged_at: str | None = None
     schema: dict[str, Any] = field(default_factory=lambda: StructType().jsonValue())
     partition_by: list[str] = field(default_factory=list)
     checked: bool = False
-    folders: list[str] = field(default_factory=list)
-    added: list[str] = field(default_factory=list)
+    first_batch: int = 1
+    last_batch: int = 0
+    abandoned: list[int] = field(default_factory=list)
+    redone: dict[str, int] = field(default_factory=dict)
+    totals: dict[str, int] = field(default_factory=dict)
     state: dict[str, Any] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def written(self) -> int:
+        """The clean and rejected rows written since the last snapshot, that one included."""
+        return self.totals.get("rows", 0) + self.totals.get("rejected", 0)
+
+    @property
+    def content_mark(self) -> list[int]:
+        """Stays the same for as long as the table's rows do."""
+        return [self.first_batch, self.written, max(self.redone.values(), default=0)]
 
-def _no_rows(head: Commit) -> Batch:
-    return Batch([], StructType(), head.partition_by, head.checked, {"rows": 0, "rejected": 0})
+
+def partition_name(column: str) -> Column:
+    """A partition is named by its value as text, and null by the empty text."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
 class Table:
@@ -67,36 +91,31 @@ class Table:
         self.spark = spark
         self.folder = folder
         self.file_format = file_format
+        self.log = Journal(folder / "log")
         self._data = folder / "data"
-        self._journal = Journal(folder / "commits")
 
     def exists(self) -> bool:
-        return len(self._journal) > 0
-
-    def head(self) -> Commit:
-        """The latest commit; version 0 if there is none."""
-        return Commit(**(self._journal.last() or {}))
+        return len(self.log) > 0
 
-    def history(self, after: int = 0) -> list[Commit]:
-        return [Commit(**entry) for entry in self._journal.entries(after)]
+    def head(self) -> LogEntry:
+        """The last log entry; one with number 0 if there is none."""
+        return LogEntry(**(self.log.last() or {}))
 
     def read(self) -> DataFrame:
-        head = self.head()
-        return self._clean_rows(head, head.folders)
+        return self.read_since(0)[0]
 
-    def read_added(self, commits: Sequence[Commit]) -> DataFrame:
-        """The clean rows that the given commits brought, for jobs that follow this table incrementally."""
-        return self._clean_rows(commits[-1], [folder for commit in commits for folder in commit.added])
+    def read_since(self, batch_no: int) -> tuple[DataFrame, int]:
+        """The clean rows of the batches after one, and the last batch, for jobs that follow this table."""
+        head = self.head()
+        rows = self._scan(head, F.col("section") == ROWS, batch_no)
+        return rows.drop(*QUARANTINE_COLUMNS) if head.checked else rows, head.last_batch
 
     def read_quarantine(self) -> DataFrame:
         """The rejected rows, with `reason`, `payload` (the row as delivered) and `rejected_at`."""
-        head = self.head()
-        return self._scan(head, [folder for folder in head.folders if QUARANTINE in folder])
+        return self._scan(self.head(), F.col("section") == QUARANTINE)
 
-    def read_with_quarantine(self, partitions: Collection[str | None] | None = None) -> DataFrame:
-        """Clean and rejected rows together, of all partitions or of the given ones."""
-        head = self.head()
-        return self._scan(head, head.folders if partitions is None else self._split(head, partitions)[0])
+    def read_with_quarantine(self) -> DataFrame:
+        return self._scan(self.head(), F.lit(True))
 
     def stage(
         self,
@@ -112,7 +131,7 @@ class Table:
         Rows that are `checked` have a `reason` and a `payload`; those with a reason go to the quarantine. Unless
         they are already `clustered` by partition, rows are rebalanced: small partitions get one file, large ones many.
         """
-        write = f"write_id={uuid.uuid4().hex}"
+        number = next(number for number in count(self.head().last_batch + 1) if not self._batch(number).exists())
         rejected = F.col("reason").isNotNull() if checked else F.lit(False)
         if checked:
             earlier = [F.col("rejected_at")] if "rejected_at" in rows.columns else []
@@ -122,96 +141,88 @@ class Table:
             rows = rows.hint("rebalance", *partition_by)
         wanted = {"rows": F.count_if(~rejected), "rejected": F.count_if(rejected), **(counts or {})}
         observation = Observation()
-        rows = rows.observe(observation, *(value.alias(name) for name, value in wanted.items()))
+        rows = rows.observe(observation, *named(wanted))
         if checked:
-            rows = rows.withColumn("section", F.when(rejected, "quarantine").otherwise("rows"))
-            writer, target = rows.write.partitionBy("section", *partition_by), self._data / write
+            rows = rows.withColumn("section", F.when(rejected, QUARANTINE).otherwise(ROWS))
+            writer, target = rows.write.partitionBy("section", *partition_by), self._batch(number)
         else:
-            writer, target = rows.write.partitionBy(*partition_by), self._data / write / ROWS
+            writer, target = rows.write.partitionBy(*partition_by), self._batch(number) / f"section={ROWS}"
         writer.format(self.file_format).save(target.url)
-        seen = observation.get
-        sections = [section for section, name in ((ROWS, "rows"), (QUARANTINE, "rejected")) if seen[name]]
-        return Batch([f"{write}/{section}" for section in sections], schema, list(partition_by), checked, seen)
+        return Batch(number, schema, list(partition_by), checked, observation.get)
 
-    def append(self, batch: Batch | DataFrame, state: Mapping | None = None, **notes: Any) -> Commit:
+    def append(self, batch: Batch | DataFrame, state: Mapping | None = None, **notes: Any) -> LogEntry:
         """Add rows. Columns that the table has not seen are added, and are null in its older rows."""
         head = self.head()
-        return self._commit(head, head.folders, batch, state, notes)
-
-    def replace(self, batch: Batch | DataFrame, state: Mapping | None = None, **notes: Any) -> Commit:
-        """Make the batch the whole table."""
-        return self._commit(self.head(), None, batch, state, notes)
-
-    def replace_partitions(
-        self, batch: Batch, partitions: Collection[str | None], state: Mapping | None = None, **notes: Any
-    ) -> Commit:
-        """Put the batch in the place of some partitions, named by the text of the first partition column."""
-        head = self.head()
-        notes = {**notes, "partitions": list(partitions)}
-        return self._commit(head, self._split(head, partitions)[1], batch, state, notes)
-
-    def save_state(self, state: Mapping, **notes: Any) -> Commit:
+        batch = batch if isinstance(batch, Batch) else self.stage(batch, partition_by=head.partition_by)
+        return self._write_entry(_extended(head, batch), state, batch.counts | notes)
+
+    def replace(self, batch: Batch | DataFrame, state: Mapping | None = None) -> LogEntry:
+        """Make the batch a snapshot, that is, the whole table."""
+        head, batch = self.head(), batch if isinstance(batch, Batch) else self.stage(batch)
+        emptied = LogEntry(head.number, first_batch=batch.number, last_batch=batch.number - 1, state=head.state)
+        return self._write_entry(_extended(emptied, batch), state, batch.counts)
+
+    def replace_partitions(self, batch: Batch, partitions: Collection[str], state: Mapping | None = None) -> LogEntry:
+        """Put the batch in the place of some partitions, given by `partition_name` of the first partition column."""
+        entry = _extended(self.head(), batch)
+        redone = entry.redone | dict.fromkeys(partitions, batch.number)
+        return self._write_entry(replace(entry, redone=redone), state, batch.counts)
+
+    def save_state(self, state: Mapping, **notes: Any) -> LogEntry:
         """Record progress that brought no rows."""
-        head = self.head()
-        return self._commit(head, head.folders, _no_rows(head), state, notes)
+        return self._write_entry(self.head(), state, {"rows": 0, "rejected": 0, **notes})
 
-    def compact(self, newest: int | None = None) -> Commit:
-        """Rewrite all folders, or the `newest` ones, as one. Jobs that follow the table see no new rows."""
+    def compact(self) -> LogEntry:
+        """Rewrite the table as one snapshot. Jobs that follow it will read all its rows once more."""
         head = self.head()
-        kept = head.folders[:-newest] if newest else []
-        rows = self._scan(head, head.folders[len(kept) :]).hint("rebalance", *head.partition_by)
-        batch = self.stage(rows, partition_by=head.partition_by, clustered=True, checked=head.checked)
-        return self._commit(head, kept + batch.folders, _no_rows(head), None, {"compacted": True})
-
-    def unused_writes(self) -> list[str]:
-        """Folders that the latest version does not read: replaced batches and those of stopped jobs.
-
-        A job that follows the table may still need a replaced batch until it has caught up.
-        """
-        used = {folder.split("/")[0] for folder in self.head().folders}
-        return [(self._data / write).url for write in self._data.find() if write not in used]
-
-    def _commit(
-        self, head: Commit, kept: list[str] | None, batch: Batch | DataFrame, state: Mapping | None, notes: Mapping
-    ) -> Commit:
-        if isinstance(batch, DataFrame):
-            batch = self.stage(batch, partition_by=head.partition_by if kept else ())
-        if kept and batch.partition_by != head.partition_by:
-            raise ValueError(f"{self.folder.url} is partitioned by {head.partition_by}, not {batch.partition_by}")
-        stored = StructType() if kept is None else StructType.fromJson(head.schema)
-        commit = Commit(
-            version=head.version + 1,
-            committed_at=datetime.now(UTC).isoformat(),
-            schema=widen_schema(stored, batch.schema).jsonValue(),
-            partition_by=batch.partition_by,
-            checked=batch.checked or (head.checked and kept is not None),
-            folders=(kept or []) + batch.folders,
-            added=batch.folders,
-            state={**head.state, **(state or {})},
-            notes={**batch.counts, **notes},
-        )
-        self._journal.write(commit.version, asdict(commit))
-        return commit
-
-    def _split(self, commit: Commit, partitions: Collection[str | None]) -> tuple[list[str], list[str]]:
-        """The commit's partition folders: those of the given partitions, and the others."""
-        chosen = {NULL_PARTITION if value is None else value for value in partitions}
-        inside, outside = [], []
-        for folder in commit.folders:
-            whole_section = folder.endswith((ROWS, QUARANTINE))
-            for leaf in self._data.find(f"{folder}/{commit.partition_by[0]}=*") if whole_section else [folder]:
-                (inside if leaf.rsplit("=", 1)[1] in chosen else outside).append(leaf)
-        return inside, outside
-
-    def _clean_rows(self, commit: Commit, folders: list[str]) -> DataFrame:
-        rows = self._scan(commit, [folder for folder in folders if ROWS in folder])
-        return rows.drop(*QUARANTINE_COLUMNS) if commit.checked else rows
-
-    def _scan(self, commit: Commit, folders: list[str]) -> DataFrame:
-        if not commit.version:
+        rows = self.read_with_quarantine().hint("rebalance", *head.partition_by)
+        number = self.stage(rows, partition_by=head.partition_by, clustered=True, checked=head.checked).number
+        return self._write_entry(replace(head, first_batch=number, last_batch=number, abandoned=[]), None, {})
+
+    def unused_batches(self) -> list[str]:
+        """The folders that are no longer read: those before the last snapshot, and those of stopped jobs."""
+        used = set(self._folders(self.head()))
+        return [url for name in self._data.find() if (url := (self._data / name).url) not in used]
+
+    def _batch(self, number: int) -> Folder:
+        return self._data / f"batch_no={number}"
+
+    def _folders(self, entry: LogEntry, after: int = 0) -> list[str]:
+        numbers = range(max(entry.first_batch, after + 1), entry.last_batch + 1)
+        return [self._batch(number).url for number in numbers if number not in entry.abandoned]
+
+    def _write_entry(self, entry: LogEntry, state: Mapping | None, notes: dict[str, Any]) -> LogEntry:
+        now, state = datetime.now(UTC).isoformat(), {**entry.state, **(state or {})}
+        entry = replace(entry, number=entry.number + 1, logged_at=now, state=state, notes=notes)
+        self.log.write(entry.number, asdict(entry))
+        return entry
+
+    def _scan(self, entry: LogEntry, in_section: Column, after: int = 0) -> DataFrame:
+        """All conditions are on folder names, so Spark opens only the files that meet them."""
+        if not entry.number:
             raise FileNotFoundError(f"There is no table at {self.folder.url}")
-        schema = StructType.fromJson(commit.schema)
-        if not folders:
+        schema, folders = StructType.fromJson(entry.schema), self._folders(entry, after)
+        if not (entry.written and folders):
             return empty_rows(self.spark, schema)
-        reader = self.spark.read.format(self.file_format).schema(schema).option("basePath", self._data.url)
-        return reader.load([(self._data / folder).url for folder in folders]).to(schema)
+        with_folders = StructType([*schema]).add("batch_no", "integer").add("section", "string")
+        rows = self.spark.read.load(folders, self.file_format, with_folders, basePath=self._data.url).where(in_section)
+        if entry.redone:
+            redone_by = F.from_json(F.lit(json.dumps(entry.redone)), "map<string, int>")
+            rows = rows.where(F.col("batch_no") >= or_zero(redone_by[partition_name(entry.partition_by[0])]))
+        return rows.to(schema)
+
+
+def _extended(entry: LogEntry, batch: Batch) -> LogEntry:
+    if entry.written and batch.partition_by != entry.partition_by:
+        raise ValueError(f"The table is partitioned by {entry.partition_by}, not {batch.partition_by}")
+    totals = Counter(entry.totals)
+    totals.update({name: batch.counts[name] for name in SUMMED_COUNTS if name in batch.counts})
+    return replace(
+        entry,
+        schema=widen_schema(StructType.fromJson(entry.schema), batch.schema).jsonValue(),
+        partition_by=batch.partition_by,
+        checked=entry.checked or batch.checked,
+        last_batch=batch.number,
+        abandoned=[*entry.abandoned, *range(entry.last_batch + 1, batch.number)],
+        totals=dict(totals),
+    )

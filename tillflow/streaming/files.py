@@ -2,38 +2,34 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.ingest.bronze import bronze_table, stage_files
+from tillflow.ingest.landing import MANIFEST, land_files, landed_files, read_landed
 from tillflow.sources.feeds import Feed
-from tillflow.sources.staging import feed_of, is_data_file
-from tillflow.storage.folder import Folder
+from tillflow.sources.staging import Staging
 from tillflow.storage.lake import Lake
 from tillflow.streaming.runner import BatchMarker, StreamJob, for_each_batch
 
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Spark would ignore a new file that is a week older than the newest it has seen.
-ANY_AGE = "36500d"
-BYTES_PER_BATCH = 1 << 40
-
 
-def watch_feed(lake: Lake, staging_dir: str, feed: Feed) -> StreamJob:
-    """Append the records of each file that appears in a feed's staging folder to Bronze, with its `path`.
+def watch_feed(lake: Lake, look: Callable[[], Staging], feed: Feed) -> StreamJob:
+    """Append the records of each file that appears in staging to Bronze, with its `path`. `look` lists the staging.
 
-    Files are recognized by their path, so neither equal times nor an old date folder hide one. Broken files go to
-    the quarantine and do not stop the stream.
+    Spark's file source would pass over empty files and names that start with an underscore. New files are therefore
+    landed, and the stream follows the landing runs. Neither equal times nor an old date folder hide a file. Broken
+    files go to the quarantine and do not stop the stream.
     """
-    staging = Folder(lake.spark, staging_dir)
-    options = {"recursiveFileLookup": True, "maxFileAge": ANY_AGE, "maxBytesPerTrigger": BYTES_PER_BATCH}
-    appeared = lake.spark.readStream.load(f"{staging.url}/{{{feed.folder}}}", "binaryFile", FILE_SCHEMA, **options)
-    path = F.substr("path", F.lit(len(staging.url) + 2))
-    files = appeared.select(path.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
-    files = files.withColumn("feed", feed_of("path")).where((F.col("feed") == feed.name) & is_data_file())
+    landings = lake.spark.readStream.json(f"{lake.table(MANIFEST).log.folder.url}/*.json", "state struct<run_no: int>")
     table = bronze_table(lake, f"{feed.name}_watched")
 
-    def load(batch: DataFrame, marker: BatchMarker) -> None:
+    def load(runs: DataFrame, marker: BatchMarker) -> None:
         if marker.is_new_to(table):
-            table.append(stage_files(table, batch, feed, load_no=marker.batch_id + 1), marker.state)
+            is_new = F.col("run_no").isin([row.state.run_no for row in runs.collect()])
+            files = read_landed(lake, landed_files(lake).where(is_new & (F.col("feed") == feed.name)))
+            table.append(stage_files(table, files, feed, load_no=marker.batch_id + 1), marker.state)
 
-    return StreamJob([for_each_batch(lake, f"watch/{feed.name}", files, load)], table.read, table.read_quarantine)
+    writer = for_each_batch(lake, f"watch/{feed.name}", landings, load)
+    return StreamJob([writer], table.read, table.read_quarantine, lambda: land_files(lake, look().of_feeds([feed])))

@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tillflow.storage.folder import Folder
 from tillflow.storage.lake import Lake
 from tillflow.storage.table import Table
 
 LIVE_INTERVAL = timedelta(seconds=30)
-BATCHES_PER_MERGE = 120
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Queries that run together, and how to read their `result` and the rows that they `set_aside`."""
+    """Queries that run together, and how to read their `result` and the rows that they `set_aside`.
+
+    `fetch` brings in new input, for a source that does not come by itself.
+    """
 
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
     set_aside: Callable[[], DataFrame] | None = None
+    fetch: Callable[[], object] = lambda: None
 
     def run(self, every: timedelta | None = None) -> None:
         """Run on with a batch `every` so often, or else drain the input and stop.
@@ -34,11 +39,14 @@ class StreamJob:
         trigger = {"processingTime": duration(every)} if every else {"availableNow": True}
         queries = []
         try:
+            self.fetch()
             for writer in self.writers:
                 queries.append(writer.trigger(**trigger).start())
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            running, fetched = queries, time.monotonic()
+            while running := [query for query in running if not query.awaitTermination(1)]:
+                if every and time.monotonic() - fetched >= every.total_seconds():
+                    fetched = time.monotonic()
+                    self.fetch()
         finally:
             for query in queries:
                 query.stop()
@@ -93,23 +101,19 @@ class BatchMarker:
 
     @property
     def state(self) -> dict[str, int]:
-        """What to save in the commit that takes the batch."""
+        """What to save in the log entry that takes the batch."""
         return {self.key: self.batch_id}
 
-    def append_once(self, table: Table, rows: DataFrame) -> bool:
-        """Append the batch unless the table has it already, and tell which it was.
-
-        Small batches are merged as the digits of a counter carry, so the table's folders stay few.
-        """
-        if not self.is_new_to(table):
-            return False
-        batch = table.stage(rows)
-        appended = table.head().state.get("stream_appends", 0) + len(batch.folders)
-        table.append(batch, self.state | {"stream_appends": appended})
-        while batch.folders and appended % BATCHES_PER_MERGE == 0:
-            table.compact(newest=BATCHES_PER_MERGE)
-            appended //= BATCHES_PER_MERGE
-        return True
+    def append_once(
+        self, table: Table, rows: DataFrame, *, checked: bool = False, seen: Observation | None = None
+    ) -> None:
+        """Append the rows, with the counts that were `seen` on their way, unless the table has them already."""
+        if self.is_new_to(table):
+            batch = table.stage(rows, checked=checked)
+            table.append(batch.counting(**seen.get) if seen else batch, self.state)
+        else:
+            # A query's state only advances if the batch is computed.
+            rows.write.format("noop").mode("append").save()
 
 
 def for_each_batch(
@@ -122,13 +126,12 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(with_marker).option("checkpointLocation", checkpoint_folder(lake, name).url)
 
 
-def append_updates(lake: Lake, name: str, updates: DataFrame) -> DataStreamWriter:
-    """Append to a table what a query in update mode emits, which Spark's file sink does not take."""
-    table = lake.table(name)
+def append_stream(lake: Lake, name: str, stream: DataFrame) -> DataStreamWriter:
+    """Append a stream to a table that batch jobs can follow."""
+    return for_each_batch(lake, name, stream, lambda batch, marker: marker.append_once(lake.table(name), batch))
 
-    def append(batch: DataFrame, marker: BatchMarker) -> None:
-        if not marker.append_once(table, batch):
-            # The rows are stored already, but the query's state only advances if the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
-    return for_each_batch(lake, name, updates, append).outputMode("update")
+def follow_archive(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """A Parquet file or folder as a stream, read in place: what it holds now, then each file that is added."""
+    # The file source takes a single file only in the form of a pattern.
+    return spark.readStream.schema(schema).parquet(f"{location[:-1]}[{location[-1]}]")
