@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import broadcast_if_small
-from tillflow.session import configure
+from tillflow.session import configure, prefer
 from tillflow.storage.scratch import materialize
 
 # A row may hold a whole book, so batches are limited by bytes or to few rows. The session's own values come first.
@@ -19,9 +19,7 @@ FOLDS = 5
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Set a running session up for long texts and hot keys."""
-    for key, value in BATCH_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    prefer(spark, BATCH_SETTINGS)
     return configure(spark)
 
 
