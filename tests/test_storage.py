@@ -105,6 +105,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     assert files and all(Path(file.removeprefix("file://")).is_relative_to(tmp_path) for file in files)
 
 
+def test_only_materialized_results_can_be_discarded(spark, lake):
+    stored, published = scratch.materialize(spark.range(3)), lake.publish("test/numbers", spark.range(3))
+    files = [Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (stored, published)]
+    scratch.discard(stored)
+    scratch.discard(published)
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.joins import lookup
-from tillflow.storage.scratch import materialize
+from tillflow.storage.scratch import discard, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -25,12 +25,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not moves or not links.isEmpty():
         moves.append(materialize(_best_neighbours(links, seed=len(moves))))
         merged = _moved(_moved(links, "a", moves[-1]), "b", moves[-1])
-        links = materialize(_undirected(merged.where(F.col("a") != F.col("b"))))
+        spent, links = links, materialize(_undirected(merged.where(F.col("a") != F.col("b"))))
+        discard(spent)
 
-    labels = moves.pop()
-    while moves:
-        labels = _moved(moves.pop(), "label", labels)
+    labels = moves[-1]
+    for earlier in reversed(moves[:-1]):
+        labels = _moved(earlier, "label", labels)
     labels = materialize(labels)
+    for spent in [links, *moves]:
+        discard(spent)
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, "label").drop("label")
 

@@ -55,12 +55,19 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.url}/{name} was written by another run")
 
-    def temporary_child(self) -> Folder:
-        """Make a new, uniquely named folder in this one. It goes away when the Spark application ends."""
-        child = self / uuid.uuid4().hex
-        self._fs.mkdirs(self._path(child.url))
-        self._fs.deleteOnExit(self._path(child.url))
-        return child
+
+class ScratchFolder:
+    """A new, uniquely named folder in another. It goes away when the Spark application ends, unless removed sooner."""
+
+    def __init__(self, parent: Folder):
+        self.url = (parent / uuid.uuid4().hex).url
+        self._fs, self._location = parent._fs, parent._path(self.url)
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
 
 
 class Journal:

@@ -6,14 +6,17 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.session import is_local
-from tillflow.storage.folder import Folder
+from tillflow.storage.folder import Folder, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_OF: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The library's part of the folder that all executors can reach."""
@@ -36,9 +39,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives Spark the real size to plan by.
     """
     spark = rows.sparkSession
-    target = (shared_folder(spark) / "scratch").temporary_child() / "rows"
-    rows.write.parquet(target.url)
-    return spark.read.schema(rows.schema).parquet(target.url)
+    folder = ScratchFolder(shared_folder(spark) / "scratch")
+    rows.write.parquet(f"{folder.url}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.url}/rows")
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
+def discard(rows: DataFrame) -> None:
+    """Free the files of a DataFrame that `materialize` returned. Any other DataFrame is left alone."""
+    if folder := _FOLDER_OF.pop(rows, None):
+        folder.remove()
 
 
 @contextmanager
