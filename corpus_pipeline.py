@@ -18,7 +18,7 @@ from tillflow.llm.packing import pack
 from tillflow.llm.simhash import near_duplicates
 from tillflow.llm.tables import drop_documents, keep_documents, prepare, read_table
 from tillflow.llm.tokens import token_pieces
-from tillflow.storage.scratch import materialize
+from tillflow.storage.scratch import discard, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,5 +67,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents` in a folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        spent, docs = docs, materialize(stage(spark, docs, sf_dir))
+        discard(spent)
     return docs
