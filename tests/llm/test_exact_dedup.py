@@ -31,10 +31,10 @@ def brute_force(rows):
 def test_a_trie_spills_all_but_the_spared_subtree(entries, spared):
     trie, expected = RadixTrie(), defaultdict(list)
     for key, identifier in entries:
-        trie.insert(key, identifier)
+        trie.insert(key, identifier, holder=identifier)
         expected[key].append(identifier)
     for sparing, inside in ((spared, False), (None, True)):
-        assert [(key, found.owner, found.rows, list(found.ids)) for key, found in trie.spill(sparing)] == [
+        assert [(key, found.owner, found.rows, list(found.holders)) for key, found in trie.spill(sparing)] == [
             (key, min(ids), len(ids), ids) for key, ids in sorted(expected.items()) if key.startswith(spared) == inside
         ]
 

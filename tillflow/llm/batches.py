@@ -34,15 +34,16 @@ def portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Itera
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Cut rows that are sorted by a key into portions of about `rows` rows, never inside a group.
 
-    The caller sees to it that groups are of bounded size.
+    The caller sees to it that groups are of bounded size. The cuts do not depend on how the rows were batched, so a
+    task that is run again makes the same ones.
     """
-    pending = None
+    pending, done = None, 0
     for batch in filter(len, batches):
         pending = batch if pending is None else pa.concat_batches([pending, batch])
         groups = run_starts(pending[key].to_numpy())
-        cuts = groups[run_starts(groups // rows)]
+        cuts = groups[run_starts((done + groups) // rows)]
         yield from (pending[first:end] for first, end in pairwise(cuts))
-        pending = pending[cuts[-1] :]
+        pending, done = pending[cuts[-1] :], done + cuts[-1]
     if pending is not None:
         yield pending
 

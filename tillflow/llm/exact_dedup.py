@@ -1,9 +1,9 @@
-"""Exact deduplication by Patricia tries, which compare whole texts and never trust a hash.
+"""Exact deduplication by Patricia tries, which compare whole texts.
 
 Each input partition first goes through a trie, so that a text with any number of copies is shuffled about once per
-task, under the least id that the task saw: its delegate. Texts are then partitioned by length and content hash, and
-a second trie finds the owner among the delegates. The ids behind a delegate travel apart from its text, so no task
-receives a whole group of copies.
+task, under the least id that the task saw. Texts are then partitioned by length and content hash, and a second trie
+finds the owner of each. The ids of a task's copies travel apart from their text and meet the verdict by digest and
+task, so no task receives a whole group, and one that is run again sends the same ids to the same place.
 
 A trie key is a few bytes of the hash, which name a subtree, followed by the text. A trie that outgrows its memory
 spills whole subtrees to the task's output. In the second pass the subtrees arrive one after another, so all but the
@@ -17,6 +17,7 @@ from functools import partial
 from hashlib import sha256
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -30,11 +31,11 @@ WHITE_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 SUBTREE_BYTES = 2
 OUTPUT_BYTES = 4 << 20
 
-# A row with `members` lists the ids behind a delegate. Any other row stands for the delegate's text.
+# A row with `members` lists the ids of a text's copies in one input task. Any other row stands for the text itself.
 ROW_SCHEMA = pa.schema(
     {
         "digest": pa.binary(),
-        "delegate": pa.int64(),
+        "task": pa.int64(),
         "members": pa.list_(pa.int64()),
         "text": pa.binary(),
         "group_size": pa.int64(),
@@ -56,14 +57,14 @@ def find_copies(docs: DataFrame, trie_bytes: int = 32 << 20) -> DataFrame:
     rows = materialize(
         identified(docs)
         .withColumn("text", text)
-        .mapInArrow(partial(_choose_delegates, trie_bytes=trie_bytes), schema)
-        .repartition(F.octet_length("text"), "digest", F.when(~is_text, F.col("delegate")))
+        .mapInArrow(partial(_combine_copies, trie_bytes=trie_bytes), schema)
+        .repartition(F.octet_length("text"), "digest", F.when(~is_text, F.col("task")))
         .sortWithinPartitions(F.substring("digest", 1, SUBTREE_BYTES))
         .mapInArrow(partial(_choose_owners, trie_bytes=trie_bytes), schema)
     )
-    owners = rows.where(is_text).select("digest", "delegate", "keep_id", "group_size")
-    members = rows.select("digest", "delegate", F.explode("members").alias("doc_id"))
-    return members.join(owners.dropDuplicates(["digest", "delegate"]), ["digest", "delegate"]).select(
+    owners = rows.where(is_text).select("digest", "task", "keep_id", "group_size")
+    members = rows.select("digest", "task", F.explode("members").alias("doc_id"))
+    return members.join(owners.dropDuplicates(["digest", "task"]), ["digest", "task"]).select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -72,22 +73,22 @@ def find_copies(docs: DataFrame, trie_bytes: int = 32 << 20) -> DataFrame:
     )
 
 
-def _choose_delegates(batches: Iterable[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.RecordBatch]:
-    trie = RadixTrie()
+def _combine_copies(batches: Iterable[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.RecordBatch]:
+    trie, task = RadixTrie(), TaskContext.get().partitionId()
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-            trie.insert(sha256(text).digest()[:SUBTREE_BYTES] + text, doc_id)
+            trie.insert(sha256(text).digest()[:SUBTREE_BYTES] + text, doc_id, holder=doc_id)
             if trie.bytes_since_spill > trie_bytes:
-                yield from _batched(_delegate_rows(trie.spill()))
-    yield from _batched(_delegate_rows(trie.spill()))
+                yield from _batched(_combined_rows(trie.spill(), task))
+    yield from _batched(_combined_rows(trie.spill(), task))
 
 
-def _delegate_rows(spilled: Iterable[tuple[bytes, Ownership]]) -> Iterator[dict]:
+def _combined_rows(spilled: Iterable[tuple[bytes, Ownership]], task: int) -> Iterator[dict]:
     for key, ownership in spilled:
         text = key[SUBTREE_BYTES:]
-        name = {"digest": sha256(text).digest(), "delegate": ownership.owner}
-        yield name | {"text": text, "group_size": ownership.rows}
-        yield name | {"members": ownership.ids.tolist()}
+        name = {"digest": sha256(text).digest(), "task": task}
+        yield name | {"text": text, "group_size": ownership.rows, "keep_id": ownership.owner}
+        yield name | {"members": ownership.holders.tolist()}
 
 
 def _choose_owners(batches: Iterable[pa.RecordBatch], trie_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -96,7 +97,7 @@ def _choose_owners(batches: Iterable[pa.RecordBatch], trie_bytes: int) -> Iterat
         yield batch.filter(batch["members"].is_valid()).cast(ROW_SCHEMA)
         for row in batch.filter(batch["members"].is_null()).to_pylist():
             subtree = row["digest"][:SUBTREE_BYTES]
-            trie.insert(subtree + row["text"], row["delegate"], row["group_size"])
+            trie.insert(subtree + row["text"], row["keep_id"], holder=row["task"], rows=row["group_size"])
             if trie.bytes_since_spill > trie_bytes:
                 yield from _batched(_owner_rows(trie.spill(sparing=subtree)))
     yield from _batched(_owner_rows(trie.spill()))
@@ -105,8 +106,8 @@ def _choose_owners(batches: Iterable[pa.RecordBatch], trie_bytes: int) -> Iterat
 def _owner_rows(spilled: Iterable[tuple[bytes, Ownership]]) -> Iterator[dict]:
     for key, ownership in spilled:
         digest = sha256(key[SUBTREE_BYTES:]).digest()
-        for delegate in ownership.ids:
-            yield {"digest": digest, "delegate": delegate, "group_size": ownership.rows, "keep_id": ownership.owner}
+        for task in ownership.holders:
+            yield {"digest": digest, "task": task, "group_size": ownership.rows, "keep_id": ownership.owner}
 
 
 def _batched(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:

@@ -12,12 +12,12 @@ KEY_OVERHEAD = 600
 
 
 class Ownership:
-    """The ids under which one key was inserted, the smallest of them, and the number of rows they stand for."""
+    """The smallest id under which a key was inserted, the rows that it stands for, and who inserted it."""
 
-    __slots__ = ("ids", "owner", "rows")
+    __slots__ = ("holders", "owner", "rows")
 
     def __init__(self, owner: int):
-        self.ids, self.owner, self.rows = array("q"), owner, 0
+        self.holders, self.owner, self.rows = array("q"), owner, 0
 
 
 class Node:
@@ -36,16 +36,16 @@ class RadixTrie:
         self._root = Node(b"")
         self.bytes_since_spill = 0
 
-    def insert(self, key: bytes, identifier: int, rows: int = 1) -> None:
+    def insert(self, key: bytes, identifier: int, holder: int, rows: int = 1) -> None:
         node = self._node_for(key)
         if node.ownership is None:
             node.ownership = Ownership(identifier)
             self.bytes_since_spill += len(node.edge) + KEY_OVERHEAD
         ownership = node.ownership
-        ownership.ids.append(identifier)
+        ownership.holders.append(holder)
         ownership.owner = min(ownership.owner, identifier)
         ownership.rows += rows
-        self.bytes_since_spill += ownership.ids.itemsize
+        self.bytes_since_spill += ownership.holders.itemsize
 
     def spill(self, sparing: bytes | None = None) -> Iterator[tuple[bytes, Ownership]]:
         """Detach every subtree but that of the prefix `sparing`, and give up their keys in ascending order."""
