@@ -183,7 +183,7 @@ def test_new_partner_columns_are_kept_and_broken_files_set_aside(spark, make_sho
     bronze.bronze_partner_sales(spark, shop)
     table = shop.lake.table("bronze/partner_drops")
     grown = table.read().where("load_no = 2").select("coupon_code", "partner_path", "tag_list")
-    assert_same_rows(grown, [("SPRING", str(-(2**40)), '["a", "b"]')] * 2)
+    assert_same_rows(grown, [("SPRING", str(-(2**40)), '["a","b"]')] * 2)
     assert_same_rows(table.read_quarantine().select("reason"), [("broken_avro",), *[("broken_parquet",)] * 2])
 
 

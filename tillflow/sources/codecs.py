@@ -5,12 +5,11 @@ It only takes a file apart into rows. Headers, types and cleaning are left to Sp
 
 from __future__ import annotations
 
-import bz2
 import csv
 import gzip
+import hashlib
 import io
 import json
-import lzma
 import struct
 import sys
 import zipfile
@@ -23,29 +22,25 @@ import pyarrow as pa
 import pyarrow.parquet
 from pyspark import cloudpickle
 
+from tillflow.storage import file_io
+
 # Tasks carry this code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BATCH_BYTES = 8 << 20
 MOST_SHEET_COLUMNS = 16_384
-# Snappy cannot shrink anything by more than this factor, so a block that claims more is damaged.
-MOST_SNAPPY_RATIO = 32
-
-
-class UnsupportedFile(Exception):
-    """A file that may well be whole, but uses a feature that cannot be read here."""
+CONTAINER_SCHEMA = pa.schema(
+    dict.fromkeys(["copy", "layout", "avro_schema", "codec"], pa.string()) | {"records": pa.int64()}
+)
 
 
 def unpack_files(
     unpack: Callable[[str, bytes], pa.Table], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each file's `content` by `rows`, the list of what `unpack` finds in it; null if it cannot be read.
-
-    `unsupported` tells such a file from a damaged one.
-    """
+    """Replace each file's `content` by `rows`, the list of what `unpack` finds in it; null if it is damaged."""
     rows_type = pa.list_(pa.struct(schema))
     for batch in batches:
-        pending, held, unsupported = [], 0, [False] * batch.num_rows
+        pending, held = [], 0
         for index in range(batch.num_rows):
             try:
                 table = unpack(batch["path"][index].as_py(), batch["content"][index].as_py()).cast(schema)
@@ -53,14 +48,12 @@ def unpack_files(
                 pending.append(pa.ListArray.from_arrays([0, len(rows)], rows, rows_type))
             except MemoryError:
                 raise
-            except Exception as fault:
+            except Exception:
                 # Damaged bytes make a parser fail in any way. It reads from memory, so no fault is a passing one.
                 pending.append(pa.nulls(1, rows_type))
-                unsupported[index] = isinstance(fault, UnsupportedFile)
             held += pending[-1].nbytes
             if held >= BATCH_BYTES or index == batch.num_rows - 1:
-                files = batch.drop_columns("content").append_column("unsupported", pa.array(unsupported))
-                files = files.slice(index + 1 - len(pending), len(pending))
+                files = batch.drop_columns("content").slice(index + 1 - len(pending), len(pending))
                 yield files.append_column("rows", pa.concat_arrays(pending))
                 pending, held = [], 0
 
@@ -123,21 +116,13 @@ def _sheet_rows(sheet: ElementTree.Element, shared: list[str]) -> Iterator[list[
         yield cells
 
 
-def embedded_columns(path: str, content: bytes) -> pa.Table:
-    """The column names in the schema of a Parquet or Avro file."""
-    if path.endswith(".avro"):
-        names = [field["name"] for field in json.loads(_avro_header(io.BytesIO(content))["avro.schema"])["fields"]]
-    else:
-        names = pyarrow.parquet.read_schema(pa.BufferReader(content)).names
-    return pa.table({"name": pa.array(names, pa.string())})
+def parquet_columns(_: str, content: bytes) -> pa.Table:
+    return pa.table({"name": pa.array(pyarrow.parquet.read_schema(pa.BufferReader(content)).names, pa.string())})
 
 
-def embedded_rows(schema: pa.Schema, source_names: list[list[str]], path: str, content: bytes) -> pa.Table:
-    """The rows of a Parquet or Avro file. Each column of `schema` takes the first of its source names present."""
-    if path.endswith(".avro"):
-        table = pa.Table.from_pylist(list(_avro_records(content)))
-    else:
-        table = pyarrow.parquet.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
+def parquet_rows(schema: pa.Schema, source_names: list[list[str]], _: str, content: bytes) -> pa.Table:
+    """The rows of a Parquet file. Each column of `schema` takes the first of its source names present."""
+    table = pyarrow.parquet.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
     columns = []
     for field, names in zip(schema, source_names):
         found = [table[name] for name in names if name in table.column_names]
@@ -152,7 +137,8 @@ def _as_type(values: pa.ChunkedArray, wanted: pa.DataType) -> pa.ChunkedArray |
     except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
         if wanted != pa.string():
             return pa.array([_value_as_type(value, wanted) for value in values], wanted)
-        return pa.array([None if v is None else json.dumps(v, default=str) for v in values.to_pylist()], wanted)
+        as_json = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), default=str).encode
+        return pa.array([None if value is None else as_json(value) for value in values.to_pylist()], wanted)
 
 
 def _value_as_type(value: pa.Scalar, wanted: pa.DataType) -> Any:
@@ -162,101 +148,60 @@ def _value_as_type(value: pa.Scalar, wanted: pa.DataType) -> Any:
         return None
 
 
-def _avro_records(content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    header, sync_marker = _avro_header(stream), _take(stream, 16)
-    schema, codec = _with_names_resolved(json.loads(header["avro.schema"]), {}), header.get("avro.codec", b"null")
-    while stream.tell() < len(content):
-        count, block = _avro_value(stream, "long"), io.BytesIO(_inflate(codec, _avro_value(stream, "bytes")))
-        if _take(stream, 16) != sync_marker:
-            raise ValueError("A block does not end in the file's marker")
-        yield from (_avro_value(block, schema) for _ in range(count))
-
-
-def _inflate(codec: bytes, block: bytes) -> bytes:
-    match codec:
-        case b"null":
-            return block
-        case b"deflate":
-            return zlib.decompress(block, -15)
-        case b"bzip2":
-            return bz2.decompress(block)
-        case b"xz":
-            return lzma.decompress(block)
-        case b"zstandard":
-            return pa.input_stream(pa.py_buffer(block), compression="zstd").read()
-        case b"snappy":
-            size = min(_varint(io.BytesIO(block)), MOST_SNAPPY_RATIO * len(block))
-            data = pa.decompress(block[:-4], size, "snappy", asbytes=True)
-            if zlib.crc32(data) != int.from_bytes(block[-4:]):
-                raise ValueError("A block does not match its checksum")
-            return data
-    raise UnsupportedFile(f"The Avro codec {codec!r} is not supported")
-
-
-def _with_names_resolved(schema: str | list | dict, named: dict[str, dict]) -> str | list | dict:
-    """The schema with each mention of a named type replaced by its definition."""
-    if isinstance(schema, list):
-        return [_with_names_resolved(branch, named) for branch in schema]
-    if isinstance(schema, str):
-        return named.get(schema.rpartition(".")[2], schema)
-    if schema["type"] in ("record", "enum", "fixed"):
-        named[schema["name"].rpartition(".")[2]] = schema
-    for part in schema.keys() & {"type", "fields", "items", "values"}:
-        schema[part] = _with_names_resolved(schema[part], named)
-    return schema
-
-
-def _varint(stream: BinaryIO) -> int:
-    number = shift = 0
-    while (byte := stream.read(1)[0]) & 0x80:
-        number, shift = number | (byte & 0x7F) << shift, shift + 7
-    return number | byte << shift
-
-
-def _avro_header(stream: BinaryIO) -> dict[str, bytes]:
+def sort_containers(folder_url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write each Avro file with a whole frame to `<layout>/<copy>` in a folder, where a layout stands for a schema.
+
+    Each file's `content` is replaced by `CONTAINER_SCHEMA`, of which a damaged file has only the name of its `copy`.
+    """
+    folder = file_io.open_folder(folder_url)
+    for batch in batches:
+        containers = []
+        for file in batch.to_pylist():
+            copy = _fingerprint(f"{file['path']} {file['modified_at']}")
+            try:
+                container = _avro_frame(file["content"])
+            except (EOFError, KeyError, ValueError):
+                container = {}
+            else:
+                file_io.write_file(folder, f"{container['layout']}/{copy}", file["content"])
+            containers.append(container | {"copy": copy})
+        kept, added = batch.drop_columns("content"), pa.RecordBatch.from_pylist(containers, CONTAINER_SCHEMA)
+        yield pa.RecordBatch.from_arrays(kept.columns + added.columns, kept.schema.names + added.schema.names)
+
+
+def _avro_frame(content: bytes) -> dict[str, Any]:
+    """Read a container's header and step from block to block, without looking into any."""
+    stream, header, records = io.BytesIO(content), {b"avro.codec": b"null"}, 0
     if _take(stream, 4) != b"Obj\x01":
         raise ValueError("This is no Avro container")
-    return _avro_value(stream, {"type": "map", "values": "bytes"})
-
-
-def _avro_value(stream: BinaryIO, schema: str | list | dict) -> Any:
-    match schema:
-        case list():
-            return _avro_value(stream, schema[_avro_value(stream, "long")])
-        case "int" | "long":
-            zigzag = _varint(stream)
-            return (zigzag >> 1) ^ -(zigzag & 1)
-        case "string":
-            return _take(stream, _avro_value(stream, "long")).decode()
-        case "bytes":
-            return _take(stream, _avro_value(stream, "long"))
-        case "null":
-            return None
-        case "boolean" | "float" | "double":
-            layout = {"boolean": "?", "float": "<f", "double": "<d"}[schema]
-            return struct.unpack(layout, _take(stream, struct.calcsize(layout)))[0]
-        case {"type": "record", "fields": fields}:
-            return {field["name"]: _avro_value(stream, field["type"]) for field in fields}
-        case {"type": "fixed", "size": size}:
-            return _take(stream, size)
-        case {"type": "enum", "symbols": symbols}:
-            return symbols[_avro_value(stream, "int")]
-        case {"type": "array", "items": items}:
-            return [_avro_value(stream, items) for _ in _avro_items(stream)]
-        case {"type": "map", "values": values}:
-            return {_avro_value(stream, "string"): _avro_value(stream, values) for _ in _avro_items(stream)}
-        case {"type": plain}:
-            return _avro_value(stream, plain)
-    raise UnsupportedFile(f"The Avro type {schema!r} is not supported")
-
-
-def _avro_items(stream: BinaryIO) -> Iterator[int]:
-    """Step through the items of an array or map. A negative count is followed by the block's size."""
-    while count := _avro_value(stream, "long"):
-        if count < 0:
-            _avro_value(stream, "long")
-        yield from range(abs(count))
+    while entries := _avro_long(stream):
+        if entries < 0:
+            _avro_long(stream)
+        header.update((_avro_bytes(stream), _avro_bytes(stream)) for _ in range(abs(entries)))
+    marker = _take(stream, 16)
+    while stream.tell() < len(content):
+        count, _ = _avro_long(stream), _avro_bytes(stream)
+        if _take(stream, 16) != marker or count not in range(1 << 31):
+            raise ValueError("A block is damaged")
+        records += count
+    schema, codec = header[b"avro.schema"].decode(), header[b"avro.codec"].decode()
+    return {"layout": _fingerprint(schema), "avro_schema": schema, "codec": codec, "records": records}
+
+
+def _fingerprint(text: str) -> str:
+    return hashlib.md5(text.encode()).hexdigest()
+
+
+def _avro_long(stream: BinaryIO) -> int:
+    zigzag = shift = 0
+    while (byte := _take(stream, 1)[0]) & 0x80:
+        zigzag, shift = zigzag | (byte & 0x7F) << shift, shift + 7
+    zigzag |= byte << shift
+    return (zigzag >> 1) ^ -(zigzag & 1)
+
+
+def _avro_bytes(stream: BinaryIO) -> bytes:
+    return _take(stream, _avro_long(stream))
 
 
 def _take(stream: BinaryIO, size: int) -> bytes:

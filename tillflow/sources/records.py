@@ -7,7 +7,7 @@ what is wrong with the file, if anything, and then its records from 1. A broken
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +16,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tillflow.functions.columns import first_label, named, or_zero
-from tillflow.functions.json_values import flattened, integers, parse_json, record_type, texts
+from tillflow.functions.json_values import flattened, integers, parse_json, record_type, texts, to_json_text
 from tillflow.functions.paths import file_format
 from tillflow.functions.times import from_epoch, parse_time
 from tillflow.operators.dedup import keep_last
+from tillflow.operators.schemas import NESTED_TYPES, union_all
 from tillflow.sources import codecs
+from tillflow.sources.avro import decode_avro
 from tillflow.sources.envelopes import envelope_type, parse_envelope, records_in, xml_blocks, xml_field
 from tillflow.sources.feeds import FILE_ORDER, INVOICES, LOG_BATCHES, PARTNER_DROPS, SUPPLIER_CATALOGS, Feed
 
@@ -70,9 +72,8 @@ def latest_records(delivered: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _unpacked(files: DataFrame, unpack: Callable, row_schema: StructType) -> DataFrame:
-    """Files with the array `rows` in the place of their content; null for a file that cannot be read."""
-    added = StructType().add("unsupported", "boolean").add("rows", ArrayType(row_schema))
-    schema = StructType([*files.drop("content").schema, *added])
+    """Files with the array `rows` in the place of their content; null for a damaged file."""
+    schema = StructType([*files.drop("content").schema, StructField("rows", ArrayType(row_schema))])
     return files.mapInArrow(partial(codecs.unpack_files, unpack, to_arrow_schema(row_schema)), schema)
 
 
@@ -84,9 +85,8 @@ def _numbered(files: DataFrame, finding: Column) -> DataFrame:
     return rows.select(*FILE_ORDER, F.when(F.col("record_no") == 0, F.col("finding")).alias("finding"), "row")
 
 
-def _if_unreadable() -> Column:
-    fault = F.when(F.col("unsupported"), "unsupported_").otherwise("broken_")
-    return F.when(F.col("rows").isNull(), F.concat(fault, file_format("path")))
+def _if_damaged() -> Column:
+    return F.when(F.col("rows").isNull(), F.concat(F.lit("broken_"), file_format("path")))
 
 
 def _decode_json(files: DataFrame, feed: Feed) -> DataFrame:
@@ -99,7 +99,7 @@ def _decode_json(files: DataFrame, feed: Feed) -> DataFrame:
 
 def _decode_invoices(files: DataFrame, feed: Feed) -> DataFrame:
     is_xml = F.col("path").endswith(".xml")
-    blocks = _numbered(files.where(is_xml).withColumn("rows", xml_blocks()), F.when(F.isnull("rows"), "broken_xml"))
+    blocks = _numbered(files.where(is_xml).withColumn("rows", xml_blocks()), _if_damaged())
     from_xml = blocks.select(*FILE_ORDER, "finding", *(xml_field("row", f).alias(f.name) for f in feed.fields))
     return _decode_json(files.where(~is_xml), feed).unionByName(from_xml)
 
@@ -118,7 +118,7 @@ def _decode_supplier_sheets(files: DataFrame, feed: Feed) -> DataFrame:
     known_layouts = F.when(is_csv, layouts(CSV_HEADERS)).otherwise(layouts(WORKBOOK_HEADERS))
     known = F.filter("rows", lambda sheet: F.array_contains(known_layouts, sheet["header"]))
     faults = {"unknown_header": F.size(known) == 0, "unknown_sheet": F.size(known) < F.size("rows")}
-    finding = F.coalesce(_if_unreadable(), first_label(faults))
+    finding = F.coalesce(_if_damaged(), first_label(faults))
     sheets = sheets.withColumns({"finding": finding, "rows": F.flatten(known["rows"])})
     columns = {
         name: F.when(is_csv, cell(name, CSV_COLUMNS)).otherwise(cell(name, WORKBOOK_COLUMNS))
@@ -133,20 +133,36 @@ def _decode_supplier_sheets(files: DataFrame, feed: Feed) -> DataFrame:
 
 def _decode_partner_files(files: DataFrame, feed: Feed) -> DataFrame:
     """The declared columns in their types, and as text every other column that one of the files has."""
-    headers = _unpacked(files.select("path", "content"), codecs.embedded_columns, StructType.fromDDL("name string"))
-    found = sorted(row[0] for row in headers.select(F.explode("rows.name")).distinct().collect())
     types = {field.name: field.type for field in feed.fields}
-    sources = {name: [name] for name in types}
-    for source_name in found:
+
+    def from_avro(schema: StructType) -> list[Column]:
+        def value(source_name: str) -> Column:
+            is_nested = isinstance(schema[source_name].dataType, NESTED_TYPES)
+            return to_json_text(source_name) if is_nested else F.col(source_name).cast("string")
+
+        sources = _source_names(schema.names, feed)
+        return [value(own[0]).try_cast(types.get(name, "string")).alias(name) for name, own in sources.items() if own]
+
+    is_avro = F.col("path").endswith(".avro")
+    headers = _unpacked(files.where(~is_avro), codecs.parquet_columns, StructType.fromDDL("name string"))
+    sources = _source_names((row[0] for row in headers.select(F.explode("rows.name")).distinct().collect()), feed)
+    schema = StructType([StructField(name, types.get(name, StringType())) for name in sources])
+    read_rows = partial(codecs.parquet_rows, to_arrow_schema(schema), list(sources.values()))
+    parquet = _numbered(_unpacked(files.where(~is_avro), read_rows, schema), _if_damaged())
+    return union_all([parquet.select(*FILE_ORDER, "finding", "row.*"), decode_avro(files.where(is_avro), from_avro)])
+
+
+def _source_names(found: Iterable[str], feed: Feed) -> dict[str, list[str]]:
+    """For each declared or new column, the names under which files hold it. An exact match comes first."""
+    sources = {field.name: [] for field in feed.fields}
+    for source_name in sorted(found, key=lambda name: (name not in sources, name)):
         name = re.sub(r"\W", "_", source_name.lower())
         sources.setdefault(f"partner_{name}" if name in RESERVED_COLUMNS else name, []).append(source_name)
-    schema = StructType([StructField(name, types.get(name, StringType())) for name in sources])
-    read_rows = partial(codecs.embedded_rows, to_arrow_schema(schema), list(sources.values()))
-    return _numbered(_unpacked(files, read_rows, schema), _if_unreadable()).select(*FILE_ORDER, "finding", "row.*")
+    return sources
 
 
 def _decode_log_batches(files: DataFrame, _: Feed) -> DataFrame:
-    lines = _numbered(_unpacked(files, codecs.gzip_lines, StructType.fromDDL("line string")), _if_unreadable())
+    lines = _numbered(_unpacked(files, codecs.gzip_lines, StructType.fromDDL("line string")), _if_damaged())
     line = F.col("row.line")
     entry_type = record_type([*texts("log_level", "source", "message"), *integers("timestamp_ms")])
     lines = lines.withColumn("entry", F.when(line.contains("{"), parse_json("row.line", entry_type)))
