@@ -32,6 +32,7 @@ def without_broadcasts(spark):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     return configure(session)
 

@@ -22,6 +22,7 @@ from tillflow.operators.schemas import conform, literal_rows, union_all
 from tillflow.session import side_by_side
 from tillflow.sources.feeds import FEEDS, INVOICES, Feed
 from tillflow.sources.records import decode
+from tillflow.sources.staging import bytes_by_day
 from tillflow.sources.tables import schema_of
 from tillflow.storage.lake import Lake
 from tillflow.storage.table import Batch, LogEntry, Table
@@ -62,11 +63,11 @@ def store_feed(lake: Lake, feed: Feed, load_no: int | None = None, stragglers: b
     files = _landed_files(lake, feed).where(F.col("run_no").between(head.state.get("landing_run", 0) + 1, landing_run))
     if not stragglers:
         files = files.where(F.col("modified_at") > instant(mark))
-    (newest,) = files.agg(F.unix_micros(F.max("modified_at"))).first()
-    if newest is None and head.number:
+    day_bytes = bytes_by_day(files)
+    if not day_bytes and head.number:
         return None
-    batch = stage_files(table, read_landed(lake, files), feed, load_no)
-    return PendingLoad(table, batch, load_no, max(mark, newest or 0), {"landing_run": landing_run})
+    batch = stage_files(table, read_landed(lake, files, day_bytes=day_bytes), feed, load_no)
+    return PendingLoad(table, batch, load_no, max(mark, batch.counts["newest_file"] or 0), {"landing_run": landing_run})
 
 
 def load_feeds(
@@ -93,6 +94,7 @@ def stage_files(table: Table, files: DataFrame, feed: Feed, load_no: int) -> Bat
         file_counts,
         F.count_if(F.col("record_no") == 0).alias("delivered"),
         F.count_if(F.col("reason") != "count_mismatch").alias("failed"),
+        F.unix_micros(F.max("modified_at")).alias("newest_file"),
     )
     has_finding = F.col("reason").isNotNull()
     rows = rows.where((F.col("record_no") > 0) | has_finding).withColumns(

@@ -6,7 +6,7 @@ which an object store would not. Copies that failed go to its quarantine, and ar
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date
 
@@ -103,10 +103,12 @@ def last_run_no(lake: Lake) -> int:
     return lake.table(MANIFEST).head().state.get("run_no", 0)
 
 
-def read_landed(lake: Lake, manifest_rows: DataFrame, missing_ok: bool = False) -> DataFrame:
+def read_landed(
+    lake: Lake, manifest_rows: DataFrame, missing_ok: bool = False, day_bytes: Mapping[str, int] | None = None
+) -> DataFrame:
     """Add the `content` of the raw files that manifest rows name. The raw zone is never listed."""
     content = file_content(lake.raw.url, "raw_key", missing_ok)
-    return spread_files(manifest_rows).withColumn("content", content)
+    return spread_files(manifest_rows, day_bytes).withColumn("content", content)
 
 
 def verify_landing(lake: Lake) -> DataFrame:

@@ -10,10 +10,8 @@ import gzip
 import hashlib
 import io
 import json
-import struct
 import sys
 import zipfile
-import zlib
 from collections.abc import Callable, Iterator
 from typing import Any, BinaryIO
 from xml.etree import ElementTree

@@ -1,6 +1,6 @@
 """From files, given as rows of `path`, `modified_at` and `content`, to the flat records of their feed.
 
-Decoding needs no shuffle and cleans nothing. It gives each file a row with `record_no` 0, whose `finding` says
+Decoding cleans nothing, and only Avro needs a shuffle. Each file gets a row with `record_no` 0, whose `finding` says
 what is wrong with the file, if anything, and then its records from 1. A broken file has no records.
 """
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
@@ -53,20 +53,28 @@ def feed_of(path: str) -> Column:
     return first_label({f.name: (folder == f.folder) & name.startswith(name_prefix(f)) for f in FEEDS.values()})
 
 
-def spread_files(files: DataFrame) -> DataFrame:
+def _day() -> Column:
+    return F.coalesce(folder_date("path").cast("string"), F.lit(""))
+
+
+def bytes_by_day(files: DataFrame) -> dict[str, int]:
+    """What reading each date folder of a listing costs; empty if there are no files."""
+    return dict(files.groupBy(_day()).agg(F.sum(F.col("size_bytes") + OPENING_COST_BYTES)).collect())
+
+
+def spread_files(files: DataFrame, day_bytes: Mapping[str, int] | None = None) -> DataFrame:
     """Deal a listing out so that tasks get about equally many bytes, each from as few days as possible.
 
     The days are laid end to end by their bytes, and that line is cut into tasks. A file falls at a place within its
-    day that its path decides, so a busy day is shared by many tasks.
+    day that its path decides, so a busy day is shared by many tasks. Pass `day_bytes` if they are known already.
     """
-    day = F.coalesce(folder_date("path").cast("string"), F.lit(""))
     spans, total_bytes = {}, 0
-    for name, size in sorted(files.groupBy(day).agg(F.sum(F.col("size_bytes") + OPENING_COST_BYTES)).collect()):
+    for name, size in sorted((bytes_by_day(files) if day_bytes is None else day_bytes).items()):
         spans[name] = {"start": total_bytes, "size": size}
         total_bytes += size
     cores = files.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, total_bytes // LEAST_TASK_BYTES), math.ceil(total_bytes / MOST_TASK_BYTES))
-    span = F.from_json(F.lit(json.dumps(spans)), "map<string, struct<start: bigint, size: bigint>>")[day]
+    span = F.from_json(F.lit(json.dumps(spans)), "map<string, struct<start: bigint, size: bigint>>")[_day()]
     place = span["start"] + F.pmod(F.xxhash64("path"), span["size"])
     return files.repartitionById(tasks, (place * (tasks / max(total_bytes, 1))).cast("int"))
 
