@@ -19,20 +19,21 @@ from tillflow.llm.tokens import ID_TYPE
 from tillflow.operators.running import with_row_numbers
 from tillflow.storage.scratch import materialize
 
-# Lengths are rounded up to this many size classes, which bounds the least-squares problem for any window.
-SIZE_CLASSES = 256
 PLAN_COLUMNS = ("size", "first_rank", "last_rank", "first_sequence", "per_sequence")
 
 
-def pack(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
+def pack(pieces: DataFrame, window: int, depth: int = 3, size_classes: int = 256) -> DataFrame:
     """Give each piece of `token_pieces` a `sequence_id` and its `offset` in that sequence.
 
     Sequences are numbered from 0, hold at most `window` tokens, and are filled without gaps. No piece is cut again.
-    Least squares chooses among combinations of up to `depth` pieces. Pieces of one size are taken in the order of
-    a hash of `doc_id` and `start`, so the result does not depend on partitioning. Repeated rows each get a place,
-    and no pieces give no rows. Other columns are passed on, unless they bear the name of one of the two new ones.
+    Least squares chooses among combinations of up to `depth` pieces, whose lengths are rounded up to one of
+    `size_classes`. More classes pad less and take longer to plan.
+
+    Pieces of one size are taken in the order of a hash of `doc_id` and `start`, so the result does not depend on
+    partitioning. Repeated rows each get a place, and no pieces give no rows. Other columns are passed on, unless they
+    bear the name of one of the two new ones.
     """
-    unit = -(-window // SIZE_CLASSES)
+    unit = -(-window // size_classes)
     capacity = window // unit
     wrapped = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     stored = materialize(wrapped.withColumn("number", F.monotonically_increasing_id()))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import operator
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
 from enum import IntEnum
 from typing import NamedTuple
 
