@@ -87,7 +87,7 @@ def test_empty_tables(table, mined):
     assert judge_urls(table([], page_id="int64", url="string"), jobs.URL_RULES, mined).collect() == []
 
 
-def test_the_sample_follows_the_curated_rules_and_blocks_spam_hosts(spark, sample_dir, sample_rows):
+def test_the_sample_follows_the_curated_rules_and_blocks_only_spam_beyond_them(spark, sample_dir, sample_rows):
     urls = {row["page_id"]: row["url"] for row in sample_rows("pages", "0.1")}
     judged = jobs.url_verdicts(spark, sample_dir("0.1")).collect()
     assert len(judged) == len(urls)
@@ -96,5 +96,5 @@ def test_the_sample_follows_the_curated_rules_and_blocks_spam_hosts(spark, sampl
         fitting = [r for r in jobs.URL_RULES if f".{row.host}".endswith(f".{r.host}") and row.path.startswith(r.path)]
         longest = max(fitting, key=lambda rule: len(rule.name), default=None)
         assert (row.rule, row.verdict) == (longest.name, longest.verdict) if longest else row.rule is None
-    spam = [row.verdict for row in judged if row.rule is None and "casino" in row.host]
-    assert spam and set(spam) == {"block"}
+    mined = {(bool(re.search("casino|bets|pills", row.host)), row.verdict) for row in judged if row.rule is None}
+    assert mined == {(True, "block"), (False, "allow")}
