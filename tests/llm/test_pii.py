@@ -48,7 +48,7 @@ def test_revealing_terms_are_generalised_or_removed(documents):
         (2, "note to Q@mail.test: the head of Harrowgate, Quillon. " + "the " * 20 + "QUILLON"),
         *[(3, "Zebedee wrote to z@mail.test")] * 2,
     ]
-    found = sanitise(documents(rows + background))
+    found = sanitise(documents(rows + background), min_texts=2)
     assert_same_rows(
         found.select("doc_id", "text"),
         [
@@ -62,6 +62,11 @@ def test_revealing_terms_are_generalised_or_removed(documents):
     assert_same_rows(found.where("doc_id = 1").select("spans"), [(spans,)])
 
 
+def test_by_default_a_name_that_stands_only_beside_one_entity_goes(documents):
+    rows = [(0, "ask Zebedee at z@mail.test"), *((number, "ask at the zebra house") for number in range(1, 50))]
+    assert sanitise(documents(rows)).where("doc_id = 0").first().text == "ask zeb* at [EMAIL]"
+
+
 def test_odd_rows_have_defined_results(documents):
     runs = f"{'a' * 300_000} @ {'1 ' * 100_000}x {'7' * 300_000}.1"
     cases = [
@@ -72,10 +77,17 @@ def test_odd_rows_have_defined_results(documents):
         (4, f"{runs} b@c{'.d' * 100_000}", f"{runs} [EMAIL]"),
         (5, "".join(f"é u{number}@mail.test " for number in range(20_000)), "é [EMAIL] " * 20_000),
     ]
-    found = sanitise(documents((doc_id, text) for doc_id, text, _ in cases))
+    found = sanitise(documents((doc_id, text) for doc_id, text, _ in cases), min_texts=2)
     assert_same_rows(found.select("doc_id", "text"), [(doc_id, clean) for doc_id, _, clean in cases])
 
 
+def test_a_long_directory_loses_all_its_names(documents):
+    directory = "".join(f"name{number}x u@m{number}.test\n" for number in range(20_000))
+    rows = [(0, directory), *((number, "a name") for number in range(1, 50))]
+    found = sanitise(documents(rows), context_terms=1).where("doc_id = 0").select("text")
+    assert found.first().text == "nam* [EMAIL]\n" * 20_000
+
+
 def test_no_documents_give_no_rows(documents):
     assert sanitise(documents([])).collect() == []
 

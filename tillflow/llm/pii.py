@@ -81,13 +81,14 @@ ENTITY_KINDS = {
 }
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_terms: int = 10, min_texts: int = 2) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_terms: int = 10, min_texts: int = 1) -> DataFrame:
     """Returns, for each row, `doc_id`, the sanitised `text` and its `spans`.
 
     A span has `start` and exclusive `end` in code points of the original text, a `kind` (one of `ENTITY_KINDS`, or
     `term`) and a `replacement`. Matches of one kind are leftmost and do not overlap; those of different kinds may.
     A term is sanitised if it discloses more than `max_disclosure` of an entity, and is among the `context_terms`
-    before or after that entity in at least `min_texts` different texts. Documents without entities stay as they are.
+    before or after that entity in at least `min_texts` different texts. By default one is enough, as a name that
+    stands nowhere else in the corpus gives the entity away entirely. Documents without entities stay as they are.
 
     A null text is empty. Null ids and repeated rows are reported like any other row, other columns are ignored,
     and no rows give no rows.
@@ -199,21 +200,32 @@ def _term_spans(carriers: DataFrame, mentions: DataFrame, revealing: DataFrame)
     """All occurrences in a text of the terms that reveal an entity beside which they stand there."""
     beside = mentions.select("digest", "entity", F.explode("context").alias("form"))
     by_text = lookup(beside, revealing, ["entity", "form"], "left_semi").groupBy("digest")
-    risky = by_text.agg(F.collect_set("form").alias("risky"))
+    risky = by_text.agg(_hash_set(F.collect_set("form")).alias("risky"))
     term = F.lower("match")
-    is_stem_safe = ~F.array_contains("risky", _stem(term)) & (F.length(term) > STEM_LETTERS)
+    is_stem_safe = ~_is_in("risky", _stem(term)) & (F.length(term) > STEM_LETTERS)
     generalised = F.when(is_stem_safe, _stem(term)).otherwise("")
     occurrences = (
         carriers.join(risky, "digest")
         .select("digest", "risky", F.posexplode(_occurrences(TERM)))
         .select("digest", "risky", "pos", "col.*", F.lit(TERM_KIND).alias("kind"))
-        .withColumn("replacement", F.when(F.array_contains("risky", term), generalised))
+        .withColumn("replacement", F.when(_is_in("risky", term), generalised))
         .drop("risky")
     )
     located = _located(occurrences).where(F.col("replacement").isNotNull())
     return located.select("digest", "kind", "start", "end", "first_byte", "end_byte", "replacement")
 
 
+def _hash_set(values: Column) -> Column:
+    """n values in about sqrt(n) buckets, so that a text with very many of them is still searched quickly."""
+    buckets = F.ceil(F.sqrt(F.size(values))).cast("int")
+    numbers = F.sequence(F.lit(0), buckets - 1)
+    return F.transform(numbers, lambda number: F.filter(values, lambda value: F.pmod(F.hash(value), buckets) == number))
+
+
+def _is_in(hash_set: str, value: Column) -> Column:
+    return F.array_contains(F.get(hash_set, F.pmod(F.hash(value), F.size(hash_set))), value)
+
+
 def _edits(spans: DataFrame) -> DataFrame:
     """Per text, its spans in order. A span inside an earlier one writes nothing, and is dropped if it is a term."""
     in_order = Window.partitionBy("digest").orderBy("start", F.desc("end"), "kind")
