@@ -16,6 +16,7 @@ from tillflow.llm.suffix_array import window_classes
 # Small enough for the hashes of a portion to stay in the processor's cache.
 SCAN_BYTES = 32 << 10
 OUTPUT_ROWS = 8192
+MERGES_PER_SHARD = 32
 # The length of an anchor's string against that of a window. Shorter ones give longer segments, but recur by chance.
 ANCHOR_SHARE = 3 / 8
 # 2^64 divided by the golden ratio, the usual multiplier of multiplicative hashing.
@@ -148,8 +149,8 @@ def search_shards(batches: Iterable[pa.RecordBatch], length: int, shard_segments
 
 
 def _sorted_runs(entries: np.ndarray, anchor: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """An anchor gets as many merges as it has shards, and each merge takes one share of the digests."""
-    merge = anchor + np.ascontiguousarray(entries["digest"]).view("<i8")[::2] % shards
+    """An anchor's merges grow in number with its shards, and each takes one share of the digests."""
+    merge = anchor + np.ascontiguousarray(entries["digest"]).view("<i8")[::2] % (shards * MERGES_PER_SHARD)
     order = np.lexsort([entries["digest"], merge])
     firsts = run_starts(merge[order])
     runs = split_bytes(entries[order].view(np.uint8), np.append(firsts, len(order)) * RUN_ENTRY.itemsize)
