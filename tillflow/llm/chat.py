@@ -98,27 +98,26 @@ def format_conversations(
     """Format rows of `conv_id`, `turn`, `role` and `text`, giving one row for every `part_turns` turn numbers.
 
     A row has `conv_id`, `part`, `segments` (each a `text` and its `loss` flag) and `text`, which is the segments
-    joined. A conversation is its parts in ascending order. Each row also has the conversation's `status`, which is
-    `complete`, `unfinished` or `invalid`, and the `invalid_turn` at which the order first broke. Invalid
-    conversations are formatted too, so the caller decides what to keep.
+    joined. A conversation is its parts in ascending order. Each row also has the conversation's number of `parts`,
+    its `status`, which is `complete`, `unfinished` or `invalid`, and the `invalid_turn` at which the order first
+    broke. Invalid conversations are formatted too, so the caller decides what to keep.
 
     Null roles and texts are empty, null turns come last, and rows with equal turns are ordered by role and text.
     A repeated row is a further turn. Null is a `conv_id` like any other, other columns are ignored, and no rows
     give no rows.
     """
     turn = F.col("turn").cast("long")
+    part = F.coalesce(floor_divide(turn, part_turns), F.lit(2**63 - 1))
     rows = turns.select(
-        "conv_id",
-        F.coalesce(floor_divide(turn, part_turns), F.lit(2**63 - 1)).alias("part"),
+        F.struct("conv_id", part.alias("part")).alias("place"),
         turn,
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
-    parts = _parts(rows, "turn", "role", "text").select("conv_id", "part", segments.alias("segments"))
-    verdicts = _validate(_parts(rows, "turn", "role"), template).withColumnRenamed("conv_id", "judged")
-    return parts.join(verdicts, F.col("conv_id").eqNullSafe(F.col("judged"))).select(
-        "conv_id", "part", "segments", F.array_join("segments.text", "").alias("text"), "status", "invalid_turn"
+    parts = _parts(rows, "turn", "role", "text").select("place", segments.alias("segments"))
+    return parts.join(_validate(_parts(rows, "turn", "role"), template), "place").select(
+        "place.*", "segments", F.array_join("segments.text", "").alias("text"), "parts", "status", "invalid_turn"
     )
 
 
@@ -158,7 +157,7 @@ def read_turns(formatted: ColumnOrName, template: ChatTemplate = INSTRUCTION_TEM
 
 
 def _parts(rows: DataFrame, *fields: str) -> DataFrame:
-    return rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("turns"))
+    return rows.groupBy("place").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("turns"))
 
 
 def _segments(turn: Column, template: ChatTemplate) -> Column:
@@ -178,7 +177,7 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
 
 
 def _validate(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Run the machine over every part from every state, and then follow the parts' outcomes from the start."""
+    """Run the machine over each part from every state, follow the outcomes from the start, and tell each part."""
 
     def outcome(state: Column, turn: Column) -> Column:
         return F.struct(state.alias("state"), turn.cast("long").alias("turn"))
@@ -197,9 +196,15 @@ def _validate(parts: DataFrame, template: ChatTemplate) -> DataFrame:
 
     states = F.lit(template.states)
     outcomes = F.transform(states, lambda state: F.aggregate("turns", outcome(state, F.lit(None)), take_turn))
-    summaries = parts.select("conv_id", F.struct("part", outcomes.alias("outcomes")).alias("summary"))
-    end = F.aggregate(F.sort_array(F.collect_list("summary")), outcome(F.lit(START), F.lit(None)), take_part)
+    summaries = parts.select("place.conv_id", F.struct("place", outcomes.alias("outcomes")).alias("summary"))
+    end = F.aggregate("summaries", outcome(F.lit(START), F.lit(None)), take_part)
     is_invalid = F.col("end.state") == INVALID
     status = F.when(is_invalid, INVALID).when(F.col("end.state").isin(*template.final_states), "complete")
     verdict = {"status": status.otherwise("unfinished"), "invalid_turn": F.when(is_invalid, F.col("end.turn"))}
-    return summaries.groupBy("conv_id").agg(end.alias("end")).withColumns(verdict).drop("end")
+    return (
+        summaries.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
+        .withColumns({"end": end, "parts": F.size("summaries")})
+        .withColumns(verdict)
+        .select(F.explode("summaries.place").alias("place"), "parts", *verdict)
+    )

@@ -108,29 +108,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations and digest what can be read back from the result, to prove that nothing was lost.
 
-    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, joins each conversation in one row.
+    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, joins a long conversation in one row.
+    One that has a single part is digested where it lies.
     """
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     learned = F.transform(F.filter("segments", lambda s: s["loss"]), lambda segment: chat.unescape(segment["text"]))
-    read_back = F.struct("part", F.array_join(lines, "").alias("turns"), F.array_join(learned, "").alias("learned"))
+    is_whole = F.col("parts") == 1
+
+    def digest(name: str) -> Column:
+        in_order = F.sort_array(F.collect_list(F.when(~is_whole, F.struct("part", name))))
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(name, 256))), F.sha2(F.array_join(in_order[name], ""), 256))
+
     return (
         chat.format_conversations(turns)
         .withColumn("turns", chat.read_turns("text"))
-        .groupBy("conv_id", "status")
+        .withColumns({"lines": F.array_join(lines, ""), "learned": F.array_join(learned, "")})
+        .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
+            digest("lines").alias("turns_sha256"),
+            F.sum(F.length("learned")).alias("loss_chars"),
+            digest("learned").alias("loss_sha256"),
             F.sum(F.length("text")).alias("formatted_chars"),
-            F.sort_array(F.collect_list(read_back)).alias("parts"),
-        )
-        .withColumn("learned", F.array_join("parts.learned", ""))
-        .select(
-            "conv_id",
-            "n_turns",
-            F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-            F.length("learned").cast("long").alias("loss_chars"),
-            F.sha2("learned", 256).alias("loss_sha256"),
-            "formatted_chars",
-            "status",
+            F.max("status").alias("status"),
         )
     )
 
