@@ -169,4 +169,4 @@ def test_a_sample_depends_on_the_seed_and_not_on_the_partitioning(spark):
 def test_extents_count_untimed_rows_and_include_empty_sources(spark):
     times = literal_rows(spark, [(at("03-02"),), (None,), (at("03-01"),)], "changed timestamp")
     expected = [("full", 3, at("03-01"), at("03-02")), ("empty", 0, None, None)]
-    assert_same_rows(extents({"full": times, "empty": times.limit(0)}), expected)
+    assert_same_rows(extents(times.selectExpr("'full'", "changed"), ["full", "empty"]), expected)
