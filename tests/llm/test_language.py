@@ -69,3 +69,9 @@ def test_held_out_languages_of_the_sample_are_predicted(spark, sample_dir, sampl
     assert len(found) == len(languages)
     assert np.mean([row.lang_pred == languages[row.doc_id] for row in found if row.held_out]) > 0.98
     assert not any(row.rejected for row in found if row.doc_id in good)
+
+
+def test_copies_do_not_crowd_a_language_out_of_the_sample(table):
+    rows = [("en", "the cat sat on the mat"), ("de", "die katze sitzt"), *[("de", "der hund schläft")] * 5000]
+    model = fit_language_model(table(rows, lang="string", text="string"), clusters=2, sample_size=10)
+    assert model.languages == ["de", "de", "en"]

@@ -147,8 +147,12 @@ def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
-    """About `size` distinct texts of each language and never more. Rows are thinned out before they are shuffled."""
-    chances = {lang: size / rows for lang, rows in labelled.groupBy("lang").count().collect()}
+    """About `size` distinct texts of each language and never more. Rows are thinned out before they are shuffled.
+
+    Copies of a text share one draw, so the chance goes by the number of distinct texts, not of rows.
+    """
+    variety = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    chances = {lang: size / texts for lang, texts in variety.collect()}
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     if chances:
         drawn = drawn.where(F.col("draw") <= translate("lang", chances))
