@@ -87,7 +87,7 @@ def test_percentiles_of_a_busy_endpoint_stay_close(spark):
     assert_near_percentiles(row[5:], [number * number for number in range(200_000)])
 
 
-@pytest.mark.parametrize(("hours", "daily_swing"), [(6, 0.5), (72, 4), (96, 4)])
+@pytest.mark.parametrize(("hours", "daily_swing"), [(6, 0.5), (48, 4), (72, 4), (96, 4)])
 def test_planted_sensor_spells_are_found_and_nothing_else(spark, make_shop, hours, daily_swing):
     noise, start, planted_at = random.Random(1), at("04-26"), at("04-26 01:00")
     # The kind, level and noise of each sensor, and the minutes and size of its planted shift in units of that noise.
