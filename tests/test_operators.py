@@ -119,7 +119,8 @@ def test_components_follow_long_chains_and_hubs(spark, dice):
     assert_same_rows(found, components_of(links))
 
 
-def test_best_overlaps_equal_those_of_all_pairs(spark, dice):
+@pytest.mark.parametrize("popular_above", [0, 1, 20, 1000])
+def test_best_overlaps_equal_those_of_all_pairs(spark, dice, popular_above):
     def reports(prefix: str) -> set:
         return {(f"{prefix}{dice.randrange(70):02}", dice.choice([1, 1, 2, dice.randrange(40)])) for _ in range(160)}
 
@@ -134,6 +135,7 @@ def test_best_overlaps_equal_those_of_all_pairs(spark, dice):
     actual = best_overlaps(
         literal_rows(spark, list(visitors), "user_pseudo_id string, order_id bigint"),
         literal_rows(spark, list(sessions), "session_id string, order_id bigint"),
+        popular_above,
     )
     assert_same_rows(actual, expected)
 
@@ -146,6 +148,13 @@ def test_two_popular_orders_do_not_pair_all_their_visitors_and_sessions(spark):
     assert_same_rows(matches, [("0", 2, 100_000, 100_000)])
 
 
+def test_an_order_of_their_own_does_not_pair_all_who_share_popular_ones(spark):
+    reports = spark.range(100_000).selectExpr("string(id)", "explode(array(-1L, -2L, -3L, id))")
+    matches = best_overlaps(reports.toDF("user_pseudo_id", "order_id"), reports.toDF("session_id", "order_id"))
+    kinds = matches.groupBy(F.col("session_id") == F.col("user_pseudo_id"), "shared_orders", "candidate_sessions")
+    assert_same_rows(kinds.count(), [(True, 4, 100_000, 100_000)])
+
+
 def test_versions_collapse_but_keyless_rows_all_stay(spark):
     rows = literal_rows(
         spark, [("a", 1), ("a", 3), ("a", 3), (None, 1), (None, 2), (None, 2)], "key string, version int"
