@@ -34,8 +34,8 @@ def test_turns_are_marked_and_only_answers_are_learned(turns):
     assert [segment.text for segment in part.segments if segment.loss] == ["A &0; &1;"]
 
 
-@pytest.mark.parametrize("part_turns", [1, 3, 256])
-def test_the_order_of_turns_is_validated_across_parts(turns, part_turns):
+@pytest.mark.parametrize(("part_turns", "group_limit"), [(1, 2), (1, 4096), (3, 4096), (256, 4096)])
+def test_the_order_of_turns_is_validated_across_parts(turns, part_turns, group_limit):
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "-": None}
     verdicts = {
         "suauaua": ("complete", None),
@@ -49,7 +49,8 @@ def test_the_order_of_turns_is_validated_across_parts(turns, part_turns):
         "u-a": ("invalid", 1),
     }
     rows = [(conv_id, turn, roles[r], "x") for conv_id, order in enumerate(verdicts) for turn, r in enumerate(order)]
-    found = format_conversations(turns(rows), part_turns=part_turns).select("conv_id", "status", "invalid_turn")
+    formatted = format_conversations(turns(rows), part_turns=part_turns, group_limit=group_limit)
+    found = formatted.select("conv_id", "status", "invalid_turn")
     assert_same_rows(found.distinct(), [(conv_id, *verdict) for conv_id, verdict in enumerate(verdicts.values())])
 
 
@@ -66,6 +67,23 @@ def test_hostile_and_odd_rows_survive_the_round_trip(turns):
     assert_same_rows(chat_round_trip(turns(rows)).drop("formatted_chars", "status"), list(digests(rows)))
 
 
+def test_repeated_and_missing_turn_numbers_are_cut_into_sections_in_order(turns):
+    rng = random.Random(3)
+    rows = [(None, rng.choice([0, 1, None]), "user", rng.choice(["same", str(rng.random())])) for _ in range(30_000)]
+    formatted = format_conversations(turns([*rows, (1, 0, "user", "alone")]), group_limit=500)
+    sections = formatted.select("conv_id", "part", "section", "parts", read_turns("text").alias("read")).collect()
+    crowded = sorted(row[1:] for row in sections if row.conv_id is None)
+    in_order = sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[3]))
+    assert [turn for *_, read in crowded for turn in read] == [row[2:] for row in in_order]
+    assert max(len(row.read) for row in sections) == 500
+    assert {(row.conv_id, row.parts) for row in sections} == {(None, len(crowded)), (1, 1)}
+
+
+def test_the_audit_joins_sections_in_order(turns):
+    rows = [(1, turn % 3, "assistant", str(-turn)) for turn in range(9000)]
+    assert_same_rows(chat_round_trip(turns(rows)).drop("formatted_chars", "status"), list(digests(rows)))
+
+
 def test_another_template_has_its_own_roles_and_loss(turns):
     template = ChatTemplate(
         turns={"ask": Turn("<|ask|>", "<|end|>"), "say": Turn("<|say|>", "<|end|>", loss=("text", "closing"))},

@@ -4,13 +4,14 @@ The template is a finite-state machine over roles. Its transitions say which ord
 emits the text segments that the template gives for its role, flagged for whether the loss applies to them.
 
 A conversation is handled in parts of consecutive turn numbers. A part is summed up by the state in which it leaves
-the machine for each state in which it may find it, so only these summaries of a long conversation ever meet.
+the machine for each state in which it may find it. Only these summaries of a long conversation ever meet, and they
+are themselves summed up in the same way until one is left.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
@@ -18,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.columns import ColumnOrName, floor_divide, translate
+from tillflow.llm.sections import with_sections
 from tillflow.llm.tables import text_or_empty
+from tillflow.operators.joins import lookup
 
 START, INVALID = "start", "invalid"
 ESCAPE = "&"
@@ -93,19 +96,24 @@ INSTRUCTION_TEMPLATE = ChatTemplate(
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, part_turns: int = 256
+    turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE, part_turns: int = 256, group_limit: int = 4096
 ) -> DataFrame:
     """Format rows of `conv_id`, `turn`, `role` and `text`, giving one row for every `part_turns` turn numbers.
 
-    A row has `conv_id`, `part`, `segments` (each a `text` and its `loss` flag) and `text`, which is the segments
-    joined. A conversation is its parts in ascending order. Each row also has the conversation's number of `parts`,
-    its `status`, which is `complete`, `unfinished` or `invalid`, and the `invalid_turn` at which the order first
-    broke. Invalid conversations are formatted too, so the caller decides what to keep.
+    A row has `conv_id`, `part`, `section`, `segments` (each a `text` and its `loss` flag) and `text`, which is the
+    segments joined. No task gathers more than `group_limit` turns, so a part with more, which takes repeated or null
+    turn numbers, has several sections. A conversation is its rows in the order of `part` and `section`.
+
+    Each row also has the conversation's number of rows in `parts`, its `status`, which is `complete`, `unfinished`
+    or `invalid`, and the `invalid_turn` at which the order first broke. Invalid conversations are formatted too, so
+    the caller decides what to keep.
 
     Null roles and texts are empty, null turns come last, and rows with equal turns are ordered by role and text.
     A repeated row is a further turn. Null is a `conv_id` like any other, other columns are ignored, and no rows
     give no rows.
     """
+    if group_limit < 2:
+        raise ValueError("group_limit must be at least 2, or summaries could never be combined")
     turn = F.col("turn").cast("long")
     part = F.coalesce(floor_divide(turn, part_turns), F.lit(2**63 - 1))
     rows = turns.select(
@@ -114,9 +122,11 @@ def format_conversations(
         text_or_empty("role").alias("role"),
         text_or_empty().alias("text"),
     )
+    rows, _ = with_sections(rows, "place", ["turn", "role", "text"], group_limit)
+    rows = rows.withColumn("place", F.struct("place.conv_id", "place.part", "section"))
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
     parts = _parts(rows, "turn", "role", "text").select("place", segments.alias("segments"))
-    return parts.join(_validate(_parts(rows, "turn", "role"), template), "place").select(
+    return parts.join(_validate(_parts(rows, "turn", "role"), template, group_limit), "place").select(
         "place.*", "segments", F.array_join("segments.text", "").alias("text"), "parts", "status", "invalid_turn"
     )
 
@@ -176,8 +186,8 @@ def _segments(turn: Column, template: ChatTemplate) -> Column:
     return segments
 
 
-def _validate(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Run the machine over each part from every state, follow the outcomes from the start, and tell each part."""
+def _validate(parts: DataFrame, template: ChatTemplate, group_limit: int) -> DataFrame:
+    """Run the machine over each part from every state, chain the outcomes, and tell each part where the start leads."""
 
     def outcome(state: Column, turn: Column) -> Column:
         return F.struct(state.alias("state"), turn.cast("long").alias("turn"))
@@ -194,17 +204,25 @@ def _validate(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     def take_part(so_far: Column, part: Column) -> Column:
         return unless_invalid(so_far, F.map_from_arrays(states, part["outcomes"])[so_far["state"]])
 
+    def from_every_state(steps: str, take: Callable[[Column, Column], Column]) -> Column:
+        outcomes = F.transform(states, lambda state: F.aggregate(steps, outcome(state, F.lit(None)), take))
+        return outcomes.alias("outcomes")
+
     states = F.lit(template.states)
-    outcomes = F.transform(states, lambda state: F.aggregate("turns", outcome(state, F.lit(None)), take_turn))
-    summaries = parts.select("place.conv_id", F.struct("place", outcomes.alias("outcomes")).alias("summary"))
-    end = F.aggregate("summaries", outcome(F.lit(START), F.lit(None)), take_part)
-    is_invalid = F.col("end.state") == INVALID
-    status = F.when(is_invalid, INVALID).when(F.col("end.state").isin(*template.final_states), "complete")
-    verdict = {"status": status.otherwise("unfinished"), "invalid_turn": F.when(is_invalid, F.col("end.turn"))}
-    return (
-        summaries.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("summary")).alias("summaries"))
-        .withColumns({"end": end, "parts": F.size("summaries")})
-        .withColumns(verdict)
-        .select(F.explode("summaries.place").alias("place"), "parts", *verdict)
-    )
+    parts = parts.withColumns({"conversation": F.struct("place.conv_id"), "parts": F.lit(1)})
+    summaries, is_cut = parts.select("conversation", "place", "parts", from_every_state("turns", take_turn)), True
+    while is_cut:
+        sectioned, is_cut = with_sections(summaries, "conversation", ["place"], group_limit)
+        steps = F.sort_array(F.collect_list(F.struct("place", "outcomes")))
+        summaries = (
+            sectioned.groupBy("conversation", "section")
+            .agg(F.sum("parts").alias("parts"), steps.alias("steps"))
+            .select("conversation", F.col("section").alias("place"), "parts", from_every_state("steps", take_part))
+        )
+
+    end = F.col("outcomes")[template.states.index(START)]
+    is_invalid = end["state"] == INVALID
+    status = F.when(is_invalid, INVALID).when(end["state"].isin(*template.final_states), "complete")
+    verdict = {"status": status.otherwise("unfinished"), "invalid_turn": F.when(is_invalid, end["turn"])}
+    verdicts = summaries.withColumns(verdict).select("conversation", "parts", *verdict)
+    return lookup(parts.select("conversation", "place"), verdicts, "conversation", "inner")

@@ -116,7 +116,7 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     is_whole = F.col("parts") == 1
 
     def digest(name: str) -> Column:
-        in_order = F.sort_array(F.collect_list(F.when(~is_whole, F.struct("part", name))))
+        in_order = F.sort_array(F.collect_list(F.when(~is_whole, F.struct("part", "section", name))))
         return F.coalesce(F.max(F.when(is_whole, F.sha2(name, 256))), F.sha2(F.array_join(in_order[name], ""), 256))
 
     return (
