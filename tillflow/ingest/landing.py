@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ FILE_VERSION = ["path", "modified_at"]
 DATED_PATH = r"\A[^/]+/(\d{4})/(\d\d)/(\d\d)/(?:(\d\d)/)?[^/]+\z"
 
 
+@cache
 def raw_folder(path: str) -> Column:
     """`source=FOLDER/year=/month=/day=/`, with `hour=/` for hourly sources; only the source for undated paths."""
     year, month, day, hour = (F.regexp_extract(path, DATED_PATH, group) for group in range(1, 5))

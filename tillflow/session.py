@@ -40,6 +40,10 @@ BROADCAST_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
 
+# Batch jobs gain more from the collector with the highest throughput than from short pauses, and a session that runs
+# many jobs needs room for their generated classes.
+LOCAL_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+
 CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
@@ -83,6 +87,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
     builder = SparkSession.builder.master(f"local[{cores}]").appName("tillflow")
     defaults = {
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": LOCAL_JAVA_OPTIONS,
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",

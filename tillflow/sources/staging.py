@@ -7,7 +7,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,7 @@ OPENING_COST_BYTES = 16 << 10
 STAGING_TABLE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "256"}
 
 
+@cache
 def is_data_file() -> Column:
     """Whether a row's `path` is input for its `feed`. Other files are strays, such as partial uploads."""
     feed, suffix = F.col("feed"), F.regexp_extract("path", r"\.[^.]*+\z", 0)
