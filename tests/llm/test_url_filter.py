@@ -35,22 +35,38 @@ def mined(table, examples):
     return mine_rules(table(examples + odd, url="string", verdict="string"), min_support=0.05)
 
 
-def test_the_mined_rules_are_those_that_counting_finds(examples, mined):
+def rules_by_counting(examples, urls):
     fitted, right = Counter(), Counter()
     for url, verdict in examples:
         for tokens in (frozenset(chosen) for size in (1, 2, 3) for chosen in combinations(tokens_of(url), size)):
             fitted[tokens] += 1
             right[tokens, verdict] += 1
-    strong = {rule: n / fitted[rule[0]] for rule, n in right.items() if n >= 15 and n / fitted[rule[0]] >= 0.95}
-    expected = [
-        (sorted(tokens), verdict, right[tokens, verdict] / 300, confidence)
+    strong = {rule: n / fitted[rule[0]] for rule, n in right.items() if n >= urls and n / fitted[rule[0]] >= 0.95}
+    return [
+        (sorted(tokens), verdict, right[tokens, verdict] / len(examples), confidence)
         for (tokens, verdict), confidence in strong.items()
         if not any(part < tokens and said == verdict and strong[part, said] >= confidence for part, said in strong)
     ]
+
+
+def test_the_mined_rules_are_those_that_counting_finds(examples, mined):
+    expected = rules_by_counting(examples, 15)
     assert (["host:free", "path:prize"], "block") in [rule[:2] for rule in expected]
     assert_same_rows([(sorted(row.tokens), *row[1:]) for row in mined.collect()], expected)
 
 
+def test_long_urls_give_all_the_rules_that_counting_finds(table, examples):
+    rng = random.Random(4)
+    shared, varying = [f"s{n}" for n in range(12)], [f"v{n}" for n in range(10)]
+    tracked = [(f"{url}?{'&'.join(shared + rng.sample(varying, 4))}", verdict) for url, verdict in examples]
+    expected = rules_by_counting(tracked, 5)
+    assert (["host:free", "path:prize"], "block") in [rule[:2] for rule in expected]
+    assert {len(rule[0]) for rule in expected} == {1, 2, 3}
+    rules = mine_rules(table(tracked, url="string", verdict="string")).collect()
+    assert len(rules) == len(expected)
+    assert_same_rows([(sorted(row.tokens), *row[1:]) for row in rules], expected)
+
+
 def test_curated_rules_come_first_and_odd_urls_are_judged(table, mined):
     long = "/" + "/".join(f"p{number}" for number in range(30_000))
     cases = [

@@ -1,8 +1,8 @@
 """Allowing or blocking URLs, by curated rules first and by mined association rules for the rest.
 
-FP-growth finds the combinations of URL tokens that go with a verdict among labelled URLs. The rules that pass the
-support and confidence thresholds are filed in an inverted index under their rarest token, so a URL is compared only
-with the rules that one of its tokens calls up.
+Frequent-pattern growth, level by level, finds the combinations of URL tokens that go with a verdict among labelled
+URLs. The rules that pass the support and confidence thresholds are filed in an inverted index under their rarest
+token, so a URL is compared only with the rules that one of its tokens calls up.
 """
 
 from __future__ import annotations
@@ -12,17 +12,16 @@ from dataclasses import dataclass
 from itertools import combinations
 from typing import Literal
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.spans import ascii_lower
 from tillflow.llm.tables import text_or_empty
 from tillflow.operators.joins import broadcast_if_small, lookup
-from tillflow.operators.schemas import literal_rows
+from tillflow.operators.schemas import literal_rows, union_all
 from tillflow.storage.scratch import materialize
 
-ALLOW, BLOCK = "allow", "block"
+VERDICTS = ALLOW, BLOCK = "allow", "block"
 # Groups: host, path and query.
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 TOKEN = r"[\p{L}\p{N}]+"
@@ -76,40 +75,36 @@ def mine_rules(
     min_confidence: float = 0.95,
     min_urls: int = 5,
     rule_tokens: int = 3,
-    basket_tokens: int = 12,
 ) -> DataFrame:
     """Learn from rows of `url` and `verdict`. Returns rules: `tokens`, `verdict`, `support` and `confidence`.
 
     A rule has at most `rule_tokens` tokens, the rarest first. It holds for at least `min_urls` and for the share
     `min_support` of the labelled URLs, and is dropped if a part of it already predicts the verdict as confidently.
-    A URL with more than `basket_tokens` frequent tokens proposes rules from its most telling ones, as their
-    combinations grow exponentially; support and confidence are then counted on all tokens of all URLs.
+    Every such rule is found, however many tokens a URL has.
 
     Repeated rows count once, and rows with a null URL or with another verdict than allow or block are ignored.
     """
     known = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
-    examples = materialize(known.distinct().withColumnRenamed("verdict", "label").withColumn("present", url_tokens()))
+    tallies = {verdict: (F.col("verdict") == verdict).cast("long") for verdict in VERDICTS}
+    examples = _numbered(known.distinct().withColumns(tallies))
     total = examples.count()
     needed = max(min_urls, min_support * total)
     if total < needed:
         return literal_rows(labelled.sparkSession, [], RULE_SCHEMA)
 
-    baskets = materialize(_baskets(examples, needed, basket_tokens))
-    growth = FPGrowth(itemsCol="items", minSupport=needed / total, minConfidence=min_confidence)
-    proposed = growth.fit(baskets).associationRules.select(
-        F.sort_array("antecedent").alias("ranked"), F.col("consequent")[0].alias("verdict")
-    )
-    proposed = proposed.where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("ranked") <= rule_tokens))
-    tokens = F.transform("ranked", lambda item: F.substring_index(item, " ", -1))
-    measured = materialize(
-        _fitting(examples, materialize(proposed.select(tokens.alias("tokens"), "verdict")))
-        .groupBy("tokens", "verdict")
-        .agg(F.count("*").alias("fitted"), F.count_if(F.col("label") == F.col("verdict")).alias("right"))
-        .withColumns({"support": F.col("right") / total, "confidence": F.col("right") / F.col("fitted")})
-        .where(F.col("confidence") >= min_confidence)
-        .drop("fitted", "right")
-    )
-    return materialize(_without_redundant(measured, rule_tokens))
+    is_supported = {verdict: F.col(verdict) >= needed for verdict in VERDICTS}
+    patterns = _patterns(examples, is_supported[ALLOW] | is_supported[BLOCK], rule_tokens)
+    rules = [
+        patterns.where(is_supported[verdict]).select(
+            "tokens",
+            F.lit(verdict).alias("verdict"),
+            (F.col(verdict) / total).alias("support"),
+            (F.col(verdict) / F.col("fitted")).alias("confidence"),
+        )
+        for verdict in VERDICTS
+    ]
+    confident = materialize(union_all(rules).where(F.col("confidence") >= min_confidence))
+    return materialize(_without_redundant(confident, rule_tokens))
 
 
 def judge_urls(pages: DataFrame, curated: Sequence[CuratedRule], mined: DataFrame) -> DataFrame:
@@ -137,17 +132,58 @@ def _part(group: int) -> Column:
     return F.regexp_extract("url", URL_PARTS, group)
 
 
-def _baskets(examples: DataFrame, needed: float, basket_tokens: int) -> DataFrame:
-    """Each URL's label and frequent tokens. A token is written after its count, so that rare ones sort first."""
-    uses = examples.select(F.xxhash64("url").alias("basket"), "label", F.explode_outer("present").alias("token"))
-    block_share = F.avg((F.col("label") == BLOCK).cast("double"))
-    counts = uses.groupBy("token").agg(F.count("*").alias("urls"), F.abs(block_share - 0.5).alias("purity"))
-    frequent = counts.where(F.col("urls") >= needed).select(
-        "token", F.struct("purity", F.format_string("%019d %s", "urls", "token").alias("item")).alias("entry")
+def _numbered(baskets: DataFrame) -> DataFrame:
+    return materialize(baskets.withColumn("basket", F.monotonically_increasing_id()))
+
+
+def _tallies() -> list[Column]:
+    return [F.sum(verdict).alias(verdict) for verdict in VERDICTS]
+
+
+def _patterns(examples: DataFrame, is_frequent: Column, rule_tokens: int) -> DataFrame:
+    """Frequent combinations of `tokens`, with the number of URLs `fitted` and that of each verdict among them.
+
+    A pattern stops growing if all its URLs have one verdict, or if a part of it fits the very same URLs. Either way,
+    every longer rule would have a part that is as confident.
+    """
+    unknown = F.lit(None).cast("long")
+    uses = examples.select("basket", *VERDICTS, F.explode(url_tokens()).alias("token")).withColumns(
+        {"tokens": F.array("token"), "with_token": unknown, "with_part": unknown}
+    )
+    levels = []
+    for _ in range(rule_tokens):
+        if levels:
+            uses = _grown(uses, levels[-1].where(F.least(*VERDICTS) > 0))
+        counted = uses.groupBy("tokens", "with_part").agg(*_tallies()).withColumn("fitted", F.col(ALLOW) + F.col(BLOCK))
+        narrows = ~F.col("fitted").eqNullSafe(F.col("with_part"))
+        levels.append(materialize(counted.where(is_frequent & narrows).drop("with_part")))
+    return union_all(levels)
+
+
+def _grown(uses: DataFrame, growing: DataFrame) -> DataFrame:
+    """The uses of patterns one token longer: in a basket, each two `growing` ones that differ only in the last token.
+
+    Tokens are ordered by the number of URLs `with_token`. Baskets that go on alike after a prefix are merged first.
+    """
+    step = F.struct(F.coalesce("with_token", "fitted").alias("with_token"), "token", "fitted")
+    branches = _numbered(
+        lookup(uses, growing.select("tokens", "fitted"), "tokens", "inner")
+        .groupBy("basket", *VERDICTS, F.array_remove("tokens", F.col("token")).alias("prefix"))
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+        .where(F.size("steps") > 1)
+        .groupBy("prefix", "steps")
+        .agg(*_tallies())
+    )
+    later = F.slice("steps", F.col("place") + 2, F.size("steps"))
+    pairs = branches.select("*", F.posexplode("steps").alias("place", "first")).withColumn("second", F.explode(later))
+    return pairs.select(
+        "basket",
+        *VERDICTS,
+        "second.token",
+        "second.with_token",
+        F.concat("prefix", F.array("first.token", "second.token")).alias("tokens"),
+        F.least("first.fitted", "second.fitted").alias("with_part"),
     )
-    telling = F.slice(F.sort_array(F.collect_set("entry"), asc=False), 1, basket_tokens)["item"]
-    by_url = lookup(uses, frequent, "token").groupBy("basket", "label")
-    return by_url.agg(F.array_append(telling, F.col("label")).alias("items"))
 
 
 def _fitting(urls: DataFrame, rules: DataFrame) -> DataFrame:
