@@ -3,6 +3,7 @@
 import random
 import re
 from hashlib import sha256
+from math import log
 
 from tests.support.comparison import assert_same_rows
 from tillflow.llm import jobs
@@ -67,6 +68,44 @@ def test_by_default_a_name_that_stands_only_beside_one_entity_goes(documents):
     assert sanitise(documents(rows)).where("doc_id = 0").first().text == "ask zeb* at [EMAIL]"
 
 
+def test_a_name_goes_however_far_it_stands_from_its_entity(documents):
+    body = "we wrote to you " * 10
+    rows = [(0, f"Zebedee {body}z@mail.test"), (1, "Quillon q@mail.test"), (2, f"q@mail.test {body}Quillon")]
+    rows += [(number, f"{body}quite a zebra") for number in range(3, 50)]
+    assert_same_rows(
+        sanitise(documents(rows)).where("doc_id < 3").select("doc_id", "text"),
+        [(0, f"zeb* {body}[EMAIL]"), (1, "qui* [EMAIL]"), (2, f"[EMAIL] {body}qui*")],
+    )
+
+
+def test_the_sanitised_terms_are_those_that_counting_finds(documents):
+    rng = random.Random(5)
+    words = [[f"w{int(rng.paretovariate(0.5))}" for _ in range(40)] for _ in range(200)]
+    emails = [[f"u{int(rng.paretovariate(0.4))}@mail.test" for _ in range(rng.randrange(4))] for _ in range(200)]
+    docs = [*zip(words, emails), *zip(words[:20], emails)]
+
+    def discloses(word, email):
+        with_word = [named for said, named in docs if word in said]
+        information = log(len(docs) / sum(email in named for _, named in docs))
+        return 1 + log(sum(email in named for named in with_word) / len(with_word)) / information > 0.8
+
+    expected = [
+        (number, word)
+        for number, (said, named) in enumerate(docs)
+        for word in said
+        if any(discloses(word, email) for email in named)
+    ]
+    texts = [" ".join(said + named) for said, named in docs]
+    found = [
+        (row.doc_id, texts[row.doc_id][span.start : span.end])
+        for row in sanitise(documents(enumerate(texts))).collect()
+        for span in row.spans
+        if span.kind == "term"
+    ]
+    assert len(found) == len(expected) > 0
+    assert_same_rows(found, expected)
+
+
 def test_odd_rows_have_defined_results(documents):
     runs = f"{'a' * 300_000} @ {'1 ' * 100_000}x {'7' * 300_000}.1"
     cases = [
@@ -84,7 +123,7 @@ def test_odd_rows_have_defined_results(documents):
 def test_a_long_directory_loses_all_its_names(documents):
     directory = "".join(f"name{number}x u@m{number}.test\n" for number in range(20_000))
     rows = [(0, directory), *((number, "a name") for number in range(1, 50))]
-    found = sanitise(documents(rows), context_terms=1).where("doc_id = 0").select("text")
+    found = sanitise(documents(rows)).where("doc_id = 0").select("text")
     assert found.first().text == "nam* [EMAIL]\n" * 20_000
 
 

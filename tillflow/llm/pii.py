@@ -3,8 +3,8 @@
 The protected entities are the email addresses, IP addresses, card numbers and phone numbers that patterns find. A
 term discloses the share PMI(entity, term) / IC(entity) of an entity's information (Sánchez and Batet, "C-sanitized:
 a privacy model for document redaction and sanitization", 2016). The probabilities are shares of all documents, and
-a term co-occurs with an entity where it stands near it. In a document that names an entity, a term that discloses
-too much of it is generalised to its first letters, or removed if even those disclose too much.
+a term co-occurs with an entity in every document that has both. In a document that names an entity, a term that
+discloses too much of it is generalised to its first letters, or removed if even those disclose too much.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.columns import ColumnOrName, holds
 from tillflow.llm.spans import between_spans
 from tillflow.llm.tables import text_or_empty
-from tillflow.operators.joins import lookup
+from tillflow.operators.joins import broadcast_if_small, lookup
 from tillflow.storage.scratch import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -81,13 +81,13 @@ ENTITY_KINDS = {
 }
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_terms: int = 10, min_texts: int = 1) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.8, min_texts: int = 1) -> DataFrame:
     """Returns, for each row, `doc_id`, the sanitised `text` and its `spans`.
 
     A span has `start` and exclusive `end` in code points of the original text, a `kind` (one of `ENTITY_KINDS`, or
     `term`) and a `replacement`. Matches of one kind are leftmost and do not overlap; those of different kinds may.
-    A term is sanitised if it discloses more than `max_disclosure` of an entity, and is among the `context_terms`
-    before or after that entity in at least `min_texts` different texts. By default one is enough, as a name that
+    A term is sanitised wherever it stands in a text that names an entity, if it discloses more than `max_disclosure`
+    of that entity and shares at least `min_texts` different texts with it. By default one is enough, as a name that
     stands nowhere else in the corpus gives the entity away entirely. Documents without entities stay as they are.
 
     A null text is empty. Null ids and repeated rows are reported like any other row, other columns are ignored,
@@ -95,10 +95,10 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_terms: int =
     """
     texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("digest", F.unhex(F.sha2("text", 256)))
     carriers = materialize(_distinct_carriers(texts))
-    mentions = materialize(_mentions(carriers, context_terms))
-    revealing = _disclosures(texts, mentions, min_texts).where(F.col("disclosure") > max_disclosure)
+    mentions = materialize(_mentions(carriers))
+    revealing = _revealing(texts, carriers, _namings(mentions), max_disclosure, min_texts)
     entity_spans = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    term_spans = _term_spans(carriers, mentions, revealing)
+    term_spans = _term_spans(carriers, revealing)
     edits = _edits(term_spans.unionByName(entity_spans.select(term_spans.columns)))
 
     gaps = between_spans(F.col("bytes"), F.col("edits.first_byte"), F.col("edits.covered"))
@@ -154,8 +154,8 @@ def _located(occurrences: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(carriers: DataFrame, context_terms: int) -> DataFrame:
-    """Every valid match, with its `entity`, its bounds and the forms of the terms in its `context`."""
+def _mentions(carriers: DataFrame) -> DataFrame:
+    """Every valid match, with its `entity` and its bounds."""
     searches = [
         F.struct(F.lit(name).alias("kind"), F.when(kind.clue(F.col("text")), _occurrences(kind.pattern)).alias("found"))
         for name, kind in ENTITY_KINDS.items()
@@ -165,42 +165,67 @@ def _mentions(carriers: DataFrame, context_terms: int) -> DataFrame:
         F.when((F.col("kind") == name) & kind.is_valid(match), kind.identity(match))
         for name, kind in ENTITY_KINDS.items()
     ]
-    sides = F.reverse(_matches("before", TERM)), _matches("after", TERM)
-    context = _forms(F.concat(*(F.slice(side, 1, context_terms) for side in sides)))
     candidates = (
         carriers.select("digest", "copies", F.inline(F.array(*searches)))
         .select("digest", "copies", "kind", F.posexplode("found"))
         .select("digest", "copies", "kind", "pos", "col.*")
         .where(match.isNotNull())
         .withColumn("entity", F.concat("kind", F.lit(":"), F.coalesce(*identities)))
-        .withColumn("context", F.when(F.col("entity").isNotNull(), context))
     )
     return _located(candidates).where(F.col("entity").isNotNull())
 
 
-def _disclosures(texts: DataFrame, mentions: DataFrame, min_texts: int) -> DataFrame:
-    """The `disclosure` of an `entity` by a `form`, for the pairs that co-occur in enough different texts."""
-    with_form = texts.select(F.explode(_forms(_matches("text", TERM))).alias("form")).groupBy("form").count()
+def _namings(mentions: DataFrame) -> DataFrame:
+    """Per text, each `cohort` of entities in it, and in how many documents that cohort is `named`.
+
+    A cohort is the entities that stand in the very same texts, told by a 128-bit checksum of these. A term discloses
+    them all alike, so the addresses of a directory are scored once rather than one by one.
+    """
     namings = mentions.select("entity", "digest", "copies").distinct()
-    with_entity = namings.groupBy("entity").agg(F.sum("copies").alias("named"))
-    pairs = (
-        mentions.select("entity", "digest", "copies", F.explode("context").alias("form"))
-        .distinct()
-        .groupBy("entity", "form")
+    halves = [F.bit_xor(F.xxhash64(F.substring("digest", first, 16))) for first in (1, 17)]
+    checksum = F.unhex(F.format_string("%016x%016x", *halves))
+    cohorts = namings.groupBy("entity").agg(checksum.alias("cohort"), F.sum("copies").alias("named"))
+    return lookup(namings, cohorts, "entity", "inner").drop("entity").distinct()
+
+
+def _measured(narrow_rows: DataFrame) -> DataFrame:
+    """Store and count the small side of a join first, which can spare the large side its shuffle."""
+    stored = materialize(narrow_rows)
+    return broadcast_if_small(stored, stored.count())
+
+
+def _revealing(
+    texts: DataFrame, carriers: DataFrame, namings: DataFrame, max_disclosure: float, min_texts: int
+) -> DataFrame:
+    """Per text, each `form` in it that discloses too much of an entity that it names.
+
+    A form and an entity share at most the documents of the rarer one. A pair that is harmless even then is not counted.
+    """
+    information = F.log(F.lit(texts.count()) / F.col("named"))
+
+    def discloses(together: Column) -> Column:
+        mutual_information = F.log(together / F.col("count")) + information
+        return F.try_divide(mutual_information, information) > max_disclosure
+
+    form = F.explode(_forms(_matches("text", TERM))).alias("form")
+    with_form = _measured(texts.select(form).groupBy("form").count())
+    pairs = materialize(
+        lookup(carriers.select("digest", form), with_form, "form", "inner")
+        .join(_measured(namings), "digest")
+        .where(discloses(F.least("named", "count")))
+    )
+    revealing = (
+        pairs.groupBy("cohort", "form", "named", "count")
         .agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= min_texts)
+        .where((F.col("texts") >= min_texts) & discloses(F.col("together")))
+        .select("cohort", "form")
     )
-    information = F.log(F.lit(texts.count()) / F.col("named"))
-    mutual_information = F.log(F.col("together") / F.col("count")) + information
-    counted = lookup(lookup(pairs, with_entity, "entity", "inner"), with_form, "form", "inner")
-    return counted.select("entity", "form", F.try_divide(mutual_information, information).alias("disclosure"))
+    return lookup(pairs, _measured(revealing), ["cohort", "form"], "left_semi").select("digest", "form")
 
 
-def _term_spans(carriers: DataFrame, mentions: DataFrame, revealing: DataFrame) -> DataFrame:
-    """All occurrences in a text of the terms that reveal an entity beside which they stand there."""
-    beside = mentions.select("digest", "entity", F.explode("context").alias("form"))
-    by_text = lookup(beside, revealing, ["entity", "form"], "left_semi").groupBy("digest")
-    risky = by_text.agg(_hash_set(F.collect_set("form")).alias("risky"))
+def _term_spans(carriers: DataFrame, revealing: DataFrame) -> DataFrame:
+    """All occurrences in a text of the terms that reveal an entity which it names."""
+    risky = revealing.groupBy("digest").agg(_hash_set(F.collect_set("form")).alias("risky"))
     term = F.lower("match")
     is_stem_safe = ~_is_in("risky", _stem(term)) & (F.length(term) > STEM_LETTERS)
     generalised = F.when(is_stem_safe, _stem(term)).otherwise("")
