@@ -96,6 +96,22 @@ def test_many_tokens_that_always_come_together_do_not_blow_mining_up(table, exam
     assert judged.first().verdict == "block"
 
 
+@pytest.mark.parametrize("hot_verdict, settings", [("allow", {}), ("allow", {"min_support": 0.05}), ("block", {})])
+def test_a_rare_spam_host_keeps_its_rule_beside_a_hot_host(table, examples, hot_verdict, settings):
+    rare = [(f"http://pills.test/{number}", "block") for number in range(5)]
+    hot = [(f"http://hot.test/{number}", hot_verdict) for number in range(3000)]
+    rules = mine_rules(table(examples + rare + hot, url="string", verdict="string"), **settings)
+    judged = judge_urls(table([(1, "http://pills.test/new")], page_id="int64", url="string"), [], rules).first()
+    assert (judged.verdict, judged.mined_rule) == ("block", "host:pills")
+
+
+def test_a_spam_host_with_a_single_page_is_blocked_unless_a_curated_rule_allows_it(spark, table, tmp_path):
+    urls = ["http://free-bets.test/en/", "http://casino.org/", *(f"http://news.test/en/{n}" for n in range(50))]
+    table(list(enumerate(urls)), page_id="int64", url="string").write.parquet(str(tmp_path / "pages.parquet"))
+    blocked = jobs.url_verdicts(spark, str(tmp_path)).where("verdict = 'block'")
+    assert_same_rows(blocked.select("page_id", "rule", "mined_rule"), [(0, None, None)])
+
+
 def test_empty_tables(table, mined):
     nothing = mine_rules(table([], url="string", verdict="string"))
     page = table([(1, "http://a.net/")], page_id="int64", url="string")

@@ -136,7 +136,7 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by the curated rules and by rules mined from all URLs.
+    """Allow or block every page, by the curated rules, the spam words and rules mined from all URLs.
 
     A URL is labelled to be blocked if a spam word or a curated rule says so. All others count as allowed, so that a
     token which merely goes with the few known URLs, such as a language folder, blocks nothing.
@@ -145,7 +145,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     is_spam = F.arrays_overlap(url_tokens(), F.lit([f"host:{word}" for word in SPAM_HOST_WORDS]))
     label = F.when(is_spam | (F.col("verdict") == BLOCK), BLOCK).otherwise(ALLOW)
     labelled = match_curated(pages, URL_RULES).withColumn("verdict", label)
-    return judge_urls(pages, URL_RULES, mine_rules(labelled))
+    return judge_urls(pages, URL_RULES, mine_rules(labelled), is_spam)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,28 +71,30 @@ def url_tokens() -> Column:
 
 def mine_rules(
     labelled: DataFrame,
-    min_support: float = 0.005,
+    min_support: float = 0.0,
     min_confidence: float = 0.95,
     min_urls: int = 5,
     rule_tokens: int = 3,
 ) -> DataFrame:
     """Learn from rows of `url` and `verdict`. Returns rules: `tokens`, `verdict`, `support` and `confidence`.
 
-    A rule has at most `rule_tokens` tokens, the rarest first. It holds for at least `min_urls` and for the share
-    `min_support` of the labelled URLs, and is dropped if a part of it already predicts the verdict as confidently.
-    Every such rule is found, however many tokens a URL has.
+    A rule has at most `rule_tokens` tokens, the rarest first. It holds for at least `min_urls` URLs, and is dropped
+    if a part of it already predicts the verdict as confidently. Every such rule is found, however many tokens a URL
+    has and however many other URLs there are. A caller who wants only common rules can ask that they also hold for
+    the share `min_support` of the URLs with their own verdict. The reported `support` is a share of all URLs.
 
     Repeated rows count once, and rows with a null URL or with another verdict than allow or block are ignored.
     """
     known = labelled.select("url", "verdict").where(F.col("url").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
     tallies = {verdict: (F.col("verdict") == verdict).cast("long") for verdict in VERDICTS}
     examples = _numbered(known.distinct().withColumns(tallies))
-    total = examples.count()
-    needed = max(min_urls, min_support * total)
-    if total < needed:
+    with_verdict = examples.agg(*_tallies()).fillna(0).first()
+    total = sum(with_verdict)
+    if total < min_urls:
         return literal_rows(labelled.sparkSession, [], RULE_SCHEMA)
 
-    is_supported = {verdict: F.col(verdict) >= needed for verdict in VERDICTS}
+    needed = {verdict: max(min_urls, min_support * with_verdict[verdict]) for verdict in VERDICTS}
+    is_supported = {verdict: F.col(verdict) >= needed[verdict] for verdict in VERDICTS}
     patterns = _patterns(examples, is_supported[ALLOW] | is_supported[BLOCK], rule_tokens)
     rules = [
         patterns.where(is_supported[verdict]).select(
@@ -107,24 +109,29 @@ def mine_rules(
     return materialize(_without_redundant(confident, rule_tokens))
 
 
-def judge_urls(pages: DataFrame, curated: Sequence[CuratedRule], mined: DataFrame) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, curated: Sequence[CuratedRule], mined: DataFrame, is_spam: Column | None = None
+) -> DataFrame:
     """For each row: `page_id`, `host`, `path`, the curated `rule`, the `verdict` and the `mined_rule` behind it.
 
-    A curated rule decides where one fits. Otherwise the most confident mined rule does; ties go to the better
-    supported rule and then to blocking. A URL that no rule fits is allowed, and so is a null or malformed one.
+    A curated rule decides where one fits. Next, a URL is blocked if the condition `is_spam` on the column `url` holds,
+    even if its site is too small for a mined rule. Otherwise the most confident mined rule decides; ties go to the
+    better supported rule and then to blocking. A URL that no rule fits is allowed, and so is a null or malformed one.
     Null ids and repeated rows are reported like any other row, other columns are ignored, and no rows give no rows.
     """
     judged = match_curated(pages, curated)
     open_urls = judged.where(F.col("rule").isNull()).select("url", url_tokens().alias("present"))
     strength = F.struct("confidence", "support", "verdict", "tokens")
     best = _fitting(open_urls, mined).groupBy("url").agg(F.max(strength).alias("mined"))
+    known = F.lit(None) if is_spam is None else F.when(is_spam, BLOCK)
+    verdict = F.coalesce("verdict", known, "mined.verdict", F.lit(ALLOW))
     return lookup(judged, best, "url").select(
         "page_id",
         "host",
         "path",
         "rule",
-        F.coalesce("verdict", "mined.verdict", F.lit(ALLOW)).alias("verdict"),
-        F.array_join("mined.tokens", " ").alias("mined_rule"),
+        verdict.alias("verdict"),
+        F.when(F.col("mined.verdict") == verdict, F.array_join("mined.tokens", " ")).alias("mined_rule"),
     )
 
 
