@@ -106,6 +106,19 @@ def test_the_sanitised_terms_are_those_that_counting_finds(documents):
     assert_same_rows(found, expected)
 
 
+def test_other_numbers_do_not_hide_a_name_from_a_card(documents):
+    rows = [(0, "Zebedee Quillon, age 42, card 4111 1111 1111 1111")]
+    rows += [(number, "quite a zebra card, age 42") for number in range(1, 50)]
+    assert sanitise(documents(rows)).where("doc_id = 0").first().text == "zeb* qui*, age 42, card [CARD]"
+
+
+def test_a_term_that_runs_into_an_entity_leaves_only_the_placeholder(documents):
+    rows = [(0, "Zebedee4111111111111111"), (1, "5555555555554444Quillon"), (2, "+1 555 010 0199Harrowgate")]
+    rows += [(number, "zebra 5550 0190") for number in range(3, 50)]
+    found = sanitise(documents(rows)).where("doc_id < 3")
+    assert_same_rows(found.select("doc_id", "text"), [(0, "[CARD]"), (1, "[CARD]"), (2, "[PHONE]")])
+
+
 def test_odd_rows_have_defined_results(documents):
     runs = f"{'a' * 300_000} @ {'1 ' * 100_000}x {'7' * 300_000}.1"
     cases = [

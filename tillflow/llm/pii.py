@@ -134,11 +134,8 @@ def _distinct_carriers(texts: DataFrame) -> DataFrame:
 
 
 def _occurrences(pattern: str) -> Column:
-    """Each `match` in the text, with the text `before` it and `after` it as far as the neighbouring matches."""
-    gaps = F.split("text", pattern)
-    return F.arrays_zip(
-        _matches("text", pattern).alias("match"), gaps.alias("before"), F.slice(gaps, 2, F.size(gaps)).alias("after")
-    )
+    """Each `match` in the text, with the text `before` it as far as the previous match."""
+    return F.arrays_zip(_matches("text", pattern).alias("match"), F.split("text", pattern).alias("before"))
 
 
 def _located(occurrences: DataFrame) -> DataFrame:
@@ -147,7 +144,7 @@ def _located(occurrences: DataFrame) -> DataFrame:
     step = F.concat("before", "match")
     return (
         occurrences.withColumns({"characters": F.length(step), "bytes": F.octet_length(step)})
-        .drop("before", "after")
+        .drop("before")
         .withColumns({"end": F.sum("characters").over(so_far), "end_byte": F.sum("bytes").over(so_far)})
         .withColumn("start", F.col("end") - F.length("match"))
         .withColumn("first_byte", F.col("end_byte") - F.octet_length("match"))
@@ -252,10 +249,20 @@ def _is_in(hash_set: str, value: Column) -> Column:
 
 
 def _edits(spans: DataFrame) -> DataFrame:
-    """Per text, its spans in order. A span inside an earlier one writes nothing, and is dropped if it is a term."""
+    """Per text, its spans in order. A span inside an earlier entity writes nothing, and is dropped if it is a term.
+
+    A term that runs into an entity is removed, as its first letters could be part of that entity.
+    """
     in_order = Window.partitionBy("digest").orderBy("start", F.desc("end"), "kind")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    inside = holds(F.col("end_byte") <= F.col("covered"))
+    is_term = F.col("kind") == TERM_KIND
+    neighbours = {
+        "covered": F.max("end_byte").over(earlier),
+        "entity_end": F.max(F.when(~is_term, F.col("end"))).over(earlier),
+        "next_start": F.lead("start").over(in_order),
+    }
+    inside = holds(F.col("end") <= F.col("entity_end"))
+    overlaps = holds((F.col("start") < F.col("entity_end")) | (F.col("next_start") < F.col("end")))
     edit = F.struct(
         "first_byte",
         (-F.col("end")).alias("longest_first"),
@@ -263,5 +270,6 @@ def _edits(spans: DataFrame) -> DataFrame:
         F.greatest("covered", "end_byte").alias("covered"),
         F.when(~inside, F.col("replacement")).alias("written"),
     )
-    spans = spans.withColumn("covered", F.max("end_byte").over(earlier)).where(~inside | (F.col("kind") != TERM_KIND))
+    spans = spans.withColumns(neighbours).where(~(is_term & inside))
+    spans = spans.withColumn("replacement", F.when(is_term & overlaps, "").otherwise(F.col("replacement")))
     return spans.groupBy("digest").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
