@@ -14,7 +14,7 @@ from tests.support.builders import at
 from tests.support.comparison import assert_same_rows
 from tillflow.gold.identity import best_overlaps
 from tillflow.operators.components import connected_components
-from tillflow.operators.dedup import collapse_versions
+from tillflow.operators.dedup import collapse_versions, split_lone_rows
 from tillflow.operators.joins import lookup
 from tillflow.operators.percentiles import exact_percentiles
 from tillflow.operators.profiling import extents, repeatable_sample
@@ -47,6 +47,18 @@ def test_running_measures_carry_over_blocks(spark, dice):
     assert_same_rows(with_running(table, ["key"], ["position"], F.floor(F.col("position") / 16), measures), expected)
 
 
+@pytest.mark.parametrize("slots", [1, 100_000])
+def test_rows_that_share_a_key_are_never_taken_for_lone(spark, dice, slots):
+    rows = [(dice.randrange(2000), some_key(dice) if dice.random() < 0.2 else f"own{n}") for n in range(300)]
+    rows += [(None, "x"), (None, "y"), rows[0]]
+    numbers, names = (Counter(values) for values in zip(*rows))
+    alone = {row for row in rows if numbers[row[0]] == names[row[1]] == 1}
+    lone, others = split_lone_rows(literal_rows(spark, rows, "number int, name string"), ["number", "name"], slots)
+    assert_same_rows(lone.union(others), rows)
+    found = set(map(tuple, lone.collect()))
+    assert found < alone if slots == 1 else found == alone
+
+
 @pytest.mark.parametrize("before", [90 * MINUTE, None])
 def test_range_matches_equal_those_of_all_pairs(spark, dice, before):
     def some_time():

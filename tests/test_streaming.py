@@ -1,5 +1,6 @@
 """Streaming jobs across batch boundaries and restarts."""
 
+import re
 import threading
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -14,13 +15,13 @@ from tests.support.odd_shop import OddShop
 from tests.support.replay import deliver_in_slices
 from tillflow import Shop
 from tillflow.operators.schemas import literal_rows
-from tillflow.plans import streams, streams_sql
+from tillflow.plans import all_layers, streams, streams_sql
 from tillflow.silver.changes import start_from_snapshot
 from tillflow.sources import connectors
 from tillflow.sources.feeds import PARTNER_DROPS
 from tillflow.sources.tables import DATABASE, schema_of
 from tillflow.storage.table import Table
-from tillflow.streaming import clicks, monitoring, orders
+from tillflow.streaming import clicks, monitoring, orders, runner
 
 
 class Feeder:
@@ -151,6 +152,50 @@ def test_a_clock_in_the_future_costs_no_later_event(lake, feeder):
     assert rows_of(job.set_aside_counts()) == [("early", 1), ("late", 1)]
 
 
+def test_first_arrivals_are_sorted_by_a_number(lake, feeder, monkeypatch):
+    plans = []
+
+    def note_plan(table, rows, stage=Table.stage, **options):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(table, rows, **options)
+
+    monkeypatch.setattr(Table, "stage", note_plan)
+    source = feeder("clickstream")
+    source.send(click(2, "03-11", "03-10", event_id="e1"), *[click(1, "03-10", "03-10")] * 2)
+    job = clicks.dedup_clicks(lake, source.stream)
+    job.run()
+    assert rows_of(job.result().select("event_id", "message_no")) == [("e1", 1)]
+    first_keys = re.findall(r"Sort \[(\S+)", plans[0])
+    assert first_keys and all(re.search(r"#\d+L$", key) for key in first_keys)
+
+
+@pytest.mark.parametrize("in_all_layers", [False, True])
+def test_a_small_archive_gets_one_state_store_per_core(spark, make_shop, tmp_path, monkeypatch, in_all_layers):
+    cores, session = spark.sparkContext.defaultParallelism, spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", cores + 3)
+    hot = {"message_no": 1, "received_at": at("03-10"), "event_id": "a", "sensor_type": "temperature", "reading": 30.0}
+    shop = Shop(session, make_shop(sensor_readings=[hot]).data_dir, str(tmp_path / "lake"))
+    if in_all_layers:
+        monkeypatch.setattr(all_layers, "STREAM_JOBS", {"sensor_readings": [monitoring.sensor_alerts]})
+        for step in all_layers.stream_steps(shop):
+            step()
+    else:
+        streams.stream_sensor_alerts(session, shop)
+    assert rows_of(shop.lake.table("gold/sensor_alerts").read().select("event_id")) == [("a",)]
+    assert len(list(tmp_path.glob("lake/checkpoints/gold/sensor_alerts/state/0/[0-9]*"))) == cores
+    assert session.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+
+
+def test_partitions_grow_with_the_archive_up_to_those_of_the_session(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runner, "ARCHIVE_BYTES_PER_PARTITION", 10)
+    cores, session, archive = spark.sparkContext.defaultParallelism, spark.newSession(), tmp_path / "archive"
+    session.conf.set("spark.sql.shuffle.partitions", 5 * cores)
+    for bytes_per_core, waves in ((0, 5), (1, 1), (25, 3), (900, 5)):
+        archive.write_bytes(bytes(bytes_per_core * cores))
+        with runner.sized_for_archive(session, str(archive)):
+            assert session.conf.get("spark.sql.shuffle.partitions") == str(waves * cores)
+
+
 def test_a_late_click_joins_two_sessions_and_only_finished_ones_are_stored(lake, feeder):
     source = feeder("clickstream")
     job = clicks.click_sessions(lake, source.stream)

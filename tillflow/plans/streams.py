@@ -17,13 +17,13 @@ from tillflow.sources.topics import APP_LOGS, CHANGE_TOPIC_PREFIX, ORDER_EVENTS,
 from tillflow.storage.lake import Lake
 from tillflow.streaming import clicks, monitoring, orders
 from tillflow.streaming.files import watch_feed
-from tillflow.streaming.runner import StreamJob, follow_archive
+from tillflow.streaming.runner import StreamJob, follow_archive, sized_for_archive
 
 
-def _drained(shop: Shop, messages: DataFrame, define: Callable[[Lake, DataFrame], StreamJob]) -> DataFrame:
-    """Run a job to the end of a stream, store how many rows it set aside for each reason, and return its result."""
+def _drained(shop: Shop, table: str, messages: DataFrame, define: Callable[[Lake, DataFrame], StreamJob]) -> DataFrame:
+    """Run a job to the end of a table's stream, store how many rows it set aside and why, and return its result."""
     job = define(shop.lake, messages)
-    job.run()
+    job.run(starting=sized_for_archive(shop.spark, shop.location(table)))
     if job.set_aside:
         shop.lake.publish(f"quality/{define.__name__}_set_aside", job.set_aside_counts())
     return job.result()
@@ -40,7 +40,7 @@ def _topic(shop: Shop, name: str) -> DataFrame:
 def stream_land_clickstream(spark: SparkSession, data: ShopData) -> DataFrame:
     """Land the clickstream as Parquet by event type and hour, and count what the raw zone then holds."""
     shop = open_shop(spark, data)
-    landed = _drained(shop, _archive(shop, "clickstream"), clicks.land_clicks)
+    landed = _drained(shop, "clickstream", _archive(shop, "clickstream"), clicks.land_clicks)
     return landed.groupBy("event_type", F.date_trunc("hour", "received_at").alias("hour")).agg(
         F.count("*").alias("rows_landed"),
         F.count_distinct("message_no").alias("messages"),
@@ -53,7 +53,7 @@ def stream_land_changes(spark: SparkSession, data: ShopData) -> DataFrame:
     """Land the change topics by table and day, and account for every landed message by its kind."""
     shop = open_shop(spark, data)
     messages = _archive(shop, "topic_messages").where(F.col("topic").startswith(CHANGE_TOPIC_PREFIX))
-    landed = _drained(shop, messages, orders.land_changes)
+    landed = _drained(shop, "topic_messages", messages, orders.land_changes)
     classified = union_all(classify_changes(landed, table).drop("body") for table in DATABASE.values())
     return classified.groupBy("table_name", "day", "kind").agg(
         F.count("*").alias("rows_landed"), F.min("lsn").alias("min_lsn"), F.max("lsn").alias("max_lsn")
@@ -63,7 +63,7 @@ def stream_land_changes(spark: SparkSession, data: ShopData) -> DataFrame:
 def stream_order_events(spark: SparkSession, data: ShopData) -> DataFrame:
     """Decode the order event topic into Bronze, without redeliveries, and keep bad messages as dead letters."""
     shop = open_shop(spark, data)
-    return _drained(shop, _topic(shop, ORDER_EVENTS), orders.order_events).select(
+    return _drained(shop, "topic_messages", _topic(shop, ORDER_EVENTS), orders.order_events).select(
         *("message_id", "message_no", "event_type", "event_time", "order_id", "customer_id", "order_status"),
         *("amount_pence", "currency", "channel", "tracking_number", "carrier", "refund_amount_pence", "refund_reason"),
     )
@@ -73,7 +73,7 @@ def stream_sync_orders(spark: SparkSession, data: ShopData) -> DataFrame:
     """Keep the orders table in step with its change stream, despite repeats, reordering and deletes."""
     shop = open_shop(spark, data)
     start_from_snapshot(shop.lake, DATABASE["orders"], shop.table("shop_orders"))
-    return _drained(shop, _topic(shop, f"{CHANGE_TOPIC_PREFIX}orders"), orders.sync_table).select(
+    return _drained(shop, "topic_messages", _topic(shop, f"{CHANGE_TOPIC_PREFIX}orders"), orders.sync_table).select(
         *("order_id", "customer_id", "order_status", "channel", "total_amount_pence", "currency", "notes"),
         *("updated_at", "lsn"),
     )
@@ -84,33 +84,33 @@ def stream_dedup_clicks(spark: SparkSession, data: ShopData) -> DataFrame:
     shop = open_shop(spark, data)
     kept = ["message_no", "received_at", "event_type", "session_id", "user_id", "product_sku", "order_id"]
     messages = _archive(shop, "clickstream").select("event_id", "event_ts", *kept)
-    return _drained(shop, messages, clicks.dedup_clicks).select("event_id", "event_time", *kept)
+    return _drained(shop, "clickstream", messages, clicks.dedup_clicks).select("event_id", "event_time", *kept)
 
 
 def stream_click_sessions(spark: SparkSession, data: ShopData) -> DataFrame:
     """Group each signed-in user's clicks into sessions that end after 30 idle minutes."""
     shop = open_shop(spark, data)
     needed = ["message_no", "received_at", "user_id", "event_id", "event_type", "event_ts"]
-    return _drained(shop, _archive(shop, "clickstream").select(*needed), clicks.click_sessions)
+    return _drained(shop, "clickstream", _archive(shop, "clickstream").select(*needed), clicks.click_sessions)
 
 
 def stream_sensor_alerts(spark: SparkSession, data: ShopData) -> DataFrame:
     """Raise an alert for every warehouse reading that is too hot or too humid, once per reading."""
     shop = open_shop(spark, data)
-    alerts = _drained(shop, _archive(shop, "sensor_readings"), monitoring.sensor_alerts)
+    alerts = _drained(shop, "sensor_readings", _archive(shop, "sensor_readings"), monitoring.sensor_alerts)
     return alerts.select("event_id", "sensor_id", "warehouse_id", "alert_type", "reading", "read_at")
 
 
 def stream_sensor_windows(spark: SparkSession, data: ShopData) -> DataFrame:
     """Summarize each sensor minute by minute, allowing 60 seconds of drift or delay."""
     shop = open_shop(spark, data)
-    return _drained(shop, _archive(shop, "sensor_readings"), monitoring.sensor_windows)
+    return _drained(shop, "sensor_readings", _archive(shop, "sensor_readings"), monitoring.sensor_windows)
 
 
 def stream_service_errors(spark: SparkSession, data: ShopData) -> DataFrame:
     """Follow each service's error rate in five-minute windows that start every minute."""
     shop = open_shop(spark, data)
-    return _drained(shop, _topic(shop, APP_LOGS), monitoring.service_errors)
+    return _drained(shop, "topic_messages", _topic(shop, APP_LOGS), monitoring.service_errors)
 
 
 def stream_partner_files(spark: SparkSession, data: ShopData) -> DataFrame:
